@@ -1,0 +1,56 @@
+"""Keeping the very largest groups out of a pairing step without losing what they contribute.
+
+Members who must meet in at least ``n`` groups also meet outside any ``n - 1`` given groups. So
+that many giants need never be paired up: it is enough to find the combinations in the other groups,
+and then to look up which giants hold them too.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinelake.operators.joins import lookup
+from cinelake.operators.pairs import TILE_SIDE
+
+
+@dataclass(frozen=True)
+class Giants:
+    """The ``values`` of the ``group`` column that are set aside. Usually there are none."""
+
+    group: str
+    member: str
+    values: tuple
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, group: str, member: str, at_most: int, min_rows: int = TILE_SIDE
+    ) -> "Giants":
+        """The largest groups, as far as they have more than ``min_rows`` rows."""
+        sizes = rows.groupBy(group).count().where(F.col("count") > min_rows)
+        largest = sizes.orderBy(F.desc("count"), group).take(at_most)
+        return cls(group, member, tuple(row[group] for row in largest))
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return rows.where(~F.col(self.group).isin(*self.values)) if self.values else rows
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The giants' members, each once per giant."""
+        in_giant = F.col(self.group).isin(*self.values)
+        return rows.where(in_giant).select(self.group, self.member).distinct()
+
+    def complete(self, meetings: DataFrame, roles: Mapping[str, DataFrame]) -> DataFrame:
+        """Add to the meetings found outside the giants those of the same members inside them.
+
+        ``roles`` names each member column of ``meetings``, with the rows that it was drawn from.
+        """
+        meetings = meetings.select(self.group, *roles)
+        if not self.values:
+            return meetings
+        inside = meetings.drop(self.group).distinct()
+        for role, rows in roles.items():
+            members = self.inside(rows).withColumnRenamed(self.member, role)
+            inside = lookup(inside, members, [key for key in members.columns if key in inside.columns])
+        return meetings.unionByName(inside)
