@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, both_ways
+from cinelake.graph.network import CostarNetwork, as_links
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -27,7 +27,7 @@ def find_core(network: CostarNetwork, min_links: int = CORE_LINKS) -> DataFrame:
         if 2 * members.count < n_in_edges:
             edges, n_in_edges = materialise(_among(edges, members.rows)), members.count
         losses = (
-            lookup(both_ways(edges), members.rows.where(is_weak), "node", "left_semi")
+            lookup(as_links(edges), members.rows.where(is_weak), "node", "left_semi")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.count("*").alias("n_lost"))
         )

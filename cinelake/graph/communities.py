@@ -8,7 +8,7 @@ numbers, so the result does not depend on partitioning.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, both_ways, compose, relabel
+from cinelake.graph.network import CostarNetwork, as_links, compose, relabel
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -48,7 +48,7 @@ def _best_moves(
     """``node``, ``degree`` and ``group`` after each node that may move has chosen its best group."""
     may_move = F.pmod(F.xxhash64("node", *map(F.lit, seed)), F.lit(100)) < _PERCENT_MOVING
     options = groups.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
-    leaving = lookup(both_ways(edges).where(may_move), options, "neighbour").drop("neighbour")
+    leaving = lookup(as_links(edges).where(may_move), options, "neighbour").drop("neighbour")
     staying = options.toDF("node", "option").withColumn("weight", F.lit(0))
     pulls = leaving.unionByName(staying).groupBy("node", "option").agg(F.sum("weight").alias("pull"))
     volumes = groups.groupBy(F.col("group").alias("option")).agg(

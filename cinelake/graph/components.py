@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, both_ways, compose, relabel
+from cinelake.graph.network import CostarNetwork, as_links, compose, relabel
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -26,7 +26,7 @@ def contract(edges: DataFrame) -> DataFrame:
         own_hash, other_hash = (F.xxhash64(end, F.lit(iteration)) for end in ("node", "neighbour"))
         choice = F.when(other_hash < own_hash, F.col("neighbour")).otherwise(F.col("node"))
         leader = F.min_by(choice, F.least(own_hash, other_hash)).alias("group")
-        levels.append(materialise(both_ways(remaining.rows).groupBy("node").agg(leader)))
+        levels.append(materialise(as_links(remaining.rows).groupBy("node").agg(leader)))
         contracted = save(relabel(remaining.rows, levels[-1]).where(is_open).distinct())
         remaining.release()
         remaining = contracted

@@ -5,20 +5,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup
-from cinelake.operators.pairs import pairs_within
+from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranking import number_rows
 from cinelake.plans.basics.credits import acting_credits
 from cinelake.sources.scratch import materialise
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge (``a``, ``b``) as two rows (``node``, ``neighbour``), with its other columns."""
-    directions = [
-        F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-        for node, neighbour in (("a", "b"), ("b", "a"))
-    ]
-    return edges.select(F.inline(F.array(*directions)), *edges.drop("a", "b").columns)
+def as_links(edges: DataFrame) -> DataFrame:
+    """Each edge (``a``, ``b``) seen from both ends, as ``node`` and ``neighbour``."""
+    return both_ways(edges, "node", "neighbour")
 
 
 class CostarNetwork:
@@ -45,13 +42,13 @@ class CostarNetwork:
     @cached_property
     def edges(self) -> DataFrame:
         """Every link once: ``a`` below ``b``, and their ``n_titles``."""
-        pairs = pairs_within(self.casts, "tconst", "node", both_ways=False)
+        pairs = pairs_within(self.casts, "node", Crowds.find(self._acting, "tconst"))
         return materialise(pairs.groupBy("a", "b").agg(F.count("*").alias("n_titles")))
 
     @cached_property
     def links(self) -> DataFrame:
         """Every link from both ends: ``node``, ``neighbour`` and ``n_titles``."""
-        return both_ways(self.edges)
+        return as_links(self.edges)
 
     @cached_property
     def degrees(self) -> DataFrame:

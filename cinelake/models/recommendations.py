@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.fitting import CUTOFF_YEAR
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup
-from cinelake.operators.pairs import pairs_within
+from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranking import number_rows, top_k_per_group
 from cinelake.plans.basics.credits import acting_credits, with_release_year
 from cinelake.plans.reports.rankings import LIST_LENGTH
@@ -32,14 +33,15 @@ def weigh_ties(acting: DataFrame, titles: DataFrame, cutoff_year: int = CUTOFF_Y
     age = F.lit(float(cutoff_year)) - F.col("startyear")
     # Whole, positive numbers, so that sums are exact and even the oldest title counts.
     weight = F.ceil(F.pow(0.5, age / HALF_LIFE_YEARS) * 2**30)
-    pairs = pairs_within(materialise(past), ["tconst", "startyear"], "nconst", both_ways=True)
-    return pairs.groupBy("a", "b").agg(F.sum(weight).alias("weight"))
+    pairs = pairs_within(past, "nconst", Crowds.find(acting, "tconst"))
+    ties = materialise(pairs.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
+    return both_ways(ties, "a", "b")
 
 
 def suggest_costars(ties: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For everyone with a tie, the ``k`` best others who have a tie, but none to them."""
     # One numbering of all ties lays out everyone's list, best first, without grouping a hub's.
-    lists = materialise(number_rows(materialise(ties), ["a", F.desc("weight"), "b"], "slot"))
+    lists = materialise(number_rows(ties, ["a", F.desc("weight"), "b"], "slot"))
     members = materialise(
         lists.groupBy("a").agg(
             F.count("*").alias("n_links"),

@@ -1,10 +1,21 @@
-"""Naming the key columns of an operator."""
+"""Naming key columns, and grouping by them."""
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, GroupedData
+
 Keys = str | Sequence[str]
 
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, always as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
+
+
+def gather(rows: DataFrame, keys: Keys) -> GroupedData:
+    """``groupBy`` for collecting scattered rows into lists.
+
+    Partial lists are no smaller than their rows and slow to serialise, so the rows are shuffled
+    as they are. Reduce them first: every row of a group goes to the same task.
+    """
+    return rows.repartition(*key_list(keys)).groupBy(key_list(keys))

@@ -1,4 +1,4 @@
-"""Many-to-many joins whose large keys are cut into tiles, so that no task gets a whole key.
+"""Pairing the members of groups, with large groups cut into tiles so that no task gets one whole.
 
 For results that are themselves made of pairs, such as co-stars. Callers that need less than the
 pairs thin out their input first, or avoid this module altogether.
@@ -7,48 +7,72 @@ pairs thin out their input first, or avoid this module altogether.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import broadcast_if_small, lookup
 from cinelake.operators.keys import Keys, key_list
-from cinelake.sources.scratch import save
+from cinelake.sources.scratch import materialise, save
 
-# A tile joins about this many rows with about this many others.
-TILE_SIDE = 512
 
+def pairs_within(rows: DataFrame, member: str, crowds: Crowds, counted: bool = False) -> DataFrame:
+    """One row per group and pair of its different members, ``a`` below ``b``.
 
-def pairs_within(
-    rows: DataFrame, group: Keys, member: str, *, both_ways: bool, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """One row per group and pair of its different members; group keys must not be null.
-
-    Returns the group's columns, the members ``a`` and ``b``, and ``n_pairings``: the rows of ``a``
-    in the group times those of ``b``. Unless ``both_ways`` is set, ``a`` is below ``b``. Repeated
-    rows are counted before pairing, so they never multiply the work.
+    All columns but ``member`` make up the group. They must not be null, and must include the keys
+    of ``crowds``. With ``counted``, ``n_pairings`` is the rows of ``a`` in the group times those of
+    ``b``; repeated rows are never paired one by one.
     """
-    keys = key_list(group)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    crowded = save(sizes.where(F.col("_size") > tile_side).select(*keys))
+    group = [name for name in rows.columns if name != member]
+    collect = F.collect_list if counted else F.collect_set
+    lists = crowds.outside(rows).groupBy(group).agg(collect(member).alias("_members"))
+    pairs = _counted_pairs(lists) if counted else pairs_in_list(lists, "_members")
+    if not crowds:
+        return pairs
+    members = materialise(crowds.inside(rows).groupBy(*group, member).count())
+    left, right = (members.toDF(*group, name, f"_rows_{name}") for name in ("a", "b"))
+    in_crowds = (
+        tiled_join(left, right, group, crowds.max_rows)
+        .where(F.col("a") < F.col("b"))
+        .withColumn("n_pairings", F.col("_rows_a") * F.col("_rows_b"))
+    )
+    return pairs.unionByName(in_crowds.select(pairs.columns))
 
-    def members(selection: DataFrame, name: str) -> DataFrame:
-        return selection.groupBy(*keys, F.col(member).alias(name)).agg(
-            F.count("*").alias(f"_rows_{name}")
-        )
 
-    crowded_keys = broadcast_if_small(crowded)
-    ordinary = lookup(rows, crowded_keys, keys, "left_anti") if crowded.count else rows
-    # These groups are known to be small, so one shuffle serves both the counting and the join.
-    ordinary = ordinary.repartition(*keys)
-    pairs = members(ordinary, "a").join(members(ordinary, "b").hint("shuffle_hash"), keys)
-    if crowded.count:
-        crowds = lookup(rows, crowded_keys, keys, "left_semi")
-        pairs = pairs.unionByName(
-            tiled_join(members(crowds, "a"), members(crowds, "b"), keys, tile_side)
-        )
-    wanted = F.col("a") != F.col("b") if both_ways else F.col("a") < F.col("b")
-    n_pairings = (F.col("_rows_a") * F.col("_rows_b")).alias("n_pairings")
-    return pairs.where(wanted).select(*keys, "a", "b", n_pairings)
+def pairs_in_list(rows: DataFrame, values: str) -> DataFrame:
+    """Replace a list of different values, known to be short, by its pairs ``a`` below ``b``."""
+    return (
+        rows.withColumn("a", F.explode(values))
+        .withColumn("b", F.explode(values))
+        .where(F.col("a") < F.col("b"))
+        .drop(values)
+    )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Keys, tile_side: int = TILE_SIDE) -> DataFrame:
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair (``a``, ``b``) in both orders, as ``first`` and ``second``, with its other columns.
+
+    Aggregating pairs in one order and mirroring them afterwards halves their shuffle.
+    """
+    mirrored = F.stack(F.lit(2), "a", "b", "b", "a").alias(first, second)
+    return pairs.select(mirrored, *[name for name in pairs.columns if name not in ("a", "b")])
+
+
+def _counted_pairs(lists: DataFrame) -> DataFrame:
+    """The pairs of the list ``_members``, which may hold repeats, with their ``n_pairings``."""
+    n_rows = F.size("_members")
+    copies = F.transform("_different", lambda one: n_rows - F.size(F.array_remove("_members", one)))
+    n_pairings = F.coalesce(F.get("_copies", "_i") * F.get("_copies", "_j"), F.lit(1))
+    return (
+        lists.withColumn("_different", F.array_distinct("_members"))
+        .withColumn("_copies", F.when(F.size("_different") < n_rows, copies))
+        .select("*", F.posexplode("_different").alias("_i", "a"))
+        .select("*", F.posexplode("_different").alias("_j", "b"))
+        .where(F.col("a") < F.col("b"))
+        .select(*lists.columns[:-1], "a", "b", n_pairings.cast("bigint").alias("n_pairings"))
+    )
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Keys, tile_side: int = MAX_ORDINARY_ROWS
+) -> DataFrame:
     """An inner join that spreads a key with many rows on both sides over many tasks.
 
     Each side of a key is hashed into bands of about ``tile_side`` rows, and every left band meets

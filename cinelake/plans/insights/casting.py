@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.lists import json_texts, or_empty
 from cinelake.functions.years import decade, years_between
 from cinelake.operators.joins import lookup
+from cinelake.operators.keys import gather
 from cinelake.operators.quantiles import describe_groups
 from cinelake.plans.basics.credits import (
     ACTING_CATEGORIES,
@@ -31,12 +32,12 @@ def cast_sheets(catalogue: Catalogue) -> DataFrame:
     without a known name is listed by id.
     """
     billing = F.coalesce("ordering", F.lit(_UNBILLED))
-    credited = catalogue.credits.groupBy("tconst", "nconst").agg(
-        F.count("*").alias("n_credits"),
+    listed = catalogue.credits.where(credited_as(ACTING_CATEGORIES + DIRECTING_CATEGORIES))
+    billed = listed.groupBy("tconst", "nconst").agg(
         *[
             F.min(F.when(credited_as(categories), billing)).alias(name)
             for name, categories in _SHEET_LISTS.items()
-        ],
+        ]
     )
 
     def names_by(position: str) -> Column:
@@ -44,13 +45,12 @@ def cast_sheets(catalogue: Catalogue) -> DataFrame:
         entries = F.collect_list(F.when(F.col(position).isNotNull(), entry))
         return F.sort_array(entries)["name"].alias(position)
 
-    lists = (
-        lookup(credited, catalogue.people.select("nconst", "primaryname"), "nconst", "left")
-        .groupBy("tconst")
-        .agg(*map(names_by, _SHEET_LISTS), F.sum("n_credits").alias("n_credits"))
-    )
+    named = lookup(billed, catalogue.people.select("nconst", "primaryname"), "nconst", "left")
+    lists = gather(named, "tconst").agg(*map(names_by, _SHEET_LISTS))
+    counts = catalogue.credits.groupBy("tconst").agg(F.count("*").alias("n_credits"))
     return (
         catalogue.titles.join(known_ratings(catalogue.ratings), "tconst", "left")
+        .join(counts, "tconst", "left")
         .join(lists, "tconst", "left")
         .select(
             "tconst",

@@ -11,58 +11,66 @@ cast has too many duos to list them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup
-from cinelake.operators.pairs import pairs_within, tiled_join
+from cinelake.operators.keys import gather
+from cinelake.operators.pairs import pairs_in_list, tiled_join
 from cinelake.operators.ranking import top_k_per_group
-from cinelake.plans.basics.credits import cast_members
+from cinelake.plans.basics.credits import acting_credits
 from cinelake.plans.reports.rankings import LIST_LENGTH
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.scratch import materialise, save
+from cinelake.sources.scratch import materialise
 
 MAX_TITLES_PER_DUO = 128
-MAX_CAST_FOR_DUOS = 128
+MAX_CREDITS_PER_CAST = 128
 
 _TITLE_PAIR = ["tconst", "size", "related_tconst", "related_size"]
 
 
 def relate_titles(
-    casts: DataFrame,
+    acting: DataFrame,
     k: int = LIST_LENGTH,
     max_titles_per_duo: int = MAX_TITLES_PER_DUO,
-    max_cast_for_duos: int = MAX_CAST_FOR_DUOS,
+    max_credits_per_cast: int = MAX_CREDITS_PER_CAST,
 ) -> DataFrame:
     """Each title's ``k`` most similar titles among those that share two of its cast or more.
 
     ``similarity`` is the shared people divided by the people in either cast. The two limits only
     choose how a pair is found; they never change the result.
     """
-    sizes = casts.groupBy("tconst").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    is_large = F.col("size") > max_cast_for_duos
-    sized = save(lookup(casts, sizes, "tconst"), n_large=F.count_if(is_large))
-    overlaps = _overlaps_by_duos(sized.rows.where(~is_large), k, max_titles_per_duo)
-    if sized.metrics["n_large"]:
-        overlaps = overlaps.unionByName(_overlaps_of_large_casts(sized.rows, max_cast_for_duos))
+    large = Crowds.find(acting, "tconst", max_credits_per_cast)
+    casts = materialise(
+        large.outside(acting)
+        .groupBy("tconst")
+        .agg(F.collect_set("nconst").alias("people"))
+        .withColumn("size", F.size("people").cast("bigint"))
+        .where(F.col("size") > 1)
+    )
+    overlaps = _overlaps_by_duos(pairs_in_list(casts, "people"), k, max_titles_per_duo)
+    if large:
+        overlaps = overlaps.unionByName(_overlaps_of_large_casts(large.inside(acting), casts))
     n_either = F.col("size") + F.col("related_size") - F.col("n_shared")
     scored = overlaps.withColumn("similarity", F.col("n_shared") / n_either)
     best = top_k_per_group(scored, "tconst", [F.desc("similarity"), "related_tconst"], k)
     return best.select("tconst", "pos", "related_tconst", "n_shared", "similarity")
 
 
-def _overlaps_by_duos(casts: DataFrame, k: int, max_titles_per_duo: int) -> DataFrame:
-    duos = pairs_within(casts, ["tconst", "size"], "nconst", both_ways=False).drop("n_pairings")
-    repeated = duos.groupBy("a", "b").count().where(F.col("count") > 1)
-    kinds = repeated.select("a", "b", (F.col("count") > max_titles_per_duo).alias("is_staple"))
-    shared = save(lookup(duos, kinds, ["a", "b"]), n_staple=F.count_if("is_staple"))
-    rare = shared.rows.where(~F.col("is_staple")).drop("is_staple")
-    # Never a broadcast: the shuffle is what spreads the pairs that come out over the tasks.
-    matches = rare.join(_as_related(rare).hint("merge"), ["a", "b"])
-    matches = matches.select(*_TITLE_PAIR, F.lit(1).alias("n_duos"))
-    if shared.metrics["n_staple"]:
-        counted = _add_staple_duos(matches, shared.rows.where("is_staple"), k)
-    else:
-        counted = _count_duos(matches)
-    n_people = F.round((1 + F.sqrt(1 + 8 * F.col("n_duos"))) / 2).cast("bigint")
+def _overlaps_by_duos(duos: DataFrame, k: int, max_titles_per_duo: int) -> DataFrame:
+    staples = Crowds.find(duos, ["a", "b"], max_titles_per_duo)
+    # The two limits bound a title's matches, so they are shuffled once, while still packed in
+    # lists, and then counted and ranked where they land.
+    matches = (
+        gather(staples.outside(duos), ["a", "b"])
+        .agg(F.collect_list(F.struct("tconst", "size")).alias("titles"))
+        .where(F.size("titles") > 1)
+        .select(F.inline("titles"), "titles")
+        .repartition("tconst")
+        .select("tconst", "size", F.inline("titles").alias("related_tconst", "related_size"))
+        .withColumn("n_duos", F.lit(1))
+    )
+    counted = _add_staple_duos(matches, staples.inside(duos), k) if staples else _count_duos(matches)
+    n_people = F.rint((1 + F.sqrt(1 + 8 * F.col("n_duos"))) / 2).cast("bigint")
     return counted.select(*_TITLE_PAIR, n_people.alias("n_shared"))
 
 
@@ -72,19 +80,20 @@ def _count_duos(matches: DataFrame) -> DataFrame:
 
 
 def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFrame:
-    """Count the rare ``matches``, add the staple duos to them, and add the pairs that share no other.
+    """Count the other ``matches``, add their staple duos, and add the pairs that share only such.
 
     Titles with the same staple duos form a *troupe*, and troupes are compared instead of titles.
     Among titles with equally many staple duos in common with a troupe, a smaller cast and then a
     smaller id always ranks first. So only the first ``k + 1`` (one may be the title itself) can
     make a list on staple duos alone.
     """
-    duo_list = F.to_json(F.sort_array(F.collect_list(F.struct("a", "b"))))
-    titles = materialise(staples.groupBy("tconst", "size").agg(F.sha2(duo_list, 256).alias("troupe")))
-    troupe_of = titles.select("tconst", "troupe")
-    troupe_duos = materialise(
-        lookup(staples, troupe_of, "tconst").select("troupe", "a", "b").distinct()
+    described = materialise(
+        staples.groupBy("tconst", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("duos"))
+        .withColumn("troupe", F.unhex(F.sha2(F.to_json("duos"), 256)))
     )
+    titles, troupe_of = described.drop("duos"), described.select("tconst", "troupe")
+    troupe_duos = materialise(described.select("troupe", F.inline("duos")).distinct())
     in_common = materialise(
         tiled_join(troupe_duos, _as_related(troupe_duos), ["a", "b"])
         .groupBy("troupe", "related_troupe")
@@ -97,35 +106,42 @@ def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFram
         ["related_size", "related_tconst"],
         k + 1,
     )
-    staple_only = lookup(titles, contenders, "troupe").select(*_TITLE_PAIR, F.lit(0).alias("n_duos"))
-    pairs = _count_duos(matches.unionByName(staple_only))
+    on_staples = lookup(titles, contenders, "troupe").select(*_TITLE_PAIR, F.lit(0).alias("n_duos"))
+    pairs = _count_duos(matches.unionByName(on_staples))
     pairs = lookup(pairs, troupe_of, "tconst", "left")
     pairs = lookup(pairs, _as_related(troupe_of), "related_tconst", "left")
     pairs = lookup(pairs, in_common, ["troupe", "related_troupe"], "left")
     return pairs.withColumn("n_duos", F.col("n_duos") + F.zeroifnull("n_staples"))
 
 
-def _overlaps_of_large_casts(casts: DataFrame, max_cast_for_duos: int) -> DataFrame:
+def _overlaps_of_large_casts(large_credits: DataFrame, other_casts: DataFrame) -> DataFrame:
     """The overlaps in which either cast is large, found by following each of its members."""
-    large = casts.where(F.col("size") > max_cast_for_duos)
+    members = large_credits.distinct()
+    sizes = members.groupBy("tconst").agg(F.count("*").alias("size"))
+    large = materialise(lookup(members, sizes, "tconst"))
+    others = other_casts.select("tconst", "size", F.explode("people").alias("nconst"))
+    everyone = large.withColumn("is_large", F.lit(True)).unionByName(
+        others.withColumn("is_large", F.lit(False))
+    )
     outward = (
-        tiled_join(large, _as_related(casts), "nconst")
+        tiled_join(large, _as_related(everyone), "nconst")
         .where(F.col("tconst") != F.col("related_tconst"))
-        .groupBy(_TITLE_PAIR)
+        .groupBy(*_TITLE_PAIR, "is_large")
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") > 1)
     )
-    inward = outward.where(F.col("related_size") <= max_cast_for_duos).select(
+    inward = outward.where(~F.col("is_large")).select(
         "related_tconst", "related_size", "tconst", "size", "n_shared"
     )
-    return outward.union(inward)
+    return outward.drop("is_large").union(inward)
 
 
 def _as_related(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"related_{name}" for name in ("tconst", "size", "troupe")})
+    names = ("tconst", "size", "troupe")
+    return rows.withColumnsRenamed({name: f"related_{name}" for name in names})
 
 
 @query
 def related_titles_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title, the ten titles whose casts overlap most with its own."""
-    return relate_titles(cast_members(DataFolder(spark, data_dir).credits))
+    return relate_titles(acting_credits(DataFolder(spark, data_dir).credits))

@@ -1,16 +1,16 @@
 """People who keep working together: closest co-stars, directors with their actors, and trios.
 
-These results are far smaller than the set of all pairs, so people with too few titles are left out
-before pairing, and a giant cast is never paired with itself (see ``Giants``).
+These results are far smaller than the set of all pairs, so the very largest casts are never paired
+with themselves. What they add is looked up afterwards (see ``Crowds.add_reunions``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import mean_of, mean_of_totals, mean_rating, rating_totals
-from cinelake.operators.giants import Giants
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup
-from cinelake.operators.pairs import TILE_SIDE, pairs_within, tiled_join
+from cinelake.operators.pairs import both_ways, pairs_within, tiled_join
 from cinelake.operators.ranking import top_k_per_group
 from cinelake.plans.basics.credits import DIRECTING_CATEGORIES, acting_credits, cast_members
 from cinelake.plans.basics.titles import known_ratings
@@ -24,50 +24,62 @@ MIN_JOINT_TITLES = 3
 
 
 def closest_costars(
-    catalogue: Catalogue, k: int = LIST_LENGTH, giant_cast: int = TILE_SIDE
+    catalogue: Catalogue, k: int = LIST_LENGTH, large_cast: int = MAX_ORDINARY_ROWS
 ) -> DataFrame:
     """Each actor's ``k`` co-stars with the most shared titles, and the mean rating of those."""
     acting = acting_credits(catalogue.credits)
-    giants = Giants.find(acting, "tconst", "nconst", 1, giant_cast)
-    elsewhere = pairs_within(giants.outside(acting), "tconst", "nconst", both_ways=True)
-    meetings = giants.complete(elsewhere, {"a": acting, "b": acting})
-    if giants.values:
-        # Of those who share only the giant title, the tie rule can pick none but its first ids.
-        members = giants.inside(acting)
-        first_ids = top_k_per_group(members, "tconst", ["nconst"], k + 1).drop("pos")
-        only_there = lookup(members.toDF("tconst", "a"), first_ids.toDF("tconst", "b"), "tconst")
-        meetings = meetings.unionByName(only_there.where(F.col("a") != F.col("b"))).distinct()
+    crowds = Crowds.find(acting, "tconst", large_cast)
+    giant = crowds.largest(1)
+    elsewhere = pairs_within(giant.outside(acting), "nconst", crowds)
+    meetings = giant.add_reunions(elsewhere, {"a": acting, "b": acting})
+    if giant:
+        meetings = meetings.unionByName(_with_first_ids(giant.inside(acting), k + 1)).distinct()
     together = (
         lookup(meetings, known_ratings(catalogue.ratings), "tconst", "left")
-        .groupBy(F.col("a").alias("nconst"), F.col("b").alias("costar"))
+        .groupBy("a", "b")
         .agg(F.count("*").alias("n_titles"), mean_rating())
     )
-    closest = top_k_per_group(together, "nconst", [F.desc("n_titles"), "costar"], k)
+    costars = both_ways(together, "nconst", "costar")
+    closest = top_k_per_group(costars, "nconst", [F.desc("n_titles"), "costar"], k)
     names = catalogue.people.select("nconst", "primaryname").toDF("costar", "costar_name")
     return lookup(closest, names, "costar", "left").select(
         "nconst", "pos", "costar", "costar_name", "n_titles", "mean_rating"
     )
 
 
+def _with_first_ids(acting: DataFrame, n: int) -> DataFrame:
+    """The pairs in a cast that include one of its ``n`` smallest ids.
+
+    Among people who share this title and no other, ties go by id, so no one else can be closest.
+    """
+    cast = acting.distinct()
+    firsts = top_k_per_group(cast, "tconst", ["nconst"], n).withColumnRenamed("nconst", "first")
+    pairs = lookup(cast, firsts, "tconst").where(F.col("nconst") != F.col("first"))
+    return pairs.select(
+        "tconst", F.least("nconst", "first").alias("a"), F.greatest("nconst", "first").alias("b")
+    )
+
+
 def lasting_partnerships(
     credits: DataFrame,
     ratings: DataFrame,
     min_titles: int = MIN_JOINT_TITLES,
-    giant_cast: int = TILE_SIDE,
+    large_cast: int = MAX_ORDINARY_ROWS,
 ) -> DataFrame:
     """Directors and actors with ``min_titles`` joint titles, and the actor's mean with and without.
 
     The mean without the director is the actor's exact total minus the joint one.
     """
-    actors = _recurring(cast_members(credits), ["nconst"], min_titles)
-    directors = _recurring(cast_members(credits, DIRECTING_CATEGORIES), ["nconst"], min_titles)
-    giants = Giants.find(directors, "tconst", "nconst", min_titles - 1, giant_cast)
+    actors = materialise(cast_members(credits))
+    directors = materialise(cast_members(credits, DIRECTING_CATEGORIES))
+    giants = Crowds.find(directors, "tconst", large_cast).largest(min_titles - 1)
     elsewhere = tiled_join(
         giants.outside(directors).withColumnRenamed("nconst", "director"),
         giants.outside(actors).withColumnRenamed("nconst", "actor"),
         "tconst",
+        large_cast,
     ).where(F.col("director") != F.col("actor"))
-    meetings = giants.complete(elsewhere, {"director": directors, "actor": actors})
+    meetings = giants.add_reunions(elsewhere, {"director": directors, "actor": actors})
     together = (
         lookup(meetings, known_ratings(ratings), "tconst", "left")
         .groupBy("director", "actor")
@@ -88,34 +100,33 @@ def lasting_partnerships(
 
 
 def find_trios(
-    casts: DataFrame, min_titles: int = MIN_JOINT_TITLES, giant_cast: int = TILE_SIDE
+    acting: DataFrame, min_titles: int = MIN_JOINT_TITLES, large_cast: int = MAX_ORDINARY_ROWS
 ) -> DataFrame:
     """Every three people who are all in at least ``min_titles`` casts.
 
-    Trios are grown level by level (the Apriori method): from people with enough titles, to duos
-    with enough titles, to two such duos that share their first member and a title.
+    Trios are grown from duos (the Apriori method): a trio in a title is two duos there that have
+    the same first member and each recur often enough.
     """
-    regulars = _recurring(casts, ["nconst"], min_titles)
-    giants = Giants.find(regulars, "tconst", "nconst", min_titles - 1, giant_cast)
-    duos = pairs_within(giants.outside(regulars), "tconst", "nconst", both_ways=False)
-    duos = _recurring(giants.complete(duos, {"a": regulars, "b": regulars}), ["a", "b"], min_titles)
-    partners = giants.outside(duos).toDF("tconst", "first", "partner")
-    trios = pairs_within(partners, ["tconst", "first"], "partner", both_ways=False)
+    crowds = Crowds.find(acting, "tconst", large_cast)
+    giants = crowds.largest(min_titles - 1)
+    duos = pairs_within(giants.outside(acting), "nconst", crowds)
+    recurring = (
+        giants.add_reunions(duos, {"a": acting, "b": acting})
+        .groupBy("a", "b")
+        .count()
+        .where(F.col("count") >= min_titles)
+    )
+    partners = lookup(duos, recurring, ["a", "b"], "left_semi").toDF("tconst", "first", "partner")
+    trios = pairs_within(partners, "partner", crowds)
     return (
-        giants.complete(trios, {"first": regulars, "a": regulars, "b": regulars})
+        giants.add_reunions(trios, {"first": acting, "a": acting, "b": acting})
         .groupBy("first", "a", "b")
-        .agg(F.count("*").alias("n_titles"))
-        .where(F.col("n_titles") >= min_titles)
+        .count()
+        .where(F.col("count") >= min_titles)
         .toDF("nconst_a", "nconst_b", "nconst_c", "n_titles")
     )
 
 
-def _recurring(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """The rows whose keys occur at least ``min_rows`` times."""
-    frequent = rows.groupBy(keys).count().where(F.col("count") >= min_rows)
-    return materialise(lookup(rows, frequent, keys, "left_semi"))
-
-
 @query
 def actor_closest_costars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's ten most frequent co-stars by name, with the mean rating of their joint work."""
@@ -132,4 +143,4 @@ def director_actor_partnerships(spark: SparkSession, data_dir: str) -> DataFrame
 @query
 def recurring_trios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of three actors who appear together in at least three titles."""
-    return find_trios(cast_members(DataFolder(spark, data_dir).credits))
+    return find_trios(acting_credits(DataFolder(spark, data_dir).credits))

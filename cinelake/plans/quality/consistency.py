@@ -1,6 +1,6 @@
 """Where the four tables disagree with each other, and whom that costs their profile."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,20 +77,21 @@ def find_year_conflicts(catalogue: Catalogue) -> DataFrame:
 def explain_missing_profiles(catalogue: Catalogue) -> DataFrame:
     """The actors who get no profile, with a flag for each of the four things a profile needs."""
     acting = acting_credits(catalogue.credits)
-    cast_sizes = acting.groupBy("tconst").agg(F.count_distinct("nconst").alias("n_actors"))
-    titles_offering = {
-        "title": catalogue.titles,
-        "rating": known_ratings(catalogue.ratings),
-        "costar": cast_sizes.where(F.col("n_actors") > 1),
-    }
-    offers = reduce(
-        DataFrame.unionByName,
-        [rows.select("tconst", F.lit(part).alias("part")) for part, rows in titles_offering.items()],
-    )
-    title_parts = offers.groupBy("tconst").agg(
-        *[F.bool_or(F.col("part") == part).alias(part) for part in titles_offering]
+    evidence = [
+        acting,
+        catalogue.titles.select("tconst", F.lit(True).alias("is_listed")),
+        known_ratings(catalogue.ratings),
+    ]
+    title_parts = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
+        .groupBy("tconst")
+        .agg(
+            (F.count("is_listed") > 0).alias("title"),
+            (F.count("averagerating") > 0).alias("rating"),
+            (F.min("nconst") < F.max("nconst")).alias("costar"),
+        )
     )
-    lacks = {f"no_{part}": F.count_if(part) == 0 for part in titles_offering}
+    lacks = {f"no_{part}": F.count_if(part) == 0 for part in ("title", "rating", "costar")}
     actors = (
         lookup(acting, title_parts, "tconst", "left")
         .groupBy("nconst")

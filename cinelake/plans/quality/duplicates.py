@@ -8,8 +8,8 @@ spelling is filed under its remainders, and only those that share one are compar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
-from cinelake.operators.pairs import pairs_within, tiled_join
+from cinelake.operators.joins import lookup, lookup_summary
+from cinelake.operators.pairs import pairs_in_list, tiled_join
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise
@@ -59,7 +59,14 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     filed = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
         F.xxhash64("birthyear", remainder).alias("remainder"), "spelling"
     )
-    pairs = pairs_within(filed, "remainder", "spelling", both_ways=False).select("a", "b").distinct()
+    contested = filed.groupBy("remainder").agg((F.min("spelling") < F.max("spelling")).alias("shared"))
+    # No more spellings can share a remainder than there are ways to put one character back.
+    rivals = (
+        lookup_summary(filed, contested.where("shared"), "remainder", "left_semi")
+        .groupBy("remainder")
+        .agg(F.collect_set("spelling").alias("spellings"))
+    )
+    pairs = pairs_in_list(rivals.select("spellings"), "spellings").distinct()
     texts = spellings.select("spelling", "birthyear", "name")
     pairs = lookup(pairs, texts.toDF("a", "birthyear", "name"), "a")
     pairs = lookup(pairs, texts.toDF("b", "other_year", "other_name"), "b")

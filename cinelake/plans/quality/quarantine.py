@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelake.concurrency import map_concurrently
 from cinelake.functions.fields import can_be_malformed, is_malformed, split_fields
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import lookup_summary
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.dump_rows import archived_body, structural_fault, typed_rows
@@ -34,12 +34,6 @@ def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     (with the first ``bad_column``) and ``repeat`` of an earlier line of the dump.
     """
     body = archived_body(lines)
-    position = F.struct("file_name", "place")
-    repeated = (
-        body.groupBy("raw_line")
-        .agg(F.min(position).alias("first_seen"), F.count("*").alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-    )
     malformed_columns = [
         F.when(is_malformed(F.get("fields", index), column.dataType), column.name)
         for index, column in enumerate(dataset.schema)
@@ -48,10 +42,10 @@ def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     reason = F.coalesce(
         structural_fault(F.col("fields"), dataset),
         F.when(F.col("bad_column").isNotNull(), "bad_value"),
-        F.when(position > F.col("first_seen"), "repeat"),
+        F.when(F.struct("file_name", "place") > F.col("first_seen"), "repeat"),
     )
     return (
-        lookup(body, repeated, "raw_line", "left")
+        lookup_summary(body, _repeated_lines(body), "raw_line", "left")
         .withColumn("fields", split_fields(F.col("raw_line")))
         .withColumn("bad_column", F.coalesce(*malformed_columns))
         .withColumn("reason", reason)
@@ -66,6 +60,20 @@ def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def _repeated_lines(body: DataFrame) -> DataFrame:
+    """Where each text that may come again is ``first_seen``.
+
+    Hashes are counted first, so that only the text of suspected repeats is shuffled.
+    """
+    hashed = body.withColumn("hash", F.xxhash64("raw_line"))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    return (
+        lookup_summary(hashed, suspects, "hash", "left_semi")
+        .groupBy("raw_line")
+        .agg(F.min(F.struct("file_name", "place")).alias("first_seen"))
+    )
+
+
 def quarantine(warehouse: Warehouse, dumps: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Store each archived dump's sound lines as typed rows and all others in one quarantine table.
 
