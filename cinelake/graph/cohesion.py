@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links
+from cinelake.graph.network import CostarNetwork, as_links, with_degrees
 from cinelake.operators.joins import lookup
+from cinelake.operators.keys import gather
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
@@ -52,15 +53,9 @@ def count_triangles(network: CostarNetwork) -> DataFrame:
     more than the square root of twice the links, which bounds the collected lists. A triangle is
     found once, where the lists at the two ends of a link overlap.
     """
-    edges = network.edges
-    for end in ("a", "b"):
-        edges = lookup(edges, network.degrees.toDF(end, f"n_{end}"), end)
-    points_to_b = F.col("n_a") <= F.col("n_b")
-    uphill = materialise(
-        edges.groupBy(F.when(points_to_b, F.col("a")).otherwise(F.col("b")).alias("low")).agg(
-            F.collect_list(F.when(points_to_b, F.col("b")).otherwise(F.col("a"))).alias("above_low")
-        )
-    )
+    ends = F.when(F.col("n_a") <= F.col("n_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    arrows = with_degrees(network.edges, network.degrees).select(ends[0], ends[1]).toDF("low", "high")
+    uphill = materialise(gather(arrows, "low").agg(F.collect_list("high").alias("above_low")))
     steps = uphill.where(F.size("above_low") > 1).withColumn("middle", F.explode("above_low"))
     triangles = lookup(steps, uphill.toDF("middle", "above_middle"), "middle").select(
         "low", "middle", F.explode(F.array_intersect("above_low", "above_middle")).alias("high")

@@ -1,21 +1,21 @@
 """Production scenes, found by the Louvain method (Blondel et al., 2008) with parallel moves.
 
-Nodes move to the neighbouring group that raises modularity most; the groups then become the nodes
-of a smaller graph, and so on. All weights are whole numbers and all chance is hashed from node
-numbers, so the result does not depend on partitioning.
+Actors start beside their closest partner, then move to the neighbouring group that raises
+modularity most. The groups become the nodes of a smaller graph, where the same happens again. All
+sums are of whole numbers and all chance is hashed, so the result does not depend on partitioning.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links, compose, relabel
+from cinelake.graph.network import CostarNetwork, as_links, compose, relabel, with_degrees
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
 
-# How often the nodes may move on each level. The first level's sweeps cost and gain the most.
-SWEEPS_PER_LEVEL = (6, 4, 2)
+# How often the nodes may move on each level. More sweeps add little modularity.
+SWEEPS_PER_LEVEL = (4, 3)
 # Were all nodes to move at once, neighbours would swap groups for ever.
 _PERCENT_MOVING = 80
 
@@ -24,16 +24,17 @@ def find_communities(
     network: CostarNetwork, sweeps_per_level: tuple[int, ...] = SWEEPS_PER_LEVEL
 ) -> DataFrame:
     """Every actor with their ``community`` and ``community_size``."""
-    edges = network.edges.select("a", "b", F.lit(1).cast("bigint").alias("weight"))
-    nodes = network.degrees.toDF("node", "degree")
+    edges = network.edges.select("a", "b", F.lit(1).alias("weight"))
     total_degree = 2 * edges.count()
+    start = _closest_partners(network, total_degree)
     levels = []
     for n_sweeps in sweeps_per_level:
         if levels:
             between = relabel(edges, levels[-1]).where(F.col("a") != F.col("b"))
             edges = materialise(between.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-            nodes = levels[-1].groupBy("group").agg(F.sum("degree")).toDF("node", "degree")
-        groups = save(nodes.withColumn("group", F.col("node")))
+            merged = levels[-1].groupBy("group").agg(F.sum("degree").alias("degree"))
+            start = merged.withColumn("node", F.col("group"))
+        groups = save(start)
         for sweep in range(n_sweeps):
             moves = _best_moves(groups.rows, edges, total_degree, seed=(len(levels), sweep))
             earlier, groups = groups, save(moves)
@@ -42,6 +43,20 @@ def find_communities(
     return network.name_groups(compose(levels), "community")
 
 
+def _closest_partners(network: CostarNetwork, total_degree: int) -> DataFrame:
+    """Each actor in the group of the better-linked co-star with most shared titles beyond chance."""
+    ends = F.when(F.col("n_a") <= F.col("n_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    closeness = F.col("n_titles") - F.col("n_a").cast("double") * F.col("n_b") / total_degree
+    partners = (
+        with_degrees(network.edges, network.degrees)
+        .groupBy(ends[0].alias("node"))
+        .agg(F.max(F.struct(closeness, ends[1].alias("node"))).alias("partner"))
+    )
+    return network.degrees.join(partners, "node", "left").select(
+        "node", F.col("n_links").alias("degree"), F.coalesce("partner.node", "node").alias("group")
+    )
+
+
 def _best_moves(
     groups: DataFrame, edges: DataFrame, total_degree: int, seed: tuple[int, int]
 ) -> DataFrame:
@@ -51,9 +66,7 @@ def _best_moves(
     leaving = lookup(as_links(edges).where(may_move), options, "neighbour").drop("neighbour")
     staying = options.toDF("node", "option").withColumn("weight", F.lit(0))
     pulls = leaving.unionByName(staying).groupBy("node", "option").agg(F.sum("weight").alias("pull"))
-    volumes = groups.groupBy(F.col("group").alias("option")).agg(
-        F.sum("degree").alias("volume"), F.count("*").alias("size")
-    )
+    volumes = groups.groupBy(F.col("group").alias("option")).agg(F.sum("degree").alias("volume"))
     is_home = F.col("option") == F.col("group")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree").cast("double") * others / total_degree

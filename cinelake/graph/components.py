@@ -1,16 +1,16 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Each node joins whichever of itself and its neighbours has the smallest hash, and the groups become
-the nodes of the next, smaller graph. The number of iterations grows with the logarithm of a
-component's size, not with the length of its chains.
+Each node joins the leader among itself and its neighbours, and the groups become the nodes of the
+next, smaller graph. Much better-linked nodes lead, so that a star collapses at once; among similar
+ones a hash decides, so that a chain shrinks by a constant factor however its nodes are numbered.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links, compose, relabel
+from cinelake.graph.network import CostarNetwork, as_links, compose, relabel, with_degrees
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -23,10 +23,7 @@ def contract(edges: DataFrame) -> DataFrame:
     remaining = save(edges.where(is_open).distinct())
     levels = []
     for iteration in count():
-        own_hash, other_hash = (F.xxhash64(end, F.lit(iteration)) for end in ("node", "neighbour"))
-        choice = F.when(other_hash < own_hash, F.col("neighbour")).otherwise(F.col("node"))
-        leader = F.min_by(choice, F.least(own_hash, other_hash)).alias("group")
-        levels.append(materialise(as_links(remaining.rows).groupBy("node").agg(leader)))
+        levels.append(materialise(_follow_leaders(remaining.rows, seed=iteration)))
         contracted = save(relabel(remaining.rows, levels[-1]).where(is_open).distinct())
         remaining.release()
         remaining = contracted
@@ -34,6 +31,22 @@ def contract(edges: DataFrame) -> DataFrame:
             return compose(levels)
 
 
+def _follow_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the leader of its leader as its ``group``."""
+
+    def standing(end: str) -> Column:
+        chance = (F.xxhash64(end, F.lit(seed)) / 2.0**64) + 0.5
+        return F.floor(F.log(4.0, f"n_{end}")) + chance
+
+    votes = with_degrees(edges, as_links(edges).groupBy("node").count()).select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(standing("a") > standing("b"), F.col("a")).otherwise(F.col("b")).alias("leader"),
+        F.greatest(standing("a"), standing("b")).alias("standing"),
+    )
+    leaders = materialise(votes.groupBy("node").agg(F.max_by("leader", "standing").alias("leader")))
+    return lookup(leaders, leaders.toDF("leader", "group"), "leader").drop("leader")
+
+
 def find_components(network: CostarNetwork) -> DataFrame:
     """Every actor with their ``component`` and ``component_size``.
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.crowds import Crowds
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import lookup, lookup_summary
+from cinelake.operators.keys import gather
 from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranking import number_rows
 from cinelake.plans.basics.credits import acting_credits
 from cinelake.sources.scratch import materialise
 
+# A hub's neighbours are split into lists of about this length.
+NEIGHBOURS_PER_LIST = 1024
+
 
 def as_links(edges: DataFrame) -> DataFrame:
     """Each edge (``a``, ``b``) seen from both ends, as ``node`` and ``neighbour``."""
@@ -55,6 +59,18 @@ class CostarNetwork:
         """``node`` and ``n_links`` of every linked actor."""
         return materialise(self.links.groupBy("node").agg(F.count("*").alias("n_links")))
 
+    @cached_property
+    def adjacency(self) -> DataFrame:
+        """``links`` packed into one list, ``neighbours``, per node, or several for a hub.
+
+        An iteration that joins these and then unpacks them sorts a row per node, not per link.
+        """
+        hubs = self.degrees.where(F.col("n_links") > NEIGHBOURS_PER_LIST)
+        part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("n_links") / NEIGHBOURS_PER_LIST))
+        split = lookup_summary(self.links, hubs, "node", "left").withColumn("part", part)
+        neighbours = F.collect_list(F.struct("neighbour", "n_titles")).alias("neighbours")
+        return materialise(gather(split, ["node", "part"]).agg(neighbours).drop("part"))
+
     def name_groups(self, groups: DataFrame, name: str) -> DataFrame:
         """Every actor with their group's smallest id as ``name``, and its size as ``name_size``.
 
@@ -72,6 +88,13 @@ class CostarNetwork:
         return lookup(labelled, names, "group").drop("group")
 
 
+def with_degrees(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The edges with the number of links at either end, ``n_a`` and ``n_b``."""
+    for end in ("a", "b"):
+        edges = lookup(edges, degrees.toDF(end, f"n_{end}"), end)
+    return edges
+
+
 def relabel(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their ``group``, the smaller one as ``a``."""
     for end in ("a", "b"):

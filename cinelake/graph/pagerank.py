@@ -19,26 +19,21 @@ def rank_by_influence(
     network: CostarNetwork, n_iterations: int = N_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``n_links`` and ``score`` of every linked actor. The scores sum to 1."""
+    own_strength = F.aggregate("neighbours.n_titles", F.lit(0).cast("bigint"), lambda x, y: x + y)
     nodes = save(
-        network.links.groupBy("node").agg(
-            F.count("*").alias("n_links"), F.sum("n_titles").alias("strength")
-        )
-    )
-    steps = materialise(
-        lookup(network.links, nodes.rows, "node").select(
-            "node", "neighbour", (F.col("n_titles") / F.col("strength")).alias("chance")
+        network.adjacency.groupBy("node").agg(
+            F.sum(F.size("neighbours")).alias("n_links"), F.sum(own_strength).alias("strength")
         )
     )
+    lists = materialise(lookup(network.adjacency, nodes.rows.drop("n_links"), "node"))
     even_share = 1 / max(nodes.count, 1)
+    received = F.sum(F.col("score") * F.col("n_titles") / F.col("strength"))
+    next_score = ((1 - damping) * even_share + damping * received).alias("score")
     scores = nodes.rows.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, n_iterations + 1):
         # Links go both ways, so every node receives something and none drops out.
-        received = F.sum(F.col("score") * F.col("chance"))
-        scores = (
-            lookup(steps, scores, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
+        sent = lookup(lists, scores, "node").select("score", "strength", F.inline("neighbours"))
+        scores = sent.groupBy(F.col("neighbour").alias("node")).agg(next_score)
         if iteration % _ITERATIONS_PER_SAVE == 0:
             scores = materialise(scores)
     ranked = scores.join(nodes.rows, "node").join(network.actors, "node")

@@ -30,7 +30,7 @@ def estimate_reach(casts: DataFrame, register_bits: int = REGISTER_BITS) -> Data
         return circles.select("nconst", F.hll_sketch_estimate("circle").alias(name))
 
     in_title = casts.groupBy("tconst").agg(F.hll_sketch_agg("nconst", register_bits).alias("circle"))
-    near = pass_on(in_title, "tconst", "nconst")
+    near = materialise(pass_on(in_title, "tconst", "nconst"))
     far = pass_on(pass_on(near, "nconst", "tconst"), "tconst", "nconst")
     both = size(near, "reach_1").join(size(far, "reach_2"), "nconst")
     return both.withColumn("reach_2", F.greatest("reach_1", "reach_2"))

@@ -14,8 +14,8 @@ from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
 
-N_DIMENSIONS = 32
-N_ITERATIONS = 4
+N_DIMENSIONS = 24
+N_ITERATIONS = 5
 
 
 def embed_actors(

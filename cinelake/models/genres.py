@@ -1,4 +1,4 @@
-"""Suggesting a genre from a title's *clues*: its type, the words of its names and its people.
+"""Suggesting a genre from a title's *clues*: the words of its names, and its people.
 
 Each clue votes for the genres of the training titles that have it, by how far their share there
 exceeds their share overall. A clue that is found everywhere, like a busy presenter, says little.
@@ -45,14 +45,16 @@ def suggest_genres(titles: DataFrame, credits: DataFrame) -> DataFrame:
         .withColumn("n_all", F.sum("n_seen").over(Window.partitionBy("clue")))
     )
     n_expected = F.col("n_all") * (F.col("count") / F.lit(overall.metrics["n_mentions"]))
-    vote = (F.col("n_seen") - n_expected) / (F.col("n_all") + PRIOR_MENTIONS)
-    votes = lookup(mentions, broadcast_if_small(overall), "genre").select(
-        "clue", "genre", vote.alias("vote")
+    excess = (F.col("n_seen") - n_expected) / (F.col("n_all") + PRIOR_MENTIONS)
+    # Whole numbers add up exactly, so the winner does not depend on the order of the rows.
+    votes = (
+        lookup(mentions, broadcast_if_small(overall), "genre")
+        .select("clue", "genre", F.ceil(excess * 2**24).alias("vote"))
+        .where(F.col("vote") > 0)
     )
 
     is_open = F.col("genres").isNull()
-    # Decimals add up exactly, so the winner does not depend on the order of the rows.
-    score = F.sum(F.col("vote").cast("decimal(8,7)")).alias("score")
+    score = F.sum("vote").alias("score")
     scores = lookup(clues.where(is_open), votes, "clue").groupBy("tconst", "genre").agg(score)
     winners = first_per_group(scores, "tconst", [F.desc("score"), "genre"])
     prediction = F.coalesce("genre", F.lit(overall.metrics["commonest"])).alias("predicted_genre")
@@ -64,16 +66,12 @@ def _clues(titles: DataFrame, credits: DataFrame) -> DataFrame:
     names = F.lower(F.concat_ws(" ", "primarytitle", "originaltitle"))
     words = F.array_distinct(F.regexp_extract_all(names, F.lit(_WORD), 0))
     people = where_present(credits, "nconst").select("tconst", "nconst").distinct()
-    sources = {
-        "word": titles.withColumn("text", F.explode(words)),
-        "type": titles.withColumn("text", F.col("titletype")),
-        "person": lookup(people, titles, "tconst").withColumn("text", F.col("nconst")),
-    }
-    word_clues, type_clues, person_clues = (
-        rows.select("tconst", "genres", F.xxhash64(F.lit(kind), "text").alias("clue"))
-        for kind, rows in sources.items()
-    )
-    return word_clues.unionByName(type_clues).unionByName(person_clues)
+
+    def as_clues(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select("tconst", "genres", F.xxhash64(F.lit(column), column).alias("clue"))
+
+    word_clues = as_clues(titles.withColumn("word", F.explode(words)), "word")
+    return word_clues.unionByName(as_clues(lookup(people, titles, "tconst"), "nconst"))
 
 
 @query

@@ -4,12 +4,14 @@ A *tie* weighs two actors' shared titles, recent ones most. An introduction of `
 ``b`` scores the tie of ``a`` to ``b`` times the share of ``b``'s ties that go to ``c``. A candidate
 is ranked by their best introduction; places left open go to the best-connected actors.
 
-The ranking is exact without listing all friends of friends. Each ``b`` prefers the same people for
-everyone, and ``a`` can rule out only themselves and their own co-stars. So the first
-``k + 1 + n_links(a)`` of ``b``'s list hold all of ``a``'s best ``k`` that come through ``b``.
+The ranking is exact without listing all friends of friends. Each ``b`` has one list, strongest tie
+first, and two bounds say how deep ``a`` must read it. First, ``a`` rules out only themselves and
+their own co-stars, so ``k + 1 + n_links(a)`` entries are enough. Second, entry number ``p`` has a
+share of at most ``1 / p``, so once ``a`` has ``k`` candidates, entries too deep to beat the last of
+them can be skipped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.fitting import CUTOFF_YEAR
@@ -25,6 +27,8 @@ from cinelake.sources.scratch import materialise
 
 # A shared title loses half of its weight in this many years.
 HALF_LIFE_YEARS = 3
+# How deep every list is read to get a first set of candidates. It affects only the speed.
+_FIRST_LOOK = 4
 
 
 def weigh_ties(acting: DataFrame, titles: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
@@ -46,26 +50,17 @@ def suggest_costars(ties: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         lists.groupBy("a").agg(
             F.count("*").alias("n_links"),
             F.min("slot").alias("first_slot"),
+            F.max("weight").alias("top_weight"),
             F.sum("weight").alias("strength"),
         )
     )
-    n_needed = F.col("n_links") + k + 1
-    introducers = members.toDF("b", "list_length", "first_slot", "strength")
-    last_slot = F.col("first_slot") + F.least(n_needed, "list_length") - 1
-    requests = lookup(lookup(lists, members.select("a", "n_links"), "a"), introducers, "b").select(
-        "a",
-        (F.col("weight") / F.col("strength")).alias("trust"),
-        F.explode(F.sequence("first_slot", last_slot)).alias("slot"),
-    )
-    introductions = lookup(requests, lists.drop("a"), "slot").select(
-        "a", "b", (F.col("trust") * F.col("weight")).alias("score")
-    )
-    introduced = materialise(_best_strangers(introductions, lists, k))
+    needs = members.select("a", (F.col("n_links") + k + 1).alias("n_needed"))
+    introduced = _best_introductions(lists, members, needs, k)
 
     stars = number_rows(members.select("a", "n_links"), [F.desc("n_links"), "a"], "rank")
-    unserved = members.join(introduced.where(F.col("pos") == k), "a", "left_anti")
+    unserved = needs.join(introduced.where(F.col("pos") == k), "a", "left_anti")
     fillers = lookup(
-        unserved.select("a", F.explode(F.sequence(F.lit(1), n_needed)).alias("rank")),
+        unserved.select("a", F.explode(F.sequence(F.lit(1), "n_needed")).alias("rank")),
         stars.select("rank", F.col("a").alias("b")),
         "rank",
     ).select("a", "b", (-F.col("rank")).alias("score"))
@@ -73,6 +68,31 @@ def suggest_costars(ties: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return suggestions.select("a", "pos", "b").toDF("nconst", "pos", "suggested")
 
 
+def _best_introductions(lists: DataFrame, members: DataFrame, needs: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` introduced strangers for each member: a first look, then as deep as is needed."""
+    introducers = lookup(lists.drop("slot"), members.withColumnRenamed("a", "b"), "b")
+    trust = F.col("weight") / F.col("strength")
+
+    def read_lists(readers: DataFrame, n_skipped: int, wanted_depth: Column) -> DataFrame:
+        depth = F.least(wanted_depth, "n_links")
+        slots = F.sequence(F.col("first_slot") + n_skipped, F.col("first_slot") + depth - 1)
+        requests = readers.where(depth > n_skipped).select(
+            "a", trust.alias("trust"), F.explode(slots).alias("slot")
+        )
+        entries = lookup(requests, lists.drop("a"), "slot")
+        return entries.select("a", "b", (F.col("trust") * F.col("weight")).alias("score"))
+
+    first = materialise(_best_strangers(read_lists(introducers, 0, F.lit(_FIRST_LOOK)), lists, k))
+    bars = first.where(F.col("pos") == k).select("a", F.col("score").alias("bar"))
+    hopeful = lookup(introducers, needs.join(bars, "a", "left"), "a").where(
+        trust * F.col("top_weight") >= F.zeroifnull("bar")
+    )
+    deeper = read_lists(
+        hopeful, _FIRST_LOOK, F.least("n_needed", F.col("weight") / F.col("bar") + 1).cast("bigint")
+    )
+    return materialise(_best_strangers(first.drop("pos").unionByName(deeper), lists, k))
+
+
 def _best_strangers(offers: DataFrame, ties: DataFrame, k: int) -> DataFrame:
     """For each ``a``, the ``k`` others without a tie to them who have the best offers."""
     best = offers.groupBy("a", "b").agg(F.max("score").alias("score"))
