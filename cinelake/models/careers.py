@@ -83,7 +83,8 @@ def cluster_careers(catalogue: Catalogue, n_types: int = N_CAREER_TYPES) -> Data
     )
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     points = scaler.fit(raw).transform(raw)
-    model = KMeans(k=n_types, featuresCol="scaled", seed=_SEED, tol=0.01).fit(points)
+    # The default block solver fails when there are fewer different careers than types.
+    model = KMeans(k=n_types, featuresCol="scaled", seed=_SEED, tol=0.01, solver="row").fit(points)
     outputs = [(centre[0], index) for index, centre in enumerate(model.clusterCenters())]
     type_of_cluster = F.lit([sorted(outputs).index(output) for output in outputs])
     career_type = F.get(type_of_cluster, "prediction").alias("career_type")

@@ -36,7 +36,7 @@ def weigh_ties(acting: DataFrame, titles: DataFrame, cutoff_year: int = CUTOFF_Y
     past = with_release_year(acting, titles.where(F.col("startyear") < cutoff_year))
     age = F.lit(float(cutoff_year)) - F.col("startyear")
     # Whole, positive numbers, so that sums are exact and even the oldest title counts.
-    weight = F.ceil(F.pow(0.5, age / HALF_LIFE_YEARS) * 2**30)
+    weight = F.floor(F.pow(0.5, age / HALF_LIFE_YEARS) * 2**30) + 1
     pairs = pairs_within(past, "nconst", Crowds.find(acting, "tconst"))
     ties = materialise(pairs.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
     return both_ways(ties, "a", "b")

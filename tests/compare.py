@@ -35,7 +35,7 @@ def sorted_rows(result: DataFrame) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> int:
     """Check columns and rows, floats up to their last few digits; return the number of rows."""
     with connect(data_dir) as connection:
-        answer = connection.execute(sql).to_arrow_table()
+        answer = connection.sql(sql).to_arrow_table()
     assert result.columns == answer.column_names
     actual, expected = rows_of(result), rows_of(answer)
     if not ordered:
@@ -46,6 +46,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
     return len(actual)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as it stands: adapted to the data once the DataFrame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
