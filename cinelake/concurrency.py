@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of others."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor

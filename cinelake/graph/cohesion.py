@@ -1,9 +1,11 @@
 """How tightly actors are knit together: the dense core of the graph, and its triangles."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links, with_degrees
+from cinelake.graph.network import CostarNetwork, among, as_links, pointing_uphill
 from cinelake.operators.joins import lookup
 from cinelake.operators.keys import gather
 from cinelake.registry import query
@@ -26,12 +28,12 @@ def find_core(network: CostarNetwork, min_links: int = CORE_LINKS) -> DataFrame:
     edges, n_in_edges = network.edges, members.count
     while members.metrics["n_weak"]:
         if 2 * members.count < n_in_edges:
-            edges, n_in_edges = materialise(_among(edges, members.rows)), members.count
-        losses = (
-            lookup(as_links(edges), members.rows.where(is_weak), "node", "left_semi")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("n_lost"))
-        )
+            edges, n_in_edges = materialise(among(edges, members.rows)), members.count
+        leaving = members.rows.where(is_weak).select("node", F.lit(1).alias("n_lost"))
+        lost = lookup(as_links(edges), leaving, "node").selectExpr("neighbour AS node", "n_lost")
+        if network.giant:
+            lost = lost.unionByName(network.across_giant(leaving))
+        losses = lost.groupBy("node").agg(F.sum("n_lost").alias("n_lost"))
         staying = members.rows.where(~is_weak).join(losses, "node", "left")
         n_left = (F.col("n_core_links") - F.zeroifnull("n_lost")).alias("n_core_links")
         peeled = members
@@ -40,12 +42,6 @@ def find_core(network: CostarNetwork, min_links: int = CORE_LINKS) -> DataFrame:
     return members.rows.join(network.actors, "node").select("nconst", "n_core_links", "n_links")
 
 
-def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, nodes.select(F.col("node").alias(end)), end, "left_semi")
-    return edges.select("a", "b")
-
-
 def count_triangles(network: CostarNetwork) -> DataFrame:
     """Every actor's ``n_links``, exact ``n_triangles`` and local ``clustering`` coefficient.
 
@@ -53,24 +49,40 @@ def count_triangles(network: CostarNetwork) -> DataFrame:
     more than the square root of twice the links, which bounds the collected lists. A triangle is
     found once, where the lists at the two ends of a link overlap.
     """
-    ends = F.when(F.col("n_a") <= F.col("n_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
-    arrows = with_degrees(network.edges, network.degrees).select(ends[0], ends[1]).toDF("low", "high")
+    arrows = pointing_uphill(network.edges, network.degrees)
     uphill = materialise(gather(arrows, "low").agg(F.collect_list("high").alias("above_low")))
     steps = uphill.where(F.size("above_low") > 1).withColumn("middle", F.explode("above_low"))
     triangles = lookup(steps, uphill.toDF("middle", "above_middle"), "middle").select(
         "low", "middle", F.explode(F.array_intersect("above_low", "above_middle")).alias("high")
     )
-    corners = triangles.select(F.explode(F.array("low", "middle", "high")).alias("node"))
+    corners = triangles.selectExpr("explode(array(low, middle, high)) AS node", "1 AS n")
+    if network.giant:
+        corners = corners.unionByName(_corners_at_giant(network))
     n_links = F.col("n_links").cast("double")
     clustering = F.try_divide(2 * F.col("n_triangles"), n_links * (n_links - 1))
     return (
         network.actors.join(network.degrees, "node", "left")
-        .join(corners.groupBy("node").agg(F.count("*").alias("n_triangles")), "node", "left")
+        .join(corners.groupBy("node").agg(F.sum("n").alias("n_triangles")), "node", "left")
         .fillna(0)
         .select("nconst", "n_links", "n_triangles", F.zeroifnull(clustering).alias("clustering"))
     )
 
 
+def _corners_at_giant(network: CostarNetwork) -> DataFrame:
+    """Per ``node``, the number ``n`` of its triangles that have a side within the giant cast.
+
+    Any three members make one, and so does an outsider with any two members whom they know.
+    """
+    members, n_fellows = network.giant.rows, network.giant.count - 1
+    outward = lookup(as_links(network.edges), members, "node", "left_semi")
+    outsiders = outward.groupBy("neighbour").agg(F.count("*").alias("n_known"))
+    return (
+        members.withColumn("n", F.lit(math.comb(n_fellows, 2)))
+        .union(outsiders.selectExpr("neighbour", "n_known * (n_known - 1) DIV 2"))
+        .union(lookup(outward, outsiders, "neighbour").selectExpr("node", "n_known - 1"))
+    )
+
+
 @query
 def costar_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense core of the profession: actors who each have ten co-stars or more within it."""

@@ -8,7 +8,7 @@ sums are of whole numbers and all chance is hashed, so the result does not depen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links, compose, relabel, with_degrees
+from cinelake.graph.network import CostarNetwork, as_links, compose, pointing_uphill, relabel
 from cinelake.operators.joins import lookup
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -25,9 +25,9 @@ def find_communities(
 ) -> DataFrame:
     """Every actor with their ``community`` and ``community_size``."""
     edges = network.edges.select("a", "b", F.lit(1).alias("weight"))
-    total_degree = 2 * edges.count()
+    total_degree = network.degrees.agg(F.sum("n_links")).first()[0] or 1
     start = _closest_partners(network, total_degree)
-    levels = []
+    levels = [materialise(_giant_as_one(network))] if network.giant else []
     for n_sweeps in sweeps_per_level:
         if levels:
             between = relabel(edges, levels[-1]).where(F.col("a") != F.col("b"))
@@ -43,14 +43,22 @@ def find_communities(
     return network.name_groups(compose(levels), "community")
 
 
+def _giant_as_one(network: CostarNetwork) -> DataFrame:
+    """The giant cast as one group, which then moves as a whole, and everyone else alone."""
+    members = network.giant.rows
+    as_one = members.withColumn("first", members.agg(F.min("node")).scalar())
+    return network.degrees.join(as_one, "node", "left").select(
+        "node", F.col("n_links").alias("degree"), F.coalesce("first", "node").alias("group")
+    )
+
+
 def _closest_partners(network: CostarNetwork, total_degree: int) -> DataFrame:
-    """Each actor in the group of the better-linked co-star with most shared titles beyond chance."""
-    ends = F.when(F.col("n_a") <= F.col("n_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    """Each actor in the group of the better-linked co-star who is closest beyond chance."""
     closeness = F.col("n_titles") - F.col("n_a").cast("double") * F.col("n_b") / total_degree
     partners = (
-        with_degrees(network.edges, network.degrees)
-        .groupBy(ends[0].alias("node"))
-        .agg(F.max(F.struct(closeness, ends[1].alias("node"))).alias("partner"))
+        pointing_uphill(network.edges, network.degrees)
+        .groupBy(F.col("low").alias("node"))
+        .agg(F.max(F.struct(closeness, F.col("high").alias("node"))).alias("partner"))
     )
     return network.degrees.join(partners, "node", "left").select(
         "node", F.col("n_links").alias("degree"), F.coalesce("partner.node", "node").alias("group")
@@ -60,12 +68,13 @@ def _closest_partners(network: CostarNetwork, total_degree: int) -> DataFrame:
 def _best_moves(
     groups: DataFrame, edges: DataFrame, total_degree: int, seed: tuple[int, int]
 ) -> DataFrame:
-    """``node``, ``degree`` and ``group`` after each node that may move has chosen its best group."""
+    """``node``, ``degree`` and ``group`` after each node that may move has picked its best."""
     may_move = F.pmod(F.xxhash64("node", *map(F.lit, seed)), F.lit(100)) < _PERCENT_MOVING
     options = groups.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
     leaving = lookup(as_links(edges).where(may_move), options, "neighbour").drop("neighbour")
     staying = options.toDF("node", "option").withColumn("weight", F.lit(0))
-    pulls = leaving.unionByName(staying).groupBy("node", "option").agg(F.sum("weight").alias("pull"))
+    choices = leaving.unionByName(staying).groupBy("node", "option")
+    pulls = choices.agg(F.sum("weight").alias("pull"))
     volumes = groups.groupBy(F.col("group").alias("option")).agg(F.sum("degree").alias("volume"))
     is_home = F.col("option") == F.col("group")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)

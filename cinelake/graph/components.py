@@ -17,7 +17,7 @@ from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
 
 
-def contract(edges: DataFrame) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """``node`` and ``group`` of each end of an edge (``a``, ``b``); a group is one component."""
     is_open = F.col("a") != F.col("b")
     remaining = save(edges.where(is_open).distinct())
@@ -54,7 +54,7 @@ def find_components(network: CostarNetwork) -> DataFrame:
     """
     anchors = network.casts.groupBy("tconst").agg(F.min("node").alias("anchor"))
     stars = lookup(network.casts, anchors, "tconst").select("anchor", "node").toDF("a", "b")
-    return network.name_groups(contract(stars), "component")
+    return network.name_groups(connected_groups(stars), "component")
 
 
 @query

@@ -2,16 +2,16 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.crowds import Crowds
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup, lookup_summary
 from cinelake.operators.keys import gather
 from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranking import number_rows
 from cinelake.plans.basics.credits import acting_credits
-from cinelake.sources.scratch import materialise
+from cinelake.sources.scratch import Saved, materialise, save
 
 # A hub's neighbours are split into lists of about this length.
 NEIGHBOURS_PER_LIST = 1024
@@ -28,15 +28,20 @@ class CostarNetwork:
     Numbers are cheaper to join and compare than ids, and the smallest number is the smallest id.
     Each part is computed when it is first used, so an algorithm that can work on ``casts`` alone
     never pays for pairing them.
+
+    If the largest cast is crowded, its links are not listed either. It is kept as the set of its
+    members, ``giant``, and each algorithm accounts for their all being linked.
     """
 
-    def __init__(self, credits: DataFrame):
+    def __init__(self, credits: DataFrame, large_cast: int = MAX_ORDINARY_ROWS):
         self._acting = acting_credits(credits)
+        self._large_cast = large_cast
 
     @cached_property
     def actors(self) -> DataFrame:
         """``nconst`` and ``node`` of every actor, linked or not."""
-        return materialise(number_rows(self._acting.select("nconst").distinct(), ["nconst"], "node"))
+        ids = self._acting.select("nconst").distinct()
+        return materialise(number_rows(ids, ["nconst"], "node"))
 
     @cached_property
     def casts(self) -> DataFrame:
@@ -44,30 +49,63 @@ class CostarNetwork:
         return lookup(self._acting, self.actors, "nconst").drop("nconst")
 
     @cached_property
-    def edges(self) -> DataFrame:
-        """Every link once: ``a`` below ``b``, and their ``n_titles``."""
-        pairs = pairs_within(self.casts, "node", Crowds.find(self._acting, "tconst"))
+    def giant(self) -> Saved | None:
+        """The ``node`` of each member of the giant cast, if there is one."""
+        if not self._crowds:
+            return None
+        return save(self._giant_title.inside(self.casts).select("node").distinct())
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """``a`` below ``b``, with the ``n_titles`` that they share besides the giant's."""
+        pairs = pairs_within(self._giant_title.outside(self.casts), "node", self._crowds)
         return materialise(pairs.groupBy("a", "b").agg(F.count("*").alias("n_titles")))
 
     @cached_property
-    def links(self) -> DataFrame:
-        """Every link from both ends: ``node``, ``neighbour`` and ``n_titles``."""
-        return as_links(self.edges)
+    def edges(self) -> DataFrame:
+        """The ``pairs`` that are not both in the giant cast: with it, every link exactly once."""
+        if not self.giant:
+            return self.pairs
+        inner = among(self.pairs, self.giant.rows)
+        return materialise(self.pairs.join(inner, ["a", "b"], "left_anti"))
 
     @cached_property
     def degrees(self) -> DataFrame:
         """``node`` and ``n_links`` of every linked actor."""
-        return materialise(self.links.groupBy("node").agg(F.count("*").alias("n_links")))
+        return materialise(self.total_per_node(self.edges, F.lit(1), "n_links"))
+
+    @cached_property
+    def _crowds(self) -> Crowds:
+        return Crowds.find(self._acting, "tconst", self._large_cast)
 
     @cached_property
-    def adjacency(self) -> DataFrame:
-        """``links`` packed into one list, ``neighbours``, per node, or several for a hub.
+    def _giant_title(self) -> Crowds:
+        return self._crowds.largest(1)
+
+    def total_per_node(self, edges: DataFrame, weight: Column, name: str) -> DataFrame:
+        """Each linked node's ``weight`` in ``edges``, plus 1 per fellow in the giant cast."""
+        weights = as_links(edges).select("node", weight.alias(name))
+        if self.giant:
+            fellows = self.giant.rows.withColumn(name, F.lit(self.giant.count - 1))
+            weights = weights.unionByName(fellows.where(F.col(name) > 0))
+        return weights.groupBy("node").agg(F.sum(name).alias(name))
+
+    def across_giant(self, amounts: DataFrame) -> DataFrame:
+        """For each member of the giant cast, the sums of the other members' ``amounts``."""
+        names = amounts.drop("node").columns
+        own = self.giant.rows.join(amounts, "node", "left").fillna(0)
+        totals = own.agg(F.struct(*[F.sum(name).alias(name) for name in names])).scalar()
+        others = [f"totals.{name} - {name} AS {name}" for name in names]
+        return own.withColumn("totals", totals).selectExpr("node", *others)
+
+    def pack(self, edges: DataFrame) -> DataFrame:
+        """The edges as one list, ``neighbours``, per ``node``, or several for a hub.
 
         An iteration that joins these and then unpacks them sorts a row per node, not per link.
         """
         hubs = self.degrees.where(F.col("n_links") > NEIGHBOURS_PER_LIST)
         part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("n_links") / NEIGHBOURS_PER_LIST))
-        split = lookup_summary(self.links, hubs, "node", "left").withColumn("part", part)
+        split = lookup_summary(as_links(edges), hubs, "node", "left").withColumn("part", part)
         neighbours = F.collect_list(F.struct("neighbour", "n_titles")).alias("neighbours")
         return materialise(gather(split, ["node", "part"]).agg(neighbours).drop("part"))
 
@@ -88,6 +126,13 @@ class CostarNetwork:
         return lookup(labelled, names, "group").drop("group")
 
 
+def among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with both ends in ``nodes``."""
+    for end in ("a", "b"):
+        edges = lookup(edges, nodes.select(F.col("node").alias(end)), end, "left_semi")
+    return edges
+
+
 def with_degrees(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """The edges with the number of links at either end, ``n_a`` and ``n_b``."""
     for end in ("a", "b"):
@@ -95,6 +140,17 @@ def with_degrees(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return edges
 
 
+def pointing_uphill(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``with_degrees``, and the ends again as ``low`` and ``high``, the better-linked one."""
+    is_rising = F.col("n_a") <= F.col("n_b")
+    return with_degrees(edges, degrees).withColumns(
+        {
+            "low": F.when(is_rising, F.col("a")).otherwise(F.col("b")),
+            "high": F.when(is_rising, F.col("b")).otherwise(F.col("a")),
+        }
+    )
+
+
 def relabel(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their ``group``, the smaller one as ``a``."""
     for end in ("a", "b"):

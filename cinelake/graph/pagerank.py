@@ -11,7 +11,8 @@ from cinelake.sources.scratch import materialise, save
 
 DAMPING = 0.85
 N_ITERATIONS = 10
-# Iterations within one plan share a single shuffle of the links.
+# Iterations within one plan share a single shuffle of the links. With a giant cast each iteration
+# reads the last one several times, so every one is saved.
 _ITERATIONS_PER_SAVE = 5
 
 
@@ -19,24 +20,26 @@ def rank_by_influence(
     network: CostarNetwork, n_iterations: int = N_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``n_links`` and ``score`` of every linked actor. The scores sum to 1."""
-    own_strength = F.aggregate("neighbours.n_titles", F.lit(0).cast("bigint"), lambda x, y: x + y)
-    nodes = save(
-        network.adjacency.groupBy("node").agg(
-            F.sum(F.size("neighbours")).alias("n_links"), F.sum(own_strength).alias("strength")
-        )
-    )
-    lists = materialise(lookup(network.adjacency, nodes.rows.drop("n_links"), "node"))
-    even_share = 1 / max(nodes.count, 1)
-    received = F.sum(F.col("score") * F.col("n_titles") / F.col("strength"))
-    next_score = ((1 - damping) * even_share + damping * received).alias("score")
-    scores = nodes.rows.select("node", F.lit(even_share).alias("score"))
+    strengths = save(network.total_per_node(network.pairs, F.col("n_titles"), "strength"))
+    lists = network.pack(network.pairs)
+    even_share = 1 / max(strengths.count, 1)
+    per_title = (F.col("score") / F.col("strength")).alias("flow")
+    next_score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
+    scores = strengths.rows.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, n_iterations + 1):
+        offered = scores.join(strengths.rows, "node").select("node", per_title)
+        received = (
+            lookup(lists, offered, "node")
+            .select("flow", F.inline("neighbours"))
+            .selectExpr("neighbour AS node", "flow * n_titles AS flow")
+        )
+        if network.giant:
+            received = received.unionByName(network.across_giant(offered))
         # Links go both ways, so every node receives something and none drops out.
-        sent = lookup(lists, scores, "node").select("score", "strength", F.inline("neighbours"))
-        scores = sent.groupBy(F.col("neighbour").alias("node")).agg(next_score)
-        if iteration % _ITERATIONS_PER_SAVE == 0:
+        scores = received.groupBy("node").agg(next_score)
+        if network.giant or iteration % _ITERATIONS_PER_SAVE == 0:
             scores = materialise(scores)
-    ranked = scores.join(nodes.rows, "node").join(network.actors, "node")
+    ranked = scores.join(network.degrees, "node").join(network.actors, "node")
     return ranked.select("nconst", "n_links", "score")
 
 

@@ -29,7 +29,8 @@ def estimate_reach(casts: DataFrame, register_bits: int = REGISTER_BITS) -> Data
     def size(circles: DataFrame, name: str) -> DataFrame:
         return circles.select("nconst", F.hll_sketch_estimate("circle").alias(name))
 
-    in_title = casts.groupBy("tconst").agg(F.hll_sketch_agg("nconst", register_bits).alias("circle"))
+    own_cast = F.hll_sketch_agg("nconst", register_bits).alias("circle")
+    in_title = casts.groupBy("tconst").agg(own_cast)
     near = materialise(pass_on(in_title, "tconst", "nconst"))
     far = pass_on(pass_on(near, "nconst", "tconst"), "tconst", "nconst")
     both = size(near, "reach_1").join(size(far, "reach_2"), "nconst")

@@ -14,7 +14,7 @@ from cinelake.sources.scratch import read_together, save
 def measure_separation(acting: DataFrame, centre: DataFrame) -> DataFrame:
     """Every actor's ``hops`` from the nearest ``nconst`` in ``centre``, and the next step there.
 
-    ``via`` is the smallest id among the co-stars one hop nearer. Both are null where no chain leads.
+    ``via`` is the smallest id among the co-stars one hop nearer. Both are null without a chain.
     """
     no_step = F.lit(None).cast("string").alias("via")
     levels = [save(centre.select("nconst", F.lit(0).alias("hops"), no_step))]

@@ -93,7 +93,7 @@ def cluster_careers(catalogue: Catalogue, n_types: int = N_CAREER_TYPES) -> Data
 
 @query
 def estimate_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown birth years estimated from careers, so that these people can leave the default cohort."""
+    """Unknown birth years estimated from careers, so that fewer people share the default cohort."""
     return estimate_births(DataFolder(spark, data_dir))
 
 

@@ -24,7 +24,7 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Fit ``label`` by least squares; return the prediction, which is null if nothing was learned."""
+    """Fit ``label`` by least squares and return the prediction, which is null without examples."""
     if examples.isEmpty():
         return F.lit(None).cast("double")
     learner = LinearRegression(labelCol=label, regParam=_RIDGE, solver="normal")

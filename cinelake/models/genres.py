@@ -58,7 +58,8 @@ def suggest_genres(titles: DataFrame, credits: DataFrame) -> DataFrame:
     scores = lookup(clues.where(is_open), votes, "clue").groupBy("tconst", "genre").agg(score)
     winners = first_per_group(scores, "tconst", [F.desc("score"), "genre"])
     prediction = F.coalesce("genre", F.lit(overall.metrics["commonest"])).alias("predicted_genre")
-    return titles.where(is_open).join(winners, "tconst", "left").select("tconst", "held_out", prediction)
+    answered = titles.where(is_open).join(winners, "tconst", "left")
+    return answered.select("tconst", "held_out", prediction)
 
 
 def _clues(titles: DataFrame, credits: DataFrame) -> DataFrame:

@@ -68,7 +68,9 @@ def suggest_costars(ties: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return suggestions.select("a", "pos", "b").toDF("nconst", "pos", "suggested")
 
 
-def _best_introductions(lists: DataFrame, members: DataFrame, needs: DataFrame, k: int) -> DataFrame:
+def _best_introductions(
+    lists: DataFrame, members: DataFrame, needs: DataFrame, k: int
+) -> DataFrame:
     """Up to ``k`` introduced strangers for each member: a first look, then as deep as is needed."""
     introducers = lookup(lists.drop("slot"), members.withColumnRenamed("a", "b"), "b")
     trust = F.col("weight") / F.col("strength")

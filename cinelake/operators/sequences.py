@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.times import period_number
 from cinelake.sources.scratch import materialise
 
-MAX_EVENTS_PER_TASK = 1_000_000
+MAX_EVENTS_PER_TASK = 100_000
 # Only the busiest keys are sliced. Any other key holds less than a ten-thousandth of the events.
 _MAX_BUSY_KEYS = 10_000
 # Short enough to bound the events of a slice, long enough to bound the slices of a key.

@@ -18,7 +18,11 @@ from cinelake.sources.scratch import materialise
 
 
 def apply_ratings(
-    actor_totals: KeyedTable, ratings: KeyedTable, acting: DataFrame, revised: DataFrame, edition: int
+    actor_totals: KeyedTable,
+    ratings: KeyedTable,
+    acting: DataFrame,
+    revised: DataFrame,
+    edition: int,
 ) -> DataFrame:
     """Merge revised ratings into ``ratings``, and their effect into the actors' ``total_ratings``.
 
@@ -53,7 +57,8 @@ def apply_ratings(
     is_rated = F.col("n_rated") > 0
     actor_totals.merge(touched.where(is_rated), edition, deleted=touched.where(~is_rated))
 
-    after = actor_totals.read(edition).select("nconst", mean_of_totals().alias("new_mean"), "n_rated")
+    new_mean = mean_of_totals().alias("new_mean")
+    after = actor_totals.read(edition).select("nconst", new_mean, "n_rated")
     return (
         before.select("nconst", mean_of_totals().alias("old_mean"))
         .join(after, "nconst", "full")
@@ -106,7 +111,7 @@ def merge_profiles(table: KeyedTable, profiles: DataFrame, edition: int) -> Data
 
 @query
 def refresh_actor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the actors' stored mean ratings after a ratings dump, rewriting only those it touches."""
+    """Update the stored mean ratings after a ratings dump, for just the actors that it touches."""
     data = DataFolder(spark, data_dir)
     acting = acting_credits(data.credits)
     actor_totals = stored_copy(total_ratings(acting, data.ratings), "nconst")

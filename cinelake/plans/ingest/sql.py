@@ -41,8 +41,9 @@ def typed_body(dataset: Dataset) -> str:
 
 
 def latest_rows(dataset: Dataset, condition: str = "true") -> str:
-    """The rows with an id among the lines that meet the condition; the last one where ids are keys."""
-    last = f"row_number() OVER (PARTITION BY {dataset.id_column} ORDER BY file_name DESC, line_no DESC)"
+    """The lines that have an id and meet the condition; only the last where ids are keys."""
+    newest_first = "ORDER BY file_name DESC, line_no DESC"
+    last = f"row_number() OVER (PARTITION BY {dataset.id_column} {newest_first})"
     return f"""
     SELECT {", ".join(dataset.columns)} FROM ({typed_body(dataset)})
     WHERE NOT is_blank AND {dataset.id_column} IS NOT NULL AND {condition}

@@ -64,7 +64,7 @@ def cast_sheets(catalogue: Catalogue) -> DataFrame:
 
 
 def ages_on_release(catalogue: Catalogue) -> DataFrame:
-    """Mean and exact quartiles of age per decade and acting category. Negative ages are left out."""
+    """Mean and exact quartiles of age per decade and acting category, without negative ages."""
     acting = catalogue.credits.where(credited_as(ACTING_CATEGORIES))
     births = where_present(catalogue.people, "birthyear").select("nconst", "birthyear")
     ages = (

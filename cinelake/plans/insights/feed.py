@@ -28,7 +28,7 @@ def one_per_instant(readings: DataFrame) -> DataFrame:
 
 
 def latest_readings(readings: DataFrame, *keys: str) -> DataFrame:
-    """The last rated reading of each group by (``observed_at``, ``update_id``); also of a stream."""
+    """Each group's last rated reading by ``observed_at``, then ``update_id``; also of a stream."""
     latest = F.max(F.struct("observed_at", "update_id", "averagerating", "numvotes"))
     rated = where_present(readings, "averagerating")
     return rated.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
@@ -76,7 +76,11 @@ def weekly_best_titles(titles: DataFrame, ratings: DataFrame, readings: DataFram
         "weeks", lambda week: (since.isNull() | (week >= since)) & (until.isNull() | (week < until))
     )
     standings = contenders.withColumn("weeks", weeks).select(
-        F.explode(covered).alias("week_start"), "startyear", "tconst", "primarytitle", "averagerating"
+        F.explode(covered).alias("week_start"),
+        "startyear",
+        "tconst",
+        "primarytitle",
+        "averagerating",
     )
     return first_per_group(standings, ["week_start", "startyear"], best_rated_first())
 

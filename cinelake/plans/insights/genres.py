@@ -29,7 +29,7 @@ def _genre_set() -> Column:
 def chart_titles(
     titles: DataFrame, ratings: DataFrame, k: int = CHART_LENGTH, prior_votes: int = PRIOR_VOTES
 ) -> DataFrame:
-    """The ``k`` best titles of each genre, by a rating drawn towards the mean where votes are few."""
+    """Each genre's ``k`` best titles, by a rating drawn towards the mean where votes are few."""
     voted = where_present(ratings, "averagerating").where(F.col("numvotes") > 0)
     eligible = titles.select("tconst", "primarytitle", "genres").join(voted, "tconst")
     overall = eligible.agg(F.struct(*rating_totals())).scalar()
@@ -43,7 +43,9 @@ def chart_titles(
         .withColumn("genre", F.explode(distinct_values("genres")))
     )
     chart = top_k_per_group(entries, "genre", [F.desc("score"), "tconst"], k)
-    return chart.select("genre", "pos", "tconst", "primarytitle", "averagerating", "numvotes", "score")
+    return chart.select(
+        "genre", "pos", "tconst", "primarytitle", "averagerating", "numvotes", "score"
+    )
 
 
 def cube_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:

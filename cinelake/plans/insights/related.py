@@ -69,7 +69,10 @@ def _overlaps_by_duos(duos: DataFrame, k: int, max_titles_per_duo: int) -> DataF
         .select("tconst", "size", F.inline("titles").alias("related_tconst", "related_size"))
         .withColumn("n_duos", F.lit(1))
     )
-    counted = _add_staple_duos(matches, staples.inside(duos), k) if staples else _count_duos(matches)
+    if staples:
+        counted = _add_staple_duos(matches, staples.inside(duos), k)
+    else:
+        counted = _count_duos(matches)
     n_people = F.rint((1 + F.sqrt(1 + 8 * F.col("n_duos"))) / 2).cast("bigint")
     return counted.select(*_TITLE_PAIR, n_people.alias("n_shared"))
 

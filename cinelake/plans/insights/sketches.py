@@ -24,7 +24,8 @@ VOTE_QUANTILES = {"p50_votes": 0.5, "p90_votes": 0.9, "p99_votes": 0.99}
 
 def sketch_actors(acting: DataFrame, titles: DataFrame) -> DataFrame:
     """A mergeable summary, ``actors``, of the people who act in each decade and genre."""
-    cells = dated_titles(titles).select("tconst", decade(), distinct_values("genres").alias("genres"))
+    genres = distinct_values("genres").alias("genres")
+    cells = dated_titles(titles).select("tconst", decade(), genres)
     return (
         lookup(acting, cells, "tconst")
         .select("decade", F.explode("genres").alias("genre"), F.xxhash64("nconst").alias("person"))

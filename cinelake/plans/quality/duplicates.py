@@ -59,7 +59,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     filed = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
         F.xxhash64("birthyear", remainder).alias("remainder"), "spelling"
     )
-    contested = filed.groupBy("remainder").agg((F.min("spelling") < F.max("spelling")).alias("shared"))
+    is_shared = F.min("spelling") < F.max("spelling")
+    contested = filed.groupBy("remainder").agg(is_shared.alias("shared"))
     # No more spellings can share a remainder than there are ways to put one character back.
     rivals = (
         lookup_summary(filed, contested.where("shared"), "remainder", "left_semi")

@@ -1,7 +1,6 @@
 """Validating dumps before they are loaded: sound lines become rows, faulty ones are set aside."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ def accepted_table(dataset: Dataset) -> str:
     return f"{dataset.name}_accepted"
 
 
-def judge_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Every line after its file's first, with the first ``reason`` against it, or null.
 
     The reasons, in order: ``blank``, ``header``, ``field_count``, ``missing_id``, ``bad_value``
@@ -81,18 +80,18 @@ def quarantine(warehouse: Warehouse, dumps: Mapping[Dataset, DataFrame]) -> Data
     """
 
     def accept(dataset: Dataset) -> tuple[Saved, int]:
-        """The judged lines, and how many of the lines to check were not stored as rows."""
+        """The checked lines, and how many of the lines to check were not stored as rows."""
         lines = dumps[dataset]
-        judged = save(judge_lines(lines, dataset))
-        sound = typed_rows(judged.rows.where(F.col("reason").isNull()), dataset)
+        checked = save(check_lines(lines, dataset))
+        sound = typed_rows(checked.rows.where(F.col("reason").isNull()), dataset)
         n_accepted = warehouse.replace(accepted_table(dataset), sound).count()
         n_checked = lines.agg(F.count("*") - F.count_distinct("file_name")).first()[0]
-        return judged, n_checked - n_accepted
+        return checked, n_checked - n_accepted
 
-    judged, n_rejected = zip(*map_concurrently(warehouse.spark, accept, list(dumps)))
-    faulty = read_together(list(judged)).where(F.col("reason").isNotNull())
+    checked, n_rejected = zip(*map_concurrently(warehouse.spark, accept, list(dumps)))
+    faulty = read_together(list(checked)).where(F.col("reason").isNotNull())
     quarantined = warehouse.replace(QUARANTINE_TABLE, faulty)
-    for lines in judged:
+    for lines in checked:
         lines.release()
     if (n_quarantined := quarantined.count()) != sum(n_rejected):
         raise LinesUnaccountedFor(f"{sum(n_rejected)} rejected, but {n_quarantined} quarantined")

@@ -15,21 +15,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A gzip file is read and written by one task, so long files are written in pieces of this length.
-LINES_PER_PIECE = 250_000
+# A gzip file is written and read by one task, so a long file is restored in pieces: about one per
+# core, but no fewer and no more lines in each than this.
+MIN_LINES_PER_PIECE = 50_000
+MAX_LINES_PER_PIECE = 2_000_000
 
 
 def write_dump(
-    lines: DataFrame, folder: str, *, gzipped: bool, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str, *, gzipped: bool, max_lines: int = MAX_LINES_PER_PIECE
 ) -> None:
     """Turn an archived dump (``file_name``, ``line_no``, ``raw_line``) back into text files."""
+    lines_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+    lines_per_piece = min(max(lines_per_core, MIN_LINES_PER_PIECE), max_lines)
     pieces = lines.select(
         F.col("file_name").alias("file"),
         F.floor(F.col("line_no") / lines_per_piece).alias("piece"),
         "line_no",
         "raw_line",
     )
-    starts = pieces.groupBy("file", "piece").agg(F.min(F.struct("line_no", "raw_line")).alias("own"))
+    first_line = F.min(F.struct("line_no", "raw_line"))
+    starts = pieces.groupBy("file", "piece").agg(first_line.alias("own"))
     repeated_headers = (
         starts.withColumn("header", F.min("own").over(Window.partitionBy("file")))
         .where(F.col("own.line_no") > F.col("header.line_no"))

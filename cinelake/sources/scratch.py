@@ -71,21 +71,24 @@ class Saved:
 
 
 def save(rows: DataFrame, **metrics: Column) -> Saved:
-    """Compute ``rows`` once and cut their lineage. ``metrics`` are aggregated in the same pass."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    """``materialise``, counting the rows and aggregating ``metrics`` in the same pass."""
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("_count"), *measures)
-    observed.write.mode("append").parquet(folder.path)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    written = _write_and_reopen(observed, folder)
     measured = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(folder.path)
     return Saved(written, measured.pop("_count"), measured, folder)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once for all the plans that use them."""
-    return save(rows).rows
+    """Compute ``rows`` now, once for all the plans that use them, and cut their lineage."""
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def _write_and_reopen(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def read_together(parts: list[Saved]) -> DataFrame:

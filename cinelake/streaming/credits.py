@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.ratings import mean_of_totals
+from cinelake.functions.ratings import mean_of_totals, merged_rating_totals
 from cinelake.operators.joins import lookup
 from cinelake.operators.pairs import tiled_join
 from cinelake.plans.basics.credits import acting_credits, with_title_facts
@@ -12,34 +12,47 @@ from cinelake.plans.reports.profiles import career_totals
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, scratch_folder
-from cinelake.streaming.job import MergingJob
+from cinelake.streaming.job import INITIAL_VERSION, MergingJob
 from cinelake.streaming.replay import replay
 
 
 class ActorTotals(MergingJob):
-    """Every actor's credit count, active years and mean rating, against fixed titles and ratings."""
+    """Every actor's credit count, active years and mean rating, against fixed titles and ratings.
 
-    output_mode = "update"
+    A batch's own totals are added to the stored ones of its actors. The titles are joined per
+    batch, since a stream-static join could not split a title with a great many credits.
+    """
 
     def __init__(self, spark: SparkSession, home: str, titles: DataFrame, ratings: DataFrame):
         super().__init__(spark, home)
-        # Joined once here, or else every batch would join them again.
-        self.facts = materialise(title_facts(titles, ratings))
+        facts = title_facts(titles, ratings)
+        self.facts = self.table("title_facts", facts.schema, "tconst")
+        self.facts.replace(facts, INITIAL_VERSION)
         self.totals = self.table(
             "totals",
-            "nconst string, n_credits bigint, first_year int, last_year int, mean_rating double",
+            "nconst string, n_credits bigint, first_year int, last_year int, "
+            "n_rated bigint, total_tenths bigint",
             "nconst",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        totals = career_totals(with_title_facts(acting_credits(stream), self.facts))
-        return totals.select("*", mean_of_totals())
+        return acting_credits(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.totals.merge(batch, version)
+        added = career_totals(with_title_facts(batch, self.facts.read()))
+        touched = batch.select("nconst").distinct()
+        earlier = self.totals.read(version - 1).join(touched, "nconst", "left_semi")
+        careers = earlier.unionByName(added).groupBy("nconst")
+        totals = careers.agg(
+            F.sum("n_credits").alias("n_credits"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+            *merged_rating_totals(),
+        )
+        self.totals.merge(totals, version)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().select("*", mean_of_totals()).drop("n_rated", "total_tenths")
 
 
 class CostarLinks(MergingJob):
@@ -91,7 +104,7 @@ class CostarLinks(MergingJob):
 
 @query
 def stream_actor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every actor's credit count, active years and mean rating current while credits arrive."""
+    """Keep each actor's credit count, active years and mean rating current while credits arrive."""
     data = DataFolder(spark, data_dir)
     job = ActorTotals(spark, scratch_folder(spark, "job").path, data.titles, data.ratings)
     return replay(data.credits, job)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from cinelake.operators.keys import Keys
 from cinelake.sources.keyed_table import KeyedTable
@@ -44,7 +45,7 @@ class MergingJob(StreamJob):
     """A job that turns each batch into a new version of its tables.
 
     After a stop, Spark hands over the unfinished batch again. A table ignores a version it already
-    has, so the batch takes effect once, as long as ``apply`` reads the tables as of ``version - 1``.
+    has, so the batch takes effect once, provided ``apply`` builds on ``read(version - 1)``.
     """
 
     output_mode = "append"
@@ -57,11 +58,12 @@ class MergingJob(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write one non-empty batch of the prepared stream to the tables."""
 
-    def table(self, name: str, schema: str, keys: Keys) -> KeyedTable:
+    def table(self, name: str, schema: StructType | str, keys: Keys) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.home}/{name}", schema, keys)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self._take)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # Saving runs the stateful part exactly once and to its end, as its state store requires.

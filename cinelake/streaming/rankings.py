@@ -57,7 +57,7 @@ class TopActors(MergingJob):
 
 
 class TopGenres(MergingJob):
-    """The most frequent genre of each decade, from a stream of titles. Counts only grow here too."""
+    """The most frequent genre of each decade, from a stream of titles. These counts only grow."""
 
     output_mode = "update"
 

@@ -31,13 +31,21 @@ def is_late() -> Column:
 
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
-    """Each reading of a stream once, with state for the last ``ARRIVAL_DISORDER`` only.
+    """Each reading of a stream once, for the update output mode, with an hour's worth of state.
 
     The watermark is on the time of receipt, so late readings pass. A second delivery carries the
     first one's ``received_at``: it is either still remembered or already behind the watermark.
+    This aggregates because ``dropDuplicates`` would send a flood of copies to one task. A reading
+    is new while all its deliveries fall in one batch.
     """
-    delay = f"{micros(ARRIVAL_DISORDER)} microseconds"
-    return readings.withWatermark("received_at", delay).dropDuplicates(["update_id", "received_at"])
+    return (
+        readings.withWatermark("received_at", f"{micros(ARRIVAL_DISORDER)} microseconds")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(readings.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class CurrentRatings(MergingJob):
@@ -71,12 +79,13 @@ class DailyActivity(MergingJob):
     A day is never closed, since its late readings count however late they are.
     """
 
+    output_mode = "update"
     _DAY = ["observed_day", "titletype"]
 
     def __init__(self, spark: SparkSession, home: str, titles: DataFrame):
         super().__init__(spark, home)
         self.types = titles.select("tconst", "titletype")
-        self.late_readings = self.table("late_readings", READINGS.toDDL(), "update_id")
+        self.late_readings = self.table("late_readings", READINGS, "update_id")
         self.days = self.table(
             "days",
             "observed_day date, titletype string, n_on_time bigint, n_late bigint, "
@@ -116,6 +125,7 @@ class RatingJumps(MergingJob):
     neighbour. They are in a table because a state store would give a busy title to one task.
     """
 
+    output_mode = "update"
     _INSTANT = ["tconst", "observed_at"]
 
     def __init__(self, spark: SparkSession, home: str, jump_size: Decimal = JUMP_SIZE):

@@ -13,7 +13,10 @@ N_DELIVERIES = 3
 
 
 def replay(
-    rows: DataFrame, job: StreamJob, in_order_of: str | None = None, n_deliveries: int = N_DELIVERIES
+    rows: DataFrame,
+    job: StreamJob,
+    in_order_of: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Feed all ``rows`` to the job in several deliveries, and return its result.
 

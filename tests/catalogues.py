@@ -22,12 +22,13 @@ SCHEMAS = {
 FEED_START = datetime(2021, 3, 1, tzinfo=UTC)
 
 _NAMES = [
-    *["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Bnn Lee", "nAn Lee", "Zoë", "Zoe", "Zoe\u0308"],
-    *["Ærø 🎬", "ærø 🎥", "ærø", '"Open', "a,(b)\\", "null", "x" * 300, "x" * 299, "a", "", " ", None],
+    *["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Bnn Lee", "nAn Lee"],
+    *["Zoë", "Zoe", "Zoe\u0308", "Ærø 🎬", "ærø 🎥", "ærø"],
+    *['"Open', "a,(b)\\", "null", "x" * 300, "x" * 299, "a", "", " ", None],
 ]
 _YEARS = [None, None, -15, 0, 7, 1905, 1960, 1961, 1965, 1994, 1995, 1999, 2000, 2014, 2015, 2025]
 _GENRES = ["Drama", "drama", "Comedy", "Comedy ", "Épique", "Noir", "", None]
-_CATEGORIES = [*["actor", "actress", "self"] * 4, *["director"] * 4, "writer", "Actor", "self ", None]
+_CATEGORIES = ["actor", "actress", "self", "director"] * 4 + ["writer", "Actor", "self ", None]
 _RATINGS = [None, *map(Decimal, ["1.0", "6.4", "6.9", "7.0", "7.0", "7.5", "10.0"])]
 _CHARACTERS = [
     *['["Hero"]', ' [ " HERO " , "Ève" ] ', r'["\u00c8ve","a \"b\""]', '["", " "]', "[]", None],
@@ -35,7 +36,8 @@ _CHARACTERS = [
     '["' + "long\\n" * 20_000 + '"]',
 ]
 _DAMAGED_FIELDS = [
-    *["", "\\N", " \\N", "abc", " 12 ", "+7", "-0", "007", "19.5", "7.25", "-7.25", ".5", "5.", "."],
+    *["", "\\N", " \\N", "abc", " 12 ", "+7", "-0", "007"],
+    *["19.5", "7.25", "-7.25", ".5", "5.", "."],
     *["6,4", "1e3", "2147483648", "99999999999.9", "١٢", "12\x0b", "12\u2028", "TRUE", " 0", "yes"],
     *['"open', "a,\\N,,b", ","],
 ]
@@ -71,7 +73,8 @@ def credits_of(casts: dict[str, list[str]], category: str = "actor") -> list[tup
 def reading(update_id: int, title: str, rating: str | None, hour: float, delay: float = 0) -> tuple:
     """A reading observed ``hour`` hours into the feed and received ``delay`` hours later."""
     observed = FEED_START + timedelta(hours=hour)
-    return update_id, title, rating and Decimal(rating), 5, observed, observed + timedelta(hours=delay)
+    received = observed + timedelta(hours=delay)
+    return update_id, title, rating and Decimal(rating), 5, observed, received
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -85,7 +88,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ("tt900", "movie", "Two\r\nlines", None, None, 2**31 - 1, -(2**31), -1, ["Noir"]),
         ("tt901", "movie", "First", None, None, -(2**31), 2**31 - 1, 2**31 - 1, ["Noir"]),
     ]
-    loaded["title_ratings"] += [("tt900", Decimal("999999999.9"), 2**31 - 1), ("tt901", Decimal("-0.1"))]
+    loaded["title_ratings"] += [
+        ("tt900", Decimal("999999999.9"), 2**31 - 1),
+        ("tt901", Decimal("-0.1")),
+    ]
     loaded["name_basics"] += [("nm900", "Two\nlines", -(2**31), 2**31 - 1), ("nm901", "Solo", 1970)]
     loaded["title_principals"] += credits_of(
         {
@@ -95,7 +101,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             "tt20": person_ids[:3] + person_ids[15:45] * 21,
         }
     )
-    dumps = {f"{dataset.name}_tsv": _dump(chance, dataset, later[dataset.name]) for dataset in DATASETS}
+    dumps = {f"{each.name}_tsv": _dump(chance, each, later[each.name]) for each in DATASETS}
     return {**loaded, **dumps, "rating_updates": _feed(chance, title_ids)}
 
 
@@ -112,7 +118,8 @@ def _edition(chance: random.Random, titles: list[str], people: list[str]) -> dic
 
     def person(nconst: str) -> tuple:
         born = pick([1960, pick(_YEARS)])
-        return nconst, pick(_NAMES), born, pick(_YEARS), some(["actor", None]), some([*titles[:9], None])
+        trades, known_for = some(["actor", None]), some([*titles[:9], None])
+        return nconst, pick(_NAMES), born, pick(_YEARS), trades, known_for
 
     def credit(tconst: str) -> tuple:
         nconst = pick([people[0], pick(people[:6]), pick(people[:20]), pick([*people, None])])

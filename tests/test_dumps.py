@@ -28,7 +28,7 @@ SPELLINGS = {
         **dict.fromkeys(["6,4", ".", "NaN", "1e1", "999999999.95", "9" * 60]),
     },
     "boolean": {"0": False, " 1": True, "FALSE": False, "True": True, "yes": None, "2019": None},
-    "array<string>": {"x,\\N,": ["x", None, ""], ",": ["", ""], " a": [" a"], "\\N": None, "": None},
+    "array<string>": {"x,\\N,": ["x", None, ""], ", a": ["", " a"], "\\N": None, "": None},
 }
 
 
@@ -86,11 +86,12 @@ def test_unpacking_twice_gives_each_file_once_byte_for_byte(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, tmp_path):
     lines = frame(spark, [("big", n, f"line {n}") for n in range(60, 0, -1)], DUMP_LINES)
-    write_dump(lines, f"{tmp_path}/gz", gzipped=True, lines_per_piece=5)
+    write_dump(lines, f"{tmp_path}/gz", gzipped=True, max_lines=5)
     unpack_dump(spark, f"{tmp_path}/gz", f"{tmp_path}/text")
     pieces = [part.read_text().splitlines() for part in tmp_path.glob("text/**/part-*")]
     assert len(pieces) == 13 and {piece[0] for piece in pieces} == {"line 1"}
-    assert in_order(read_dump(spark, f"{tmp_path}/text")) == [("big", f"line {n}") for n in range(2, 61)]
+    body = read_dump(spark, f"{tmp_path}/text")
+    assert in_order(body) == [("big", f"line {n}") for n in range(2, 61)]
 
 
 def test_quarantine_names_the_first_reason_and_types_the_rest(spark):

@@ -1,5 +1,6 @@
 """Graph algorithms on shapes that the sample lacks, and those without an exact result."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cinelake.graph import network, sql
 from cinelake.graph.betweenness import estimate_betweenness
-from cinelake.graph.cohesion import find_core
+from cinelake.graph.cohesion import count_triangles, find_core
 from cinelake.graph.communities import costar_communities, find_communities
 from cinelake.graph.components import find_components
 from cinelake.graph.network import CostarNetwork
-from cinelake.graph.pagerank import costar_pagerank
+from cinelake.graph.pagerank import costar_pagerank, rank_by_influence
 from cinelake.graph.reach import approx_costar_reach
 from cinelake.graph.separation import measure_separation
 from cinelake.plans.basics.credits import acting_credits
@@ -62,25 +63,47 @@ def test_a_long_chain_in_id_order_is_one_component(spark):
 
 def test_separation_follows_a_chain_to_its_end_and_prefers_the_smaller_step(spark):
     chain = [f"p{n:02}" for n in range(14)]
-    acting = acting_credits(credits_frame(spark, [*pairwise(chain), ["p00", "a"], ["a", "p02"], ["z"]]))
+    casts = [*pairwise(chain), ["p00", "a"], ["a", "p02"], ["z"]]
+    acting = acting_credits(credits_frame(spark, casts))
     found = measure_separation(acting, frame(spark, [("p00",)], "nconst string"))
     steps = {person: (hops, via) for person, hops, via in rows_of(found)}
     assert [steps[person][0] for person in chain] == list(range(14))
     assert (steps["p00"], steps["p02"], steps["z"]) == ((0, None), (2, "a"), (None, None))
 
 
-def test_peeling_cascades_along_a_tail(spark):
-    casts = [["a", "b", "c"], *pairwise("cdefghijkl")]
-    core = find_core(CostarNetwork(credits_frame(spark, casts)), min_links=2)
+@pytest.mark.parametrize("large_cast", [3, 100])
+def test_peeling_cascades_along_a_tail(spark, large_cast):
+    casts = [["a", "b", "c"], *pairwise("cdefghij"), ["f", "g"] * 2]
+    core = find_core(CostarNetwork(credits_frame(spark, casts), large_cast), min_links=2)
     assert sorted_rows(core) == [("a", 2, 2), ("b", 2, 2), ("c", 2, 3)]
 
 
-def test_pagerank_is_the_same_when_hubs_are_split_into_several_lists(spark, awkward_dir, monkeypatch):
+def test_pagerank_is_the_same_when_hubs_have_several_lists(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(network, "NEIGHBOURS_PER_LIST", 4)
     assert_matches_sql(costar_pagerank(spark, awkward_dir), awkward_dir, sql.PAGERANK)
 
 
-def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark):
+def test_a_giant_cast_is_accounted_for_without_listing_its_links(spark):
+    # Listing them would take 800 million rows.
+    size = 40_000
+    gala = [f"p{n:05}" for n in range(size)]
+    graph = CostarNetwork(credits_frame(spark, [gala, ["fan", *gala[:3]], ["fan", "friend"]]))
+    assert (graph.giant.count, graph.edges.count()) == (size, 4)
+
+    def pick(result, column: str) -> dict:
+        few = result.where(F.col("nconst").isin("fan", "friend", gala[0], gala[-1]))
+        return dict(rows_of(few.select("nconst", column)))
+
+    inner = math.comb(size - 1, 2)
+    triangles = {"fan": 3, "friend": 0, gala[0]: inner + 2, gala[-1]: inner}
+    assert pick(count_triangles(graph), "n_triangles") == triangles
+    assert pick(find_core(graph), "n_core_links") == {gala[0]: size - 1, gala[-1]: size - 1}
+    assert rank_by_influence(graph, 2).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert pick(find_communities(graph, (1,)), "community_size")[gala[0]] >= size
+
+
+@pytest.mark.parametrize("large_cast", [2, 100])
+def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark, large_cast):
     chance = random.Random(4)
     casts = [chance.sample("abcdefghijklmnopqrst", chance.choice([2, 2, 3])) for _ in range(18)]
     casts += [casts[0], ["x", "y"], ["y", "z"], ["alone"]]
@@ -92,7 +115,8 @@ def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark):
             if seen[via][0] + chains[via][end][0] == seen[end][0]:
                 share = seen[via][1] * chains[via][end][1] / seen[end][1]
                 expected[via] += share / ((len(chains) - 1) * (len(chains) - 2))
-    estimates = estimate_betweenness(CostarNetwork(credits_frame(spark, casts)), n_pivots=24)
+    graph = CostarNetwork(credits_frame(spark, casts), large_cast)
+    estimates = estimate_betweenness(graph, n_pivots=24)
     assert dict(rows_of(estimates.drop("n_links"))) == pytest.approx(expected)
 
 
@@ -101,7 +125,8 @@ def test_a_few_pivots_find_the_bridge_between_two_scenes(spark):
     casts = [*scenes, *(["bridge", *scene[:5]] for scene in scenes)]
     estimates = estimate_betweenness(CostarNetwork(credits_frame(spark, casts)), n_pivots=6)
     best = estimates.orderBy(F.desc("betweenness")).first()
-    assert (best.nconst, best.betweenness) == ("bridge", pytest.approx(2 * 40 * 40 / (80 * 79), rel=0.2))
+    assert best.nconst == "bridge"
+    assert best.betweenness == pytest.approx(2 * 40 * 40 / (80 * 79), rel=0.2)
 
 
 def test_communities_have_high_modularity_and_stay_within_components(spark, sample_dir):
@@ -127,7 +152,8 @@ def test_communities_have_high_modularity_and_stay_within_components(spark, samp
 def test_communities_do_not_depend_on_partitioning(spark, spark_settings, awkward_dir):
     credits = DataFolder(spark, awkward_dir).credits
     first = sorted_rows(find_communities(CostarNetwork(credits)))
-    with spark_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}):
+    seven_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    with spark_settings(seven_tasks):
         assert sorted_rows(find_communities(CostarNetwork(credits.repartition(5)))) == first
 
 

@@ -25,7 +25,9 @@ def data(spark, awkward_dir) -> DataFolder:
     return DataFolder(spark, awkward_dir)
 
 
-@pytest.mark.parametrize(("titles_per_duo", "credits_per_cast"), [(1, 999), (4, 999), (999, 3), (3, 8)])
+@pytest.mark.parametrize(
+    ("titles_per_duo", "credits_per_cast"), [(1, 999), (4, 999), (999, 3), (3, 8)]
+)
 def test_related_titles(data, titles_per_duo, credits_per_cast):
     related = relate_titles(acting_credits(data.credits), 10, titles_per_duo, credits_per_cast)
     assert_matches_sql(related, data.path, sql.RELATED_TITLES)
@@ -50,14 +52,16 @@ def test_trios(data):
 
 
 def test_rating_versions(data):
-    assert_matches_sql(rating_versions(data.readings, max_events=10), data.path, sql.RATING_VERSIONS)
+    versions = rating_versions(data.readings, max_events=10)
+    assert_matches_sql(versions, data.path, sql.RATING_VERSIONS)
 
 
 def test_two_presenters_in_every_title_do_not_make_all_pairs_of_titles(spark):
     # Comparing these titles pairwise would take 900 million rows.
     casts = {f"t{n:05}": ["host", "sidekick", f"guest{n // 2}"] for n in range(30_000)}
     related = relate_titles(acting_credits(frame(spark, credits_of(casts), CREDITS.schema)))
-    assert sorted_rows(related.where("tconst = 't29999'").select("pos", "related_tconst", "n_shared")) == [
+    last = related.where("tconst = 't29999'")
+    assert sorted_rows(last.select("pos", "related_tconst", "n_shared")) == [
         (1, "t29998", 3),
         *[(pos, f"t{pos - 2:05}", 2) for pos in range(2, 11)],
     ]
@@ -68,7 +72,7 @@ def test_a_giant_cast_is_not_paired_with_itself(spark):
     trio = ["p49997", "p49998", "p49999"]
     casts = {"gala": [f"p{n:05}" for n in range(50_000)], "t1": trio, "t2": trio}
     tables = {CREDITS: credits_of(casts), RATINGS: [], PEOPLE: []}
-    catalogue = Catalogue.of({table: frame(spark, rows, table.schema) for table, rows in tables.items()})
+    catalogue = Catalogue.of({each: frame(spark, tables[each], each.schema) for each in tables})
     assert sorted_rows(find_trios(acting_credits(catalogue.credits))) == [(*trio, 3)]
     closest = closest_costars(catalogue, k=3).where(F.col("nconst") == trio[2])
     assert sorted_rows(closest.select("pos", "costar", "n_titles")) == [

@@ -1,4 +1,4 @@
-"""The models beat their baselines on held-out rows, never see those rows, and cope with odd ones."""
+"""The models beat their baselines on held-out rows, never see those, and cope with odd ones."""
 
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -61,7 +61,8 @@ def test_suggested_genres_beat_the_commonest_one(spark, sample_dir):
         (title, bool(own)) for title, own in truth.items() if not own or title.endswith("0")
     }
     [(commonest, _)] = Counter(genre for own in truth.values() for genre in own).most_common(1)
-    hits = [(genre in truth[title], commonest in truth[title]) for title, held, genre in rows if held]
+    held_out = [(genre, truth[title]) for title, is_held, genre in rows if is_held]
+    hits = [(genre in own, commonest in own) for genre, own in held_out]
     model, baseline = np.mean(hits, axis=0)
     assert model > baseline + 0.35
 
@@ -86,7 +87,8 @@ def test_estimated_births_beat_the_training_median(spark, sample_dir):
 
 
 def test_held_out_births_never_reach_the_birth_model(awkward):
-    masked = awkward.people.withColumn("birthyear", F.when(~is_held_out("nconst"), F.col("birthyear")))
+    born = F.when(~is_held_out("nconst"), F.col("birthyear"))
+    masked = awkward.people.withColumn("birthyear", born)
     seeing, blind = (
         dict(rows_of(careers.estimate_births(catalogue).drop("birthyear")))
         for catalogue in (awkward, replacing(awkward, PEOPLE, masked))
@@ -122,7 +124,8 @@ def test_career_types_explain_most_of_the_variance(spark, request, folder):
         data_dir,
         f"""SELECT nconst, count(*) AS n_credits, avg(averagerating) AS mean_rating,
                    min(startyear) AS first_year, max(startyear)::BIGINT - first_year AS span_years
-            FROM ({ACTING_CREDITS}) JOIN title_basics USING (tconst) JOIN title_ratings USING (tconst)
+            FROM ({ACTING_CREDITS})
+            JOIN title_basics USING (tconst) JOIN title_ratings USING (tconst)
             WHERE startyear IS NOT NULL AND averagerating IS NOT NULL GROUP BY nconst""",
     )
     table = np.array(rows_of(result.withColumn("n_credits", F.ln("n_credits")).drop("nconst")))
@@ -138,7 +141,8 @@ def test_suggested_costars_equal_those_from_listing_every_introduction(spark, sa
     ties = defaultdict(dict)
     for a, b, weight in rows_of(weighed):
         ties[a][b] = weight
-    assert {(a, b) for a in ties for b in ties[a]} == set(fetch(sample_dir, f"{PAIRS} startyear < 2015"))
+    earlier = set(fetch(sample_dir, f"{PAIRS} startyear < 2015"))
+    assert {(a, b) for a in ties for b in ties[a]} == earlier
     stars = sorted(ties, key=lambda person: (-len(ties[person]), person))[:800]
 
     def first_strangers(person, ranked):
@@ -155,10 +159,12 @@ def test_suggested_costars_equal_those_from_listing_every_introduction(spark, sa
         return [other for _, other in sorted(offers)]
 
     suggestions = sorted_rows(recommendations.suggest_costars(weighed))
-    assert suggestions == [row for a in sorted(ties) for row in first_strangers(a, introduced(a) + stars)]
+    expected = [row for a in sorted(ties) for row in first_strangers(a, introduced(a) + stars)]
+    assert suggestions == expected
     later = set(fetch(sample_dir, f"{PAIRS} startyear >= 2015"))
     baseline = [row for a in ties for row in first_strangers(a, stars)]
-    hits, baseline_hits = (sum((a, b) in later for a, _, b in rows) for rows in (suggestions, baseline))
+    hits = sum((a, b) in later for a, _, b in suggestions)
+    baseline_hits = sum((a, b) in later for a, _, b in baseline)
     assert hits > 1.5 * baseline_hits
 
 
@@ -175,9 +181,11 @@ def test_everyone_eligible_is_suggested_when_there_are_fewer_than_ten(spark, tmp
 
 def test_embeddings_place_unseen_costars_closer_than_strangers(spark, sample_dir):
     casts = cast_members(DataFolder(spark, sample_dir).credits).where(~is_held_out("tconst"))
-    vectors = {person: np.array(vector) for person, vector in rows_of(embeddings.embed_actors(casts))}
+    embedded = rows_of(embeddings.embed_actors(casts))
+    vectors = {person: np.array(vector) for person, vector in embedded}
     assert np.allclose([vector @ vector for vector in vectors.values()], 1, atol=1e-5)
-    seen, hidden = (set(fetch(sample_dir, f"{PAIRS} tconst {test} '%0'")) for test in ("NOT LIKE", "LIKE"))
+    seen = set(fetch(sample_dir, f"{PAIRS} tconst NOT LIKE '%0'"))
+    hidden = set(fetch(sample_dir, f"{PAIRS} tconst LIKE '%0'"))
     pairs = sorted(pair for pair in hidden - seen if vectors.keys() >= set(pair))
     left, right = (np.array([vectors[person] for person in side]) for side in zip(*pairs))
     strangers = np.random.default_rng(0).permutation(right)

@@ -82,7 +82,7 @@ def test_pairs_are_the_same_whether_or_not_a_group_is_tiled(spark, max_rows):
 
 
 def test_the_pairs_of_one_large_key_are_spread_over_the_tasks(spark, spark_settings):
-    left, right = (spark.range(600).select(F.lit(1).alias("key"), F.col("id").alias(n)) for n in "ab")
+    left, right = (spark.range(600).selectExpr("1 AS key", f"id AS {side}") for side in "ab")
     with spark_settings(AS_IF_LARGE):
         joined = tiled_join(left, right, "key", tile_side=30)
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
@@ -93,7 +93,8 @@ def test_the_pairs_of_one_large_key_are_spread_over_the_tasks(spark, spark_setti
 @pytest.mark.parametrize("max_events", [10, 1000])
 def test_events_find_their_neighbours_across_slices(spark, max_events):
     chance = random.Random(2)
-    seconds = {key: sorted(chance.sample(range(1500), n)) for key, n in dict(a=90, b=30, c=3).items()}
+    sizes = {"a": 90, "b": 30, "c": 3}
+    seconds = {key: sorted(chance.sample(range(1500), n)) for key, n in sizes.items()}
     rows = [(key, FEED_START + timedelta(seconds=s), s) for key in seconds for s in seconds[key]]
     events = frame(spark, rows, "key string, time timestamp, second int")
     timelines = Timelines.measure(events, "key", "time", max_events)
@@ -111,6 +112,8 @@ def test_quantiles_from_the_histogram_equal_those_of_the_values(spark):
     chance = random.Random(3)
     groups = {size: [chance.randrange(9) for _ in range(size)] for size in (1, 2, 3, 4, 7, 50)}
     rows = frame(spark, [(g, v) for g in groups for v in groups[g]], "group int, value int")
-    for group, *described in rows_of(describe_groups(rows, "group", "value", {"a": 0.25, "b": 0.9})):
+    summaries = describe_groups(rows, "group", "value", {"a": 0.25, "b": 0.9})
+    for group, *described in rows_of(summaries):
         values = groups[group]
-        assert described == pytest.approx([group, np.mean(values), *np.quantile(values, [0.25, 0.9])])
+        expected = [group, np.mean(values), *np.quantile(values, [0.25, 0.9])]
+        assert described == pytest.approx(expected)

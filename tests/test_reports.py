@@ -84,7 +84,7 @@ def test_rankings_command_prints_the_three_sections_in_order(home, capsys):
 
 def test_profiles_command_finds_the_tables_without_a_metastore(home, tmp_path):
     cli.main(["profiles", *stored(home, "never_seen"), f"--output={tmp_path}/report"])
-    written = [line for part in tmp_path.glob("report/part-*") for line in part.read_text().splitlines()]
+    written = "".join(part.read_text() for part in tmp_path.glob("report/part-*")).splitlines()
     assert sorted(written) == PROFILE_LINES
 
 

@@ -52,7 +52,8 @@ def test_frequent_actors_per_decade(spark, data_dir):
             FROM ({ACTING_CREDITS}) JOIN title_basics USING (tconst)
             WHERE startyear IS NOT NULL GROUP BY decade, nconst""",
     )
-    reported = {row[:2]: row[2:] for row in rows_of(sketches.approx_frequent_actors(spark, data_dir))}
+    estimates = rows_of(sketches.approx_frequent_actors(spark, data_dir))
+    reported = {row[:2]: row[2:] for row in estimates}
     for decade, person, n, total in exact:
         if (decade, person) in reported:
             assert n >= 0.001 * total

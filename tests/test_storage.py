@@ -66,7 +66,8 @@ def test_reloading_a_decade_leaves_the_files_of_the_others_alone(spark):
     before = set(store_by_decade(warehouse, titles(a=1994, b=2001, c=2009, d=None)).inputFiles())
     reload_decade(warehouse, titles(b=2000, e=2009, f=1999, g=2010), 2000)
     table = warehouse.table(PARTITIONED_TITLES)
-    assert dict(sorted_rows(table.select("tconst", "decade"))) == dict(a=1990, b=2000, d=None, e=2000)
+    decades = dict(sorted_rows(table.select("tconst", "decade")))
+    assert decades == {"a": 1990, "b": 2000, "d": None, "e": 2000}
     assert before & set(table.inputFiles()) == {file for file in before if "=2000" not in file}
 
 
@@ -108,10 +109,12 @@ def test_upserting_the_same_rows_again_writes_nothing(spark):
 
 
 def test_applying_the_same_ratings_again_changes_no_mean(spark):
-    acting = frame(spark, [("t1", "a"), ("t1", "a"), ("t2", "b"), ("t3", "c")], "tconst string, nconst string")
+    credits = [("t1", "a"), ("t1", "a"), ("t2", "b"), ("t3", "c")]
+    acting = frame(spark, credits, "tconst string, nconst string")
     loaded = frame(spark, [("t1", Decimal(5)), ("t2", Decimal(6))], RATINGS.schema)
     revised = frame(spark, [("t1", Decimal(7)), ("t2", None), ("t3", Decimal(2))], RATINGS.schema)
-    totals, ratings = stored_copy(total_ratings(acting, loaded), "nconst"), stored_copy(loaded, "tconst")
+    totals = stored_copy(total_ratings(acting, loaded), "nconst")
+    ratings = stored_copy(loaded, "tconst")
     for edition in (1, 1, 2):
         apply_ratings(totals, ratings, acting, revised, edition)
         assert sorted_rows(totals.read()) == [("a", 2, 140), ("c", 1, 20)]

@@ -85,7 +85,8 @@ def test_a_delayed_reading_corrects_and_withdraws_alerts(spark, send, tmp_path):
     assert alerts(first) == [(2, "5.0"), (3, "5.6")]
     delayed = [reading(4, "t", "5.3", 95, delay=20), reading(5, "t", "5.7", 105, delay=10)]
     assert alerts(delayed) == [(3, "5.7")]
-    assert alerts([reading(6, "t", "1.0", 110, delay=24), reading(7, "t", "1.4", 900)]) == [(6, "5.7")]
+    same_instant = reading(6, "t", "1.0", 110, delay=24)
+    assert alerts([same_instant, reading(7, "t", "1.4", 900)]) == [(6, "5.7")]
     assert alerts([*first, reading(8, "t", "9.9", 800, delay=101)]) == [(6, "5.7")]
 
 
