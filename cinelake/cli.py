@@ -7,13 +7,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from cinelake.plans.ingest.archive import archive_delivery
 from cinelake.plans.ingest.load import load_delivery
 from cinelake.plans.reports.lines import ranking_lines, write_profile_report
 from cinelake.plans.reports.profiles import DEFAULT_RULES, ReportRules
 from cinelake.registry import all_queries
 from cinelake.session import build_session
-from cinelake.sources.schemas import DATASETS
+from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, READINGS, TITLES
 from cinelake.sources.warehouse import Warehouse
+from cinelake.streaming.credits import ActorTotals, CostarLinks
+from cinelake.streaming.rankings import BestTitles, TopActors, TopGenres
+from cinelake.streaming.ratings import CurrentRatings, DailyActivity, RatingJumps
+
+# Each streaming job with the schema of its input and the warehouse tables that it holds fixed.
+_STREAMS = {
+    "top-actors": (TopActors, CREDITS.schema, [PEOPLE]),
+    "top-genres": (TopGenres, TITLES.schema, []),
+    "best-titles": (BestTitles, READINGS, [TITLES, RATINGS]),
+    "actor-totals": (ActorTotals, CREDITS.schema, [TITLES, RATINGS]),
+    "costar-links": (CostarLinks, CREDITS.schema, []),
+    "current-ratings": (CurrentRatings, READINGS, [RATINGS]),
+    "daily-activity": (DailyActivity, READINGS, [TITLES]),
+    "rating-jumps": (RatingJumps, READINGS, []),
+}
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -23,6 +40,11 @@ def ingest(args: argparse.Namespace) -> None:
     stored.show(sum(len(dataset.columns) for dataset in DATASETS), truncate=False)
 
 
+def archive(args: argparse.Namespace) -> None:
+    """Keep every line of a delivery in a data folder, for the quality checks and merges."""
+    archive_delivery(args.delivery, DataFolder(_session(args), args.data))
+
+
 def rankings(args: argparse.Namespace) -> None:
     """Print the top genre per decade, the best title per year and the busiest actors."""
     lines = ranking_lines(_warehouse(args).catalogue(), _rules(args))
@@ -35,6 +57,19 @@ def profiles(args: argparse.Namespace) -> None:
     write_profile_report(_warehouse(args).catalogue(), args.output, _rules(args))
 
 
+def watch(args: argparse.Namespace) -> None:
+    """Feed the Parquet files that arrive in a folder to a streaming job."""
+    job_type, schema, fixed = _STREAMS[args.job]
+    warehouse = _warehouse(args)
+    job = job_type(warehouse.spark, args.home, *map(warehouse.catalogue().table, fixed))
+    stream = warehouse.spark.readStream.schema(schema).parquet(args.inbox)
+    if args.every:
+        job.start(stream, args.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+        job.result().show()
+
+
 def queries(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, function in all_queries().items():
@@ -68,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     report = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     report.add_argument("--as-of-year", type=int, default=DEFAULT_RULES.as_of_year)
     report.add_argument("--list-length", type=int, default=DEFAULT_RULES.list_length)
+    delivery = argparse.ArgumentParser(add_help=False)
+    delivery.add_argument("--delivery", required=True, help="has a folder of *.gz per dataset")
+    data = argparse.ArgumentParser(add_help=False, parents=[spark])
+    data.add_argument("--data", required=True, help="folder of <table>.parquet")
 
     parser = argparse.ArgumentParser(prog="cinelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -77,18 +116,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    loading = add(ingest, warehouse)
-    loading.add_argument("--delivery", required=True, help="has a folder of *.gz per dataset")
+    loading = add(ingest, warehouse, delivery)
     loading.add_argument("--landing", required=True, help="folder for the unpacked text")
     loading.add_argument(
         "--keep-all-rows", action="store_true", help="also store repeated ids and rows without one"
     )
+    add(archive, delivery, data)
     add(rankings, report)
     add(profiles, report).add_argument("--output", required=True, help="a new folder")
+    watching = add(watch, warehouse)
+    watching.add_argument("job", choices=_STREAMS)
+    watching.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    watching.add_argument("--home", required=True, help="folder of the job's tables and checkpoint")
+    watching.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     add(queries)
-    running = add(run, spark)
+    running = add(run, data)
     running.add_argument("name", choices=all_queries(), metavar="name", help="see 'queries'")
-    running.add_argument("--data", required=True, help="folder of <table>.parquet")
     running.add_argument("--output", help="a new Parquet folder; by default a few rows are shown")
     return parser
 

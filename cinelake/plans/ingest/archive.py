@@ -1,7 +1,8 @@
-"""Running the ingest again for an edition whose dumps are archived as tables of lines.
+"""Archiving a delivery as tables of lines, and running the ingest again from such an archive.
 
-The files are restored to scratch space first. From there they take the same way as a fresh
-delivery, into a warehouse of their own.
+The archive keeps every line with its place, which the quality checks and the merges of editions
+need. To ingest it, its files are restored to scratch space. From there they take the same way as a
+fresh delivery, into a warehouse of their own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,23 @@ from cinelake.plans.ingest.load import (
 )
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.dump_files import read_dump, write_dump
+from cinelake.sources.dump_files import read_archive_lines, read_dump, write_dump
 from cinelake.sources.dump_rows import typed_rows
 from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES, Dataset
 from cinelake.sources.scratch import scratch_folder
 from cinelake.sources.warehouse import Warehouse
 
 
+def archive_delivery(delivery: str, data: DataFolder) -> None:
+    """Add the four dumps of a delivery to a data folder that has no archived dumps yet."""
+
+    def archive(dataset: Dataset) -> None:
+        lines = read_archive_lines(data.spark, f"{delivery}/{dataset.name}")
+        lines.write.parquet(data.table_path(dataset.archive_name))
+
+    map_concurrently(data.spark, archive, DATASETS)
+
+
 def restore_delivery(data: DataFolder, datasets: tuple[Dataset, ...] = DATASETS) -> str:
     """Write archived dumps as a delivery of gzip files; return its folder."""
     delivery = scratch_folder(data.spark, "delivery").path
@@ -107,6 +118,13 @@ def ingest_gzip_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(read_dump(spark, folder), TITLES)
 
 
+@query
+def archive_credit_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the gzipped credits dump with its file and line number, ready to archive."""
+    delivery = restore_delivery(DataFolder(spark, data_dir), (CREDITS,))
+    return read_archive_lines(spark, f"{delivery}/{CREDITS.name}")
+
+
 @query
 def land_gzip_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the four gzipped dumps into a folder of text each and return the landed lines."""

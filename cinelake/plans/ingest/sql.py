@@ -34,7 +34,7 @@ def typed_body(dataset: Dataset) -> str:
         SELECT *, string_split(raw_line, chr(9)) AS fields,
                trim(raw_line, ' ' || chr(9)) = '' AS is_blank,
                first_value(raw_line) OVER in_file AS header
-        FROM {dataset.name}_tsv
+        FROM {dataset.archive_name}
         WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)
         QUALIFY row_number() OVER in_file > 1)
     """
@@ -65,6 +65,11 @@ LANDED_LINES = " UNION ALL ".join(
     for dataset in DATASETS
 )
 
+NUMBERED_CREDIT_LINES = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no, raw_line
+FROM title_principals_tsv
+"""
+
 _LOADED_TABLES = ", ".join(f"{dataset.table_name} AS ({_loaded(dataset)})" for dataset in DATASETS)
 
 LOADED_COLUMN_COUNTS = f"WITH {_LOADED_TABLES} " + " UNION ALL ".join(

@@ -8,8 +8,10 @@ spelling is filed under its remainders, and only those that share one are compar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.graph.components import connected_groups
 from cinelake.operators.joins import lookup, lookup_summary
 from cinelake.operators.pairs import pairs_in_list, tiled_join
+from cinelake.plans.basics.credits import acting_credits, count_credits
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise
@@ -22,20 +24,11 @@ def cleaned_name() -> Column:
 
 def find_duplicates(people: DataFrame) -> DataFrame:
     """Every two people of one birth year whose cleaned names are 0 or 1 ``edits`` apart."""
-    named = materialise(
-        people.select("nconst", "birthyear", cleaned_name().alias("name")).where(
-            F.col("birthyear").isNotNull() & (F.col("name") != "")
-        )
-    )
-    spellings = materialise(
-        named.groupBy("birthyear", "name")
-        .agg(F.count("*").alias("n_people"))
-        .withColumn("spelling", F.monotonically_increasing_id())
-    )
+    named, spellings = _spell(people)
     same = spellings.where(F.col("n_people") > 1).select(
         "birthyear", "name", F.col("name").alias("other_name")
     )
-    matches = same.unionByName(_one_edit_apart(spellings))
+    matches = same.unionByName(_one_edit_apart(spellings).select(same.columns))
     candidates = materialise(lookup(named, matches, ["birthyear", "name"]))
     others = named.toDF("other", "birthyear", "other_name")
     is_respelled = F.col("name") != F.col("other_name")
@@ -51,8 +44,42 @@ def find_duplicates(people: DataFrame) -> DataFrame:
     )
 
 
+def merge_identities(people: DataFrame, acting: DataFrame) -> DataFrame:
+    """Each person in a chain of likely duplicates, with the chain's smallest id as ``kept_id``.
+
+    ``n_entries`` and ``merged_credits`` show what merging the chain would give. Spellings are
+    linked rather than people, so a thousand namesakes cost a thousand rows and not their pairs.
+    """
+    named, spellings = _spell(people)
+    chains = connected_groups(_one_edit_apart(spellings).select("a", "b")).toDF("spelling", "chain")
+    is_duplicated = (F.col("n_people") > 1) | F.col("chain").isNotNull()
+    identities = spellings.join(chains, "spelling", "left").where(is_duplicated)
+    entries = materialise(
+        lookup(named, identities, ["birthyear", "name"])
+        .join(count_credits(acting), "nconst", "left")
+        .select("nconst", F.coalesce("chain", "spelling").alias("identity"), "n_credits")
+    )
+    merged = entries.groupBy("identity").agg(
+        F.min("nconst").alias("kept_id"),
+        F.count("*").alias("n_entries"),
+        F.zeroifnull(F.sum("n_credits")).alias("merged_credits"),
+    )
+    return lookup(entries, merged, "identity").drop("identity", "n_credits")
+
+
+def _spell(people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The people who can match anyone, and the numbered ``spelling``s of their year and name."""
+    named = materialise(
+        people.select("nconst", "birthyear", cleaned_name().alias("name")).where(
+            F.col("birthyear").isNotNull() & (F.col("name") != "")
+        )
+    )
+    counts = named.groupBy("birthyear", "name").agg(F.count("*").alias("n_people"))
+    return named, materialise(counts.withColumn("spelling", F.monotonically_increasing_id()))
+
+
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
-    """``birthyear``, ``name`` and ``other_name`` of every two such spellings, once."""
+    """Every two such spellings ``a`` and ``b``, once, with their ``name`` and ``other_name``."""
     name, gap = F.col("name"), F.col("gap")
     # Position 0 drops nothing. The hash keeps the rows short however long the name is.
     remainder = F.concat(F.substring(name, 1, gap - 1), F.substr(name, gap + 1))
@@ -73,10 +100,17 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     pairs = lookup(pairs, texts.toDF("b", "other_year", "other_name"), "b")
     return pairs.where(
         (F.col("birthyear") == F.col("other_year")) & (F.levenshtein(name, "other_name", 1) == 1)
-    ).select("birthyear", "name", "other_name")
+    )
 
 
 @query
 def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of people who are probably one, so that their credits are split over two profiles."""
     return find_duplicates(DataFolder(spark, data_dir).people)
+
+
+@query
+def person_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For everyone who was probably entered more than once, the id to keep and its credits."""
+    data = DataFolder(spark, data_dir)
+    return merge_identities(data.people, acting_credits(data.credits))

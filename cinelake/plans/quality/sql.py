@@ -1,6 +1,6 @@
 """The quality checks as DuckDB SQL."""
 
-from cinelake.plans.basics.sql import ACTING_CREDITS, CAST_MEMBERS
+from cinelake.plans.basics.sql import ACTING_CREDITS, CAST_MEMBERS, CREDIT_COUNTS
 from cinelake.plans.ingest.sql import field, typed_body
 from cinelake.sources.schemas import DATASETS, Dataset
 
@@ -96,3 +96,15 @@ WHERE list_bool_or(list_transform(
     lambda i: left(x, i) = left(y, i) AND (substr(x, i + 2) = substr(y, i + 2)
               OR substr(x, i + 2) = substr(y, i + 1) OR substr(x, i + 1) = substr(y, i + 2))))
 """
+
+MERGED_IDENTITIES = f"""
+WITH RECURSIVE alike AS MATERIALIZED (
+    SELECT unnest([nconst_a, nconst_b]) AS one, unnest([nconst_b, nconst_a]) AS other
+    FROM ({DUPLICATE_PEOPLE})),
+chained(nconst, one) AS (
+    SELECT one, one FROM alike UNION SELECT nconst, other FROM chained JOIN alike USING (one))
+SELECT nconst, kept_id, count(*) OVER same AS n_entries,
+       coalesce(sum(n_credits) OVER same, 0)::BIGINT AS merged_credits
+FROM (SELECT nconst, min(one) AS kept_id FROM chained GROUP BY nconst)
+LEFT JOIN ({CREDIT_COUNTS}) USING (nconst) WINDOW same AS (PARTITION BY kept_id)
+"""

@@ -53,7 +53,7 @@ class DataFolder(Catalogue):
 
     def dump_lines(self, dataset: Dataset) -> DataFrame:
         """The archived dump of a dataset, one row per line."""
-        return self._read(f"{dataset.name}_tsv", DUMP_LINES)
+        return self._read(dataset.archive_name, DUMP_LINES)
 
     @property
     def readings(self) -> DataFrame:

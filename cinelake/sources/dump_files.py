@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import lookup_summary
+from cinelake.sources.scratch import materialise
+
 # A gzip file is written and read by one task, so a long file is restored in pieces: about one per
 # core, but no fewer and no more lines in each than this.
 MIN_LINES_PER_PIECE = 50_000
@@ -72,6 +75,30 @@ def watch_dump(spark: SparkSession, folder: str) -> DataFrame:
     return _after_headers(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
+def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A dump as it is archived: all its lines, headers included, numbered from 1 in each file.
+
+    This undoes ``write_dump``. Each split of a file numbers its own lines, and is then shifted by
+    the lengths of the splits before it.
+    """
+    numbered = materialise(_numbered(spark.read.text(folder, recursiveFileLookup=True)))
+    split = ["file_name", "piece", "offset"]
+    in_file = Window.partitionBy("file_name").orderBy("piece", "offset")
+    repeats_header = (F.col("offset") == 0) & (F.row_number().over(in_file) > 1)
+    n_so_far = F.sum(F.col("count") - F.col("n_skipped")).over(in_file)
+    shifts = (
+        numbered.groupBy(split)
+        .count()
+        .withColumn("n_skipped", repeats_header.cast("int"))
+        .withColumn("shift", n_so_far - F.col("count") + 1)
+    )
+    return (
+        lookup_summary(numbered, shifts, split)
+        .where(F.col("index") >= F.col("n_skipped"))
+        .select("file_name", (F.col("index") + F.col("shift")).alias("line_no"), "raw_line")
+    )
+
+
 def _write_pieces(pieces: DataFrame, folder: str, compression: str, *, shuffle: bool) -> None:
     gathered = pieces.repartition("file", "piece") if shuffle else pieces
     in_order = gathered.sortWithinPartitions("file", "piece", "line_no").drop("line_no")
@@ -79,18 +106,20 @@ def _write_pieces(pieces: DataFrame, folder: str, compression: str, *, shuffle:
 
 
 def _after_headers(text: DataFrame) -> DataFrame:
+    body = _numbered(text).where((F.col("offset") > 0) | (F.col("index") > 0))
+    return body.select("file_name", F.struct("piece", "offset", "index").alias("place"), "raw_line")
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Each line with the ``offset`` of the split that it was read in, and its ``index`` there."""
     offset = F.col("_metadata.file_block_start")
-    split = F.xxhash64("_metadata.file_path", offset)
-    numbered = text.select(
+    return text.select(
         _file_name().alias("file_name"),
         _piece().alias("piece"),
         offset.alias("offset"),
-        _index_in_run(split).alias("index"),
+        _index_in_run(F.xxhash64("_metadata.file_path", offset)).alias("index"),
         F.col("value").alias("raw_line"),
     )
-    return numbered.where((F.col("offset") > 0) | (F.col("index") > 0)).select(
-        "file_name", F.struct("piece", "offset", "index").alias("place"), "raw_line"
-    )
 
 
 def _index_in_run(values: Column) -> Column:

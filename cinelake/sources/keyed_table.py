@@ -25,13 +25,12 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A full copy of the rows plus the changes made since, each in a numbered folder.
 
-    A merge writes only the changed keys. A folder counts once Spark has marked it complete, so a
-    job that stops halfway leaves the table as it was. The writer chooses the version numbers, and
-    a version that is already there is not written again: that makes reruns and replayed stream
-    batches harmless. There may be one writer at a time.
+    A merge writes only the changed keys, and a key may have many rows. A folder counts once Spark
+    has marked it complete, so a job that stops halfway leaves the table as it was. The writer
+    chooses the version numbers, and a version that is already there is not written again: that
+    makes reruns and replayed stream batches harmless. There may be one writer at a time.
 
-    Folders older than the latest full copy are never read by ``read()`` and never removed here;
-    expire them with the storage's retention rules.
+    Nothing is ever removed here. Folders older than the last two full copies are safe to delete.
     """
 
     def __init__(
@@ -74,13 +73,10 @@ class KeyedTable:
         """Add rows whose keys are known to be new. Reading them back needs no join."""
         if not self.has(version):
             self._write(self._live(rows), version, "added")
+            self._fold_if_due(version)
 
     def merge(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> None:
-        """Replace all stored rows of each key in ``rows``, and remove the keys in ``deleted``.
-
-        A key may have many rows. After ``max_changes`` merges a new full copy is written, so that
-        reading never gets slower than that.
-        """
+        """Replace all stored rows of each key in ``rows``, and remove the keys in ``deleted``."""
         if self.has(version):
             return
         changes = self._live(rows)
@@ -88,7 +84,12 @@ class KeyedTable:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, version, "changes")
-        if len(self._needed_for(version)[1]) >= self._max_changes:
+        self._fold_if_due(version)
+
+    def _fold_if_due(self, version: int) -> None:
+        """After ``max_changes`` changes, write a new full copy so that reading stays fast."""
+        base, changes = self._needed_for(version)
+        if len(base) + len(changes) > self._max_changes:
             self._write(self._live(self.read()), version, "full")
 
     def _live(self, rows: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ class Dataset:
         """The name of the typed table in the warehouse."""
         return f"{self.name}_parquet"
 
+    @property
+    def archive_name(self) -> str:
+        """The name of the table that holds the lines of its dump."""
+        return f"{self.name}_tsv"
+
 
 TITLES = Dataset(
     "title_basics",

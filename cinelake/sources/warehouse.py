@@ -61,8 +61,8 @@ class Warehouse:
     def attach(self, name: str, schema: StructType, path: str) -> None:
         """Give a name to Parquet files that already exist."""
         files = Folder(self.spark, path)
-        if not files.exists():
-            raise FileNotFoundError(f"no files for table {name} at {path}")
+        if not files.exists() or files.glob("_temporary"):
+            raise FileNotFoundError(f"table {name} is missing or unfinished at {path}")
         self.spark.catalog.createTable(self.full_name(name), files.absolute(), "parquet", schema)
 
     def expose(self, name: str, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.sources.folders import Folder
@@ -10,6 +10,7 @@ from cinelake.sources.scratch import scratch_folder
 from cinelake.streaming.job import StreamJob
 
 N_DELIVERIES = 3
+_ROWS_PER_STATE_PARTITION = 100_000
 
 
 def replay(
@@ -22,7 +23,7 @@ def replay(
 
     With a timestamp column ``in_order_of``, no row is delivered before an earlier one.
     """
-    spark = rows.sparkSession
+    spark = _session_for(rows)
     if in_order_of:
         delivery = _period(rows, in_order_of, n_deliveries)
     else:
@@ -51,6 +52,23 @@ def deliver(
     return job.result()
 
 
+def _session_for(rows: DataFrame) -> SparkSession:
+    """A copy of the rows' session whose streams have no more partitions than the rows need.
+
+    State partitions are never coalesced, and each writes files in every batch.
+    """
+    original, session = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in original.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    needed = rows.count() // _ROWS_PER_STATE_PARTITION + 1
+    configured = int(original.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", min(needed, configured))
+    # No job here emits anything when only the watermark moves.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session
+
+
 def _period(rows: DataFrame, time: str, n_periods: int) -> Column:
     """Which of ``n_periods`` consecutive periods of about equally many rows a row falls in."""
     instant = F.unix_micros(time)

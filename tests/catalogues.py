@@ -16,7 +16,7 @@ from cinelake.sources.schemas import DATASETS, DUMP_LINES, READINGS, Dataset
 
 SCHEMAS = {
     **{dataset.name: dataset.schema for dataset in DATASETS},
-    **{f"{dataset.name}_tsv": DUMP_LINES for dataset in DATASETS},
+    **{dataset.archive_name: DUMP_LINES for dataset in DATASETS},
     "rating_updates": READINGS,
 }
 FEED_START = datetime(2021, 3, 1, tzinfo=UTC)
@@ -101,7 +101,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             "tt20": person_ids[:3] + person_ids[15:45] * 21,
         }
     )
-    dumps = {f"{each.name}_tsv": _dump(chance, each, later[each.name]) for each in DATASETS}
+    dumps = {each.archive_name: _dump(chance, each, later[each.name]) for each in DATASETS}
     return {**loaded, **dumps, "rating_updates": _feed(chance, title_ids)}
 
 

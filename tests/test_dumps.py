@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 
 from cinelake.functions.fields import typed_value
 from cinelake.plans.quality.quarantine import accepted_table, quarantine
-from cinelake.sources.dump_files import read_dump, unpack_dump, write_dump
+from cinelake.sources.dump_files import read_archive_lines, read_dump, unpack_dump, write_dump
 from cinelake.sources.dump_rows import typed_rows
 from cinelake.sources.schemas import CREDITS, DUMP_LINES, RATINGS
 from cinelake.sources.warehouse import Warehouse
@@ -73,6 +73,9 @@ def test_only_first_lines_are_dropped_however_files_are_split_or_packed(
         body = read_dump(spark, str(tmp_path))
         assert "Exchange" not in physical_plan(body)
         assert in_order(body) == [(name, line) for name in files for line in files[name][1:]]
+        assert sorted_rows(read_archive_lines(spark, str(tmp_path))) == [
+            (name, n, line) for name in files for n, line in enumerate(files[name], 1)
+        ]
 
 
 def test_unpacking_twice_gives_each_file_once_byte_for_byte(spark, tmp_path):
@@ -92,6 +95,7 @@ def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, tmp_
     assert len(pieces) == 13 and {piece[0] for piece in pieces} == {"line 1"}
     body = read_dump(spark, f"{tmp_path}/text")
     assert in_order(body) == [("big", f"line {n}") for n in range(2, 61)]
+    assert sorted_rows(read_archive_lines(spark, f"{tmp_path}/gz")) == sorted_rows(lines)
 
 
 def test_quarantine_names_the_first_reason_and_types_the_rest(spark):

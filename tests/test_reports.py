@@ -12,6 +12,7 @@ from cinelake.plans.quality.consistency import actors_without_profile
 from cinelake.plans.reports import costars, lines, profiles, rankings
 from cinelake.plans.reports.profiles import ReportRules
 from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.schemas import PEOPLE
 from tests.catalogues import credits_of, write_gzip, write_tables
 from tests.compare import physical_plan, rows_of, sorted_rows
 
@@ -107,6 +108,20 @@ def test_run_command_writes_any_named_query(spark, data_dir, tmp_path, capsys):
     ]
 
 
+def test_archive_command_keeps_every_line_in_its_place(spark, home, tmp_path):
+    cli.main(["archive", f"--delivery={home}/delivery", f"--data={tmp_path}"])
+    text = ["header", *(row.replace("|", "\t") for row in DELIVERY[PEOPLE.name])]
+    archived = DataFolder(spark, str(tmp_path)).dump_lines(PEOPLE)
+    assert sorted_rows(archived) == [("all.tsv", n, line) for n, line in enumerate(text, 1)]
+
+
+def test_watch_command_catches_up_with_a_folder(home, tmp_path, capsys):
+    inbox = f"--inbox={home}/tables/title_principals_parquet"
+    for _ in range(2):
+        cli.main(["watch", "top-actors", *stored(home), inbox, f"--home={tmp_path}"])
+        assert "|1|n1|Ann|3|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_landed_text_stays_open_to_sql(spark, home):
     assert spark.sql("SELECT count(*) FROM by_hand_title_ratings").first()[0] == 9
     assert spark.sql("SELECT count(*) FROM by_hand.title_ratings_parquet").first()[0] == 8
