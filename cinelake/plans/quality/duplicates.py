@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.graph.components import connected_groups
+from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup, lookup_summary
-from cinelake.operators.pairs import pairs_in_list, tiled_join
+from cinelake.operators.pairs import pairs_within, tiled_join
 from cinelake.plans.basics.credits import acting_credits, count_credits
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -88,13 +89,9 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
     is_shared = F.min("spelling") < F.max("spelling")
     contested = filed.groupBy("remainder").agg(is_shared.alias("shared"))
-    # No more spellings can share a remainder than there are ways to put one character back.
-    rivals = (
-        lookup_summary(filed, contested.where("shared"), "remainder", "left_semi")
-        .groupBy("remainder")
-        .agg(F.collect_set("spelling").alias("spellings"))
-    )
-    pairs = pairs_in_list(rivals.select("spellings"), "spellings").distinct()
+    rivals = materialise(lookup_summary(filed, contested.where("shared"), "remainder", "left_semi"))
+    pairs = pairs_within(rivals, "spelling", Crowds.find(rivals, "remainder"))
+    pairs = pairs.select("a", "b").distinct()
     texts = spellings.select("spelling", "birthyear", "name")
     pairs = lookup(pairs, texts.toDF("a", "birthyear", "name"), "a")
     pairs = lookup(pairs, texts.toDF("b", "other_year", "other_name"), "b")
