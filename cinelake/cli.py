@@ -14,6 +14,7 @@ from cinelake.plans.reports.profiles import DEFAULT_RULES, ReportRules
 from cinelake.registry import all_queries
 from cinelake.session import build_session
 from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.folders import Folder
 from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, READINGS, TITLES
 from cinelake.sources.warehouse import Warehouse
 from cinelake.streaming.credits import ActorTotals, CostarLinks
@@ -35,8 +36,12 @@ _STREAMS = {
 
 def ingest(args: argparse.Namespace) -> None:
     """Unpack a delivery of gzipped dumps and replace the four tables of the warehouse."""
+    warehouse = _warehouse(args)
+    for dataset in DATASETS:
+        if not Folder(warehouse.spark, f"{args.delivery}/{dataset.name}").glob("*.gz"):
+            raise SystemExit(f"{args.delivery} has no {dataset.name}/*.gz; nothing was replaced")
     only_current = not args.keep_all_rows
-    stored = load_delivery(_warehouse(args), args.delivery, args.landing, only_current=only_current)
+    stored = load_delivery(warehouse, args.delivery, args.landing, only_current=only_current)
     stored.show(sum(len(dataset.columns) for dataset in DATASETS), truncate=False)
 
 

@@ -11,11 +11,13 @@ share of at most ``1 / p``, so once ``a`` has ``k`` candidates, entries too deep
 them can be skipped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models.fitting import CUTOFF_YEAR
-from cinelake.operators.crowds import Crowds
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup
 from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranking import number_rows, top_k_per_group
@@ -31,68 +33,110 @@ HALF_LIFE_YEARS = 3
 _FIRST_LOOK = 4
 
 
-def weigh_ties(acting: DataFrame, titles: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
-    """The ``weight`` of every two co-stars ``a`` and ``b`` before ``cutoff_year``, both ways."""
-    past = with_release_year(acting, titles.where(F.col("startyear") < cutoff_year))
+@dataclass(frozen=True)
+class Acquaintances:
+    """``ties`` (``a``, ``b``, ``weight``, both ways), and the ``giant`` cast (``a``), if any.
+
+    A place in the largest crowded cast earns no tie, but its members are not new to each other.
+    """
+
+    ties: DataFrame
+    giant: DataFrame | None
+
+
+@dataclass(frozen=True)
+class _Circle:
+    """Some ``members`` (``a``, ``n_links``, ``strength``), and the ``ties`` that start at them."""
+
+    members: DataFrame
+    ties: DataFrame
+
+    def narrowed(self, people: DataFrame, how: str) -> "_Circle":
+        return _Circle(self.members.join(people, "a", how), lookup(self.ties, people, "a", how))
+
+
+def weigh_ties(
+    acting: DataFrame,
+    titles: DataFrame,
+    cutoff_year: int = CUTOFF_YEAR,
+    large_cast: int = MAX_ORDINARY_ROWS,
+) -> Acquaintances:
+    """Who acted with whom before ``cutoff_year``, and how much that counts today."""
+    past = materialise(with_release_year(acting, titles.where(F.col("startyear") < cutoff_year)))
+    crowds = Crowds.find(past, "tconst", large_cast)
+    giant = crowds.largest(1)
     age = F.lit(float(cutoff_year)) - F.col("startyear")
     # Whole, positive numbers, so that sums are exact and even the oldest title counts.
     weight = F.floor(F.pow(0.5, age / HALF_LIFE_YEARS) * 2**30) + 1
-    pairs = pairs_within(past, "nconst", Crowds.find(acting, "tconst"))
+    pairs = pairs_within(giant.outside(past), "nconst", crowds)
     ties = materialise(pairs.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
-    return both_ways(ties, "a", "b")
+    cast = materialise(giant.inside(past).selectExpr("nconst AS a").distinct()) if giant else None
+    return Acquaintances(both_ways(ties, "a", "b"), cast if giant and cast.count() > 1 else None)
 
 
-def suggest_costars(ties: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """For everyone with a tie, the ``k`` best others who have a tie, but none to them."""
-    # One numbering of all ties lays out everyone's list, best first, without grouping a hub's.
-    lists = materialise(number_rows(ties, ["a", F.desc("weight"), "b"], "slot"))
-    members = materialise(
-        lists.groupBy("a").agg(
-            F.count("*").alias("n_links"),
-            F.min("slot").alias("first_slot"),
-            F.max("weight").alias("top_weight"),
-            F.sum("weight").alias("strength"),
-        )
+def suggest_costars(known: Acquaintances, k: int = LIST_LENGTH) -> DataFrame:
+    """For everyone who has a co-star, the ``k`` best others who have one but are new to them."""
+    members = known.ties.groupBy("a").agg(
+        F.count("*").alias("n_links"), F.sum("weight").alias("strength")
     )
-    needs = members.select("a", (F.col("n_links") + k + 1).alias("n_needed"))
-    introduced = _best_introductions(lists, members, needs, k)
-
-    stars = number_rows(members.select("a", "n_links"), [F.desc("n_links"), "a"], "rank")
+    if known.giant is None:
+        everyone = _Circle(materialise(members), known.ties)
+        return _suggest(everyone, everyone, everyone, k)
+    everyone = _Circle(materialise(members.join(known.giant, "a", "full").fillna(0)), known.ties)
+    inside, outside = (everyone.narrowed(known.giant, how) for how in ("left_semi", "left_anti"))
+    return _suggest(outside, everyone, everyone, k).union(_suggest(inside, everyone, outside, k))
+
+
+def _suggest(readers: _Circle, introducers: _Circle, candidates: _Circle, k: int) -> DataFrame:
+    """Each reader's best introductions to candidates, topped up with the best-connected ones."""
+    needs = readers.members.select("a", (F.col("n_links") + k + 1).alias("n_needed"))
+    introduced = _best_introductions(readers.ties, needs, introducers.members, candidates.ties, k)
+    stars = number_rows(candidates.members.drop("strength"), [F.desc("n_links"), "a"], "rank")
     unserved = needs.join(introduced.where(F.col("pos") == k), "a", "left_anti")
     fillers = lookup(
         unserved.select("a", F.explode(F.sequence(F.lit(1), "n_needed")).alias("rank")),
         stars.select("rank", F.col("a").alias("b")),
         "rank",
     ).select("a", "b", (-F.col("rank")).alias("score"))
-    suggestions = _best_strangers(introduced.drop("pos").unionByName(fillers), lists, k)
+    suggestions = _best_strangers(introduced.drop("pos").unionByName(fillers), readers.ties, k)
     return suggestions.select("a", "pos", "b").toDF("nconst", "pos", "suggested")
 
 
 def _best_introductions(
-    lists: DataFrame, members: DataFrame, needs: DataFrame, k: int
+    own_ties: DataFrame, needs: DataFrame, introducers: DataFrame, candidate_ties: DataFrame, k: int
 ) -> DataFrame:
-    """Up to ``k`` introduced strangers for each member: a first look, then as deep as is needed."""
-    introducers = lookup(lists.drop("slot"), members.withColumnRenamed("a", "b"), "b")
+    """Up to ``k`` introduced strangers for each reader: a first look, then as deep as is needed."""
+    # One numbering of all ties lays out every introducer's list without grouping a hub's.
+    lists = materialise(number_rows(candidate_ties, ["b", F.desc("weight"), "a"], "slot"))
+    heads = materialise(
+        lists.groupBy("b")
+        .agg(
+            F.count("*").alias("length"),
+            F.min("slot").alias("first_slot"),
+            F.max("weight").alias("top_weight"),
+        )
+        .join(introducers.select(F.col("a").alias("b"), "strength"), "b")
+    )
+    entries = lists.select("slot", F.col("a").alias("b"), "weight")
+    contacts = lookup(own_ties, heads, "b")
     trust = F.col("weight") / F.col("strength")
 
-    def read_lists(readers: DataFrame, n_skipped: int, wanted_depth: Column) -> DataFrame:
-        depth = F.least(wanted_depth, "n_links")
+    def read_lists(asked: DataFrame, n_skipped: int, wanted_depth: Column) -> DataFrame:
+        depth = F.least(wanted_depth, "length").cast("bigint")
         slots = F.sequence(F.col("first_slot") + n_skipped, F.col("first_slot") + depth - 1)
-        requests = readers.where(depth > n_skipped).select(
+        requests = asked.where(depth > n_skipped).select(
             "a", trust.alias("trust"), F.explode(slots).alias("slot")
         )
-        entries = lookup(requests, lists.drop("a"), "slot")
-        return entries.select("a", "b", (F.col("trust") * F.col("weight")).alias("score"))
+        return lookup(requests, entries, "slot").selectExpr("a", "b", "trust * weight AS score")
 
-    first = materialise(_best_strangers(read_lists(introducers, 0, F.lit(_FIRST_LOOK)), lists, k))
+    first = materialise(_best_strangers(read_lists(contacts, 0, F.lit(_FIRST_LOOK)), own_ties, k))
     bars = first.where(F.col("pos") == k).select("a", F.col("score").alias("bar"))
-    hopeful = lookup(introducers, needs.join(bars, "a", "left"), "a").where(
+    hopeful = lookup(contacts, needs.join(bars, "a", "left"), "a").where(
         trust * F.col("top_weight") >= F.zeroifnull("bar")
     )
-    deeper = read_lists(
-        hopeful, _FIRST_LOOK, F.least("n_needed", F.col("weight") / F.col("bar") + 1).cast("bigint")
-    )
-    return materialise(_best_strangers(first.drop("pos").unionByName(deeper), lists, k))
+    useful_depth = F.least("n_needed", F.col("weight") / F.col("bar") + 1)
+    deeper = read_lists(hopeful, _FIRST_LOOK, useful_depth)
+    return materialise(_best_strangers(first.drop("pos").unionByName(deeper), own_ties, k))
 
 
 def _best_strangers(offers: DataFrame, ties: DataFrame, k: int) -> DataFrame:

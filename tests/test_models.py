@@ -139,7 +139,7 @@ def test_suggested_costars_equal_those_from_listing_every_introduction(spark, sa
     data = DataFolder(spark, sample_dir)
     weighed = recommendations.weigh_ties(acting_credits(data.credits), data.titles)
     ties = defaultdict(dict)
-    for a, b, weight in rows_of(weighed):
+    for a, b, weight in rows_of(weighed.ties):
         ties[a][b] = weight
     earlier = set(fetch(sample_dir, f"{PAIRS} startyear < 2015"))
     assert {(a, b) for a in ties for b in ties[a]} == earlier
@@ -179,6 +179,22 @@ def test_everyone_eligible_is_suggested_when_there_are_fewer_than_ten(spark, tmp
     assert [a + b for a, _, b in suggestions] == ["ac", "ad", "bc", "bd", "ca", "cb", "da", "db"]
 
 
+def test_members_of_a_giant_cast_are_offered_outsiders_only(spark, tmp_path):
+    gala = [f"p{n:05}" for n in range(20_000)]
+    casts = {"gala": gala, "t1": ["x", gala[7], gala[8]], "t2": ["x", "y"], "t3": ["a", "b"]}
+    data_dir = write_tables(
+        tmp_path,
+        title_basics=[(title, None, None, None, None, 2000) for title in casts],
+        title_principals=credits_of(casts),
+    )
+    offered = defaultdict(list)
+    for person, _, other in sorted_rows(recommendations.recommend_costars(spark, data_dir)):
+        offered[person].append(other)
+    assert len(offered) == len(gala) + 4
+    assert (offered[gala[0]], offered[gala[7]]) == (list("xaby"), list("yab"))
+    assert offered["y"] == [gala[7], gala[8], "a", "b", *gala[:6]]
+
+
 def test_embeddings_place_unseen_costars_closer_than_strangers(spark, sample_dir):
     casts = cast_members(DataFolder(spark, sample_dir).credits).where(~is_held_out("tconst"))
     embedded = rows_of(embeddings.embed_actors(casts))

@@ -74,6 +74,13 @@ def stored(home: Path, database: str = "by_hand") -> list[str]:
     return [f"--warehouse={home}/tables", f"--database={database}"]
 
 
+def test_an_incomplete_delivery_replaces_nothing(spark, home, tmp_path):
+    write_gzip(tmp_path / "title_basics" / "all.tsv.gz", ["header"])
+    with pytest.raises(SystemExit, match="title_ratings"):
+        cli.main(["ingest", *stored(home), f"--delivery={tmp_path}", f"--landing={home}/text"])
+    assert spark.table("by_hand.title_basics_parquet").count() == 7
+
+
 def test_rankings_command_prints_the_three_sections_in_order(home, capsys):
     cli.main(["rankings", *stored(home)])
     assert capsys.readouterr().out.split() == [
