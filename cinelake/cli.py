@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cinelake.plans.ingest.archive import archive_delivery
-from cinelake.plans.ingest.load import load_delivery
+from cinelake.plans.ingest.load import LoadRules, load_delivery
 from cinelake.plans.reports.lines import ranking_lines, write_profile_report
 from cinelake.plans.reports.profiles import DEFAULT_RULES, ReportRules
 from cinelake.registry import all_queries
@@ -40,8 +40,8 @@ def ingest(args: argparse.Namespace) -> None:
     for dataset in DATASETS:
         if not Folder(warehouse.spark, f"{args.delivery}/{dataset.name}").glob("*.gz"):
             raise SystemExit(f"{args.delivery} has no {dataset.name}/*.gz; nothing was replaced")
-    only_current = not args.keep_all_rows
-    stored = load_delivery(warehouse, args.delivery, args.landing, only_current=only_current)
+    rules = LoadRules(only_current=not args.keep_all_rows, n_buckets=args.buckets)
+    stored = load_delivery(warehouse, args.delivery, args.landing, rules)
     stored.show(sum(len(dataset.columns) for dataset in DATASETS), truncate=False)
 
 
@@ -123,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = add(ingest, warehouse, delivery)
     loading.add_argument("--landing", required=True, help="folder for the unpacked text")
-    loading.add_argument(
+    layout = loading.add_mutually_exclusive_group()
+    layout.add_argument("--buckets", type=int, help="bucket titles, ratings and people by id")
+    layout.add_argument(
         "--keep-all-rows", action="store_true", help="also store repeated ids and rows without one"
     )
     add(archive, delivery, data)

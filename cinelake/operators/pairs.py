@@ -89,7 +89,7 @@ def tiled_join(
             F.ceil(F.count_if("_is_left") / tile_side).alias("_left_bands"),
             F.ceil(F.count_if(~F.col("_is_left")) / tile_side).alias("_right_bands"),
         )
-        .where(F.col("_left_bands") * F.col("_right_bands") > 1)
+        .where(F.greatest("_left_bands", "_right_bands") > 1)
     )
     large = save(bands)
     if not large.count:
@@ -114,4 +114,4 @@ def tiled_join(
 
 
 def _band_count(band: str) -> Column:
-    return F.coalesce(F.col(f"{band}s"), F.lit(1))
+    return F.greatest(f"{band}s", F.lit(1))

@@ -5,6 +5,7 @@ Every step replaces its whole output, so after a stop the job is simply run agai
 """
 
 import logging
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,23 @@ from cinelake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """What is stored of a dump, and how.
+
+    ``only_current`` keeps the one row per title, rating and person id that the analyses expect;
+    otherwise damaged and repeated rows are stored as they are. With it, ``n_buckets`` also buckets
+    those three tables by id.
+    """
+
+    only_current: bool
+    n_buckets: int | None = None
+
+
+EVERY_ROW = LoadRules(only_current=False)
+CURRENT_ROWS = LoadRules(only_current=True)
+
+
 def land_dump(spark: SparkSession, dataset: Dataset, delivery: str, landing: str) -> str:
     """Unpack one dump of a delivery into its own folder below ``landing``; return that folder."""
     folder = f"{landing}/{dataset.name}"
@@ -41,32 +59,35 @@ def land_delivery(spark: SparkSession, delivery: str, landing: str) -> DataFrame
 
 
 def load_dump(
-    warehouse: Warehouse, dataset: Dataset, folder: str, *, only_current: bool = False
+    warehouse: Warehouse, dataset: Dataset, folder: str, rules: LoadRules = EVERY_ROW
 ) -> DataFrame:
     """Replace a dataset's Parquet table with a folder of text; return the table, read by name.
 
-    The text also stays open to SQL as a typed view. Damaged and repeated rows are stored as they
-    are, unless ``only_current`` asks for the one row per id that the analyses expect.
+    The text also stays open to SQL as a typed view. It is counted while it is being loaded.
     """
     rows = typed_rows(read_dump(warehouse.spark, folder), dataset, keep=["file_name", "place"])
     text_table = warehouse.expose(dataset.name, rows.select(dataset.columns))
     counter = Observation()
     counted = rows.observe(counter, F.count(F.lit(1)).alias("n_rows"))
-    kept = current_rows(counted, dataset) if only_current else counted.select(dataset.columns)
-    stored = warehouse.replace(dataset.table_name, kept)
-    log.info("%s: %s, %s", folder, text_table.schema.simpleString(), counter.get)
+    kept = current_rows(counted, dataset) if rules.only_current else counted.select(dataset.columns)
+    name = dataset.table_name
+    if rules.only_current and rules.n_buckets and dataset.one_row_per_id:
+        stored = warehouse.replace_bucketed(name, kept, dataset.id_column, rules.n_buckets)
+    else:
+        stored = warehouse.replace(name, kept)
+    log.info("text table %s: %s, %s", dataset.name, text_table.schema.simpleString(), counter.get)
     return stored
 
 
 def load_delivery(
-    warehouse: Warehouse, delivery: str, landing: str, *, only_current: bool = False
+    warehouse: Warehouse, delivery: str, landing: str, rules: LoadRules = EVERY_ROW
 ) -> DataFrame:
     """Land and load all four dumps; return the rows and nulls of every stored column."""
     spark = warehouse.spark
 
     def load(dataset: Dataset) -> DataFrame:
         folder = land_dump(spark, dataset, delivery, landing)
-        stored = load_dump(warehouse, dataset, folder, only_current=only_current)
+        stored = load_dump(warehouse, dataset, folder, rules)
         log.info("%s starts with %s", dataset.table_name, preview(stored).collect())
         return audit_columns(dataset.table_name, stored, count_distinct=False)
 
@@ -82,7 +103,7 @@ def report_on_delivery(
     rules: ReportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load a delivery and produce both reports; return ``report``, ``subject`` and ``line``."""
-    load_delivery(warehouse, delivery, landing, only_current=True)
+    load_delivery(warehouse, delivery, landing, CURRENT_ROWS)
     catalogue = warehouse.catalogue()
     profiles = write_profile_report(catalogue, profile_folder, rules).select(
         F.lit("actor_profile").alias("report"), F.col("nconst").alias("subject"), "line"

@@ -1,12 +1,13 @@
-"""Storing typed rows as named tables, whole or by decade, and looking at them."""
+"""Storing typed rows as named tables, whole, in buckets or by decade, and looking at them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.years import decade
+from cinelake.plans.basics.titles import rated_titles
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.schemas import PEOPLE, TITLES
+from cinelake.sources.schemas import PEOPLE, RATINGS, TITLES
 from cinelake.sources.warehouse import Warehouse
 
 PARTITIONED_TITLES = "title_basics_parquet_partitioned"
@@ -19,7 +20,7 @@ def preview(table: DataFrame, n_rows: int = 10, order_by: str | None = None) ->
 
 def store_by_decade(warehouse: Warehouse, titles: DataFrame) -> DataFrame:
     """Store the titles with one partition per decade, and one for those without a year."""
-    return warehouse.replace(PARTITIONED_TITLES, titles.select("*", decade()), "decade")
+    return warehouse.replace_partitioned(PARTITIONED_TITLES, titles.select("*", decade()), "decade")
 
 
 def reload_decade(warehouse: Warehouse, titles: DataFrame, first_year: int) -> None:
@@ -27,7 +28,7 @@ def reload_decade(warehouse: Warehouse, titles: DataFrame, first_year: int) -> N
     # The plain range lets Parquet skip row groups, which a filter on the decade cannot.
     nearby = titles.where(F.col("startyear").between(first_year - 9, first_year + 9))
     rows = nearby.select("*", decade())
-    warehouse.replace_partition(PARTITIONED_TITLES, rows, "decade", first_year)
+    warehouse.reload_partition(PARTITIONED_TITLES, rows, "decade", first_year)
 
 
 @query
@@ -48,6 +49,18 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(DataFolder(spark, data_dir).titles, order_by="tconst")
 
 
+@query
+def join_bucketed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store titles and ratings in matching buckets, and join them there without a shuffle."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    n_buckets = spark.sparkContext.defaultParallelism
+    titles, ratings = (
+        warehouse.replace_bucketed(dataset.table_name, data.table(dataset), "tconst", n_buckets)
+        for dataset in (TITLES, RATINGS)
+    )
+    return rated_titles(titles, ratings)
+
+
 @query
 def partition_titles_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the titles partitioned by decade, reload the newest decade, and return the table."""

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,13 +71,31 @@ class Warehouse:
         rows.createOrReplaceTempView(view)
         return self.spark.table(view)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace all its rows, and return it as read back by name."""
-        if partition_by:
-            # Rebalancing gives each partition few files, and still splits a very large one.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
+        return self._overwrite(name, rows.write)
+
+    def replace_bucketed(self, name: str, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """``replace``, laid out so that tables with the same buckets join without a shuffle.
+
+        For unique keys only: nothing can split the bucket of a hot one.
+        """
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        return self._overwrite(name, writer)
+
+    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """``replace``, with a folder per value. A very large one is written by several tasks."""
+        return self._overwrite(name, rows.hint("rebalance", column).write.partitionBy(column))
+
+    def reload_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
+        """Replace one partition with those of ``rows`` that belong to it; the others stay."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.full_name(name)} "
+            f"PARTITION ({_identifier(column)} = {int(value)}) SELECT * FROM {{rows}}",
+            rows=rows.where(F.col(column) == value).drop(column),
+        )
+
+    def _overwrite(self, name: str, writer: DataFrameWriter) -> DataFrame:
         writer.saveAsTable(
             self.full_name(name),
             format="parquet",
@@ -87,14 +105,6 @@ class Warehouse:
         )
         return self.table(name)
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
-        """Replace one partition with those of ``rows`` that belong to it; the others stay."""
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name(name)} "
-            f"PARTITION ({_identifier(column)} = {int(value)}) SELECT * FROM {{rows}}",
-            rows=rows.where(F.col(column) == value).drop(column),
-        )
-
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):

@@ -77,9 +77,9 @@ def reading(update_id: int, title: str, rating: str | None, hour: float, delay:
     return update_id, title, rating and Decimal(rating), 5, observed, received
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     """A catalogue in which nulls, ties, repeats, dangling ids and damaged lines are the rule."""
-    chance = random.Random(5)
+    chance = random.Random(seed)
     title_ids = [f"tt{number}" for number in range(150)]
     person_ids = [f"nm{number}" for number in range(90)]
     loaded = _edition(chance, title_ids[:130], person_ids[:80])

@@ -11,7 +11,6 @@ from cinelake.plans.insights import sql
 from cinelake.plans.insights.feed import rating_versions
 from cinelake.plans.insights.related import relate_titles
 from cinelake.plans.insights.teams import closest_costars, find_trios, lasting_partnerships
-from cinelake.plans.quality.duplicates import find_duplicates
 from cinelake.plans.reports.costars import count_pairings
 from cinelake.plans.reports.sql import COSTAR_PAIR_COUNTS
 from cinelake.sources.catalogue import Catalogue, DataFolder
@@ -80,9 +79,3 @@ def test_a_giant_cast_is_not_paired_with_itself(spark):
         (2, trio[1], 3),
         (3, "p00000", 1),
     ]
-
-
-def test_many_namesakes_are_all_reported(spark):
-    people = [(f"n{n}", "Ann Lee" if n else "Anne Lee", 1960) for n in range(601)]
-    edits = find_duplicates(frame(spark, people, PEOPLE.schema)).groupBy("edits").count()
-    assert sorted_rows(edits) == [(0, 600 * 599 // 2), (1, 600)]

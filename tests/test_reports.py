@@ -8,11 +8,13 @@ from pyspark.errors import AnalysisException
 
 from cinelake import cli
 from cinelake.plans.basics.people import person_ages_and_cohorts
+from cinelake.plans.basics.titles import rated_titles
 from cinelake.plans.quality.consistency import actors_without_profile
 from cinelake.plans.reports import costars, lines, profiles, rankings
 from cinelake.plans.reports.profiles import ReportRules
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.schemas import PEOPLE
+from cinelake.sources.warehouse import Warehouse
 from tests.catalogues import credits_of, write_gzip, write_tables
 from tests.compare import physical_plan, rows_of, sorted_rows
 
@@ -81,6 +83,16 @@ def test_an_incomplete_delivery_replaces_nothing(spark, home, tmp_path):
     assert spark.table("by_hand.title_basics_parquet").count() == 7
 
 
+def test_bucketed_titles_and_ratings_join_without_a_shuffle(spark, spark_settings, home, tmp_path):
+    places = [f"--delivery={home}/delivery", f"--landing={tmp_path}/text"]
+    cli.main(["ingest", *stored(tmp_path, "bucketed"), *places, "--buckets=3"])
+    catalogue = Warehouse(spark, "bucketed", f"{tmp_path}/tables").catalogue()
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rated = rated_titles(catalogue.titles, catalogue.ratings)
+        assert "Exchange" not in physical_plan(rated)
+        assert [title for title, *_ in sorted_rows(rated)] == ["t1", "t2", "t3", "t4"]
+
+
 def test_rankings_command_prints_the_three_sections_in_order(home, capsys):
     cli.main(["rankings", *stored(home)])
     assert capsys.readouterr().out.split() == [
