@@ -27,9 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
 
 def broadcast_if_small(table: Saved) -> DataFrame:
-    """The saved rows, marked for broadcast only if their measured count and size allow it."""
+    """The saved rows, marked for broadcast if their measured count and size allow it.
+
+    Otherwise they are marked for a sort-merge join. Left to itself, Spark would go by the size of
+    their files, which says little about rows that compress well.
+    """
     fits = table.count <= MAX_BROADCAST_ROWS and table.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
-    return F.broadcast(table.rows) if fits else table.rows
+    return F.broadcast(table.rows) if fits else table.rows.hint("merge")
 
 
 def lookup_summary(rows: DataFrame, summary: DataFrame, on: Keys, how: str = "inner") -> DataFrame:

@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cinelake.graph import network, sql
-from cinelake.graph.betweenness import estimate_betweenness
+from cinelake.graph.betweenness import costar_betweenness, estimate_betweenness
 from cinelake.graph.cohesion import count_triangles, find_core
 from cinelake.graph.communities import costar_communities, find_communities
 from cinelake.graph.components import find_components
@@ -129,6 +130,23 @@ def test_a_few_pivots_find_the_bridge_between_two_scenes(spark):
     assert best.betweenness == pytest.approx(2 * 40 * 40 / (80 * 79), rel=0.2)
 
 
+def test_estimated_betweenness_finds_most_of_the_true_leaders(spark, sample_dir):
+    neighbours = neighbours_of(sample_dir)
+    people = sorted(neighbours)
+    linked = np.array([[other in neighbours[one] for other in people] for one in people], float)
+    # Brandes' two passes for all sources at once, one matrix row per source.
+    levels = [np.eye(len(people))]
+    while levels[-1].any():
+        levels.append((levels[-1] @ linked) * (sum(levels[-2:]) == 0))
+    load, exact = 0, 0
+    for beyond, level in pairwise(reversed(levels[1:])):
+        load = level * (((1 + load) * (beyond > 0) / np.maximum(beyond, 1)) @ linked)
+        exact += load.sum(axis=0) / ((len(people) - 1) * (len(people) - 2))
+    estimates = np.array([row[2] for row in sorted_rows(costar_betweenness(spark, sample_dir))])
+    assert estimates.sum() == pytest.approx(exact.sum(), rel=0.15)
+    assert len(set(exact.argsort()[-50:]) & set(estimates.argsort()[-50:])) >= 35
+
+
 def test_communities_have_high_modularity_and_stay_within_components(spark, sample_dir):
     neighbours = neighbours_of(sample_dir)
     rows = rows_of(costar_communities(spark, sample_dir))

@@ -47,7 +47,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, spark_se
 def test_a_summary_is_broadcast_only_within_both_limits(skewed, spark_settings, monkeypatch, limit):
     if limit:
         monkeypatch.setattr(joins, limit, 10)
-    with spark_settings(AS_IF_LARGE):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "1g" if limit else "-1"}):
         joined = joins.lookup_summary(skewed, skewed.groupBy("key").count(), "key")
         assert ("Broadcast" in physical_plan(joined)) == (limit is None)
         assert joined.count() == 60_000
