@@ -1,19 +1,35 @@
 """Bringing the tables that are derived from the catalogue up to date with a later edition."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.concurrency import map_concurrently
 from cinelake.functions.ratings import mean_of_totals, tenths
 from cinelake.operators.joins import lookup
-from cinelake.plans.basics.credits import acting_credits
-from cinelake.plans.editions.merge import LATER_EDITION, revise_catalogue, stored_copy
-from cinelake.plans.reports.profiles import PROFILE_COLUMNS, build_profiles, total_ratings
+from cinelake.plans.basics.credits import acting_credits, credited_as
+from cinelake.plans.editions.merge import (
+    LATER_EDITION,
+    LOADED_EDITION,
+    revise_catalogue,
+    stored_copy,
+)
+from cinelake.plans.reports.profiles import (
+    DEFAULT_RULES,
+    PROFILE_COLUMNS,
+    ReportRules,
+    build_profiles,
+    complete_profiles,
+    personal_parts,
+    total_ratings,
+)
 from cinelake.registry import query
-from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.catalogue import Catalogue, DataFolder
 from cinelake.sources.dump_rows import revised_rows
 from cinelake.sources.keyed_table import KeyedTable
-from cinelake.sources.schemas import DATASETS, RATINGS, Dataset
+from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES, Dataset
 from cinelake.sources.scratch import materialise
 
 
@@ -67,6 +83,40 @@ def apply_ratings(
     )
 
 
+def revise_profiles(
+    stored: DataFrame,
+    catalogue: Catalogue,
+    revisions: Mapping[Dataset, DataFrame],
+    rules: ReportRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The profiles of the revised catalogue, made from the ``stored`` ones of ``catalogue``.
+
+    Only the people who are revised, or who act or acted in a revised title, are profiled again.
+    Everyone else keeps their personal parts, and just gets the new leaders of their generation.
+    """
+    revised = revise_catalogue(catalogue, revisions)
+    acting = acting_credits(revised.credits, rules.acting_categories)
+    titles = _all_ids("tconst", [revisions[dataset] for dataset in (TITLES, RATINGS, CREDITS)])
+    old_credits = lookup(catalogue.credits, titles, "tconst", "left_semi")
+    casts = acting_credits(old_credits.unionByName(revisions[CREDITS]), rules.acting_categories)
+    affected = materialise(_all_ids("nconst", [casts, revisions[PEOPLE]]))
+
+    credits = revised.credits.where(credited_as(rules.acting_categories))
+    their_credits = materialise(
+        lookup(credits, affected, "nconst", "left_semi").select("tconst", "nconst", "category")
+    )
+    their_casts = materialise(
+        lookup(acting, _all_ids("tconst", [their_credits]), "tconst", "left_semi")
+    )
+    redone = personal_parts(revised.replacing(CREDITS, their_credits), their_casts, rules)
+    kept = stored.join(affected, "nconst", "left_anti").drop("generation")
+    return complete_profiles(kept.unionByName(redone), revised, rules)
+
+
+def _all_ids(column: str, tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [table.select(column) for table in tables]).distinct()
+
+
 def merge_profiles(table: KeyedTable, profiles: DataFrame, edition: int) -> DataFrame:
     """Make the stored profiles equal ``profiles``, writing only those that differ.
 
@@ -129,5 +179,6 @@ def refresh_actor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def read_revision(dataset: Dataset) -> tuple[Dataset, DataFrame]:
         return dataset, materialise(revised_rows(data.dump_lines(dataset), dataset))
 
-    revised = revise_catalogue(data, dict(map_concurrently(spark, read_revision, DATASETS)))
-    return merge_profiles(table, build_profiles(revised), LATER_EDITION)
+    revisions = dict(map_concurrently(spark, read_revision, DATASETS))
+    profiles = revise_profiles(table.read(LOADED_EDITION), data, revisions)
+    return merge_profiles(table, profiles, LATER_EDITION)

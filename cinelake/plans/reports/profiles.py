@@ -24,7 +24,7 @@ from cinelake.plans.basics.credits import (
 )
 from cinelake.plans.basics.people import describe_people
 from cinelake.plans.basics.titles import title_facts
-from cinelake.plans.reports.costars import list_costars
+from cinelake.plans.reports.costars import count_pairings, list_costars
 from cinelake.plans.reports.rankings import LIST_LENGTH, best_rated_first, most_credited_first
 from cinelake.registry import query
 from cinelake.sources.catalogue import Catalogue, DataFolder
@@ -110,20 +110,34 @@ def summarise_actors(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -
     return people.join(complete, "nconst").select("*", mean_of_totals())
 
 
-def build_profiles(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """``PROFILE_COLUMNS`` of every summarised actor who has a co-star.
+def personal_parts(catalogue: Catalogue, casts: DataFrame, rules: ReportRules) -> DataFrame:
+    """Summary, hits and co-stars of the actors in the catalogue's credits.
 
-    The rating totals come along for callers that need the mean as an exact fraction.
+    ``casts`` holds at least all acting credits of their titles.
     """
     acting = acting_credits(catalogue.credits, rules.acting_categories)
-    own_parts = (
+    return (
         summarise_actors(catalogue, rules)
         .join(list_hits(acting, catalogue.ratings, rules.list_length), "nconst")
-        .join(list_costars(acting), "nconst")
+        .join(list_costars(count_pairings(casts)), "nconst")
     )
+
+
+def complete_profiles(parts: DataFrame, catalogue: Catalogue, rules: ReportRules) -> DataFrame:
+    """Add to ``personal_parts`` the one part that depends on everyone: the generation."""
+    acting = acting_credits(catalogue.credits, rules.acting_categories)
     members = cohort_members(catalogue.people, acting, rules.unknown_cohort)
-    profiles = with_generation(own_parts, members, rules.list_length)
-    return profiles.select("nconst", *PROFILE_COLUMNS, "n_rated", "total_tenths")
+    profiles = with_generation(parts, members, rules.list_length)
+    return profiles.select("nconst", *PROFILE_COLUMNS, "cohort", "n_rated", "total_tenths")
+
+
+def build_profiles(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """``PROFILE_COLUMNS`` of every summarised actor who has a co-star.
+
+    The cohort and the exact rating totals come along, for printing and refreshing the profiles.
+    """
+    acting = acting_credits(catalogue.credits, rules.acting_categories)
+    return complete_profiles(personal_parts(catalogue, acting, rules), catalogue, rules)
 
 
 @query

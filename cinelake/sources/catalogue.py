@@ -23,6 +23,10 @@ class Catalogue:
         """A catalogue made of the given DataFrames."""
         return Catalogue(tables.__getitem__)
 
+    def replacing(self, dataset: Dataset, rows: DataFrame) -> "Catalogue":
+        """This catalogue with ``rows`` in place of one table."""
+        return Catalogue(lambda wanted: rows if wanted is dataset else self.table(wanted))
+
     @property
     def titles(self) -> DataFrame:
         return self.table(TITLES)

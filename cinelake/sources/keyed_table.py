@@ -51,12 +51,16 @@ class KeyedTable:
         """Whether this version, or a later one, is committed."""
         return any(commit.version >= version for commit in self._commits())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, or the latest ones. A table never written to is empty."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, or the latest ones. A table never written to is empty.
+
+        ``only`` keeps the rows that match it in its columns, which are some or all of the keys.
+        It is applied to the scans, so that a small selection shuffles nothing else of the table.
+        """
         base, changes = self._needed_for(version)
-        rows = self._scan(base)
+        rows = self._scan(base, only)
         if changes:
-            changed = self._scan(changes)
+            changed = self._scan(changes, only)
             latest = changed.groupBy(self.keys).agg(F.max("_version").alias("_version"))
             if len(changes) > 1:
                 changed = lookup(changed, latest, [*self.keys, "_version"], "left_semi")
@@ -119,5 +123,6 @@ class KeyedTable:
                 changes.append(commit.path)
         return base, changes
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*paths)
+    def _scan(self, paths: list[str], only: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*paths)
+        return rows if only is None else lookup(rows, only, only.columns, "left_semi")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import mean_of_totals, merged_rating_totals
-from cinelake.operators.joins import lookup
 from cinelake.operators.pairs import tiled_join
 from cinelake.plans.basics.credits import acting_credits, with_title_facts
 from cinelake.plans.basics.titles import title_facts
@@ -39,9 +38,9 @@ class ActorTotals(MergingJob):
         return acting_credits(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        added = career_totals(with_title_facts(batch, self.facts.read()))
-        touched = batch.select("nconst").distinct()
-        earlier = self.totals.read(version - 1).join(touched, "nconst", "left_semi")
+        facts = self.facts.read(only=batch.select("tconst").distinct())
+        added = career_totals(with_title_facts(batch, facts))
+        earlier = self.totals.read(version - 1, only=batch.select("nconst").distinct())
         careers = earlier.unionByName(added).groupBy("nconst")
         totals = careers.agg(
             F.sum("n_credits").alias("n_credits"),
@@ -75,8 +74,7 @@ class CostarLinks(MergingJob):
         return acting_credits(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = batch.select("tconst").distinct()
-        known = lookup(self.casts.read(version - 1), touched, "tconst", "left_semi")
+        known = self.casts.read(version - 1, only=batch.select("tconst").distinct())
         casts = materialise(
             known.withColumn("is_new", F.lit(False))
             .unionByName(batch.withColumn("is_new", F.lit(True)))
@@ -84,7 +82,7 @@ class CostarLinks(MergingJob):
             .agg(F.bool_and("is_new").alias("is_new"))
         )
         newcomers = casts.where("is_new").drop("is_new")
-        gained = (
+        gained = materialise(
             tiled_join(newcomers, casts.withColumnRenamed("nconst", "costar"), "tconst")
             .where(~F.col("is_new") | (F.col("nconst") < F.col("costar")))
             .groupBy(
@@ -93,7 +91,8 @@ class CostarLinks(MergingJob):
             )
             .agg(F.count("*").alias("n_gained"))
         )
-        links = gained.join(self.links.read(version - 1), self._PAIR, "left")
+        earlier = self.links.read(version - 1, only=gained.select(self._PAIR))
+        links = gained.join(earlier, self._PAIR, "left")
         n_titles = F.zeroifnull("n_titles") + F.col("n_gained")
         self.links.merge(links.withColumn("n_titles", n_titles), version)
         self.casts.append(newcomers, version)

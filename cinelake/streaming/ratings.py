@@ -144,8 +144,8 @@ class RatingJumps(MergingJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         touched = batch.select("tconst").distinct()
-        earlier = lookup(self.recent.read(version - 1), touched, "tconst", "left_semi")
-        readings = earlier.unionByName(batch.select(earlier.columns))
+        earlier = self.recent.read(version - 1, only=touched)
+        readings = materialise(earlier.unionByName(batch.select(earlier.columns)))
         timelines = Timelines.measure(readings, "tconst", "observed_at")
         linked = materialise(
             timelines.link(one_per_instant(readings), ["observed_at", "averagerating"])
@@ -153,8 +153,7 @@ class RatingJumps(MergingJob):
 
         # Null for a title's oldest kept reading, whose verdict was settled in an earlier batch.
         is_jump = F.abs(F.col("averagerating") - F.col("previous_rating")) >= self.jump_size
-        raised = self.alerts.read(version - 1)
-        withdrawn = raised.join(linked.where(~is_jump), self._INSTANT, "left_semi")
+        withdrawn = self.alerts.read(version - 1, only=linked.where(~is_jump).select(self._INSTANT))
         self.alerts.merge(linked.where(is_jump), version, deleted=withdrawn)
 
         newest_receipt = batch.agg(F.max(F.unix_micros("received_at"))).scalar()

@@ -11,8 +11,8 @@ from cinelake.models import careers, embeddings, genres, ratings, recommendation
 from cinelake.models.fitting import is_held_out
 from cinelake.plans.basics.credits import acting_credits, cast_members
 from cinelake.plans.basics.sql import ACTING_CREDITS, CAST_MEMBERS, DISTINCT_GENRES
-from cinelake.sources.catalogue import Catalogue, DataFolder
-from cinelake.sources.schemas import DATASETS, PEOPLE, RATINGS
+from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.schemas import PEOPLE, RATINGS
 from tests.catalogues import credits_of, write_tables
 from tests.compare import assert_matches_sql, fetch, rows_of, sorted_rows
 
@@ -28,10 +28,6 @@ def awkward(spark, awkward_dir) -> DataFolder:
     return DataFolder(spark, awkward_dir)
 
 
-def replacing(catalogue: Catalogue, dataset, rows) -> Catalogue:
-    return Catalogue.of({each: catalogue.table(each) for each in DATASETS} | {dataset: rows})
-
-
 def test_predicted_ratings_beat_the_training_mean(spark, sample_dir):
     [(mean, n_recent)] = fetch(
         sample_dir,
@@ -48,7 +44,7 @@ def test_recent_ratings_never_reach_the_rating_model(awkward):
     older = awkward.ratings.join(awkward.titles.where("startyear < 2015"), "tconst", "left_semi")
     seeing, blind = (
         dict(rows_of(ratings.predict_ratings(catalogue).drop("actual_rating")))
-        for catalogue in (awkward, replacing(awkward, RATINGS, older))
+        for catalogue in (awkward, awkward.replacing(RATINGS, older))
     )
     assert seeing == pytest.approx(blind)
     assert all(1 <= rating <= 10 for rating in seeing.values())
@@ -91,7 +87,7 @@ def test_held_out_births_never_reach_the_birth_model(awkward):
     masked = awkward.people.withColumn("birthyear", born)
     seeing, blind = (
         dict(rows_of(careers.estimate_births(catalogue).drop("birthyear")))
-        for catalogue in (awkward, replacing(awkward, PEOPLE, masked))
+        for catalogue in (awkward, awkward.replacing(PEOPLE, masked))
     )
     assert seeing == blind
     assert None not in seeing.values()

@@ -8,17 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.plans.editions.merge import revise_catalogue, stored_copy, upsert_rows
-from cinelake.plans.editions.refresh import apply_ratings, merge_profiles
+from cinelake.plans.editions.refresh import apply_ratings, merge_profiles, revise_profiles
 from cinelake.plans.ingest.tables import PARTITIONED_TITLES, reload_decade, store_by_decade
 from cinelake.plans.reports.profiles import build_profiles, total_ratings
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.dump_rows import revised_rows
 from cinelake.sources.folders import OwnFolder
 from cinelake.sources.keyed_table import KeyedTable
-from cinelake.sources.schemas import DATASETS, RATINGS, TITLES
+from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES
 from cinelake.sources.scratch import save, scratch_scope, shared_root
 from cinelake.sources.warehouse import Warehouse
-from tests.catalogues import frame
+from tests.catalogues import credits_of, frame, write_tables
 from tests.compare import sorted_rows
 
 PAIRS = "key string, value int"
@@ -80,6 +80,13 @@ def test_a_merge_replaces_all_rows_of_its_keys_and_earlier_versions_stay_readabl
     assert sorted_rows(table.read(0)) == [(None, 3), ("a", 1), ("a", 1), ("b", 2)]
 
 
+def test_reading_some_keys_gives_their_latest_rows(spark, table):
+    table.merge(frame(spark, [("a", 7), ("c", 9)], PAIRS), 1, deleted=frame(spark, [("b",)], PAIRS))
+    table.merge(frame(spark, [("a", 8)], PAIRS), 2)
+    wanted = frame(spark, [("a",), ("b",), ("z",), (None,)], "key string")
+    assert sorted_rows(table.read(only=wanted)) == [(None, 3), ("a", 8)]
+
+
 def test_a_failed_merge_changes_nothing_and_a_repeated_one_counts_once(spark, table):
     before = sorted_rows(table.read())
     failing = F.when(F.col("id") == 3, F.raise_error("stop")).otherwise(0).alias("value")
@@ -128,3 +135,38 @@ def test_merged_profiles_equal_those_of_the_revised_catalogue(spark, awkward_dir
     first, rerun = (sorted_rows(merge_profiles(table, fresh, 1)) for _ in range(2))
     assert first == rerun
     assert sorted_rows(table.read()) == sorted_rows(fresh)
+
+
+def test_a_small_edition_reaches_everyone_whose_profile_it_changes(spark, tmp_path):
+    casts = {"t1": list("ab"), "t2": list("cd"), "t3": list("ef"), "t4": list("gh")}
+    births = dict.fromkeys("abcde", 1960) | {"f": 1980, "x": 1980, "g": 1930, "h": 1940}
+    data = DataFolder(
+        spark,
+        write_tables(
+            tmp_path,
+            title_basics=list(zip(casts)),
+            title_ratings=[(title, Decimal(5)) for title in casts],
+            title_principals=credits_of(casts),
+            name_basics=[(person, person, year) for person, year in births.items()],
+        ),
+    )
+    edition = {
+        TITLES: [],
+        RATINGS: [("t2", Decimal(9))],
+        CREDITS: credits_of({"t1": list("ax")}),
+        PEOPLE: [("h", "h", 1940, 2000)],
+    }
+    revisions = {dataset: frame(spark, rows, dataset.schema) for dataset, rows in edition.items()}
+    table = stored_copy(build_profiles(data), "nconst")
+    outcomes = merge_profiles(table, revise_profiles(table.read(), data, revisions), 1)
+    assert sorted_rows(outcomes.select("nconst", "action", "changed_columns")) == [
+        ("a", "updated", "generation,costars"),
+        ("b", "deleted", None),
+        ("c", "updated", "mean_rating,hits,generation"),
+        ("d", "updated", "mean_rating,hits,generation"),
+        ("e", "updated", "generation"),
+        ("f", "updated", "generation"),
+        ("g", "unchanged", None),
+        ("h", "updated", "age"),
+        ("x", "inserted", None),
+    ]
