@@ -1,6 +1,6 @@
 """Joins for a left side in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.keys import Keys, key_list
@@ -9,23 +9,33 @@ from cinelake.sources.scratch import Saved, save
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join ``table`` to ``rows`` so that adaptive execution can always split a hot key of ``rows``.
+    """Join ``table`` to ``rows`` so that adaptive execution can split a hot key of ``rows``.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on their partitioning. With ``=`` it therefore gives up whenever the same key is
     aggregated or joined just before or after. ``<=>`` gives the join a partitioning of its own,
     which lifts both limits. It also makes a null key match a null key.
 
-    Two lookups in a row on one key would share their partitioning again: join the two tables
-    with each other first.
+    Two lookups in a row that add columns on one key would share their partitioning again: join
+    the two tables with each other first.
     """
     aliases = {key: f"_lookup_{key}" for key in key_list(on)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if how in _FILTERING_JOINS:
+        key, alias = next(iter(aliases.items()))
+        matches.append(_marker(key, how) == _marker(alias, how))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _marker(key: str, how: str) -> Column:
+    """A further join key that decides no match, but parts a filter from the lookups around it."""
+    return F.when(F.isnull(key), _FILTERING_JOINS.index(how)).otherwise(-1)
+
+
 def broadcast_if_small(table: Saved) -> DataFrame:
     """The saved rows, marked for broadcast if their measured count and size allow it.
 

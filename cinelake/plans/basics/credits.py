@@ -18,6 +18,8 @@ from cinelake.sources.catalogue import DataFolder
 # The credit categories that count as acting. They are matched exactly.
 ACTING_CATEGORIES = ("actor", "actress", "self")
 DIRECTING_CATEGORIES = ("director",)
+# All that ``acting_credits`` reads of a credit.
+ROLE_COLUMNS = ("tconst", "nconst", "category")
 
 
 def credited_as(categories: Sequence[str]) -> Column:

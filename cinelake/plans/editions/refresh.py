@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.concurrency import map_concurrently
 from cinelake.functions.ratings import mean_of_totals, tenths
 from cinelake.operators.joins import lookup
-from cinelake.plans.basics.credits import acting_credits, credited_as
+from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, credited_as
 from cinelake.plans.editions.merge import (
     LATER_EDITION,
     LOADED_EDITION,
@@ -103,7 +103,7 @@ def revise_profiles(
 
     credits = revised.credits.where(credited_as(rules.acting_categories))
     their_credits = materialise(
-        lookup(credits, affected, "nconst", "left_semi").select("tconst", "nconst", "category")
+        lookup(credits, affected, "nconst", "left_semi").select(*ROLE_COLUMNS)
     )
     their_casts = materialise(
         lookup(acting, _all_ids("tconst", [their_credits]), "tconst", "left_semi")

@@ -51,6 +51,12 @@ COSTAR_LISTS = f"""
 SELECT nconst, list(costar ORDER BY costar) AS costars FROM ({_PAIRINGS}) GROUP BY nconst
 """
 
+COSTAR_PAGES = f"""
+SELECT nconst, (place - 1) // 1000 + 1 AS page, list(costar ORDER BY costar) AS costars
+FROM (SELECT *, row_number() OVER (PARTITION BY nconst ORDER BY costar) AS place FROM ({_PAIRINGS}))
+GROUP BY nconst, page
+"""
+
 ACTIVITY_SPANS = f"""
 SELECT nconst, min(start_year) AS first_year, max(end_year) AS last_year
 FROM ({CREDITS_WITH_YEARS}) GROUP BY nconst

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import mean_of_totals, merged_rating_totals
 from cinelake.operators.pairs import tiled_join
-from cinelake.plans.basics.credits import acting_credits, with_title_facts
+from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, with_title_facts
 from cinelake.plans.basics.titles import title_facts
 from cinelake.plans.reports.profiles import career_totals
 from cinelake.registry import query
@@ -106,11 +106,11 @@ def stream_actor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each actor's credit count, active years and mean rating current while credits arrive."""
     data = DataFolder(spark, data_dir)
     job = ActorTotals(spark, scratch_folder(spark, "job").path, data.titles, data.ratings)
-    return replay(data.credits, job)
+    return replay(data.credits.select(*ROLE_COLUMNS), job)
 
 
 @query
 def stream_costar_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the co-star graph while the credits of a title arrive at different times."""
     job = CostarLinks(spark, scratch_folder(spark, "job").path)
-    return replay(DataFolder(spark, data_dir).credits, job)
+    return replay(DataFolder(spark, data_dir).credits.select(*ROLE_COLUMNS), job)

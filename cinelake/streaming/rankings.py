@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import broadcast_if_small, lookup
-from cinelake.plans.basics.credits import acting_credits, count_credits
+from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, count_credits
 from cinelake.plans.basics.titles import rated_titles
 from cinelake.plans.insights.feed import latest_readings
 from cinelake.plans.reports.rankings import (
@@ -121,14 +121,15 @@ class BestTitles(MergingJob):
 def stream_top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most-credited actors current while the credits arrive."""
     data = DataFolder(spark, data_dir)
-    return replay(data.credits, TopActors(spark, scratch_folder(spark, "job").path, data.people))
+    job = TopActors(spark, scratch_folder(spark, "job").path, data.people)
+    return replay(data.credits.select(*ROLE_COLUMNS), job)
 
 
 @query
 def stream_top_genre_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most frequent genre of each decade current while the titles arrive."""
     job = TopGenres(spark, scratch_folder(spark, "job").path)
-    return replay(DataFolder(spark, data_dir).titles, job)
+    return replay(DataFolder(spark, data_dir).titles.select("tconst", "startyear", "genres"), job)
 
 
 @query

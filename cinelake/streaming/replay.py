@@ -53,7 +53,7 @@ def deliver(
 
 
 def _session_for(rows: DataFrame) -> SparkSession:
-    """A copy of the rows' session whose streams have no more partitions than the rows need.
+    """A copy of the rows' session whose streams have no more partitions than are useful.
 
     State partitions are never coalesced, and each writes files in every batch.
     """
@@ -61,7 +61,8 @@ def _session_for(rows: DataFrame) -> SparkSession:
     for key, value in original.conf.getAll.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
-    needed = rows.count() // _ROWS_PER_STATE_PARTITION + 1
+    n_cores = original.sparkContext.defaultParallelism
+    needed = max(rows.count() // _ROWS_PER_STATE_PARTITION, n_cores)
     configured = int(original.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.shuffle.partitions", min(needed, configured))
     # No job here emits anything when only the watermark moves.

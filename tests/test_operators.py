@@ -15,6 +15,7 @@ from cinelake.operators.pairs import pairs_within, tiled_join
 from cinelake.operators.quantiles import describe_groups
 from cinelake.operators.ranking import number_rows, top_k_per_group
 from cinelake.operators.sequences import Timelines
+from cinelake.sources.scratch import materialise
 from tests.catalogues import FEED_START, frame
 from tests.compare import physical_plan, rows_of, sorted_rows
 
@@ -43,6 +44,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed, spark_se
         assert "skew=true" in physical_plan(hot)
 
 
+def test_a_hot_key_is_split_in_both_of_two_lookups_on_it(skewed, spark_settings):
+    rows = materialise(skewed)
+    with spark_settings(AS_IF_LARGE):
+        wanted = rows.where("key < 9").select("key").distinct()
+        kept = joins.lookup(rows, wanted, "key", "left_semi")
+        joined = joins.lookup(kept, rows.groupBy("key").count(), "key", "left")
+        assert len(joined.collect()) == 20_006
+        assert physical_plan(joined).count("skew=true") == 2
+
+
 @pytest.mark.parametrize("limit", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_summary_is_broadcast_only_within_both_limits(skewed, spark_settings, monkeypatch, limit):
     if limit:

@@ -204,3 +204,10 @@ def test_plans_prune_columns_push_filters_and_cut_lists_before_the_shuffle(spark
     profile = physical_plan(profiles.actor_profile(spark, data_dir))
     assert "row_number(), 10, Partial" in profile
     assert "Python" not in profile and "characters" not in profile
+
+
+def test_totals_and_hits_share_one_shuffle_of_the_credits(spark, spark_settings, data_dir):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        profile = profiles.actor_profile(spark, data_dir)
+        assert len(profile.collect()) == 3
+    assert "ReusedExchange [nconst" in physical_plan(profile)
