@@ -45,6 +45,15 @@ class OwnFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put one small file in the folder, and return its full path."""
+        stream = self._files.create(self._new_path(self._path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.absolute()}/{name}"
+
     def remove(self) -> None:
         """Free the space now, instead of when the application ends."""
         self._files.cancelDeleteOnExit(self._path)
