@@ -19,45 +19,56 @@ Plan = Counter[Pattern]
 
 # A step covers at most this share of any length's demand.
 _STEP = 0.1
-# Covering a length's whole demand lowers its price by the factor exp(-_DECAY).
-_DECAY = 0.3
 # Patterns within this share of the best value are taken before the knapsack is solved again.
-_SLACK = 0.002
+_SLACK = 0.001
+# The program is solved with each of these premiums on long pieces, which are harder to place.
+_PREMIUMS = (0.05, 0.3, 1.0)
 # Rounding tries these shares of the fractional solution, and these least fills of its patterns.
-_ROUNDINGS = ((1.0, 0.0), (1.0, 1.0), (0.9, 1.0), (0.7, 1.0), (0.0, 1.0))
+_ROUNDINGS = ((1.0, 0.0), (1.0, 1.0), (0.9, 1.0), (0.7, 1.0))
 
 
 def plan_sequences(demand: np.ndarray) -> Plan:
     """How many sequences get each pattern, so that ``demand[length]`` pieces are placed exactly.
 
-    The last index of ``demand`` is the capacity. The plan is never worse than best-fit decreasing.
+    The last index of ``demand`` is the capacity of a sequence.
     """
-    fractional = solve_fractional(demand)
-    return min((_round(fractional, demand, *how) for how in _ROUNDINGS), key=Counter.total)
+    solutions = (solve_fractional(demand, premium) for premium in _PREMIUMS)
+    plans = (_round(solution, demand, *how) for solution in solutions for how in _ROUNDINGS)
+    return min(plans, key=Counter.total)
 
 
-def solve_fractional(demand: np.ndarray) -> dict[Pattern, float]:
-    """Amounts of patterns that cover the demand, with nearly the least total."""
+def solve_fractional(demand: np.ndarray, premium: float) -> dict[Pattern, float]:
+    """Amounts of patterns that cover the demand, with nearly the least total.
+
+    A length's price starts at ``length ** (1 + premium)``, and falls faster with a higher premium.
+    """
     capacity, wanted = len(demand) - 1, demand.tolist()
     missing = [float(count > 0) for count in wanted]
-    prices = [length * share for length, share in enumerate(missing)]
+    prices = [length ** (1 + premium) * share for length, share in enumerate(missing)]
     amounts = defaultdict(float)
+
+    def take_step(pattern: Pattern) -> None:
+        copies = Counter(pattern).items()
+        amount = min(min(_STEP, missing[length]) * wanted[length] / n for length, n in copies)
+        amounts[pattern] += amount
+        for length, n in copies:
+            covered = amount * n / wanted[length]
+            missing[length] = missing[length] - covered if missing[length] > covered + 1e-12 else 0
+            prices[length] *= exp(-premium * covered / 3) if missing[length] else 0
+
+    def value(pattern: Pattern) -> float:
+        each = [prices[length] for length in pattern]
+        return sum(each) if all(each) else 0
+
     while any(missing):
         values, last_lengths = _knapsack(np.array(prices))
         enough = (1 - _SLACK) * values[capacity]
         # One knapsack gives the best pattern around each length, not only the best of all.
         for length in range(capacity, 0, -1):
-            if not missing[length] or prices[length] + values[capacity - length] < enough:
-                continue
-            pattern = _best_pattern(length, last_lengths, missing)
-            copies = Counter(pattern)
-            while all(missing[each] for each in copies) and sum(prices[each] for each in pattern) >= enough:
-                amount = min(min(_STEP, missing[each]) * wanted[each] / n for each, n in copies.items())
-                amounts[pattern] += amount
-                for each, n in copies.items():
-                    covered = amount * n / wanted[each]
-                    missing[each] = missing[each] - covered if missing[each] > covered + 1e-12 else 0
-                    prices[each] *= exp(-_DECAY * covered) if missing[each] else 0
+            if missing[length] and prices[length] + values[capacity - length] >= enough:
+                pattern = _best_pattern(length, last_lengths, missing)
+                while value(pattern) >= enough:
+                    take_step(pattern)
     return amounts
 
 
