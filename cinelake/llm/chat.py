@@ -104,7 +104,7 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     max_row_chars: int = MAX_ROW_CHARS,
 ) -> DataFrame:
-    """Per conversation: ``conv_id``, ``n_turns``, the formatted ``text``, ``ids`` and ``loss_mask``.
+    """Per ``conv_id``: ``n_turns``, the formatted ``text``, its ``ids`` and the ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row
     is a turn, repeated or not. Turns are ordered by ``turn``, null first, and then by role and

@@ -78,7 +78,7 @@ def _normalise(texts: list[str]) -> str:
 
 
 def _low_bytes(text: str) -> np.ndarray:
-    """The lowest byte of each code point. Mistaking others for equal only lets more hits through."""
+    """The lowest byte of each code point. A false match of these only lets more hits through."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint8)
 
 

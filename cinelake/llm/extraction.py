@@ -25,11 +25,12 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer "
+    "discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 # Words that mark the article, and words that turn a name into a remark on the layout.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -44,7 +45,7 @@ _TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _MIN_SIBLING_SCORE = 0.2, 10
 _MAX_PROSE_LINKS, _MAX_INNER_LINKS = 0.25, 0.5
 
 
@@ -63,7 +64,7 @@ def main_text(html: str | Column = "html") -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Every row with ``text`` and ``n_chars`` for its ``html``, replacing columns of those names."""
+    """Every row with ``text`` and ``n_chars`` in place of ``html`` and of any columns so named."""
     extracted = pages.withColumn("text", main_text()).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -151,17 +152,19 @@ class _ScoredPage:
             return second.tag == "h1" or (second.tag == "article" and self._rivals(best, sibling))
         is_alike = first.tag == second.tag and _class_of(first) == _class_of(second)
         is_further_part = is_alike and (first.tag == "section" or _is_named_content(second))
-        return self._rivals(best, sibling) or (is_prose and (is_further_part or second.tag in _PROSE_TAGS))
+        is_plain = second.tag in _PROSE_TAGS
+        return self._rivals(best, sibling) or (is_prose and (is_further_part or is_plain))
 
     def _rivals(self, best: int, sibling: int) -> bool:
         is_prose = self._link_density(sibling) < _MAX_PROSE_LINKS
-        return is_prose and self._score(sibling) >= _SIBLING_SHARE * max(self._standing(best), 2 * _CONTENT_BONUS)
+        enough = max(_SIBLING_SHARE * self._standing(best), _MIN_SIBLING_SCORE)
+        return is_prose and self._score(sibling) >= enough
 
     def _is_link_list(self, number: int) -> bool:
         """Whether an element inside the article is a box of links, not a part of its text."""
         tag = self.elements[number].tag
-        is_box = tag in ("ul", "ol") or (self.containers[number] == number and tag not in _TABLE_PARTS)
-        return is_box and self._link_density(number) > _MAX_INNER_LINKS
+        is_box = self.containers[number] == number and tag not in _TABLE_PARTS
+        return (is_box or tag in ("ul", "ol")) and self._link_density(number) > _MAX_INNER_LINKS
 
 
 def _class_of(element: Element) -> str:
@@ -210,16 +213,15 @@ def _find_furniture(tree: PageTree) -> list[bool]:
     for totals in (n_mains, n_titles, chars):
         _add_to_ancestors(elements, totals)
 
-    is_furniture, in_article_header = [False], [False]
+    is_furniture, in_own_header = [False], [False]
     for number, element in enumerate(elements[1:], 1):
         parent = element.parent
+        in_article = _is_named_content(elements[parent]) if element.tag == "header" else False
+        in_own_header.append(in_own_header[parent] or (in_article and not is_furniture[parent]))
+        is_headline = element.tag in HEADINGS and in_own_header[number]
         is_wrapper = n_mains[number] or (n_titles[number] and chars[number] > 0.8 * chars[0])
-        heads_article = element.tag == "header" and elements[parent].tag in ("article", "main")
-        in_article_header.append(in_article_header[parent] or (heads_article and not is_furniture[parent]))
-        if element.tag in HEADINGS and in_article_header[number]:
-            is_furniture.append(False)
-        else:
-            is_furniture.append(is_furniture[parent] or (not is_wrapper and _looks_like_furniture(element)))
+        is_marked = is_furniture[parent] or (not is_wrapper and _looks_like_furniture(element))
+        is_furniture.append(is_marked and not is_headline)
     return is_furniture
 
 

@@ -7,6 +7,7 @@ a collision all but certain at that similarity. Every collision is verified by c
 template's shingles in the window. Documents are searched where they lie, without a shuffle.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,10 +43,7 @@ _SIEVE_BITS = 22
 _HASHES_AT_ONCE = 1 << 20
 
 # Each byte in lower case, with a space for every ASCII character that is no letter or digit.
-_FOLDED = np.array(
-    [byte if byte > 127 else ord(c.lower() if (c := chr(byte)).isalnum() else " ") for byte in range(256)],
-    np.uint8,
-)
+_FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -129,10 +127,10 @@ class _TemplateIndex:
         for length_class in self.classes:
             for text, start, template in length_class.collisions(shingles):
                 window = shingles[text][start : start + 2 * length_class.stride].tolist()
-                n_shared = len(template.shingles.intersection(window))
-                if 100 * n_shared >= self.matching.percent * len(template.shingles):
-                    places = [at for at, each in enumerate(window, start) if each in template.shingles]
-                    found = -n_shared, places[0], places[-1] + self.matching.shingle_words - 1
+                shared = template.shingles.intersection(window)
+                if 100 * len(shared) >= self.matching.percent * len(template.shingles):
+                    places = [at for at, each in enumerate(window, start) if each in shared]
+                    found = -len(shared), places[0], places[-1] + self.matching.shingle_words - 1
                     best[text, template] = min(found, best.get((text, template), found))
         matches = [[] for _ in range(len(shingles))]
         for (text, template), (minus_shared, first, last) in best.items():
@@ -165,7 +163,8 @@ class _LengthClass:
         at_once = max(_HASHES_AT_ONCE // len(self.multipliers), 1)
         for first in range(0, len(starts), at_once):
             some = slice(first, first + at_once)
-            places = np.minimum(starts[some, None] + np.arange(2 * self.stride), ends[some, None] - 1)
+            places = starts[some, None] + np.arange(2 * self.stride)
+            places = np.minimum(places, ends[some, None] - 1)
             keys = self._band_keys(shingles.values[places]).ravel()
             low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
             windows = first + np.repeat(np.arange(len(keys)) // self.n_bands, high - low)

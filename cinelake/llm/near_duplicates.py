@@ -94,7 +94,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     originals = save(originals.withColumn("row", F.monotonically_increasing_id()))
     first_ids = originals.rows.select("fingerprint", F.col("doc_id").alias("root"))
     copies = lookup(linkable.select("fingerprint", "doc_id"), first_ids, "fingerprint")
-    near_copies = _link_pools(_form_pools(originals.rows, similarity), originals.rows, texts, similarity)
+    pools = _form_pools(originals.rows, similarity)
+    near_copies = _link_pools(pools, originals.rows, texts, similarity)
     links = copies.select("root", "doc_id").unionByName(near_copies).toDF("a", "b")
 
     groups = materialise(connected_groups(links))
@@ -145,7 +146,7 @@ def _form_pools(originals: DataFrame, similarity: Similarity) -> DataFrame:
     )
     n_values = F.least("n_shingles", F.lit(similarity.sketch_size))
     n_unique = n_values - F.size("shared")
-    # Linked sets cannot differ in more shingles than this, which is the tighter bound for short ones.
+    # Linked sets cannot differ in more shingles than this: the tighter bound for short texts.
     max_different = F.floor(F.col("n_shingles") * (100 - similarity.percent) / similarity.percent)
     n_listed = F.least(max_different, F.lit(similarity.max_misses)) + 1 - n_unique
     listed = materialise(
@@ -236,7 +237,7 @@ def _tile_rows(
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Link the probes of a tile with its targets; a cluster's root is its first row by rank."""
     tile = tile.sort_by([("rank", "ascending"), ("doc_id", "ascending")])
-    sets = _TileSets(similarity.shingle_sets(Ragged.of_strings(tile["text"].combine_chunks())), similarity)
+    sets = _TileSets(Ragged.of_strings(tile["text"].combine_chunks()), similarity)
     is_waiting = tile["is_target"].to_numpy().copy()
     roots = np.arange(len(tile))
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
@@ -247,15 +248,16 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             roots[np.isin(roots, merged)] = merged.min()
     is_linked = np.bincount(roots)[roots] > 1
     doc_ids = tile["doc_id"].cast(pa.int64())
-    links = {"pool": tile["pool"], "row": tile["row"], "doc_id": doc_ids, "root": doc_ids.take(roots)}
-    return pa.table(links).filter(is_linked)
+    links = [tile["pool"], tile["row"], doc_ids, doc_ids.take(roots)]
+    return pa.table(links, ["pool", "row", "doc_id", "root"]).filter(is_linked)
 
 
 class _TileSets:
     """The shingle sets of a tile, renumbered densely and in order so that lookups are arrays."""
 
-    def __init__(self, sets: Ragged, similarity: Similarity):
+    def __init__(self, texts: Ragged, similarity: Similarity):
         self.similarity = similarity
+        sets = similarity.shingle_sets(texts)
         values, numbers = np.unique(sets.values, return_inverse=True)
         self.sets, self.sizes, self.absent = sets.holding(numbers), sets.lengths, len(values)
         places = np.arange(similarity.sketch_size)

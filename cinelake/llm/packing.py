@@ -37,9 +37,9 @@ def pack_documents(
     columns are ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length``, ``ids``
     (little-endian 32-bit integers), ``sequence_id`` (from 0) and ``offset`` (without gaps).
 
-    Every row is packed, also with a null or repeated id. Pieces of equal length are interchangeable,
-    so which of them share a sequence depends on the input's partitions; the number of sequences
-    does not. Other columns are ignored, and no rows give no rows.
+    Every row is packed, also with a null or repeated id. Which pieces of equal length go where
+    depends on the input's partitions; the number of sequences does not.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -72,7 +72,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return pieces.groupBy("sequence_id").agg(in_order).select(

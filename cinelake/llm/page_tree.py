@@ -15,7 +15,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre search "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not shown as running text.
 _UNSHOWN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea "

@@ -143,10 +143,12 @@ def _shares() -> Column:
 def _examples(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ``rule`` and distinct labelled text of a stratum that passes the base rules."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    per_id = valid.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    is_good = F.max("quality").alias("quality")
+    per_id = valid.groupBy("doc_id").agg(is_good)
     labelled = lookup(measured.where(~_fails_base()).drop("row"), per_id, "doc_id")
-    texts = labelled.groupBy("stratum", "text_hash", "counts").agg(F.max("quality").alias("quality"))
-    return texts.select("stratum", "text_hash", "quality", F.explode(_shares()).alias("rule", "share"))
+    texts = labelled.groupBy("stratum", "text_hash", "counts").agg(is_good)
+    by_rule = F.explode(_shares()).alias("rule", "share")
+    return texts.select("stratum", "text_hash", "quality", by_rule)
 
 
 def _propose(examples: DataFrame) -> DataFrame:
