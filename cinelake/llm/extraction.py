@@ -34,14 +34,13 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that mark the article, and words that turn a name into a remark on the layout.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements that make up running text, and pass their points on instead of competing.
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
-_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
@@ -94,15 +93,12 @@ class _ScoredPage:
         self.blocks = list(_content_blocks(tree, _find_furniture(tree)))
         self.chars, self.link_chars = [0] * len(self.elements), [0] * len(self.elements)
         self.points = [0.0] * len(self.elements)
-
-        # The nearest element at or above each one that may be chosen as the article's container.
-        self.containers = [0]
-        for number, element in enumerate(self.elements[1:], 1):
-            competes = element.block == number and element.tag not in _PROSE_TAGS
-            self.containers.append(number if competes else self.containers[element.parent])
+        self.own_points = [0.0] * len(self.elements)
+        self.containers = self._find_containers()
         for block in self.blocks:
             self.chars[block.element] += len(block.text)
             self.link_chars[block.element] += block.link_chars
+            self.own_points[self.containers[block.element]] += block.points
             for share, container in zip(_ANCESTOR_SHARES, self._containers_above(block.element)):
                 self.points[container] += share * block.points
         for totals in (self.chars, self.link_chars):
@@ -121,6 +117,24 @@ class _ScoredPage:
                 is_kept.append(number == best or (is_beside and self._continues(best, number)))
         return is_kept
 
+    def _find_containers(self) -> list[int]:
+        """The nearest element at or above each one that may be chosen as the article's container.
+
+        A plain ``div`` around a single block of its own is only a paragraph.
+        """
+        n_blocks = [0] * len(self.elements)
+        for block in self.blocks:
+            n_blocks[block.element] += 1
+        has_own_block = list(map(bool, n_blocks))
+        _add_to_ancestors(self.elements, n_blocks)
+        containers = [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            competes = element.block == number and element.tag not in _PROSE_TAGS
+            if element.tag == "div" and has_own_block[number] and n_blocks[number] == 1:
+                competes = _is_named_content(element)
+            containers.append(number if competes else containers[element.parent])
+        return containers
+
     def _containers_above(self, number: int) -> Iterator[int]:
         while number := self.containers[number]:
             yield number
@@ -130,9 +144,6 @@ class _ScoredPage:
     def _link_density(self, number: int) -> float:
         return self.link_chars[number] / max(self.chars[number], 1)
 
-    def _score(self, number: int) -> float:
-        return self.points[number] * (1 - self._link_density(number))
-
     def _standing(self, number: int) -> float:
         bonus = _CONTENT_BONUS * _is_named_content(self.elements[number])
         return (self.points[number] + bonus) * (1 - self._link_density(number))
@@ -146,25 +157,23 @@ class _ScoredPage:
         return [number for number in above if self.chars[number] == self.chars[best]][-1]
 
     def _continues(self, best: int, sibling: int) -> bool:
+        """Whether a sibling is more of the article. Its own paragraphs must earn it that, since a
+        list of small boxes, such as readers' remarks, adds up to a high score too."""
+        if self._link_density(sibling) >= _MAX_PROSE_LINKS:
+            return False
         first, second = self.elements[best], self.elements[sibling]
-        is_prose = self._link_density(sibling) < _MAX_PROSE_LINKS
+        score = self.own_points[sibling] * (1 - self._link_density(sibling))
+        is_rival = score >= max(_SIBLING_SHARE * self._standing(best), _MIN_SIBLING_SCORE)
         if first.tag == "article":
-            return second.tag == "h1" or (second.tag == "article" and self._rivals(best, sibling))
+            return second.tag == "h1" or (second.tag == "article" and is_rival)
         is_alike = first.tag == second.tag and _class_of(first) == _class_of(second)
-        is_further_part = is_alike and (first.tag == "section" or _is_named_content(second))
-        is_plain = second.tag in _PROSE_TAGS
-        return self._rivals(best, sibling) or (is_prose and (is_further_part or is_plain))
-
-    def _rivals(self, best: int, sibling: int) -> bool:
-        is_prose = self._link_density(sibling) < _MAX_PROSE_LINKS
-        enough = max(_SIBLING_SHARE * self._standing(best), _MIN_SIBLING_SCORE)
-        return is_prose and self._score(sibling) >= enough
+        is_further_part = is_alike and (first.tag == "section" or _class_of(first) != "")
+        return is_rival or is_further_part or second.tag in _PROSE_TAGS
 
     def _is_link_list(self, number: int) -> bool:
         """Whether an element inside the article is a box of links, not a part of its text."""
-        tag = self.elements[number].tag
-        is_box = self.containers[number] == number and tag not in _TABLE_PARTS
-        return (is_box or tag in ("ul", "ol")) and self._link_density(number) > _MAX_INNER_LINKS
+        is_box = self.elements[number].tag in ("div", "ol", "section", "table", "ul")
+        return is_box and self._link_density(number) > _MAX_INNER_LINKS
 
 
 def _class_of(element: Element) -> str:
@@ -203,23 +212,26 @@ def _find_furniture(tree: PageTree) -> list[bool]:
     """Whether each element is furniture or inside it.
 
     An element that holds the page's main region only wraps it, whatever it is called, and so does
-    a form with nearly all the text. An article keeps the headings of its own header.
+    a form or a titled box with nearly all the text.
+    An article keeps the headings of its own header.
     """
     elements = tree.elements
     n_mains, chars = list(map(_is_main, elements)), [0] * len(elements)
     for run in (run for block in tree.blocks for run in block):
         chars[run.element] += len(run.text.strip())
-    n_titles = [element.tag in ("article", "h1") for element in elements]
+    n_titles = [element.tag == "h1" for element in elements]
     for totals in (n_mains, n_titles, chars):
         _add_to_ancestors(elements, totals)
 
     is_furniture, in_own_header = [False], [False]
     for number, element in enumerate(elements[1:], 1):
         parent = element.parent
-        in_article = _is_named_content(elements[parent]) if element.tag == "header" else False
+        is_header = element.tag == "header" or "header" in _class_of(element)
+        in_article = is_header and _is_named_content(elements[parent])
         in_own_header.append(in_own_header[parent] or (in_article and not is_furniture[parent]))
         is_headline = element.tag in HEADINGS and in_own_header[number]
-        is_wrapper = n_mains[number] or (n_titles[number] and chars[number] > 0.8 * chars[0])
+        may_wrap = element.tag == "form" or (n_titles[number] and element.tag not in _FURNITURE_TAGS)
+        is_wrapper = n_mains[number] or (may_wrap and chars[number] > 0.9 * chars[0])
         is_marked = is_furniture[parent] or (not is_wrapper and _looks_like_furniture(element))
         is_furniture.append(is_marked and not is_headline)
     return is_furniture
