@@ -15,6 +15,23 @@ _COUNTS = "n_turns long, loss_chars long, formatted_chars long, n_tokens long"
 _PARTS = f"conv_id long, part long, is_whole boolean, turns binary, loss binary, {_COUNTS}"
 _DIGESTS = f"conv_id long, turns_sha256 string, loss_sha256 string, {_COUNTS}"
 
+# The same digests straight from the table ``conversations``, as DuckDB SQL.
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), ''
+                      ORDER BY turn NULLS FIRST, role, text) AS listed,
+           string_agg(if(role = 'assistant', text, ''), ''
+                      ORDER BY turn NULLS FIRST, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(listed) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
+
 
 def audit_chats(
     formatted: DataFrame, vocabulary: Vocabulary, template: ChatTemplate = ChatTemplate()

@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 
-from cinelake.llm.arrays import GOLDEN, LOW_BYTES, Ragged, eight_bytes, mix, ranges, token_spans
+from cinelake.llm.arrays import GOLDEN, LOW_BYTES, SPACE, Ragged, eight_bytes, mix, ranges
 
 ORDERS = (3, 4, 6)
 N_PREDICTORS = len(ORDERS) + 1
@@ -75,10 +75,12 @@ def _context_keys(stream: Ragged) -> Iterator[np.ndarray]:
     for order in ORDERS:
         yield history >> np.uint64(64 - 8 * order)
 
-    starts, lengths = token_spans(stream)
-    letters = _KEYS.take((ranges(0, lengths + 1) & 31) * 256 + stream.values)
+    is_first = np.concatenate([[True], stream.values == SPACE])
+    is_first[stream.bounds] = True
+    words = Ragged(stream.values, np.flatnonzero(is_first))
+    letters = _KEYS.take((ranges(0, words.lengths) & 31) * 256 + stream.values)
     before = np.cumsum(letters) - letters
-    yield before - np.repeat(before[starts], lengths + 1)
+    yield before - np.repeat(before[words.starts], words.lengths)
 
 
 def odds_from_counts(counts: np.ndarray) -> np.ndarray:

@@ -59,7 +59,7 @@ class SubwordClassifier:
         Null ids, other labels and labels without a document are skipped. A repeated example counts
         once, and a text with both labels once for each. Without examples, every score is 0.5.
         """
-        sample = _draw_sample(docs, labels.select("doc_id", F.col(label).alias("label")), how)
+        sample = draw_sample(docs, labels.select("doc_id", F.col(label).alias("label")), how)
         examples = [
             example
             for chunk in Ragged.of_strings(sample["text"].combine_chunks()).chunks()
@@ -77,7 +77,7 @@ class SubwordClassifier:
         def score_batch(texts: pa.Array) -> Iterator[pa.Array]:
             for chunk in Ragged.of_strings(texts).chunks():
                 total = n_features = 0
-                for buckets in _features(chunk, bucket_bits):
+                for buckets in text_features(chunk, bucket_bits):
                     total += buckets.holding(votes.take(buckets.values)).sums(np.float64)
                     n_features += buckets.lengths
                 yield pa.array((1 + np.tanh((total / n_features + bias) / 2)) / 2)
@@ -92,7 +92,7 @@ def drop_low_quality(
     return docs.where(model.score() >= min_score)
 
 
-def _features(texts: Ragged, bucket_bits: int) -> Iterator[Ragged]:
+def text_features(texts: Ragged, bucket_bits: int) -> Iterator[Ragged]:
     """The buckets of each text's features, one kind of feature after the other."""
     stream = word_stream(texts)
     words = token_hashes(stream)
@@ -119,12 +119,12 @@ def _features(texts: Ragged, bucket_bits: int) -> Iterator[Ragged]:
 
 def _feature_shares(texts: Ragged, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features in each."""
-    for kinds in zip(*_features(texts, bucket_bits)):
+    for kinds in zip(*text_features(texts, bucket_bits)):
         buckets, counts = np.unique(np.concatenate(kinds), return_counts=True)
         yield buckets, (counts / counts.sum()).astype(np.float32)
 
 
-def _draw_sample(docs: DataFrame, labels: DataFrame, how: Training) -> pa.Table:
+def draw_sample(docs: DataFrame, labels: DataFrame, how: Training) -> pa.Table:
     """The ``text`` and ``label`` of the sample. Only ids and sizes are shuffled to choose it."""
     keys = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", whole_text().alias("text"))
