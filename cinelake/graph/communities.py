@@ -3,13 +3,18 @@
 Actors start beside their closest partner, then move to the neighbouring group that raises
 modularity most. The groups become the nodes of a smaller graph, where the same happens again. All
 sums are of whole numbers and all chance is hashed, so the result does not depend on partitioning.
+
+The links of the giant cast are not listed. A node's ``mass`` counts the members of that cast in it,
+and two nodes have the product of their masses in such links. That gives every node the same pull
+towards every group as listing the links would, and so the same communities.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, as_links, compose, pointing_uphill, relabel
+from cinelake.graph.network import CostarNetwork, among, as_links, compose, pointing_uphill, relabel
 from cinelake.operators.joins import lookup
+from cinelake.operators.ranking import top_k_per_group
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
@@ -27,66 +32,116 @@ def find_communities(
     edges = network.edges.select("a", "b", F.lit(1).alias("weight"))
     total_degree = network.degrees.agg(F.sum("n_links")).first()[0] or 1
     start = _closest_partners(network, total_degree)
-    levels = [materialise(_giant_as_one(network))] if network.giant else []
+    levels = []
     for n_sweeps in sweeps_per_level:
         if levels:
             between = relabel(edges, levels[-1]).where(F.col("a") != F.col("b"))
             edges = materialise(between.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-            merged = levels[-1].groupBy("group").agg(F.sum("degree").alias("degree"))
-            start = merged.withColumn("node", F.col("group"))
+            start = _group_totals(levels[-1]).withColumn("node", F.col("group"))
         groups = save(start)
         for sweep in range(n_sweeps):
-            moves = _best_moves(groups.rows, edges, total_degree, seed=(len(levels), sweep))
+            seed = len(levels), sweep
+            moves = _best_moves(groups.rows, edges, total_degree, seed, bool(network.giant))
             earlier, groups = groups, save(moves)
             earlier.release()
         levels.append(groups.rows)
     return network.name_groups(compose(levels), "community")
 
 
-def _giant_as_one(network: CostarNetwork) -> DataFrame:
-    """The giant cast as one group, which then moves as a whole, and everyone else alone."""
-    members = network.giant.rows
-    as_one = members.withColumn("first", members.agg(F.min("node")).scalar())
-    return network.degrees.join(as_one, "node", "left").select(
-        "node", F.col("n_links").alias("degree"), F.coalesce("first", "node").alias("group")
-    )
+def _group_totals(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("group").agg(*(F.sum(name).alias(name) for name in ("degree", "mass")))
 
 
 def _closest_partners(network: CostarNetwork, total_degree: int) -> DataFrame:
     """Each actor in the group of the better-linked co-star who is closest beyond chance."""
+    nodes, pairs = network.degrees.withColumn("mass", F.lit(0)), network.edges
+    if network.giant:
+        fellows = network.giant.rows
+        nodes = network.degrees.join(fellows.withColumn("mass", F.lit(1)), "node", "left").fillna(0)
+        reunited = among(network.pairs, fellows).withColumn("n_titles", F.col("n_titles") + 1)
+        nearest = _nearest_fellows(network.degrees.join(fellows, "node"))
+        pairs = pairs.unionByName(reunited).unionByName(nearest)
     closeness = F.col("n_titles") - F.col("n_a").cast("double") * F.col("n_b") / total_degree
     partners = (
-        pointing_uphill(network.edges, network.degrees)
+        pointing_uphill(pairs, network.degrees)
         .groupBy(F.col("low").alias("node"))
         .agg(F.max(F.struct(closeness, F.col("high").alias("node"))).alias("partner"))
     )
-    return network.degrees.join(partners, "node", "left").select(
-        "node", F.col("n_links").alias("degree"), F.coalesce("partner.node", "node").alias("group")
+    group = F.coalesce("partner.node", "node").alias("group")
+    return nodes.join(partners, "node", "left").select(
+        "node", F.col("n_links").alias("degree"), "mass", group
     )
 
 
+def _nearest_fellows(fellows: DataFrame) -> DataFrame:
+    """For each member of the giant cast, the pair with their closest partner by that title alone.
+
+    It is the last node with their own number of links, or else with the next higher number.
+    """
+    # One row per distinct number of links, so fewer than twice the root of all links.
+    classes = fellows.groupBy("n_links").agg(F.max("node").alias("last"))
+    classes = classes.withColumn("next", F.lead("last").over(Window.orderBy("n_links")))
+    other = F.when(F.col("node") < F.col("last"), F.col("last")).otherwise(F.col("next"))
+    ends = F.least("node", other).alias("a"), F.greatest("node", other).alias("b")
+    paired = lookup(fellows, classes, "n_links").where(other.isNotNull())
+    return paired.select(*ends, F.lit(1).alias("n_titles"))
+
+
 def _best_moves(
-    groups: DataFrame, edges: DataFrame, total_degree: int, seed: tuple[int, int]
+    groups: DataFrame, edges: DataFrame, total_degree: int, seed: tuple[int, int], has_giant: bool
 ) -> DataFrame:
-    """``node``, ``degree`` and ``group`` after each node that may move has picked its best."""
+    """``groups`` after each node that may move has picked its best ``group``."""
     may_move = F.pmod(F.xxhash64("node", *map(F.lit, seed)), F.lit(100)) < _PERCENT_MOVING
-    options = groups.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
-    leaving = lookup(as_links(edges).where(may_move), options, "neighbour").drop("neighbour")
-    staying = options.toDF("node", "option").withColumn("weight", F.lit(0))
-    choices = leaving.unionByName(staying).groupBy("node", "option")
-    pulls = choices.agg(F.sum("weight").alias("pull"))
-    volumes = groups.groupBy(F.col("group").alias("option")).agg(F.sum("degree").alias("volume"))
+    totals = _group_totals(groups).toDF("option", "volume", "group_mass")
+    homes = groups.select("node", F.col("group").alias("option"))
+    links = as_links(edges).where(may_move)
+    leaving = lookup(links, homes.toDF("neighbour", "option"), "neighbour")
+    unlinked = homes
+    if has_giant:
+        fellows = groups.where(may_move & (F.col("mass") > 0))
+        unlinked = homes.unionByName(_options_through_giant(fellows, totals, total_degree))
+    choices = leaving.drop("neighbour").unionByName(unlinked.withColumn("weight", F.lit(0)))
+    pulls = choices.groupBy("node", "option").agg(F.sum("weight").alias("pull"))
+
     is_home = F.col("option") == F.col("group")
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree").cast("double") * others / total_degree
+
+    def of_others(total: str, own: str) -> Column:
+        return F.col(total) - F.when(is_home, F.col(own)).otherwise(0)
+
+    pull = F.col("pull") + F.col("mass") * of_others("group_mass", "mass")
+    gain = _gain(pull, of_others("volume", "degree"), total_degree)
     best = F.max(F.struct(gain, is_home, "option"))["option"]
     return (
-        lookup(lookup(pulls, volumes, "option"), groups, "node")
-        .groupBy("node", "degree")
+        lookup(lookup(pulls, totals, "option"), groups, "node")
+        .groupBy("node", "degree", "mass")
         .agg(best.alias("group"))
     )
 
 
+def _gain(pull: Column, volume: Column, total_degree: int) -> Column:
+    return pull - F.col("degree").cast("double") * volume / total_degree
+
+
+def _options_through_giant(fellows: DataFrame, totals: DataFrame, total_degree: int) -> DataFrame:
+    """Each ``node`` with the two groups, one may be its own, that the giant cast alone favours.
+
+    Among groups of equal mass the least volume wins. Masses add up to the cast's size, so there are
+    fewer contenders than three times its root, and they fit one list.
+    """
+    massive = totals.where(F.col("group_mass") > 0)
+    contenders = top_k_per_group(massive, "group_mass", ["volume", F.desc("option")], 2)
+    listed = contenders.agg(F.collect_list(F.struct("option", "volume", "group_mass"))).scalar()
+
+    def appeal(group: Column) -> Column:
+        gain = _gain(F.col("mass") * group["group_mass"], group["volume"], total_degree)
+        return F.struct(gain, group["option"].alias("option"))
+
+    kinds = fellows.select("degree", "mass").distinct().withColumn("options", listed)
+    best_two = F.slice(F.sort_array(F.transform("options", appeal), asc=False)["option"], 1, 2)
+    offered = lookup(fellows, kinds.withColumn("options", best_two), ["degree", "mass"])
+    return offered.select("node", F.explode("options").alias("option"))
+
+
 @query
 def costar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's production scenes: communities of actors who mostly work with each other."""

@@ -80,7 +80,7 @@ class CostarNetwork:
 
     @cached_property
     def _giant_title(self) -> Crowds:
-        return self._crowds.largest(1)
+        return self._crowds.largest(1, self._acting)
 
     def total_per_node(self, edges: DataFrame, weight: Column, name: str) -> DataFrame:
         """Each linked node's ``weight`` in ``edges``, plus 1 per fellow in the giant cast."""

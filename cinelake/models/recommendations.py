@@ -9,6 +9,10 @@ first, and two bounds say how deep ``a`` must read it. First, ``a`` rules out on
 their own co-stars, so ``k + 1 + n_links(a)`` entries are enough. Second, entry number ``p`` has a
 share of at most ``1 / p``, so once ``a`` has ``k`` candidates, entries too deep to beat the last of
 them can be skipped.
+
+The largest crowded cast is not paired. Its members are all tied by the same weight, so the
+introductions that use such a tie come from two ranked lists that all readers share. The rows are
+those that pairing it would give.
 """
 
 from dataclasses import dataclass
@@ -20,12 +24,13 @@ from cinelake.models.fitting import CUTOFF_YEAR
 from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup
 from cinelake.operators.pairs import both_ways, pairs_within
+from cinelake.operators.ranges import explode_range
 from cinelake.operators.ranking import number_rows, top_k_per_group
 from cinelake.plans.basics.credits import acting_credits, with_release_year
 from cinelake.plans.reports.rankings import LIST_LENGTH
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.scratch import materialise
+from cinelake.sources.scratch import materialise, save
 
 # A shared title loses half of its weight in this many years.
 HALF_LIFE_YEARS = 3
@@ -34,19 +39,25 @@ _FIRST_LOOK = 4
 
 
 @dataclass(frozen=True)
-class Acquaintances:
-    """``ties`` (``a``, ``b``, ``weight``, both ways), and the ``giant`` cast (``a``), if any.
+class GiantCast:
+    """The ``members`` (``a``) of a cast, how many they are, and the ``weight`` of its title."""
+
+    members: DataFrame
+    size: int
+    weight: int
 
-    A place in the largest crowded cast earns no tie, but its members are not new to each other.
-    """
+
+@dataclass(frozen=True)
+class Acquaintances:
+    """``ties`` (``a``, ``b``, ``weight``, both ways), but for those of the ``giant`` cast alone."""
 
     ties: DataFrame
-    giant: DataFrame | None
+    giant: GiantCast | None
 
 
 @dataclass(frozen=True)
 class _Circle:
-    """Some ``members`` (``a``, ``n_links``, ``strength``), and the ``ties`` that start at them."""
+    """Some ``members`` as measured below, and the ``ties`` that start at them."""
 
     members: DataFrame
     ties: DataFrame
@@ -54,6 +65,10 @@ class _Circle:
     def narrowed(self, people: DataFrame, how: str) -> "_Circle":
         return _Circle(self.members.join(people, "a", how), lookup(self.ties, people, "a", how))
 
+    def needs(self, k: int) -> DataFrame:
+        """How many entries of a list are sure to hold ``k`` strangers for each member."""
+        return self.members.select("a", (F.col("n_listed") + k + 1).alias("n_needed"))
+
 
 def weigh_ties(
     acting: DataFrame,
@@ -64,44 +79,91 @@ def weigh_ties(
     """Who acted with whom before ``cutoff_year``, and how much that counts today."""
     past = materialise(with_release_year(acting, titles.where(F.col("startyear") < cutoff_year)))
     crowds = Crowds.find(past, "tconst", large_cast)
-    giant = crowds.largest(1)
+    giant = crowds.largest(1, past)
     age = F.lit(float(cutoff_year)) - F.col("startyear")
     # Whole, positive numbers, so that sums are exact and even the oldest title counts.
     weight = F.floor(F.pow(0.5, age / HALF_LIFE_YEARS) * 2**30) + 1
     pairs = pairs_within(giant.outside(past), "nconst", crowds)
     ties = materialise(pairs.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
-    cast = materialise(giant.inside(past).selectExpr("nconst AS a").distinct()) if giant else None
-    return Acquaintances(both_ways(ties, "a", "b"), cast if giant and cast.count() > 1 else None)
+    if giant:
+        members = giant.inside(past).select(F.col("nconst").alias("a"), weight.alias("weight"))
+        cast = save(members.distinct(), weight=F.max("weight"))
+        if cast.count > 1:
+            fellows = GiantCast(cast.rows.select("a"), cast.count, cast.metrics["weight"])
+            return Acquaintances(both_ways(_add_title(ties, fellows), "a", "b"), fellows)
+    return Acquaintances(both_ways(ties, "a", "b"), None)
+
+
+def _add_title(ties: DataFrame, giant: GiantCast) -> DataFrame:
+    """The ties, with the giant's weight added to those that are ``within_giant``."""
+    for end in ("a", "b"):
+        marks = giant.members.select(F.col("a").alias(end), F.lit(1).alias(f"has_{end}"))
+        ties = lookup(ties, marks, end, "left")
+    within = F.zeroifnull(F.col("has_a") * F.col("has_b"))
+    weight = F.col("weight") + within * giant.weight
+    return materialise(ties.select("a", "b", weight.alias("weight"), within.alias("within_giant")))
 
 
 def suggest_costars(known: Acquaintances, k: int = LIST_LENGTH) -> DataFrame:
     """For everyone who has a co-star, the ``k`` best others who have one but are new to them."""
-    members = known.ties.groupBy("a").agg(
-        F.count("*").alias("n_links"), F.sum("weight").alias("strength")
-    )
+    everyone = _Circle(materialise(_measure_members(known)), known.ties.drop("within_giant"))
     if known.giant is None:
-        everyone = _Circle(materialise(members), known.ties)
         return _suggest(everyone, everyone, everyone, k)
-    everyone = _Circle(materialise(members.join(known.giant, "a", "full").fillna(0)), known.ties)
-    inside, outside = (everyone.narrowed(known.giant, how) for how in ("left_semi", "left_anti"))
-    return _suggest(outside, everyone, everyone, k).union(_suggest(inside, everyone, outside, k))
-
-
-def _suggest(readers: _Circle, introducers: _Circle, candidates: _Circle, k: int) -> DataFrame:
+    fellows, weight = known.giant.members, F.lit(known.giant.weight)
+    inside, outside = (everyone.narrowed(fellows, how) for how in ("left_semi", "left_anti"))
+    strengths = inside.members.select(F.col("a").alias("b"), "strength")
+    crossing = lookup(outside.ties, strengths, "b").groupBy("a")
+
+    # A fellow introduces their outside co-star to the whole cast, and the whole cast to them.
+    guests = crossing.agg(F.max(F.col("weight") / F.col("strength") * weight).alias("score"))
+    by_id = number_rows(fellows, ["a"], "rank")
+    to_fellows = _offer_in_order(outside.needs(k).join(guests, "a"), by_id)
+    outsiders = crossing.agg(F.max(weight / F.col("strength") * F.col("weight")).alias("score"))
+    by_score = number_rows(outsiders, [F.desc("score"), "a"], "rank")
+    to_outsiders = _offer_in_order(inside.needs(k), by_score)
+    for_outsiders = _suggest(outside, everyone, everyone, k, to_fellows)
+    return for_outsiders.union(_suggest(inside, everyone, outside, k, to_outsiders))
+
+
+def _measure_members(known: Acquaintances) -> DataFrame:
+    """Everyone's ``n_links`` and their total ``strength``, and the ``n_listed`` among the ties."""
+    one = F.lit(1)
+    shares = known.ties.select("a", one, "weight", one)
+    if giant := known.giant:
+        within, n_fellows = F.col("within_giant"), giant.size - 1
+        beyond = known.ties.select("a", 1 - within, F.col("weight") - within * giant.weight, one)
+        among = giant.members.select("a", *map(F.lit, (n_fellows, n_fellows * giant.weight, 0)))
+        shares = beyond.union(among)
+    names = "n_links", "strength", "n_listed"
+    return shares.toDF("a", *names).groupBy("a").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _suggest(
+    readers: _Circle,
+    introducers: _Circle,
+    candidates: _Circle,
+    k: int,
+    more_offers: DataFrame | None = None,
+) -> DataFrame:
     """Each reader's best introductions to candidates, topped up with the best-connected ones."""
-    needs = readers.members.select("a", (F.col("n_links") + k + 1).alias("n_needed"))
+    needs = readers.needs(k)
     introduced = _best_introductions(readers.ties, needs, introducers.members, candidates.ties, k)
     stars = number_rows(candidates.members.drop("strength"), [F.desc("n_links"), "a"], "rank")
     unserved = needs.join(introduced.where(F.col("pos") == k), "a", "left_anti")
-    fillers = lookup(
-        unserved.select("a", F.explode(F.sequence(F.lit(1), "n_needed")).alias("rank")),
-        stars.select("rank", F.col("a").alias("b")),
-        "rank",
-    ).select("a", "b", (-F.col("rank")).alias("score"))
-    suggestions = _best_strangers(introduced.drop("pos").unionByName(fillers), readers.ties, k)
+    fillers = _offer_in_order(unserved, stars.withColumn("score", -F.col("rank")))
+    offers = introduced.drop("pos").unionByName(fillers)
+    if more_offers is not None:
+        offers = offers.unionByName(more_offers)
+    suggestions = _best_strangers(offers, readers.ties, k)
     return suggestions.select("a", "pos", "b").toDF("nconst", "pos", "suggested")
 
 
+def _offer_in_order(readers: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Offer each reader as much of one ranked list as they need. Either side has the ``score``."""
+    requests = explode_range(readers, F.lit(1), F.col("n_needed"), "rank")
+    return lookup(requests, ranked.withColumnRenamed("a", "b"), "rank").select("a", "b", "score")
+
+
 def _best_introductions(
     own_ties: DataFrame, needs: DataFrame, introducers: DataFrame, candidate_ties: DataFrame, k: int
 ) -> DataFrame:
@@ -123,9 +185,9 @@ def _best_introductions(
 
     def read_lists(asked: DataFrame, n_skipped: int, wanted_depth: Column) -> DataFrame:
         depth = F.least(wanted_depth, "length").cast("bigint")
-        slots = F.sequence(F.col("first_slot") + n_skipped, F.col("first_slot") + depth - 1)
-        requests = asked.where(depth > n_skipped).select(
-            "a", trust.alias("trust"), F.explode(slots).alias("slot")
+        first, last = F.col("first_slot") + n_skipped, F.col("first_slot") + depth - 1
+        requests = explode_range(asked.where(depth > n_skipped), first, last, "slot").select(
+            "a", trust.alias("trust"), "slot"
         )
         return lookup(requests, entries, "slot").selectExpr("a", "b", "trust * weight AS score")
 

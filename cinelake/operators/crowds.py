@@ -32,12 +32,13 @@ class Crowds:
     def __bool__(self) -> bool:
         return self.sizes.count > 0
 
-    def largest(self, n: int) -> "Crowds":
-        """Only the ``n`` largest of these groups."""
+    def largest(self, n: int, members: DataFrame) -> "Crowds":
+        """Only the ``n`` of these groups with the most different rows in ``members``."""
         if self.sizes.count <= n:
             return self
-        largest = self.sizes.rows.orderBy(F.desc("_size"), *self.keys).limit(n)
-        return replace(self, sizes=save(largest))
+        different = self.inside(members).distinct()
+        sizes = different.groupBy(self.keys).agg(F.count("*").alias("_size"))
+        return replace(self, sizes=save(sizes.orderBy(F.desc("_size"), *self.keys).limit(n)))
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these groups."""

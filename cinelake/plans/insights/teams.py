@@ -29,7 +29,7 @@ def closest_costars(
     """Each actor's ``k`` co-stars with the most shared titles, and the mean rating of those."""
     acting = acting_credits(catalogue.credits)
     crowds = Crowds.find(acting, "tconst", large_cast)
-    giant = crowds.largest(1)
+    giant = crowds.largest(1, acting)
     elsewhere = pairs_within(giant.outside(acting), "nconst", crowds)
     meetings = giant.add_reunions(elsewhere, {"a": acting, "b": acting})
     if giant:
@@ -72,7 +72,7 @@ def lasting_partnerships(
     """
     actors = materialise(cast_members(credits))
     directors = materialise(cast_members(credits, DIRECTING_CATEGORIES))
-    giants = Crowds.find(directors, "tconst", large_cast).largest(min_titles - 1)
+    giants = Crowds.find(directors, "tconst", large_cast).largest(min_titles - 1, directors)
     elsewhere = tiled_join(
         giants.outside(directors).withColumnRenamed("nconst", "director"),
         giants.outside(actors).withColumnRenamed("nconst", "actor"),
@@ -108,7 +108,7 @@ def find_trios(
     the same first member and each recur often enough.
     """
     crowds = Crowds.find(acting, "tconst", large_cast)
-    giants = crowds.largest(min_titles - 1)
+    giants = crowds.largest(min_titles - 1, acting)
     duos = pairs_within(giants.outside(acting), "nconst", crowds)
     recurring = (
         giants.add_reunions(duos, {"a": acting, "b": acting})

@@ -70,6 +70,12 @@ def credits_of(casts: dict[str, list[str]], category: str = "actor") -> list[tup
     return [(title, 1, person, category) for title, cast in casts.items() for person in cast]
 
 
+def with_repeats(credits: DataFrame) -> DataFrame:
+    """The credits with 513 more copies of one acting credit, which changes no cast."""
+    repeated = credits.where("category = 'actor' AND nconst IS NOT NULL").orderBy("tconst").first()
+    return credits.union(frame(credits.sparkSession, [repeated] * 513, credits.schema))
+
+
 def reading(update_id: int, title: str, rating: str | None, hour: float, delay: float = 0) -> tuple:
     """A reading observed ``hour`` hours into the feed and received ``delay`` hours later."""
     observed = FEED_START + timedelta(hours=hour)

@@ -13,7 +13,7 @@ from cinelake.plans.basics.credits import acting_credits, cast_members
 from cinelake.plans.basics.sql import ACTING_CREDITS, CAST_MEMBERS, DISTINCT_GENRES
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.schemas import PEOPLE, RATINGS
-from tests.catalogues import credits_of, write_tables
+from tests.catalogues import credits_of, with_repeats, write_tables
 from tests.compare import assert_matches_sql, fetch, rows_of, sorted_rows
 
 PAIRS = f"""
@@ -175,6 +175,18 @@ def test_everyone_eligible_is_suggested_when_there_are_fewer_than_ten(spark, tmp
     assert [a + b for a, _, b in suggestions] == ["ac", "ad", "bc", "bd", "ca", "cb", "da", "db"]
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_suggestions_equal_those_of_pairing_the_largest_cast(spark, request, folder):
+    data = DataFolder(spark, request.getfixturevalue(folder))
+    paired, unpaired = (
+        recommendations.weigh_ties(acting_credits(credits), data.titles, large_cast=large_cast)
+        for credits, large_cast in [(data.credits, 10**9), (with_repeats(data.credits), 4)]
+    )
+    assert paired.giant is None and unpaired.giant.size > 4
+    suggested = sorted_rows(recommendations.suggest_costars(unpaired))
+    assert suggested == sorted_rows(recommendations.suggest_costars(paired))
+
+
 def test_members_of_a_giant_cast_are_offered_outsiders_only(spark, tmp_path):
     gala = [f"p{n:05}" for n in range(20_000)]
     casts = {"gala": gala, "t1": ["x", gala[7], gala[8]], "t2": ["x", "y"], "t3": ["a", "b"]}
@@ -188,7 +200,7 @@ def test_members_of_a_giant_cast_are_offered_outsiders_only(spark, tmp_path):
         offered[person].append(other)
     assert len(offered) == len(gala) + 4
     assert (offered[gala[0]], offered[gala[7]]) == (list("xaby"), list("yab"))
-    assert offered["y"] == [gala[7], gala[8], "a", "b", *gala[:6]]
+    assert offered["y"] == [gala[7], gala[8], *gala[:7], gala[9]]
 
 
 def test_embeddings_place_unseen_costars_closer_than_strangers(spark, sample_dir):
