@@ -47,14 +47,19 @@ def _follow_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(leaders, leaders.toDF("leader", "group"), "leader").drop("leader")
 
 
-def find_components(network: CostarNetwork) -> DataFrame:
-    """Every actor with their ``component`` and ``component_size``.
+def linked_groups(network: CostarNetwork) -> DataFrame:
+    """``connected_groups`` of the actors who have a link.
 
     A cast is connected by linking its members to one of them, so no pairs are needed.
     """
     anchors = network.casts.groupBy("tconst").agg(F.min("node").alias("anchor"))
     stars = lookup(network.casts, anchors, "tconst").select("anchor", "node").toDF("a", "b")
-    return network.name_groups(connected_groups(stars), "component")
+    return connected_groups(stars)
+
+
+def find_components(network: CostarNetwork) -> DataFrame:
+    """Every actor with their ``component`` and ``component_size``."""
+    return network.name_groups(linked_groups(network), "component")
 
 
 @query

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.graph import network, sql
+from cinelake.graph import betweenness, network, sql
 from cinelake.graph.betweenness import costar_betweenness, estimate_betweenness
 from cinelake.graph.cohesion import count_triangles, find_core
 from cinelake.graph.communities import costar_communities, find_communities
@@ -22,7 +22,7 @@ from cinelake.plans.basics.credits import acting_credits
 from cinelake.plans.basics.sql import CAST_MEMBERS
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.schemas import CREDITS
-from tests.catalogues import credits_of, frame
+from tests.catalogues import credits_of, frame, with_repeats
 from tests.compare import assert_matches_sql, fetch, rows_of, sorted_rows
 
 
@@ -100,11 +100,13 @@ def test_a_giant_cast_is_accounted_for_without_listing_its_links(spark):
     assert pick(count_triangles(graph), "n_triangles") == triangles
     assert pick(find_core(graph), "n_core_links") == {gala[0]: size - 1, gala[-1]: size - 1}
     assert rank_by_influence(graph, 2).agg(F.sum("score")).first()[0] == pytest.approx(1)
-    assert pick(find_communities(graph, (1,)), "community_size")[gala[0]] >= size
+    # The three who know the fan, and the one fellow who starts beside them, may stay apart.
+    assert find_communities(graph, (1,)).agg(F.max("community_size")).first()[0] >= size - 4
 
 
-@pytest.mark.parametrize("large_cast", [2, 100])
-def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark, large_cast):
+@pytest.mark.parametrize(("large_cast", "per_pass"), [(2, 64), (100, 13)])
+def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark, monkeypatch, large_cast, per_pass):
+    monkeypatch.setattr(betweenness, "_PIVOTS_PER_PASS", per_pass)
     chance = random.Random(4)
     casts = [chance.sample("abcdefghijklmnopqrst", chance.choice([2, 2, 3])) for _ in range(18)]
     casts += [casts[0], ["x", "y"], ["y", "z"], ["alone"]]
@@ -117,19 +119,26 @@ def test_betweenness_with_every_actor_as_a_pivot_is_exact(spark, large_cast):
                 share = seen[via][1] * chains[via][end][1] / seen[end][1]
                 expected[via] += share / ((len(chains) - 1) * (len(chains) - 2))
     graph = CostarNetwork(credits_frame(spark, casts), large_cast)
-    estimates = estimate_betweenness(graph, n_pivots=24)
+    estimates = estimate_betweenness(graph, max_standard_error=0.2)
     assert dict(rows_of(estimates.drop("n_links"))) == pytest.approx(expected)
 
 
 def test_a_few_pivots_find_the_bridge_between_two_scenes(spark):
     scenes = [[f"{scene}{n}" for n in range(40)] for scene in "ab"]
     casts = [*scenes, *(["bridge", *scene[:5]] for scene in scenes)]
-    estimates = estimate_betweenness(CostarNetwork(credits_frame(spark, casts)), n_pivots=6)
+    estimates = estimate_betweenness(CostarNetwork(credits_frame(spark, casts)), 0.41)
     best = estimates.orderBy(F.desc("betweenness")).first()
     assert best.nconst == "bridge"
     assert best.betweenness == pytest.approx(2 * 40 * 40 / (80 * 79), rel=0.2)
 
 
+def test_the_bridge_of_every_small_component_gets_its_exact_score(spark):
+    casts = [[f"{end}{n}", f"middle{n}"] for n in range(100) for end in "ab"]
+    estimates = estimate_betweenness(CostarNetwork(credits_frame(spark, casts)))
+    scores = dict(rows_of(estimates.where("betweenness > 0").drop("n_links")))
+    assert scores == pytest.approx({f"middle{n}": 2 / (299 * 298) for n in range(100)})
+
+
 def test_estimated_betweenness_finds_most_of_the_true_leaders(spark, sample_dir):
     neighbours = neighbours_of(sample_dir)
     people = sorted(neighbours)
@@ -145,6 +154,8 @@ def test_estimated_betweenness_finds_most_of_the_true_leaders(spark, sample_dir)
     estimates = np.array([row[2] for row in sorted_rows(costar_betweenness(spark, sample_dir))])
     assert estimates.sum() == pytest.approx(exact.sum(), rel=0.15)
     assert len(set(exact.argsort()[-50:]) & set(estimates.argsort()[-50:])) >= 35
+    error_bounds = betweenness.MAX_STANDARD_ERROR * np.sqrt(exact * (2 - exact))
+    assert (np.abs(estimates - exact) <= 3 * error_bounds + 1e-12).all()
 
 
 def test_communities_have_high_modularity_and_stay_within_components(spark, sample_dir):
@@ -167,6 +178,18 @@ def test_communities_have_high_modularity_and_stay_within_components(spark, samp
     assert modularity > 0.55
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_communities_are_the_same_whether_or_not_the_largest_cast_is_paired(spark, request, folder):
+    credits = DataFolder(spark, request.getfixturevalue(folder)).credits
+    paired = sorted_rows(find_communities(CostarNetwork(credits, 10**9)))
+    assert sorted_rows(find_communities(CostarNetwork(with_repeats(credits), 4))) == paired
+
+
+def test_a_much_repeated_credit_does_not_make_the_giant_cast(spark):
+    graph = CostarNetwork(credits_frame(spark, [["a"] * 50 + ["b"], list("cdefgh")]), large_cast=4)
+    assert graph.giant.count == 6
+
+
 def test_communities_do_not_depend_on_partitioning(spark, spark_settings, awkward_dir):
     credits = DataFolder(spark, awkward_dir).credits
     first = sorted_rows(find_communities(CostarNetwork(credits)))
