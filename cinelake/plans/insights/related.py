@@ -5,7 +5,8 @@ with a million titles matches none of them by being there alone. Two titles that
 share ``n(n-1)/2`` duos, so counting duos also gives the overlap.
 
 Two cases get a way of their own. A *staple* duo has too many titles to pair them up, and a *large*
-cast has too many duos to list them.
+cast has too many duos to list them. Both ways leave out the busiest duo or person of a title when
+they look for matches, and add it back by a lookup, so that nobody's titles are paired for it alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup
 from cinelake.operators.keys import gather
 from cinelake.operators.pairs import pairs_in_list, tiled_join
-from cinelake.operators.ranking import top_k_per_group
+from cinelake.operators.ranking import first_per_group, top_k_per_group
 from cinelake.plans.basics.credits import acting_credits
 from cinelake.plans.reports.rankings import LIST_LENGTH
 from cinelake.registry import query
@@ -85,10 +86,10 @@ def _count_duos(matches: DataFrame) -> DataFrame:
 def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFrame:
     """Count the other ``matches``, add their staple duos, and add the pairs that share only such.
 
-    Titles with the same staple duos form a *troupe*, and troupes are compared instead of titles.
-    Among titles with equally many staple duos in common with a troupe, a smaller cast and then a
-    smaller id always ranks first. So only the first ``k + 1`` (one may be the title itself) can
-    make a list on staple duos alone.
+    Titles with the same staple duos form a *troupe*, and troupes are compared instead of titles,
+    but only if they share more than the first one's busiest duo. Among titles with equally many
+    staple duos in common with a troupe, a smaller cast and then a smaller id always ranks first. So
+    only the first ``k + 1`` (one may be the title itself) can make a list on staple duos alone.
     """
     described = materialise(
         staples.groupBy("tconst", "size")
@@ -97,28 +98,37 @@ def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFram
     )
     titles, troupe_of = described.drop("duos"), described.select("tconst", "troupe")
     troupe_duos = materialise(described.select("troupe", F.inline("duos")).distinct())
+    busiest, others = _split_off_busiest(troupe_duos, troupe_duos, "troupe", ["a", "b"])
+
+    def count_staples(pairs: DataFrame) -> DataFrame:
+        return _add_busiest(pairs, busiest, _as_related(troupe_duos), "troupe", "n_staples")
+
     in_common = materialise(
-        tiled_join(troupe_duos, _as_related(troupe_duos), ["a", "b"])
+        tiled_join(others, _as_related(troupe_duos), ["a", "b"])
         .groupBy("troupe", "related_troupe")
         .agg(F.count("*").alias("n_staples"))
     )
-    firsts = top_k_per_group(titles, "troupe", ["size", "tconst"], k + 1).drop("pos")
-    contenders = top_k_per_group(
-        lookup(in_common, _as_related(firsts), "related_troupe"),
-        ["troupe", "n_staples"],
-        ["related_size", "related_tconst"],
-        k + 1,
-    )
+    by_rank = ["related_size", "related_tconst"]
+    firsts = materialise(top_k_per_group(_as_related(titles), "related_troupe", by_rank, k + 1))
+    closer = lookup(count_staples(in_common), firsts, "related_troupe")
+    of_duos = lookup(_as_related(troupe_duos), firsts, "related_troupe")
+    on_busiest = lookup(busiest, top_k_per_group(of_duos, ["a", "b"], by_rank, k + 1), ["a", "b"])
+    contenders = top_k_per_group(closer, ["troupe", "n_staples"], by_rank, k + 1)
+    contenders = contenders.select("troupe", *by_rank).union(on_busiest.select("troupe", *by_rank))
+
     on_staples = lookup(titles, contenders, "troupe").select(*_TITLE_PAIR, F.lit(0).alias("n_duos"))
     pairs = _count_duos(matches.unionByName(on_staples))
     pairs = lookup(pairs, troupe_of, "tconst", "left")
     pairs = lookup(pairs, _as_related(troupe_of), "related_tconst", "left")
-    pairs = lookup(pairs, in_common, ["troupe", "related_troupe"], "left")
-    return pairs.withColumn("n_duos", F.col("n_duos") + F.zeroifnull("n_staples"))
+    pairs = count_staples(lookup(pairs, in_common, ["troupe", "related_troupe"], "left"))
+    return pairs.withColumn("n_duos", F.col("n_duos") + F.col("n_staples"))
 
 
 def _overlaps_of_large_casts(large_credits: DataFrame, other_casts: DataFrame) -> DataFrame:
-    """The overlaps in which either cast is large, found by following each of its members."""
+    """The overlaps in which either cast is large, found by following its members.
+
+    Of two shared people, one is not the large cast's busiest, so that one need not be followed.
+    """
     members = large_credits.distinct()
     sizes = members.groupBy("tconst").agg(F.count("*").alias("size"))
     large = materialise(lookup(members, sizes, "tconst"))
@@ -126,19 +136,41 @@ def _overlaps_of_large_casts(large_credits: DataFrame, other_casts: DataFrame) -
     everyone = large.withColumn("is_large", F.lit(True)).unionByName(
         others.withColumn("is_large", F.lit(False))
     )
-    outward = (
-        tiled_join(large, _as_related(everyone), "nconst")
+    busiest, followed = _split_off_busiest(large, everyone, "tconst", ["nconst"])
+    candidates = (
+        tiled_join(followed, _as_related(everyone), "nconst")
         .where(F.col("tconst") != F.col("related_tconst"))
         .groupBy(*_TITLE_PAIR, "is_large")
         .agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") > 1)
     )
+    casts = _as_related(everyone.select("tconst", "nconst"))
+    outward = _add_busiest(candidates, busiest, casts, "tconst", "n_shared").where("n_shared > 1")
     inward = outward.where(~F.col("is_large")).select(
         "related_tconst", "related_size", "tconst", "size", "n_shared"
     )
     return outward.drop("is_large").union(inward)
 
 
+def _split_off_busiest(
+    rows: DataFrame, everyone: DataFrame, owner: str, member: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each owner's member with the most rows in ``everyone``, and the rows of its other members."""
+    counted = lookup(rows, everyone.groupBy(member).count(), member)
+    busiest = first_per_group(counted, owner, [F.desc("count"), *member]).select(owner, *member)
+    busiest = materialise(busiest)
+    return busiest, materialise(rows.join(busiest, busiest.columns, "left_anti"))
+
+
+def _add_busiest(
+    pairs: DataFrame, busiest: DataFrame, related: DataFrame, owner: str, count: str
+) -> DataFrame:
+    """Raise ``count`` by one where the related side of a pair has the owner's busiest member."""
+    asked = lookup(pairs, busiest, owner, "left")
+    answered = lookup(asked, related.withColumn("_found", F.lit(1)), related.columns, "left")
+    raised = answered.withColumn(count, F.zeroifnull(count) + F.zeroifnull("_found"))
+    return raised.select(pairs.columns)
+
+
 def _as_related(rows: DataFrame) -> DataFrame:
     names = ("tconst", "size", "troupe")
     return rows.withColumnsRenamed({name: f"related_{name}" for name in names})

@@ -6,6 +6,7 @@ The limits are lowered until the awkward catalogue has large casts, staple duos
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.operators.pairs import tiled_join
 from cinelake.plans.basics.credits import acting_credits
 from cinelake.plans.insights import sql
 from cinelake.plans.insights.feed import rating_versions
@@ -66,6 +67,28 @@ def test_two_presenters_in_every_title_do_not_make_all_pairs_of_titles(spark):
     ]
 
 
+@pytest.mark.parametrize("shape", ["large casts", "troupes"])
+def test_candidates_grow_in_step_with_the_presenters_titles(spark, monkeypatch, shape):
+    def n_candidates(n: int) -> int:
+        if shape == "troupes":
+            casts = [["host", "sidekick", f"regular{t // 3}"] for t in range(3 * n)]
+        else:
+            sizes = enumerate([9] * n + [1] * 8 * n)
+            casts = [["host", *(f"p{t}-{m}" for m in range(size))] for t, size in sizes]
+        credits = credits_of({f"t{number}": cast for number, cast in enumerate(casts)})
+        joins.clear()
+        relate_titles(acting_credits(frame(spark, credits, CREDITS.schema)), 10, 2, 8)
+        return sum(join.count() for join in joins)
+
+    def watched_join(*arguments):
+        joins.append(tiled_join(*arguments))
+        return joins[-1]
+
+    joins = []
+    monkeypatch.setattr("cinelake.plans.insights.related.tiled_join", watched_join)
+    assert n_candidates(40) == 2 * n_candidates(20) > 0
+
+
 def test_a_giant_cast_is_not_paired_with_itself(spark):
     # Pairing this cast would take 1.25 billion rows.
     trio = ["p49997", "p49998", "p49999"]
