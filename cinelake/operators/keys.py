@@ -1,11 +1,16 @@
-"""Naming key columns, and grouping by them."""
+"""Naming key columns, grouping by them, and filtering scans by their values."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+MAX_KEY_RANGES = 32
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, always as a list."""
@@ -19,3 +24,18 @@ def gather(rows: DataFrame, keys: Keys) -> GroupedData:
     as they are. Reduce them first: every row of a group goes to the same task.
     """
     return rows.repartition(*key_list(keys)).groupBy(key_list(keys))
+
+
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition that every value of ``key`` in ``rows`` meets, and that Parquet can skip by.
+
+    A few values are named one by one. More are covered by ranges with equally many in each.
+    """
+    values, column = rows.select(key).distinct(), F.col(key)
+    ranges = [(value, value) for (value,) in values.take(MAX_KEY_RANGES + 1)]
+    if len(ranges) > MAX_KEY_RANGES:
+        spread = values.repartitionByRange(MAX_KEY_RANGES, key)
+        parts = spread.withColumn("_part", F.spark_partition_id()).groupBy("_part")
+        ranges = [(None, None), *parts.agg(F.min(key), F.max(key)).drop("_part").collect()]
+    tests = (column.isNull() if low is None else column.between(low, high) for low, high in ranges)
+    return reduce(or_, tests, F.lit(False))

@@ -24,3 +24,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of a session with some settings changed, so that no other job is affected by them."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

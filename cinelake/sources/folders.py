@@ -36,14 +36,18 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run creates, and the only kind that the library ever removes."""
+    """A folder that this run creates, and the only kind that the library ever removes.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Unless it is ``lasting``, it goes when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lasting: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self.create()
-        self._files.deleteOnExit(self._path)
+        if not lasting:
+            self._files.deleteOnExit(self._path)
 
     def write_file(self, name: str, content: bytes) -> str:
         """Put one small file in the folder, and return its full path."""
@@ -55,6 +59,6 @@ class OwnFolder(Folder):
         return f"{self.absolute()}/{name}"
 
     def remove(self) -> None:
-        """Free the space now, instead of when the application ends."""
+        """Free the space now."""
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cinelake.operators.joins import lookup
-from cinelake.operators.keys import Keys, key_list
-from cinelake.sources.folders import Folder
+from cinelake.operators.keys import Keys, key_list, key_ranges
+from cinelake.sources.folders import Folder, OwnFolder
 
-_COMMIT_MARKER = re.compile(r"(?P<path>.*/v(?P<version>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
+_COMMIT_MARKER = re.compile(
+    r"(?P<path>.*/v(?P<version>\d+)-(?P<kind>[a-z]+)-(from(?P<first>\d+)-)?\w+)/_SUCCESS"
+)
 _BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for all versions from ``first`` to ``version``."""
+
+    first: int
     version: int
     kind: str
     path: str
@@ -30,7 +35,10 @@ class KeyedTable:
     chooses the version numbers, and a version that is already there is not written again: that
     makes reruns and replayed stream batches harmless. There may be one writer at a time.
 
-    Nothing is ever removed here. Folders older than the last two full copies are safe to delete.
+    Files are sorted by key, so that reading some keys skips most of them. Beyond ``max_changes``
+    folders, the small ones are folded into one, and a large one only once its successors add up to
+    half its size. The latest two versions stay readable. Folders that neither needs are removed if
+    this object wrote them; ``superseded`` lists those of earlier runs.
     """
 
     def __init__(
@@ -44,8 +52,13 @@ class KeyedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = key_list(keys)
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark, Folder(spark, path).absolute())
         self._max_changes = max_changes
+        self._written: dict[str, OwnFolder] = {}
+
+    @property
+    def latest_version(self) -> int | None:
+        return max((commit.version for commit in self._commits()), default=None)
 
     def has(self, version: int) -> bool:
         """Whether this version, or a later one, is committed."""
@@ -54,75 +67,113 @@ class KeyedTable:
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, or the latest ones. A table never written to is empty.
 
-        ``only`` keeps the rows that match it in its columns, which are some or all of the keys.
-        It is applied to the scans, so that a small selection shuffles nothing else of the table.
+        ``only`` keeps the rows that match it in its columns: the first key, or all of them.
+        The ranges of its first key are pushed into the scans.
         """
-        base, changes = self._needed_for(version)
-        rows = self._scan(base, only)
-        if changes:
-            changed = self._scan(changes, only)
-            latest = changed.groupBy(self.keys).agg(F.max("_version").alias("_version"))
-            if len(changes) > 1:
-                changed = lookup(changed, latest, [*self.keys, "_version"], "left_semi")
-            unchanged = lookup(rows, latest.select(self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(changed)
+        rows = self._combine(_needed(self._commits(), version), only)
         return rows.where(~F.col("_deleted")).select(self.schema.names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        if not self.has(version):
-            self._write(self._live(rows), version, "full")
+        self._commit(self._live(rows), version, "full")
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows whose keys are known to be new. Reading them back needs no join."""
-        if not self.has(version):
-            self._write(self._live(rows), version, "added")
-            self._fold_if_due(version)
+        self._commit(self._live(rows), version, "added")
 
     def merge(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, and remove the keys in ``deleted``."""
-        if self.has(version):
-            return
         changes = self._live(rows)
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, version, "changes")
+        self._commit(changes, version, "changes")
+
+    def superseded(self) -> list[str]:
+        """The folders that neither of the latest two versions needs. They are safe to delete."""
+        commits = self._commits()
+        latest_two = sorted({commit.version for commit in commits})[-2:]
+        needed = {commit for version in latest_two for commit in _needed(commits, version)}
+        return [commit.path for commit in commits if commit not in needed]
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        if self.has(version):
+            return
+        self._write(rows, version, kind, first=0 if kind == "full" else version)
         self._fold_if_due(version)
+        for path in self._written.keys() & self.superseded():
+            self._written.pop(path).remove()
 
     def _fold_if_due(self, version: int) -> None:
-        """After ``max_changes`` changes, write a new full copy so that reading stays fast."""
-        base, changes = self._needed_for(version)
-        if len(base) + len(changes) > self._max_changes:
-            self._write(self._live(self.read()), version, "full")
+        kept = _needed(self._commits(), version)
+        if len(kept) <= self._max_changes:
+            return
+        sizes = {commit: Folder(self.spark, commit.path).size_in_bytes() for commit in kept}
+        # Appends hide no row of the full copy, so writing it again would gain nothing.
+        n_fixed = kept[0].kind == "full" and all(commit.kind == "added" for commit in kept[1:])
+        folded = [kept.pop()]
+        while len(kept) > n_fixed and (
+            len(kept) > self._max_changes // 2 or sizes[kept[-1]] <= 2 * sum(map(sizes.get, folded))
+        ):
+            folded.insert(0, kept.pop())
+        rows = self._combine(folded, None)
+        if kept:
+            kind = "added" if all(commit.kind == "added" for commit in folded) else "changes"
+            self._write(rows, version, kind, folded[0].first)
+        else:
+            self._write(rows.where(~F.col("_deleted")), version, "full", 0)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn("_deleted", F.lit(False))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/v{version:010d}-{kind}-{uuid.uuid4().hex}")
+    def _write(self, rows: DataFrame, version: int, kind: str, first: int) -> None:
+        if kind == "full" or first < version:
+            # The last key lets the range sort spread a key with very many rows over several tasks.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(*self.keys, "_origin").drop("_origin")
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        path = f"{self._folder.path}/v{version:010d}-{kind}-from{first}-{uuid.uuid4().hex}"
+        self._written[path] = OwnFolder(self.spark, path, lasting=True)
+        writer = rows.sortWithinPartitions(self.keys).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
     def _commits(self) -> list[_Commit]:
-        markers = filter(None, map(_COMMIT_MARKER.fullmatch, self._folder.glob("v*/_SUCCESS")))
-        commits = [_Commit(int(mark["version"]), mark["kind"], mark["path"]) for mark in markers]
-        return sorted(commits, key=lambda commit: (commit.version, commit.kind == "full"))
-
-    def _needed_for(self, version: int | None) -> tuple[list[str], list[str]]:
-        """The folders from the latest full copy up to ``version``, split at the first merge."""
-        base, changes = [], []
-        for commit in self._commits():
-            if version is not None and commit.version > version:
-                break
-            if commit.kind == "full" or not base:
-                base, changes = [commit.path], []
-            elif commit.kind == "added" and not changes:
-                base.append(commit.path)
-            else:
-                changes.append(commit.path)
-        return base, changes
-
-    def _scan(self, paths: list[str], only: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*paths)
-        return rows if only is None else lookup(rows, only, only.columns, "left_semi")
+        """In order of version, a folded folder after those that it stands for."""
+        commits = []
+        for mark in filter(None, map(_COMMIT_MARKER.fullmatch, self._folder.glob("v*/_SUCCESS"))):
+            first = 0 if mark["kind"] == "full" else int(mark["first"] or mark["version"])
+            commits.append(_Commit(first, int(mark["version"]), mark["kind"], mark["path"]))
+        return sorted(commits, key=lambda commit: (commit.version, -commit.first))
+
+    def _combine(self, commits: list[_Commit], only: DataFrame | None) -> DataFrame:
+        """The latest rows of each key in ``commits``, the marks of removed keys included."""
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
+        in_ranges = key_ranges(only, self.keys[0]) if commits and only is not None else None
+
+        def scan(part: list[_Commit]) -> DataFrame:
+            rows = reader.parquet(*(commit.path for commit in part))
+            if in_ranges is None:
+                return rows
+            return lookup(rows.where(in_ranges), only, only.columns, "left_semi")
+
+        later_kinds = [*(commit.kind for commit in commits[1:]), "changes"]
+        n_plain = later_kinds.index("changes") + 1
+        rows, changes = scan(commits[:n_plain]), commits[n_plain:]
+        if not changes:
+            return rows
+        changed = scan(changes)
+        latest = changed.groupBy(self.keys).agg(F.max("_version").alias("_version"))
+        if len(changes) > 1:
+            changed = lookup(changed, latest, [*self.keys, "_version"], "left_semi")
+        return lookup(rows, latest.select(self.keys), self.keys, "left_anti").unionByName(changed)
+
+
+def _needed(commits: list[_Commit], version: int | None) -> list[_Commit]:
+    """The fewest folders that together are the table as of ``version``."""
+    needed = []
+    for commit in commits:
+        if version is None or commit.version <= version:
+            needed = [*(older for older in needed if older.version < commit.first), commit]
+        elif commit.first <= version and commit.version < commits[-1].version:
+            raise LookupError(f"version {version} is no longer kept")
+    return needed

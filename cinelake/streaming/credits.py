@@ -11,7 +11,7 @@ from cinelake.plans.reports.profiles import career_totals
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, scratch_folder
-from cinelake.streaming.job import INITIAL_VERSION, MergingJob
+from cinelake.streaming.job import MergingJob
 from cinelake.streaming.replay import replay
 
 
@@ -24,9 +24,7 @@ class ActorTotals(MergingJob):
 
     def __init__(self, spark: SparkSession, home: str, titles: DataFrame, ratings: DataFrame):
         super().__init__(spark, home)
-        facts = title_facts(titles, ratings)
-        self.facts = self.table("title_facts", facts.schema, "tconst")
-        self.facts.replace(facts, INITIAL_VERSION)
+        self.facts = self.fixed_table("title_facts", title_facts(titles, ratings), "tconst")
         self.totals = self.table(
             "totals",
             "nconst string, n_credits bigint, first_year int, last_year int, "

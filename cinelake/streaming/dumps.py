@@ -20,12 +20,13 @@ class DumpLoader(StreamJob):
     """Appends the typed rows of a ``watch_dump`` stream to a Parquet table, with their file's name.
 
     Spark's file source and file sink both keep a log, which together load each file exactly once.
+    The table lies at ``path``, or else in the job's home.
     """
 
-    def __init__(self, spark: SparkSession, home: str, dataset: Dataset):
+    def __init__(self, spark: SparkSession, home: str, dataset: Dataset, path: str | None = None):
         super().__init__(spark, home)
         self.dataset = dataset
-        self.folder = Folder(spark, f"{home}/{dataset.table_name}")
+        self.folder = Folder(spark, path or f"{home}/{dataset.table_name}")
         self.folder.create()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -61,6 +61,12 @@ class MergingJob(StreamJob):
     def table(self, name: str, schema: StructType | str, keys: Keys) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.home}/{name}", schema, keys)
 
+    def fixed_table(self, name: str, rows: DataFrame, keys: Keys) -> KeyedTable:
+        """``rows`` as of the job's first start, sorted so that a batch reads only its own keys."""
+        table = self.table(name, rows.schema, keys)
+        table.replace(rows, INITIAL_VERSION)
+        return table
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(self._take)

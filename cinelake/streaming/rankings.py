@@ -7,9 +7,9 @@ The stored leaders are then compared with these alone.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import broadcast_if_small, lookup
+from cinelake.operators.joins import broadcast_if_small
 from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, count_credits
-from cinelake.plans.basics.titles import rated_titles
+from cinelake.plans.basics.titles import named_and_dated, rated_titles
 from cinelake.plans.insights.feed import latest_readings
 from cinelake.plans.reports.rankings import (
     LIST_LENGTH,
@@ -35,7 +35,7 @@ class TopActors(MergingJob):
 
     def __init__(self, spark: SparkSession, home: str, people: DataFrame, k: int = LIST_LENGTH):
         super().__init__(spark, home)
-        self.names = people.select("nconst", "primaryname")
+        self.names = self.fixed_table("names", people.select("nconst", "primaryname"), "nconst")
         self.k = k
         self.leaders = self.table(
             "leaders", "pos bigint, nconst string, primaryname string, n_credits bigint", "nconst"
@@ -45,11 +45,13 @@ class TopActors(MergingJob):
         return count_credits(acting_credits(stream))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        contenders = self.leaders.read(version - 1).select(batch.columns).unionByName(batch)
+        earlier = self.leaders.read(version - 1)
+        contenders = earlier.select(batch.columns).unionByName(batch)
         counts = contenders.groupBy("nconst").agg(F.max("n_credits").alias("n_credits"))
-        leaders = busiest_actors(counts, self.k)
-        # Both broadcasts hold at most k rows.
-        names = self.names.join(F.broadcast(leaders), "nconst", "left_semi")
+        leaders = materialise(busiest_actors(counts, self.k))
+        # Both broadcasts hold at most twice k rows.
+        entrants = F.broadcast(leaders.select("nconst").join(earlier, "nconst", "left_anti"))
+        names = self.names.read(only=entrants).union(earlier.select("nconst", "primaryname"))
         self.leaders.replace(leaders.join(F.broadcast(names), "nconst", "left"), version)
 
     def result(self) -> DataFrame:
@@ -88,8 +90,8 @@ class BestTitles(MergingJob):
 
     def __init__(self, spark: SparkSession, home: str, titles: DataFrame, ratings: DataFrame):
         super().__init__(spark, home)
-        self.titles = titles
-        self.candidates = self.table("candidates", self._SCHEMA, "tconst")
+        self.titles = self.fixed_table("titles", named_and_dated(titles), "tconst")
+        self.candidates = self.table("candidates", self._SCHEMA, ["startyear", "tconst"])
         self.leaders = self.table("leaders", self._SCHEMA, "startyear")
         self.candidates.replace(rated_titles(titles, ratings), INITIAL_VERSION)
         self.leaders.replace(best_titles(self.candidates.read()), INITIAL_VERSION)
@@ -98,7 +100,7 @@ class BestTitles(MergingJob):
         return latest_readings(stream, "tconst").select("tconst", "averagerating")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        changed = materialise(rated_titles(self.titles, batch))
+        changed = materialise(rated_titles(self.titles.read(only=batch.select("tconst")), batch))
         self.candidates.merge(changed, version)
         leaders = self.leaders.read(version - 1)
         contenders = leaders.join(changed, "tconst", "left_anti").unionByName(changed)
@@ -108,8 +110,7 @@ class BestTitles(MergingJob):
             .select("startyear")
         )
         if open_years.count:
-            candidates = self.candidates.read(version)
-            reopened = lookup(candidates, broadcast_if_small(open_years), "startyear", "left_semi")
+            reopened = self.candidates.read(version, only=broadcast_if_small(open_years))
             contenders = contenders.unionByName(reopened)
         self.leaders.replace(best_titles(contenders), version)
 

@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import mean_of_totals, merged_rating_totals, rating_totals
-from cinelake.functions.times import micros, utc_date
-from cinelake.operators.joins import lookup
+from cinelake.functions.times import micros, period_number, utc_date
+from cinelake.operators.joins import broadcast_if_small, lookup
 from cinelake.operators.sequences import Timelines
 from cinelake.plans.basics.titles import where_present
 from cinelake.plans.insights.feed import latest_readings, one_per_instant
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.schemas import READINGS
-from cinelake.sources.scratch import materialise, scratch_folder
+from cinelake.sources.scratch import materialise, save, scratch_folder
 from cinelake.streaming.job import INITIAL_VERSION, MergingJob
 from cinelake.streaming.replay import replay
 
 # A reading is late if it is received more than this long after it was observed.
 ON_TIME_WITHIN = timedelta(hours=24)
-# How far a feed may stray from the order of ``received_at``, say between its partitions.
+# How far a feed usually strays from the order of ``received_at``. More costs time, never rows.
 ARRIVAL_DISORDER = timedelta(hours=1)
 JUMP_SIZE = Decimal("0.5")
 
@@ -30,22 +30,26 @@ def is_late() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("observed_at") > micros(ON_TIME_WITHIN)
 
 
-def first_deliveries(readings: DataFrame) -> DataFrame:
-    """Each reading of a stream once, for the update output mode, with an hour's worth of state.
+class Receipts:
+    """The ids of the readings that a job has taken, so that each counts once in any order.
 
-    The watermark is on the time of receipt, so late readings pass. A second delivery carries the
-    first one's ``received_at``: it is either still remembered or already behind the watermark.
-    This aggregates because ``dropDuplicates`` would send a flood of copies to one task. A reading
-    is new while all its deliveries fall in one batch.
+    A second delivery carries the first one's ``received_at``. So the ids are kept by the hour
+    of receipt, and a batch reads only those of its own hours, however long ago they were.
     """
-    return (
-        readings.withWatermark("received_at", f"{micros(ARRIVAL_DISORDER)} microseconds")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(readings.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    _KEYS = ["received_hour", "update_id"]
+
+    def __init__(self, job: MergingJob):
+        self._taken = job.table("receipts", "received_hour bigint, update_id bigint", self._KEYS)
+
+    def first_deliveries(self, batch: DataFrame, version: int) -> DataFrame:
+        """The readings of a batch that no earlier batch had, each once."""
+        hour = period_number("received_at", timedelta(hours=1))
+        readings = batch.withColumn("received_hour", hour)
+        taken = self._taken.read(version - 1, only=readings.select("received_hour").distinct())
+        fresh = materialise(readings.distinct().join(taken, self._KEYS, "left_anti"))
+        self._taken.append(fresh, version)
+        return fresh.select(batch.columns)
 
 
 class CurrentRatings(MergingJob):
@@ -79,12 +83,12 @@ class DailyActivity(MergingJob):
     A day is never closed, since its late readings count however late they are.
     """
 
-    output_mode = "update"
     _DAY = ["observed_day", "titletype"]
 
     def __init__(self, spark: SparkSession, home: str, titles: DataFrame):
         super().__init__(spark, home)
-        self.types = titles.select("tconst", "titletype")
+        self.types = self.fixed_table("types", titles.select("tconst", "titletype"), "tconst")
+        self.receipts = Receipts(self)
         self.late_readings = self.table("late_readings", READINGS, "update_id")
         self.days = self.table(
             "days",
@@ -94,12 +98,13 @@ class DailyActivity(MergingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        return stream
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        batch = self.receipts.first_deliveries(batch, version)
         self.late_readings.append(batch.where(is_late()), version)
-        added = (
-            lookup(batch, self.types, "tconst", "left")
+        added = materialise(
+            lookup(batch, self.types.read(only=batch.select("tconst").distinct()), "tconst", "left")
             .withColumn("on_time_rating", F.when(~is_late(), F.col("averagerating")))
             .groupBy(utc_date("observed_at").alias("observed_day"), "titletype")
             .agg(
@@ -109,8 +114,9 @@ class DailyActivity(MergingJob):
             )
         )
         counts = [F.sum(name).alias(name) for name in ("n_on_time", "n_late")]
-        all_days = self.days.read(version - 1).unionByName(added).groupBy(self._DAY)
-        self.days.replace(all_days.agg(*counts, *merged_rating_totals()), version)
+        earlier = self.days.read(version - 1, only=added.select(self._DAY))
+        touched_days = earlier.unionByName(added).groupBy(self._DAY)
+        self.days.merge(touched_days.agg(*counts, *merged_rating_totals()), version)
 
     def result(self) -> DataFrame:
         return self.days.read().select(*self._DAY, "n_on_time", "n_late", mean_of_totals())
@@ -121,18 +127,21 @@ class RatingJumps(MergingJob):
 
     An alert is raised at once, not a day later when its neighbours are certain. If a reading then
     slips in before it, the alert is corrected or withdrawn, so the table is always right for what
-    has arrived. For that, each title's ``recent`` readings are kept: those that can still get a new
-    neighbour. They are in a table because a state store would give a busy title to one task.
+    has arrived. For that, each title's ``recent`` readings are kept: those that are likely to get a
+    new neighbour. They are in a table because a state store would give a busy title to one task. If
+    a reading falls before them all, its title's alerts are worked out again from the ``history``.
     """
 
-    output_mode = "update"
     _INSTANT = ["tconst", "observed_at"]
 
     def __init__(self, spark: SparkSession, home: str, jump_size: Decimal = JUMP_SIZE):
         super().__init__(spark, home)
         self.jump_size = jump_size
         reading = "update_id bigint, tconst string, observed_at timestamp"
-        self.recent = self.table("recent", f"{reading}, averagerating decimal(10,1)", "tconst")
+        rated = f"{reading}, averagerating decimal(10,1)"
+        self.receipts = Receipts(self)
+        self.recent = self.table("recent", rated, "tconst")
+        self.history = self.table("history", rated, ["tconst", "update_id"])
         self.alerts = self.table(
             "alerts",
             f"{reading}, previous_rating decimal(10,1), averagerating decimal(10,1)",
@@ -140,12 +149,12 @@ class RatingJumps(MergingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(where_present(stream, "averagerating").where(~is_late()))
+        return where_present(stream, "averagerating").where(~is_late())
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = batch.select("tconst").distinct()
-        earlier = self.recent.read(version - 1, only=touched)
-        readings = materialise(earlier.unionByName(batch.select(earlier.columns)))
+        batch = self.receipts.first_deliveries(batch, version)
+        self.history.append(batch, version)
+        readings = materialise(self._with_neighbours(batch, version))
         timelines = Timelines.measure(readings, "tconst", "observed_at")
         linked = materialise(
             timelines.link(one_per_instant(readings), ["observed_at", "averagerating"])
@@ -161,6 +170,17 @@ class RatingJumps(MergingJob):
         is_open = F.isnull("next") | (F.unix_micros("next.observed_at") >= settled_until)
         self.recent.merge(linked.where(is_open), version)
 
+    def _with_neighbours(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch, and its titles' stored readings from the one before its earliest on."""
+        earliest = batch.groupBy("tconst").agg(F.min("observed_at").alias("earliest"))
+        recent = materialise(self.recent.read(version - 1, only=earliest.select("tconst")))
+        oldest = recent.groupBy("tconst").agg(F.min("observed_at").alias("oldest"))
+        behind = save(earliest.join(oldest, "tconst").where("earliest <= oldest").select("tconst"))
+        readings = recent.unionByName(batch.select(recent.columns))
+        if not behind.count:
+            return readings
+        return readings.unionByName(self.history.read(version - 1, only=broadcast_if_small(behind)))
+
     def result(self) -> DataFrame:
         return self.alerts.read()
 

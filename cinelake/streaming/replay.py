@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.session import session_with
 from cinelake.sources.folders import Folder
 from cinelake.sources.scratch import scratch_folder
 from cinelake.streaming.job import StreamJob
@@ -57,17 +58,10 @@ def _session_for(rows: DataFrame) -> SparkSession:
 
     State partitions are never coalesced, and each writes files in every batch.
     """
-    original, session = rows.sparkSession, rows.sparkSession.newSession()
-    for key, value in original.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    n_cores = original.sparkContext.defaultParallelism
-    needed = max(rows.count() // _ROWS_PER_STATE_PARTITION, n_cores)
-    configured = int(original.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.shuffle.partitions", min(needed, configured))
-    # No job here emits anything when only the watermark moves.
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    return session
+    spark = rows.sparkSession
+    needed = max(rows.count() // _ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return session_with(spark, {"spark.sql.shuffle.partitions": min(needed, configured)})
 
 
 def _period(rows: DataFrame, time: str, n_periods: int) -> Column:

@@ -52,8 +52,8 @@ def test_a_job_that_dies_right_after_a_write_resumes_without_loss_or_doubling(
     data = DataFolder(spark, awkward_dir)
     write, deaths = KeyedTable._write, []
 
-    def write_then_die(table, rows, version, kind):
-        write(table, rows, version, kind)
+    def write_then_die(table, rows, version, kind, first):
+        write(table, rows, version, kind, first)
         if version >= 2 and not deaths:
             deaths.append(version)
             raise OSError("machine lost")
@@ -90,6 +90,25 @@ def test_a_delayed_reading_corrects_and_withdraws_alerts(spark, send, tmp_path):
     assert alerts([*first, reading(8, "t", "9.9", 800, delay=101)]) == [(6, "5.7")]
 
 
+@pytest.mark.parametrize("job_type", [DailyActivity, RatingJumps])
+def test_readings_count_once_in_any_order_of_arrival(spark, awkward_dir, tmp_path, job_type):
+    _, fixed, expected = JOBS[job_type]
+    data = DataFolder(spark, awkward_dir)
+    job = job_type(spark, str(tmp_path), *(getattr(data, name) for name in fixed))
+    assert_matches_sql(replay(data.readings, job, None, 4), awkward_dir, expected)
+
+
+def test_a_file_that_is_hours_or_weeks_out_of_order_is_not_lost(spark, send, tmp_path):
+    days = DailyActivity(spark, f"{tmp_path}/days", frame(spark, [], TITLES.schema))
+    jumps = RatingJumps(spark, f"{tmp_path}/jumps")
+    in_order = [reading(n, "t", "5.0", hour) for n, hour in enumerate([0, 200, 400, 600, 604])]
+    stragglers = [reading(7, "t", "9.0", 601), reading(8, "t", "1.0", 100)]
+    for rows in (in_order, stragglers, stragglers):
+        counted, alerts = send(days, rows), send(jumps, [])
+    assert sum(row.n_on_time for row in counted.collect()) == 7
+    assert sorted(row.update_id for row in alerts.collect()) == [1, 4, 7, 8]
+
+
 def test_a_falling_leader_gives_way_to_a_title_outside_the_feed(spark, send, tmp_path):
     titles = frame(spark, [(name, None, name, None, None, 1999) for name in "ab"], TITLES.schema)
     ratings = frame(spark, [("b", Decimal(6))], RATINGS.schema)
