@@ -30,6 +30,7 @@ from cinelake.plans.reports.rankings import (
 )
 from cinelake.registry import query
 from cinelake.sources.catalogue import Catalogue, DataFolder
+from cinelake.sources.folders import Folder
 from cinelake.sources.schemas import CREDITS, RATINGS, TITLES
 from cinelake.sources.scratch import scratch_folder
 from cinelake.sources.warehouse import Warehouse
@@ -106,6 +107,8 @@ def write_profile_report(
     catalogue: Catalogue, folder: str, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write one line per profile to a new folder; return ``nconst`` and ``line`` as read back."""
+    if Folder(catalogue.credits.sparkSession, folder).exists():
+        raise FileExistsError(f"{folder} already exists")
     lines = profile_lines(catalogue, rules)
     write_lines(lines, folder)
     person = F.substr(F.substring_index("value", _AFTER_PROFILE_ID, 1), F.lit(2))

@@ -28,9 +28,12 @@ from cinelake.plans.reports.costars import count_pairings, list_costars
 from cinelake.plans.reports.rankings import LIST_LENGTH, best_rated_first, most_credited_first
 from cinelake.registry import query
 from cinelake.sources.catalogue import Catalogue, DataFolder
+from cinelake.sources.scratch import materialise
 
 SUMMARY_COLUMNS = ("primaryname", "age", "n_credits", "first_year", "last_year", "mean_rating")
 PROFILE_COLUMNS = (*SUMMARY_COLUMNS, "hits", "generation", "costars")
+# The cohort and the exact rating totals come along, for printing and refreshing the profiles.
+STORED_COLUMNS = ("nconst", *PROFILE_COLUMNS, "cohort", "n_rated", "total_tenths")
 
 
 @dataclass(frozen=True)
@@ -89,55 +92,51 @@ def rank_cohorts(members: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return leaders.select("cohort", "pos", "nconst", "primaryname", "n_credits")
 
 
+def list_generations(members: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``rank_cohorts`` as one list, ``generation``, per ``cohort``."""
+    board = collect_in_order(["pos"], F.struct("primaryname", "n_credits")).alias("generation")
+    return rank_cohorts(members, k).groupBy("cohort").agg(board)
+
+
 def with_generation(rows: DataFrame, members: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Add the leaders of each row's ``cohort`` as the list ``generation``.
 
     Rows of a cohort without actors are left out. Half of all people can share one cohort, so they
     are never grouped by it.
     """
-    board = collect_in_order(["pos"], F.struct("primaryname", "n_credits")).alias("generation")
-    return lookup_summary(rows, rank_cohorts(members, k).groupBy("cohort").agg(board), "cohort")
+    return lookup_summary(rows, list_generations(members, k), "cohort")
 
 
 def summarise_actors(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """``SUMMARY_COLUMNS``, cohort and rating totals of every known person who acts in a known
-    title and in a rated one."""
+    """``SUMMARY_COLUMNS``, cohort and rating totals of every known person who acts."""
     acting = acting_credits(catalogue.credits, rules.acting_categories)
     facts = title_facts(catalogue.titles, catalogue.ratings, rules.as_of_year)
     careers = career_totals(with_title_facts(acting, facts))
-    complete = careers.where(F.col("first_year").isNotNull() & (F.col("n_rated") > 0))
     people = describe_people(catalogue.people, rules.as_of_year, rules.unknown_cohort)
-    return people.join(complete, "nconst").select("*", mean_of_totals())
+    return people.join(careers, "nconst").select("*", mean_of_totals())
 
 
-def personal_parts(catalogue: Catalogue, casts: DataFrame, rules: ReportRules) -> DataFrame:
-    """Summary, hits and co-stars of the actors in the catalogue's credits.
-
-    ``casts`` holds at least all acting credits of their titles.
-    """
-    acting = acting_credits(catalogue.credits, rules.acting_categories)
-    return (
-        summarise_actors(catalogue, rules)
-        .join(list_hits(acting, catalogue.ratings, rules.list_length), "nconst")
-        .join(list_costars(count_pairings(casts)), "nconst")
-    )
+def is_complete() -> Column:
+    """Whether a summarised actor acts in a known title and in a rated one."""
+    return F.col("first_year").isNotNull() & (F.col("n_rated") > 0)
 
 
-def complete_profiles(parts: DataFrame, catalogue: Catalogue, rules: ReportRules) -> DataFrame:
-    """Add to ``personal_parts`` the one part that depends on everyone: the generation."""
+def describe_careers(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """``summarise_actors`` with their ``hits``: all of a profile that needs no other actor."""
     acting = acting_credits(catalogue.credits, rules.acting_categories)
-    members = cohort_members(catalogue.people, acting, rules.unknown_cohort)
-    profiles = with_generation(parts, members, rules.list_length)
-    return profiles.select("nconst", *PROFILE_COLUMNS, "cohort", "n_rated", "total_tenths")
+    hits = list_hits(acting, catalogue.ratings, rules.list_length)
+    return summarise_actors(catalogue, rules).join(hits, "nconst", "left")
 
 
 def build_profiles(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """``PROFILE_COLUMNS`` of every summarised actor who has a co-star.
+    """``STORED_COLUMNS`` of every actor with a complete summary and a co-star.
 
-    The cohort and the exact rating totals come along, for printing and refreshing the profiles.
+    The careers are saved, because the generations are ranked by the same credit counts.
     """
+    careers = materialise(describe_careers(catalogue, rules))
     acting = acting_credits(catalogue.credits, rules.acting_categories)
-    return complete_profiles(personal_parts(catalogue, acting, rules), catalogue, rules)
+    parts = careers.where(is_complete()).join(list_costars(count_pairings(acting)), "nconst")
+    return with_generation(parts, careers, rules.list_length).select(*STORED_COLUMNS)
 
 
 @query
@@ -149,7 +148,8 @@ def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def actor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's name, age, credit count, active years and mean rating."""
-    return summarise_actors(DataFolder(spark, data_dir)).select("nconst", *SUMMARY_COLUMNS)
+    summaries = summarise_actors(DataFolder(spark, data_dir))
+    return summaries.where(is_complete()).select("nconst", *SUMMARY_COLUMNS)
 
 
 @query

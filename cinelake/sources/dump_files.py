@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import lookup_summary
+from cinelake.session import session_with
 from cinelake.sources.scratch import materialise
 
 # A gzip file is written and read by one task, so a long file is restored in pieces: about one per
@@ -43,23 +44,21 @@ def write_dump(
         .where(F.col("own.line_no") > F.col("header.line_no"))
         .select("file", "piece", "header.*")
     )
-    compression = "gzip" if gzipped else "none"
-    _write_pieces(pieces.unionByName(repeated_headers), folder, compression, shuffle=True)
+    gathered = pieces.unionByName(repeated_headers).repartition("file", "piece")
+    in_order = gathered.sortWithinPartitions("file", "piece", "line_no").drop("line_no")
+    _write_pieces(in_order, folder, "gzip" if gzipped else "none")
 
 
 def unpack_dump(spark: SparkSession, gzip_folder: str, text_folder: str) -> None:
     """Decompress each ``*.gz`` file into a plain one with the same lines, replacing earlier output.
 
-    Nothing is shuffled. Plain text can be split, so every later step is parallel within a file.
+    The lines stream through, neither shuffled nor sorted: with a writer open for each of a task's
+    files, Spark has no need to. Plain text can be split, so later steps are parallel within a file.
     """
+    spark = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2**31 - 1})
     text = spark.read.text(gzip_folder, recursiveFileLookup=True, pathGlobFilter="*.gz")
-    pieces = text.select(
-        _file_name().alias("file"),
-        _piece().alias("piece"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("raw_line"),
-    )
-    _write_pieces(pieces, text_folder, "none", shuffle=False)
+    pieces = text.select(_file_name().alias("file"), _piece().alias("piece"), "value")
+    _write_pieces(pieces, text_folder, "none")
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +98,8 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_pieces(pieces: DataFrame, folder: str, compression: str, *, shuffle: bool) -> None:
-    gathered = pieces.repartition("file", "piece") if shuffle else pieces
-    in_order = gathered.sortWithinPartitions("file", "piece", "line_no").drop("line_no")
-    in_order.write.mode("overwrite").partitionBy("file", "piece").text(folder, compression)
+def _write_pieces(pieces: DataFrame, folder: str, compression: str) -> None:
+    pieces.write.mode("overwrite").partitionBy("file", "piece").text(folder, compression)
 
 
 def _after_headers(text: DataFrame) -> DataFrame:
