@@ -7,17 +7,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from cinelake.plans.basics.credits import acting_credits
+from cinelake.plans.editions.merge import merge_edition, read_edition
+from cinelake.plans.ingest import landed
 from cinelake.plans.ingest.archive import archive_delivery
 from cinelake.plans.ingest.load import LoadRules, load_delivery
+from cinelake.plans.insights.feed import HISTORY_TABLE, rating_versions
+from cinelake.plans.insights.sketches import SKETCH_TABLE, sketch_actors
+from cinelake.plans.quality.quarantine import quarantine
 from cinelake.plans.reports.lines import ranking_lines, write_profile_report
 from cinelake.plans.reports.profiles import DEFAULT_RULES, ReportRules
 from cinelake.registry import all_queries
 from cinelake.session import build_session
 from cinelake.sources.catalogue import DataFolder
+from cinelake.sources.dump_files import watch_dump
 from cinelake.sources.folders import Folder
 from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, READINGS, TITLES
+from cinelake.sources.scratch import scratch_scope
 from cinelake.sources.warehouse import Warehouse
 from cinelake.streaming.credits import ActorTotals, CostarLinks
+from cinelake.streaming.dumps import DumpLoader
 from cinelake.streaming.rankings import BestTitles, TopActors, TopGenres
 from cinelake.streaming.ratings import CurrentRatings, DailyActivity, RatingJumps
 
@@ -32,6 +41,12 @@ _STREAMS = {
     "daily-activity": (DailyActivity, READINGS, [TITLES]),
     "rating-jumps": (RatingJumps, READINGS, []),
 }
+_LOADERS = {
+    "load-titles": TITLES,
+    "load-ratings": RATINGS,
+    "load-credits": CREDITS,
+    "load-people": PEOPLE,
+}
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -50,6 +65,30 @@ def archive(args: argparse.Namespace) -> None:
     archive_delivery(args.delivery, DataFolder(_session(args), args.data))
 
 
+def reconcile(args: argparse.Namespace) -> None:
+    """Compare the landed text with the stored tables, without changing either."""
+    warehouse = _warehouse(args)
+    landed.reconcile(landed.expose_landing(warehouse, args.landing), warehouse.catalogue()).show()
+
+
+def merge(args: argparse.Namespace) -> None:
+    """Merge the edition that is archived in a data folder into the four tables of the warehouse."""
+    warehouse = _warehouse(args)
+    merge_edition(warehouse, read_edition(DataFolder(warehouse.spark, args.data)))
+
+
+def store(args: argparse.Namespace) -> None:
+    """Work out the quarantine, rating history or actor sketches and keep them in the warehouse."""
+    warehouse = _warehouse(args)
+    data = DataFolder(warehouse.spark, args.data)
+    if args.table == "quarantine":
+        quarantine(warehouse, {dataset: data.dump_lines(dataset) for dataset in DATASETS})
+    elif args.table == "rating-history":
+        warehouse.replace(HISTORY_TABLE, rating_versions(data.readings))
+    else:
+        warehouse.replace(SKETCH_TABLE, sketch_actors(acting_credits(data.credits), data.titles))
+
+
 def rankings(args: argparse.Namespace) -> None:
     """Print the top genre per decade, the best title per year and the busiest actors."""
     lines = ranking_lines(_warehouse(args).catalogue(), _rules(args))
@@ -63,11 +102,16 @@ def profiles(args: argparse.Namespace) -> None:
 
 
 def watch(args: argparse.Namespace) -> None:
-    """Feed the Parquet files that arrive in a folder to a streaming job."""
-    job_type, schema, fixed = _STREAMS[args.job]
+    """Feed a folder's new files to a streaming job: dumps to a loader, Parquet to any other."""
     warehouse = _warehouse(args)
-    job = job_type(warehouse.spark, args.home, *map(warehouse.catalogue().table, fixed))
-    stream = warehouse.spark.readStream.schema(schema).parquet(args.inbox)
+    spark = warehouse.spark
+    if dataset := _LOADERS.get(args.job):
+        job = DumpLoader(spark, args.home, dataset, f"{warehouse.location}/{dataset.name}_arrivals")
+        stream = watch_dump(spark, args.inbox)
+    else:
+        job_type, schema, fixed = _STREAMS[args.job]
+        job = job_type(spark, args.home, *map(warehouse.catalogue().table, fixed))
+        stream = spark.readStream.schema(schema).parquet(args.inbox)
     if args.every:
         job.start(stream, args.every).awaitTermination()
     else:
@@ -94,7 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cinelake").setLevel(logging.INFO)
-    args.command(args)
+    with scratch_scope():
+        args.command(args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     spark.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
     )
-    warehouse = argparse.ArgumentParser(add_help=False, parents=[spark])
+    warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the typed tables")
     warehouse.add_argument("--database", default="cinelake", help="their database in the catalog")
     report = argparse.ArgumentParser(add_help=False, parents=[warehouse])
@@ -110,13 +155,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--list-length", type=int, default=DEFAULT_RULES.list_length)
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--delivery", required=True, help="has a folder of *.gz per dataset")
-    data = argparse.ArgumentParser(add_help=False, parents=[spark])
+    data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of <table>.parquet")
 
     parser = argparse.ArgumentParser(prog="cinelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        parents = (spark, *parents)
         subparser = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
@@ -129,10 +175,14 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-all-rows", action="store_true", help="also store repeated ids and rows without one"
     )
     add(archive, delivery, data)
+    add(reconcile, warehouse).add_argument("--landing", required=True, help="the unpacked text")
+    add(merge, warehouse, data)
+    storing = add(store, warehouse, data)
+    storing.add_argument("table", choices=("quarantine", "rating-history", "actor-sketches"))
     add(rankings, report)
     add(profiles, report).add_argument("--output", required=True, help="a new folder")
     watching = add(watch, warehouse)
-    watching.add_argument("job", choices=_STREAMS)
+    watching.add_argument("job", choices=_STREAMS | _LOADERS)
     watching.add_argument("--inbox", required=True, help="folder in which the files arrive")
     watching.add_argument("--home", required=True, help="folder of the job's tables and checkpoint")
     watching.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")

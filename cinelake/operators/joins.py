@@ -36,6 +36,11 @@ def _marker(key: str, how: str) -> Column:
     return F.when(F.isnull(key), _FILTERING_JOINS.index(how)).otherwise(-1)
 
 
+def replace_keys(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """``newer``, and those ``rows`` whose key it lacks."""
+    return lookup(rows, newer.select(key).distinct(), key, "left_anti").unionByName(newer)
+
+
 def broadcast_if_small(table: Saved) -> DataFrame:
     """The saved rows, marked for broadcast if their measured count and size allow it.
 

@@ -1,35 +1,18 @@
-"""Bringing the tables that are derived from the catalogue up to date with a later edition."""
-
-from collections.abc import Mapping
-from functools import reduce
+"""Bringing the actors' stored mean ratings up to date with a later edition."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.concurrency import map_concurrently
 from cinelake.functions.ratings import mean_of_totals, tenths
 from cinelake.operators.joins import lookup
-from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, credited_as
-from cinelake.plans.editions.merge import (
-    LATER_EDITION,
-    LOADED_EDITION,
-    revise_catalogue,
-    stored_copy,
-)
-from cinelake.plans.reports.profiles import (
-    DEFAULT_RULES,
-    PROFILE_COLUMNS,
-    ReportRules,
-    build_profiles,
-    complete_profiles,
-    personal_parts,
-    total_ratings,
-)
+from cinelake.plans.basics.credits import acting_credits
+from cinelake.plans.editions.merge import LATER_EDITION, stored_copy
+from cinelake.plans.reports.profiles import total_ratings
 from cinelake.registry import query
-from cinelake.sources.catalogue import Catalogue, DataFolder
+from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.dump_rows import revised_rows
 from cinelake.sources.keyed_table import KeyedTable
-from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES, Dataset
+from cinelake.sources.schemas import RATINGS
 from cinelake.sources.scratch import materialise
 
 
@@ -83,82 +66,6 @@ def apply_ratings(
     )
 
 
-def revise_profiles(
-    stored: DataFrame,
-    catalogue: Catalogue,
-    revisions: Mapping[Dataset, DataFrame],
-    rules: ReportRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The profiles of the revised catalogue, made from the ``stored`` ones of ``catalogue``.
-
-    Only the people who are revised, or who act or acted in a revised title, are profiled again.
-    Everyone else keeps their personal parts, and just gets the new leaders of their generation.
-    """
-    revised = revise_catalogue(catalogue, revisions)
-    acting = acting_credits(revised.credits, rules.acting_categories)
-    titles = _all_ids("tconst", [revisions[dataset] for dataset in (TITLES, RATINGS, CREDITS)])
-    old_credits = lookup(catalogue.credits, titles, "tconst", "left_semi")
-    casts = acting_credits(old_credits.unionByName(revisions[CREDITS]), rules.acting_categories)
-    affected = materialise(_all_ids("nconst", [casts, revisions[PEOPLE]]))
-
-    credits = revised.credits.where(credited_as(rules.acting_categories))
-    their_credits = materialise(
-        lookup(credits, affected, "nconst", "left_semi").select(*ROLE_COLUMNS)
-    )
-    their_casts = materialise(
-        lookup(acting, _all_ids("tconst", [their_credits]), "tconst", "left_semi")
-    )
-    redone = personal_parts(revised.replacing(CREDITS, their_credits), their_casts, rules)
-    kept = stored.join(affected, "nconst", "left_anti").drop("generation")
-    return complete_profiles(kept.unionByName(redone), revised, rules)
-
-
-def _all_ids(column: str, tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [table.select(column) for table in tables]).distinct()
-
-
-def merge_profiles(table: KeyedTable, profiles: DataFrame, edition: int) -> DataFrame:
-    """Make the stored profiles equal ``profiles``, writing only those that differ.
-
-    Returns one row per person in either, with the ``action`` taken, the ``changed_columns`` of an
-    update, and the credit count and mean rating that are stored afterwards.
-    """
-    old, new = F.col("old"), F.col("new")
-
-    def is_equal(column: str) -> Column:
-        if column == "mean_rating":
-            old_total, new_total = (row["total_tenths"].cast("decimal(19,0)") for row in (old, new))
-            return old_total * new["n_rated"] == new_total * old["n_rated"]
-        return old[column].eqNullSafe(new[column])
-
-    differing = F.concat_ws(",", *[F.when(~is_equal(name), name) for name in PROFILE_COLUMNS])
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "deleted")
-        .when(F.col("differing") != "", "updated")
-        .otherwise("unchanged")
-    )
-    stored = table.read(edition - 1).select("nconst", F.struct("*").alias("old"))
-    outcomes = materialise(
-        stored.join(profiles.select("nconst", F.struct("*").alias("new")), "nconst", "full")
-        .withColumn("differing", differing)
-        .withColumn("action", action)
-        .select(
-            "nconst",
-            "action",
-            F.when(F.col("action") == "updated", F.col("differing")).alias("changed_columns"),
-            F.when(F.col("action") != "unchanged", new).alias("new"),
-        )
-    )
-    table.merge(
-        outcomes.where(new.isNotNull()).select("new.*"),
-        edition,
-        deleted=outcomes.where(F.col("action") == "deleted"),
-    )
-    merged = table.read(edition).select("nconst", "n_credits", "mean_rating")
-    return outcomes.drop("new").join(merged, "nconst", "left")
-
-
 @query
 def refresh_actor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored mean ratings after a ratings dump, for just the actors that it touches."""
@@ -168,17 +75,3 @@ def refresh_actor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = stored_copy(data.ratings.select("tconst", "averagerating"), "tconst")
     revised = revised_rows(data.dump_lines(RATINGS), RATINGS)
     return apply_ratings(actor_totals, ratings, acting, revised, LATER_EDITION)
-
-
-@query
-def refresh_actor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all four later dumps and merge the changes they cause into the stored profiles."""
-    data = DataFolder(spark, data_dir)
-    table = stored_copy(build_profiles(data), "nconst")
-
-    def read_revision(dataset: Dataset) -> tuple[Dataset, DataFrame]:
-        return dataset, materialise(revised_rows(data.dump_lines(dataset), dataset))
-
-    revisions = dict(map_concurrently(spark, read_revision, DATASETS))
-    profiles = revise_profiles(table.read(LOADED_EDITION), data, revisions)
-    return merge_profiles(table, profiles, LATER_EDITION)

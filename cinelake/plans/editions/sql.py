@@ -3,7 +3,7 @@
 from cinelake.plans.basics.sql import ACTING_CREDITS
 from cinelake.plans.ingest.sql import latest_rows
 from cinelake.plans.reports.profiles import PROFILE_COLUMNS
-from cinelake.plans.reports.sql import PROFILES
+from cinelake.plans.reports.sql import PROFILES, RANKING_LINES
 from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES, Dataset
 
 
@@ -69,12 +69,26 @@ _DIFFERING_COLUMNS = ", ".join(
     for name in PROFILE_COLUMNS
 )
 
+
+def _earlier_and_later(report: str) -> str:
+    return f"""
+    WITH {", ".join(f"revised_{dataset.name} AS ({_revised(dataset)})" for dataset in DATASETS)},
+    earlier AS ({report}),
+    later AS (
+        WITH {", ".join(f"{dataset.name} AS (FROM revised_{dataset.name})" for dataset in DATASETS)}
+        {report})
+    """
+
+
+RANKING_MOVES = f"""
+{_earlier_and_later(RANKING_LINES)}
+SELECT section, subject, earlier.pos AS old_pos, earlier.line AS old_line,
+       later.pos AS new_pos, later.line AS new_line
+FROM earlier FULL JOIN later USING (section, subject)
+"""
+
 PROFILE_CHANGES = f"""
-WITH {", ".join(f"revised_{dataset.name} AS ({_revised(dataset)})" for dataset in DATASETS)},
-earlier AS ({PROFILES}),
-later AS (
-    WITH {", ".join(f"{dataset.name} AS (FROM revised_{dataset.name})" for dataset in DATASETS)}
-    {PROFILES})
+{_earlier_and_later(PROFILES)}
 SELECT coalesce(earlier.nconst, later.nconst) AS nconst,
        CASE WHEN earlier.nconst IS NULL THEN 'inserted' WHEN later.nconst IS NULL THEN 'deleted'
             WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'unchanged' END AS action,

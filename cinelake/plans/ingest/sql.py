@@ -80,6 +80,26 @@ LOADED_COLUMN_COUNTS = f"WITH {_LOADED_TABLES} " + " UNION ALL ".join(
     for ordinal, name in enumerate(dataset.columns)
 )
 
+LANDED_FILE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{dataset.name}' AS table_name, file_name, count(*) AS n_rows,
+               count(DISTINCT {dataset.id_column}) AS n_ids,
+               {" + ".join(f"count(*) - count({name})" for name in dataset.columns)} AS n_nulls
+        FROM ({typed_body(dataset)}) WHERE NOT is_blank GROUP BY file_name"""
+    for dataset in DATASETS
+)
+
+LANDED_VERSUS_STORED = f"WITH {_LOADED_TABLES} " + " UNION ALL ".join(
+    f"""SELECT *, n_only_landed + n_only_stored = 0 AS in_sync FROM (
+        SELECT '{dataset.name}' AS dataset, '{stage}' AS stage,
+            (SELECT count(*) FROM {landed}) AS n_landed,
+            (SELECT count(*) FROM {stored}) AS n_stored,
+            (SELECT count(*) FROM (FROM {landed} EXCEPT ALL FROM {stored})) AS n_only_landed,
+            (SELECT count(*) FROM (FROM {stored} EXCEPT ALL FROM {landed})) AS n_only_stored)"""
+    for dataset in DATASETS
+    for landed in [dataset.table_name]
+    for stage, stored in [("before", dataset.name), ("after", landed)]
+)
+
 REPORTS_FROM_DUMPS = f"""
 WITH {", ".join(f"{dataset.name} AS ({latest_rows(dataset)})" for dataset in DATASETS)}
 SELECT report, subject, line FROM ({RANKING_LINES})

@@ -5,10 +5,11 @@ as Parquet rather than as RDD checkpoints, so that later plans can prune their c
 their true size.
 """
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinelake.sources.folders import OwnFolder
 
-_SCOPED_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,24 +37,26 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder on shared storage."""
     folder = OwnFolder(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    _SCOPED_FOLDERS.get([]).append(folder)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     return folder
 
 
+def clean_up_later(action: Callable[[], None]) -> None:
+    """Run ``action`` when the current ``scratch_scope`` ends or, without one, the application."""
+    scope = _SCOPE.get()
+    (scope.callback if scope else atexit.register)(action)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for long-lived applications.
+    """Remove the scratch folders and databases made inside the block when it ends.
 
     DataFrames that were built inside the block must not be used after it.
     """
-    folders: list[OwnFolder] = []
-    token = _SCOPED_FOLDERS.set(folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
-    finally:
-        _SCOPED_FOLDERS.reset(token)
-        for folder in folders:
-            folder.remove()
 
 
 @dataclass(frozen=True)

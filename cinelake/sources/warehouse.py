@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelake.concurrency import map_concurrently
+from cinelake.operators.joins import replace_keys
 from cinelake.sources.catalogue import Catalogue, DataFolder
 from cinelake.sources.folders import Folder
+from cinelake.sources.keyed_table import KeyedTable
 from cinelake.sources.schemas import DATASETS, Dataset
-from cinelake.sources.scratch import scratch_folder
+from cinelake.sources.scratch import clean_up_later, scratch_folder
 
 
 class Warehouse:
@@ -30,8 +33,32 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse of its own, for a run that must not touch anyone else's tables."""
-        return cls(spark, f"cinelake_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse").path)
+        """An empty warehouse of its own, for a run that must not touch anyone else's tables.
+
+        Its database is dropped together with the rest of the run's scratch space.
+        """
+        context, database = spark.sparkContext, f"cinelake_{uuid.uuid4().hex}"
+        warehouse = cls(spark, database, scratch_folder(spark, "warehouse").path)
+
+        def drop() -> None:
+            if context._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+                for dataset in DATASETS:
+                    spark.catalog.dropTempView(warehouse.view_name(dataset.name))
+
+        clean_up_later(drop)
+        return warehouse
+
+    @classmethod
+    def copy_of(cls, folder: DataFolder) -> "Warehouse":
+        """A scratch warehouse with copies of a data folder's four tables, free to be changed."""
+        warehouse = cls.scratch(folder.spark)
+
+        def copy(dataset: Dataset) -> None:
+            warehouse.replace(dataset.table_name, folder.table(dataset))
+
+        map_concurrently(folder.spark, copy, DATASETS)
+        return warehouse
 
     @classmethod
     def over(cls, folder: DataFolder, datasets: tuple[Dataset, ...] = DATASETS) -> "Warehouse":
@@ -44,20 +71,40 @@ class Warehouse:
     def full_name(self, name: str) -> str:
         return f"{self.database}.{_identifier(name)}"
 
+    def view_name(self, name: str) -> str:
+        return f"{self.database}_{_identifier(name)}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
     def catalogue(self) -> Catalogue:
-        """The four typed tables, read by name."""
+        """The four typed tables, read by name, with the editions merged since they were loaded."""
 
         def open_table(dataset: Dataset) -> DataFrame:
-            name = dataset.table_name
-            if not self.spark.catalog.tableExists(self.full_name(name)):
-                self.attach(name, dataset.schema, f"{self.location}/{name}")
-            return self.table(name)
+            loaded, revisions = self._loaded(dataset), self._revisions(dataset)
+            if revisions.latest_version is None:
+                return loaded
+            return replace_keys(loaded, revisions.read(), dataset.id_column)
 
         return Catalogue(open_table)
 
+    def revise(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Let ``rows`` stand for all rows of their ids in ``catalogue``, until the next load."""
+        self._loaded(dataset)
+        revisions = self._revisions(dataset)
+        revisions.merge(rows, (revisions.latest_version or 0) + 1)
+
+    def _loaded(self, dataset: Dataset) -> DataFrame:
+        name = dataset.table_name
+        if not self.spark.catalog.tableExists(self.full_name(name)):
+            self.attach(name, dataset.schema, f"{self.location}/{name}")
+        return self.table(name)
+
+    def _revisions(self, dataset: Dataset) -> KeyedTable:
+        """They lie inside the table's folder, where its scans skip them and a reload ends them."""
+        path = f"{self.location}/{dataset.table_name}/_revisions"
+        return KeyedTable(self.spark, path, dataset.schema, dataset.id_column)
+
     def attach(self, name: str, schema: StructType, path: str) -> None:
         """Give a name to Parquet files that already exist."""
         files = Folder(self.spark, path)
@@ -67,7 +114,7 @@ class Warehouse:
 
     def expose(self, name: str, rows: DataFrame) -> DataFrame:
         """Let this session's SQL read ``rows`` as the view ``<database>_<name>``."""
-        view = f"{self.database}_{_identifier(name)}"
+        view = self.view_name(name)
         rows.createOrReplaceTempView(view)
         return self.spark.table(view)
 

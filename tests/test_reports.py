@@ -4,16 +4,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from cinelake import cli
 from cinelake.plans.basics.people import person_ages_and_cohorts
 from cinelake.plans.basics.titles import rated_titles
+from cinelake.plans.ingest import load
 from cinelake.plans.quality.consistency import actors_without_profile
+from cinelake.plans.quality.quarantine import QUARANTINE_TABLE
 from cinelake.plans.reports import costars, lines, profiles, rankings
 from cinelake.plans.reports.profiles import ReportRules
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.schemas import PEOPLE
+from cinelake.sources.schemas import CREDITS, PEOPLE
 from cinelake.sources.warehouse import Warehouse
 from tests.catalogues import credits_of, write_gzip, write_tables
 from tests.compare import physical_plan, rows_of, sorted_rows
@@ -108,9 +109,10 @@ def test_profiles_command_finds_the_tables_without_a_metastore(home, tmp_path):
     assert sorted(written) == PROFILE_LINES
 
 
-def test_profiles_command_refuses_an_existing_folder(home, tmp_path):
+def test_profiles_command_refuses_an_existing_folder_before_any_work(home, tmp_path, monkeypatch):
+    monkeypatch.delattr(lines, "profile_lines")
     (tmp_path / "earlier.txt").write_text("keep me")
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         cli.main(["profiles", *stored(home), f"--output={tmp_path}"])
     assert (tmp_path / "earlier.txt").read_text() == "keep me"
 
@@ -141,6 +143,68 @@ def test_watch_command_catches_up_with_a_folder(home, tmp_path, capsys):
         assert "|1|n1|Ann|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_merged_edition_shows_in_the_profiles_until_the_next_ingest(spark, home, tmp_path):
+    def profile_lines(folder: str, database: str) -> list[str]:
+        cli.main(["profiles", *stored(tmp_path, database), f"--output={tmp_path}/{folder}"])
+        parts = tmp_path.glob(f"{folder}/part-*")
+        return sorted("".join(part.read_text() for part in parts).splitlines())
+
+    for name in DELIVERY:
+        revised = ["n3\tCyril\t\\N\t\\N\tactor\tt3", "n1\tcut short"] if name == PEOPLE.name else []
+        write_gzip(tmp_path / "later" / name / "all.tsv.gz", ["header", *revised])
+    warehouse, data = stored(tmp_path, "merged"), f"--data={tmp_path}/data"
+    ingest = ["ingest", *warehouse, f"--delivery={home}/delivery", f"--landing={tmp_path}/text"]
+    cli.main(ingest)
+    cli.main(["archive", f"--delivery={tmp_path}/later", data])
+    for _ in range(2):
+        cli.main(["merge", *warehouse, data])
+    renamed = [line.replace("(Cy,", "(Cyril,") for line in PROFILE_LINES]
+    assert profile_lines("merged", "a_later_session") == renamed != PROFILE_LINES
+    cli.main(ingest)
+    assert profile_lines("reloaded", "merged") == PROFILE_LINES
+
+    cli.main(["store", "quarantine", *warehouse, data])
+    assert rows_of(spark.table(f"merged.{QUARANTINE_TABLE}").select("reason")) == [("field_count",)]
+
+
+@pytest.mark.parametrize(
+    ("step", "folder"),
+    [("land_dump", "text/title_principals"), ("load_dump", "tables/title_principals_parquet")],
+)
+def test_a_run_that_stops_halfway_gives_the_same_tables_and_reports_when_rerun(
+    spark, home, tmp_path, monkeypatch, step, folder
+):
+    def die_in_the_credits(where, dataset, *arguments):
+        result = whole_step(where, dataset, *arguments)
+        if dataset is CREDITS:
+            next((tmp_path / folder).rglob("part-*")).write_text("cut off, made up for the test")
+            (tmp_path / folder / "_temporary").mkdir()
+            raise OSError("machine lost")
+        return result
+
+    whole_step, warehouse = getattr(load, step), Warehouse(spark, step, f"{tmp_path}/tables")
+    places = warehouse, f"{home}/delivery", f"{tmp_path}/text"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(load, step, die_in_the_credits)
+        load.report_on_delivery(*places, f"{tmp_path}/report")
+    counts = load.load_delivery(*places).where("ordinal = 0").select("table_name", "n_rows")
+    delivered = {f"{name}_parquet": len(rows) for name, rows in DELIVERY.items()}
+    assert dict(rows_of(counts)) == delivered
+    reports = sorted_rows(load.report_on_delivery(*places, f"{tmp_path}/report"))
+    assert [line for report, _, line in reports if report == "actor_profile"] == PROFILE_LINES
+
+
+def test_reconcile_command_shows_the_landed_rows_that_were_not_kept(home, capsys):
+    cli.main(["reconcile", *stored(home, "reconciled"), f"--landing={home}/text"])
+    assert "|title_ratings|9|8|1|0|false|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_watch_command_loads_dumps_into_the_warehouse(spark, home, tmp_path):
+    places = [f"--inbox={home}/delivery/title_ratings", f"--home={tmp_path}/job"]
+    cli.main(["watch", "load-ratings", *stored(tmp_path, "arriving"), *places])
+    assert spark.read.parquet(f"{tmp_path}/tables/title_ratings_arrivals").count() == 9
+
+
 def test_landed_text_stays_open_to_sql(spark, home):
     assert spark.sql("SELECT count(*) FROM by_hand_title_ratings").first()[0] == 9
     assert spark.sql("SELECT count(*) FROM by_hand.title_ratings_parquet").first()[0] == 8
@@ -201,13 +265,14 @@ def test_plans_prune_columns_push_filters_and_cut_lists_before_the_shuffle(spark
     assert "TakeOrderedAndProject" in top_actors
     assert "In(category, [actor,actress,self])" in top_actors
     assert "ReadSchema: struct<nconst:string,category:string>" in top_actors
-    profile = physical_plan(profiles.actor_profile(spark, data_dir))
+    careers = profiles.describe_careers(DataFolder(spark, data_dir))
+    profile = physical_plan(careers) + physical_plan(profiles.actor_profile(spark, data_dir))
     assert "row_number(), 10, Partial" in profile
     assert "Python" not in profile and "characters" not in profile
 
 
 def test_totals_and_hits_share_one_shuffle_of_the_credits(spark, spark_settings, data_dir):
     with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        profile = profiles.actor_profile(spark, data_dir)
-        assert len(profile.collect()) == 3
-    assert "ReusedExchange [nconst" in physical_plan(profile)
+        careers = profiles.describe_careers(DataFolder(spark, data_dir))
+        assert len(careers.collect()) == 5
+    assert "ReusedExchange [nconst" in physical_plan(careers)

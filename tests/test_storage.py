@@ -7,19 +7,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.plans.editions.merge import revise_catalogue, stored_copy, upsert_rows
-from cinelake.plans.editions.refresh import apply_ratings, merge_profiles, revise_profiles
+from cinelake.plans.editions.merge import read_edition, revise_catalogue, stored_copy, upsert_rows
+from cinelake.plans.editions.profiles import refresh_profiles
+from cinelake.plans.editions.refresh import apply_ratings
 from cinelake.plans.ingest.tables import PARTITIONED_TITLES, reload_decade, store_by_decade
+from cinelake.plans.reports.costars import count_pairings
 from cinelake.plans.reports.profiles import build_profiles, total_ratings
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.dump_rows import revised_rows
 from cinelake.sources.folders import OwnFolder
 from cinelake.sources.keyed_table import KeyedTable
 from cinelake.sources.schemas import CREDITS, DATASETS, PEOPLE, RATINGS, TITLES
 from cinelake.sources.scratch import save, scratch_scope, shared_root
 from cinelake.sources.warehouse import Warehouse
 from tests.catalogues import credits_of, frame, write_tables
-from tests.compare import sorted_rows
+from tests.compare import physical_plan, sorted_rows
 
 PAIRS = "key string, value int"
 
@@ -105,6 +106,50 @@ def test_many_merges_are_folded_into_a_new_full_copy(spark, table):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("change", [KeyedTable.append, KeyedTable.merge])
+def test_tiny_batches_never_copy_the_table_and_leave_few_folders(spark, tmp_path, change):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", max_changes=6)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "1 AS value"), 0)
+    for version in range(1, 33):
+        change(table, frame(spark, [(f"new{version}", 2)], PAIRS), version)
+        assert len(list(tmp_path.iterdir())) <= 8
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert (table.read(31).count(), table.read().count()) == (50_031, 50_032)
+    with pytest.raises(LookupError, match="no longer kept"):
+        table.read(3)
+
+
+def test_folding_keeps_removals_and_only_the_writer_retires_folders(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), PAIRS, "key", max_changes=2)
+
+    open_table().replace(spark.range(50_000).selectExpr("string(id) AS key", "1 AS value"), 0)
+    for version in range(1, 5):
+        gone = frame(spark, [(str(version),)], PAIRS)
+        open_table().merge(frame(spark, [("0", version)], PAIRS), version, deleted=gone)
+    assert sorted_rows(open_table().read().where("int(key) < 6")) == [("0", 4), ("5", 1)]
+    # The first merge and the first fold fell out of use only after their writers were gone.
+    assert len(open_table().superseded()) == 2
+
+
+@pytest.mark.parametrize("n_keys", [1, 100])
+def test_reading_some_keys_pushes_their_ranges_into_the_scan(spark, spark_settings, n_keys):
+    table = stored_copy(spark.range(1000).selectExpr("format_string('k%03d', id) AS key"), "key")
+    wanted = [(f"k{500 + n}",) for n in range(n_keys)]
+    with spark_settings({"spark.sql.maxMetadataStringLength": "10000"}):
+        found = table.read(only=frame(spark, wanted, "key string"))
+        assert "GreaterThanOrEqual(key,k500)" in physical_plan(found)
+    assert sorted_rows(found) == wanted
+
+
+def test_a_scratch_warehouse_goes_with_its_scope_but_not_the_files_it_named(spark, awkward_dir):
+    with scratch_scope():
+        warehouse = Warehouse.over(DataFolder(spark, awkward_dir))
+        n_titles = warehouse.catalogue().titles.count()
+    assert not spark.catalog.databaseExists(warehouse.database)
+    assert DataFolder(spark, awkward_dir).titles.count() == n_titles
+
+
 def test_upserting_the_same_rows_again_writes_nothing(spark):
     table = stored_copy(frame(spark, [("a", None), ("b", 2), ("c", 3)], PAIRS), "key")
     revised = frame(spark, [("a", None), ("b", None), ("d", 4)], PAIRS)
@@ -129,10 +174,10 @@ def test_applying_the_same_ratings_again_changes_no_mean(spark):
 
 def test_merged_profiles_equal_those_of_the_revised_catalogue(spark, awkward_dir):
     data = DataFolder(spark, awkward_dir)
-    revisions = {dataset: revised_rows(data.dump_lines(dataset), dataset) for dataset in DATASETS}
+    revisions = read_edition(data)
     fresh = save(build_profiles(revise_catalogue(data, revisions))).rows
     table = stored_copy(build_profiles(data), "nconst")
-    first, rerun = (sorted_rows(merge_profiles(table, fresh, 1)) for _ in range(2))
+    first, rerun = (sorted_rows(refresh_profiles(table, data, revisions, 1)) for _ in range(2))
     assert first == rerun
     assert sorted_rows(table.read()) == sorted_rows(fresh)
 
@@ -158,7 +203,7 @@ def test_a_small_edition_reaches_everyone_whose_profile_it_changes(spark, tmp_pa
     }
     revisions = {dataset: frame(spark, rows, dataset.schema) for dataset, rows in edition.items()}
     table = stored_copy(build_profiles(data), "nconst")
-    outcomes = merge_profiles(table, revise_profiles(table.read(), data, revisions), 1)
+    outcomes = refresh_profiles(table, data, revisions, 1)
     assert sorted_rows(outcomes.select("nconst", "action", "changed_columns")) == [
         ("a", "updated", "generation,costars"),
         ("b", "deleted", None),
@@ -170,3 +215,37 @@ def test_a_small_edition_reaches_everyone_whose_profile_it_changes(spark, tmp_pa
         ("h", "updated", "age"),
         ("x", "inserted", None),
     ]
+
+
+def test_editions_in_a_row_keep_every_stored_column_and_pair_only_recast_titles(
+    spark, tmp_path, monkeypatch
+):
+    casts = {"t0": ["a", "b"]} | {f"t{n}": ["host", f"guest{n}"] for n in range(1, 30)}
+    people = [("a", "a", 1859, 1919), *((name, name, 1960) for name in ("b", "host", "guest1"))]
+    folder = write_tables(
+        tmp_path,
+        title_basics=list(zip(casts)),
+        title_ratings=[(title, Decimal(5)) for title in casts],
+        title_principals=credits_of(casts),
+        name_basics=people,
+    )
+    editions = [
+        {PEOPLE: [("a", "a", 1860, 1920)]},
+        {PEOPLE: [("guest2", "known at last", 1990)]},
+        {CREDITS: credits_of({"t1": ["host", "b", "b"]})},
+    ]
+    paired = set()
+
+    def watched_pairing(acting):
+        paired.update(row.tconst for row in acting.collect())
+        return count_pairings(acting)
+
+    monkeypatch.setattr("cinelake.plans.editions.profiles.count_pairings", watched_pairing)
+    catalogue = DataFolder(spark, folder)
+    table = stored_copy(build_profiles(catalogue), "nconst")
+    for number, edition in enumerate(editions, 1):
+        revisions = {each: frame(spark, edition.get(each, []), each.schema) for each in DATASETS}
+        refresh_profiles(table, catalogue, revisions, number)
+        catalogue = revise_catalogue(catalogue, revisions)
+        assert sorted_rows(table.read()) == sorted_rows(build_profiles(catalogue))
+    assert paired == {"t1"}
