@@ -59,6 +59,8 @@ def spark_settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A generated catalogue of about 5,000 titles and 30,000 credits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
