@@ -230,7 +230,8 @@ def _find_furniture(tree: PageTree) -> list[bool]:
         in_article = is_header and _is_named_content(elements[parent])
         in_own_header.append(in_own_header[parent] or (in_article and not is_furniture[parent]))
         is_headline = element.tag in HEADINGS and in_own_header[number]
-        may_wrap = element.tag == "form" or (n_titles[number] and element.tag not in _FURNITURE_TAGS)
+        is_titled_box = n_titles[number] and element.tag not in _FURNITURE_TAGS
+        may_wrap = is_titled_box or element.tag == "form"
         is_wrapper = n_mains[number] or (may_wrap and chars[number] > 0.9 * chars[0])
         is_marked = is_furniture[parent] or (not is_wrapper and _looks_like_furniture(element))
         is_furniture.append(is_marked and not is_headline)

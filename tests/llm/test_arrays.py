@@ -18,7 +18,8 @@ quickly = settings(max_examples=200, deadline=None, database=None)
 @quickly
 @given(TEXTS)
 def test_the_word_stream_holds_the_words_of_each_text(texts):
-    stream = arrays.word_stream(arrays.lower_ascii(Ragged.of_strings(pa.array(["skip", *texts])[1:])))
+    sliced = Ragged.of_strings(pa.array(["skip", *texts])[1:])
+    stream = arrays.word_stream(arrays.lower_ascii(sliced))
     expected = ["".join(f"{word} " for word in words_of(text, True)) + "\n" for text in texts]
     assert stream.to_strings() == expected
 

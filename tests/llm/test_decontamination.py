@@ -51,7 +51,8 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(spark, percent
         for share in range(8)
         for seed in (0, 10, 20)
     ]
-    rows = [(n, f"{prose(99, n % 3)} {leak} {prose(98, n % 2)}".strip()) for n, leak in enumerate(leaks)]
+    texts = (f"{prose(99, n % 3)} {leak} {prose(98, n % 2)}" for n, leak in enumerate(leaks))
+    rows = list(enumerate(map(str.strip, texts)))
     distances = [[(n, by_table(item, text), len(item)) for n, item in items] for _, text in rows]
     expected = [[each for each in row if each[1] <= each[2] * percent // 100] for row in distances]
     tolerance = Tolerance(percent, block_bytes=block_bytes)
@@ -82,7 +83,7 @@ def test_empty_tables(spark):
     for items in ([], [(1, "short")]):
         found = find_benchmark_items(documents(spark, odd_rows()), frame(spark, items, ITEMS))
         assert Counter(rows_of(found.select("contaminated"))) == {(False,): len(odd_rows())}
-    assert drop_contaminated(documents(spark, []), frame(spark, [(1, prose(1))], ITEMS)).count() == 0
+    assert drop_contaminated(documents(spark, []), frame(spark, [(1, prose(1))], ITEMS)).isEmpty()
 
 
 def test_the_sample_is_searched_once_and_without_a_shuffle(spark, sample_dir):

@@ -25,7 +25,7 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more</a>' for n in range(12
         f"<nav><ul>{LINKS}</ul></nav><article>{PARAGRAPHS}</article><footer>{CHATTER}</footer>",
         f"<div><ul>{LINKS}</ul></div><div>{PARAGRAPHS}</div><div>Imprint and terms</div>",
         f'<div class="post">{PARAGRAPHS}</div><div id="userComments">{CHATTER * 30}</div>',
-        f'<div>{PARAGRAPHS}</div><section id="comments"><article>{CHATTER * 30}</article></section>',
+        f'<div>{PARAGRAPHS}</div><section id=comments><article>{CHATTER * 30}</article></section>',
         f'<div class="cookie-notice">{CHATTER}</div><div class="has-sidebar">{PARAGRAPHS}</div>',
         f'<div class="sidebar-layout"><main>{PARAGRAPHS}</main><aside>{CHATTER}</aside></div>',
         f"<form><div><article>{PARAGRAPHS}</article></div></form>",

@@ -13,7 +13,8 @@ TEMPLATES = "license string, text string"
 
 def test_every_standard_notice_is_found_at_any_place_and_as_itself(spark):
     cases = [(name, text, n) for name, text in standard_notices() for n in (0, 5, 14, 31)]
-    rows = [(k, f"{prose(k, n)}\n{text.upper()}. {prose(1, n)}") for k, (_, text, n) in enumerate(cases)]
+    texts = (f"{prose(len(text), n)}\n{text.upper()}. {prose(1, n)}" for _, text, n in cases)
+    rows = list(enumerate(texts))
     found = sorted_rows(scan_licenses(documents(spark, rows)).drop("matches"))
     assert found == [(k, [name]) for k, (name, _, _) in enumerate(cases)]
 
@@ -36,7 +37,8 @@ def test_matches_equal_plain_containment_in_any_number_of_passes(spark):
     for block_bytes in (500, 10**6):
         found = scan_licenses(documents(spark, rows), table, Matching(block_bytes=block_bytes))
         matches = found.selectExpr("doc_id", "inline(matches)")
-        assert Counter(rows_of(matches.select("doc_id", "license", "containment"))) == Counter(expected)
+        shares = rows_of(matches.select("doc_id", "license", "containment"))
+        assert Counter(shares) == Counter(expected)
 
 
 def test_odd_rows_are_scanned_to_their_end(spark):
@@ -66,7 +68,7 @@ def test_there_are_just_enough_bands():
 
 
 def test_the_sample_has_licenses_exactly_where_it_speaks_of_them(spark, sample_dir):
-    mentions = "regexp_matches(text, 'Licensed under|licensed under the|MIT License|rights reserved')"
+    mentions = "regexp_matches(text, '[Ll]icensed under|MIT License|rights reserved')"
     expected = fetch(sample_dir, f"SELECT doc_id, {mentions} FROM documents ORDER BY 1")
     found = document_licenses(spark, sample_dir).selectExpr("doc_id", "size(licenses) > 0")
     assert sorted_rows(found) == expected

@@ -69,5 +69,5 @@ def test_held_out_labels_are_predicted_without_being_read(spark, sample_dir, tmp
     scores = sorted_rows(quality_classifier.quality_scores(spark, sample_dir))
     assert scores == sorted_rows(quality_classifier.quality_scores(spark, str(tmp_path)))
     truth = dict(fetch(sample_dir, "SELECT doc_id, quality FROM labels"))
-    hits = [truth[n] == predicted for n, held_out, _, predicted in scores if held_out and n in truth]
+    hits = [truth[n] == label for n, held_out, _, label in scores if held_out and n in truth]
     assert np.mean(hits) >= 0.97

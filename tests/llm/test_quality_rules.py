@@ -93,7 +93,7 @@ def test_the_binomial_tail_is_exact(spark):
 
 
 def test_no_rows_give_no_verdicts(spark):
-    assert QualityRules(documents(spark, []), frame(spark, [(1, 1)], LABELS)).verdicts().count() == 0
+    assert QualityRules(documents(spark, []), frame(spark, [(1, 1)], LABELS)).verdicts().isEmpty()
 
 
 def test_the_sample_is_judged_without_python(spark, sample_dir):
