@@ -33,7 +33,7 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 # Words that mark the article, and words that turn a name into a remark on the layout.
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_CONTENT_WORDS = frozenset("article body content entry main post story".split())
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -211,9 +211,9 @@ def _looks_like_furniture(element: Element) -> bool:
 def _find_furniture(tree: PageTree) -> list[bool]:
     """Whether each element is furniture or inside it.
 
-    An element that holds the page's main region only wraps it, whatever it is called, and so does
-    a form or a titled box with nearly all the text.
-    An article keeps the headings of its own header.
+    An element only wraps the article, whatever it is called, if it holds the page's main region, or
+    a title and most of the text. So does a form around nearly everything. An article keeps the
+    headings of its own header.
     """
     elements = tree.elements
     n_mains, chars = list(map(_is_main, elements)), [0] * len(elements)
@@ -230,9 +230,9 @@ def _find_furniture(tree: PageTree) -> list[bool]:
         in_article = is_header and _is_named_content(elements[parent])
         in_own_header.append(in_own_header[parent] or (in_article and not is_furniture[parent]))
         is_headline = element.tag in HEADINGS and in_own_header[number]
-        is_titled_box = n_titles[number] and element.tag not in _FURNITURE_TAGS
-        may_wrap = is_titled_box or element.tag == "form"
-        is_wrapper = n_mains[number] or (may_wrap and chars[number] > 0.9 * chars[0])
+        share = chars[number] / max(chars[0], 1)
+        is_titled = n_titles[number] and element.tag in ("article", "div", "form") and share > 0.5
+        is_wrapper = n_mains[number] or is_titled or (element.tag == "form" and share > 0.9)
         is_marked = is_furniture[parent] or (not is_wrapper and _looks_like_furniture(element))
         is_furniture.append(is_marked and not is_headline)
     return is_furniture

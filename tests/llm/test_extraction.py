@@ -28,9 +28,10 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, more</a>' for n in range(12
         f'<div>{PARAGRAPHS}</div><section id=comments><article>{CHATTER * 30}</article></section>',
         f'<div class="cookie-notice">{CHATTER}</div><div class="has-sidebar">{PARAGRAPHS}</div>',
         f'<div class="sidebar-layout"><main>{PARAGRAPHS}</main><aside>{CHATTER}</aside></div>',
+        f"<div id=sidebar-wrap><h1><img></h1>{PARAGRAPHS}</div><footer>{CHATTER}</footer>",
         f"<form><div><article>{PARAGRAPHS}</article></div></form>",
         f"<div><section><p>{FIRST}<p>{SECOND}</section><section><p>{THIRD}</section></div>",
-        f"<div><p>{FIRST}</p><div class=text><p>{SECOND}</p></div><p>{THIRD}</p></div>",
+        f"<div><p>{FIRST}</p><div class=story><p>{SECOND}</p></div><p>{THIRD}</p></div>",
         f"<div><div>{FIRST}</div><div>{SECOND}</div><div>{THIRD}</div></div><div>Imprint</div>",
         f"<div class=k><p>{FIRST}<p>{SECOND}</div><div><p>Buy now</div><div class=k><p>{THIRD}",
         f"<div class=a>{PARAGRAPHS}</div><div class=b>{f'<div>A reader{CHATTER}</div>' * 3}</div>",
