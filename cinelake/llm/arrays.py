@@ -37,6 +37,11 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array) -> "Ragged":
+        bounds = lists.offsets.to_numpy().astype(np.int64)
+        return cls(lists.flatten().to_numpy(), bounds - bounds[0])
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -38,8 +38,8 @@ def pack_documents(
     (little-endian 32-bit integers), ``sequence_id`` (from 0) and ``offset`` (without gaps).
 
     Every row is packed, also with a null or repeated id. Which pieces of equal length go where
-    depends on the input's partitions; the number of sequences does not.
-    Other columns are ignored, and no rows give no rows.
+    depends on the input's partitions; the number of sequences does not. Other columns are ignored,
+    and no rows give no rows.
     """
 
     def cut(batches: Batches) -> Batches:

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import END, GOLDEN, SPACE, Ragged, mix, token_hashes, word_stream
+from cinelake.llm import arrays
+from cinelake.llm.arrays import CHUNK_BYTES, END, GOLDEN, SPACE, Ragged
 from cinelake.llm.tables import fold_of, read_table, whole_text
-from cinelake.llm.tasks import map_texts
+from cinelake.llm.tasks import map_texts, return_free_memory
 from cinelake.operators.joins import lookup
 
 MIN_QUALITY = 0.3
@@ -23,6 +24,9 @@ MIN_QUALITY = 0.3
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 5
 _GRAM_MULTIPLIER = np.uint32(GOLDEN >> np.uint64(32))
 
+# A text's distinct buckets, the share of its features in each, and its label.
+_Example = tuple[np.ndarray, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -60,12 +64,10 @@ class SubwordClassifier:
         once, and a text with both labels once for each. Without examples, every score is 0.5.
         """
         sample = draw_sample(docs, labels.select("doc_id", F.col(label).alias("label")), how)
-        examples = [
-            example
-            for chunk in Ragged.of_strings(sample["text"].combine_chunks()).chunks()
-            for example in _feature_shares(chunk, how.bucket_bits)
-        ]
-        return _descend(examples, sample["label"].to_pylist(), how)
+        model = _descend(_shuffled_passes(sample, how), how)
+        del sample
+        return_free_memory()
+        return model
 
     def score(self, text: str | Column = "text") -> Column:
         """The probability of label 1 for each whole text. Null is scored as the empty text."""
@@ -94,12 +96,12 @@ def drop_low_quality(
 
 def text_features(texts: Ragged, bucket_bits: int) -> Iterator[Ragged]:
     """The buckets of each text's features, one kind of feature after the other."""
-    stream = word_stream(texts)
-    words = token_hashes(stream)
+    stream = arrays.word_stream(texts)
+    words = arrays.token_hashes(stream)
     # The last token is an end, so the first word follows an end like that of every other text.
     earlier = np.roll(words.values, 1)
     # A word that repeats its neighbour is one feature, whichever word it is.
-    pairs = mix(np.where(earlier == words.values, GOLDEN, earlier * GOLDEN + words.values))
+    pairs = arrays.mix(np.where(earlier == words.values, GOLDEN, earlier * GOLDEN + words.values))
     for hashes in (words.values, pairs):
         yield words.holding((hashes >> np.uint64(64 - bucket_bits)).astype(np.uint32))
 
@@ -117,13 +119,6 @@ def text_features(texts: Ragged, bucket_bits: int) -> Iterator[Ragged]:
             yield padded.holding(hashes >> np.uint32(32 - bucket_bits))
 
 
-def _feature_shares(texts: Ragged, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct buckets and the share of its features in each."""
-    for kinds in zip(*text_features(texts, bucket_bits)):
-        buckets, counts = np.unique(np.concatenate(kinds), return_counts=True)
-        yield buckets, (counts / counts.sum()).astype(np.float32)
-
-
 def draw_sample(docs: DataFrame, labels: DataFrame, how: Training) -> pa.Table:
     """The ``text`` and ``label`` of the sample. Only ids and sizes are shuffled to choose it."""
     keys = ["doc_id", "text_hash"]
@@ -141,22 +136,34 @@ def draw_sample(docs: DataFrame, labels: DataFrame, how: Training) -> pa.Table:
     return sample.sort_by([(column, "ascending") for column in (*keys, "label")])
 
 
-def _descend(
-    examples: list[tuple[np.ndarray, np.ndarray]], labels: list[int], how: Training
-) -> SubwordClassifier:
+def _shuffled_passes(sample: pa.Table, how: Training) -> Iterator[_Example]:
+    """The sample over and over, each time in a new order.
+
+    Features take several times the room of their text, so they are worked out as they are needed.
+    """
+    random = np.random.default_rng(how.seed)
+    texts, labels = Ragged.of_strings(sample["text"].combine_chunks()), sample["label"].to_numpy()
+    while len(texts):
+        order = random.permutation(len(texts))
+        for some in np.array_split(order, min(len(texts.values) // CHUNK_BYTES + 1, len(texts))):
+            features = text_features(texts.take(some), how.bucket_bits)
+            for label, *kinds in zip(labels[some], *features):
+                buckets, counts = np.unique(np.concatenate(kinds), return_counts=True)
+                yield buckets, (counts / counts.sum()).astype(np.float32), label
+
+
+def _descend(examples: Iterator[_Example], how: Training) -> SubwordClassifier:
     random = np.random.default_rng(how.seed)
     embeddings = np.zeros((1 << how.bucket_bits, how.dimensions), np.float32)
     weights = random.normal(0, how.dimensions**-0.5, (how.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    n_steps = how.n_steps if examples else 0
-    for step, drawn in enumerate(random.permutation(n_steps) % max(len(examples), 1)):
-        buckets, shares = examples[drawn]
+    for step, (buckets, shares, label) in zip(range(how.n_steps), examples):
         rows = embeddings.take(buckets, axis=0)
         mean = shares @ rows
         logits = mean @ weights + bias
         error = np.exp(logits - np.logaddexp(*logits))
-        error[labels[drawn]] -= 1
-        error *= how.learning_rate * (1 - step / n_steps)
+        error[label] -= 1
+        error *= how.learning_rate * (1 - step / how.n_steps)
         embeddings[buckets] = rows - np.outer(shares, weights @ error)
         weights -= np.outer(mean, error)
         bias -= error

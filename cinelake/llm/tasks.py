@@ -48,8 +48,9 @@ def map_texts(
     ship_library(SparkSession.active())
 
     @F.arrow_udf(result_type)
-    def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(function(texts)))
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays(list(function(texts))) for texts in batches)
+        return_free_memory()
 
     # Otherwise a filter on the result would be pushed below it, and compute it a second time.
     return per_text.asNondeterministic()(whole_text(text))
@@ -58,7 +59,12 @@ def map_texts(
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def per_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        return_free_memory()
+
+    return rows.mapInArrow(per_partition, schema)
 
 
 def map_rows(
@@ -77,3 +83,9 @@ def map_rows(
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
     return map_batches(rows, on_batches, schema)
+
+
+def return_free_memory() -> None:
+    """Python processes outlive their work. An idle one should not hold on to what that needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cinelake.llm.arrays import END, SPACE, Ragged
@@ -17,9 +18,14 @@ from cinelake.llm.arrays import END, SPACE, Ragged
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# Words are shared within this much text. It bounds a task's memory, and never changes the ids.
-_SHARING_BYTES = 32 * 1024 * 1024
+# Words are shared within this much text, and this many are remembered beyond it. Both bound a
+# worker's memory, and never change the ids.
+_SHARING_BYTES = 8 * 1024 * 1024
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 18, 32
+_FADING = 0.9
 _WORDS_PER_CALL = 256
+# Unlike Arrow's own allocator, the system's shares freed memory with NumPy.
+_POOL = pa.system_memory_pool()
 
 # The last two bytes of each non-ASCII character that some Unicode version counts as white space.
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
@@ -67,6 +73,9 @@ class _Encoder:
         # A byte-level token is spelled with one character per byte.
         self.token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         self.token_bytes[list(ids.values())] = list(map(len, ids))
+        self.known_words = pa.array([], pa.binary())
+        self.known_ids = pa.array([], pa.list_(pa.uint32()))
+        self.known_uses = np.empty(0, np.float32)
 
     def whole(self, texts: Ragged) -> Iterator[Ragged]:
         for chunk in texts.chunks():
@@ -78,23 +87,39 @@ class _Encoder:
     def by_word(self, texts: Ragged) -> Iterator[Ragged]:
         """The same ids as ``whole``: the distinct words are encoded, and then looked up."""
         words, first_words = zip(*map(_cut_into_words, texts.chunks()))
-        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        numbered = pa.chunked_array([self.known_words, *words])
+        numbered = pc.dictionary_encode(numbered, memory_pool=_POOL).combine_chunks(_POOL)
         del words
-        word_ids = self._encode_words(Ragged.of_strings(numbered.dictionary))
-        numbers = numbered.indices.to_numpy()
+        n_known = len(self.known_words)
+        new_words = Ragged.of_strings(numbered.dictionary[n_known:]).chunks()
+        word_ids = pa.concat_arrays([self.known_ids, *map(self._encode_words, new_words)], _POOL)
+        numbers = numbered.indices[n_known:]
+        self._remember(numbered.dictionary, word_ids, numbers.to_numpy())
         for firsts in first_words:
-            ids = word_ids.take(numbers[: firsts[-1]])
+            ids = Ragged.of_lists(word_ids.take(numbers[: firsts[-1]]))
             numbers = numbers[firsts[-1] :]
             yield Ragged(ids.values, ids.bounds[firsts])
 
-    def _encode_words(self, words: Ragged) -> Ragged:
+    def _remember(self, words: pa.Array, ids: pa.Array, used: np.ndarray) -> None:
+        """Keep the short words that have been used most; earlier uses slowly fade."""
+        uses = np.bincount(used, minlength=len(words)).astype(np.float32)
+        uses[: len(self.known_uses)] += _FADING * self.known_uses
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(kept) > _REMEMBERED_WORDS:
+            by_use = np.argpartition(-uses[kept], _REMEMBERED_WORDS)
+            kept = np.sort(kept[by_use[:_REMEMBERED_WORDS]])
+        self.known_words = pc.take(words, kept, memory_pool=_POOL)
+        self.known_ids = pc.take(ids, kept, memory_pool=_POOL)
+        self.known_uses = uses[kept]
+
+    def _encode_words(self, words: Ragged) -> pa.Array:
         """Encode many words per call wherever that is safe, and part their ids by length."""
         is_cut = ~_is_safe_cut(words.values, words.bounds)
         is_cut[::_WORDS_PER_CALL] = True
         runs = self.whole(Ragged(words.values, words.bounds[is_cut]))
-        ids = np.concatenate([np.empty(0, np.uint32), *(run.values for run in runs)])
+        ids = np.concatenate([run.values for run in runs])
         token_ends = np.cumsum(self.token_bytes[ids], dtype=np.int64)
-        return Ragged(ids, np.searchsorted(token_ends, words.bounds, "right"))
+        return Ragged(ids, np.searchsorted(token_ends, words.bounds, "right")).to_lists()
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
