@@ -35,11 +35,10 @@ _N_CORRECTIONS, _MAX_LOG_ODDS = 25, 12
 # Learning pauses for this many bytes at first, then ever longer, so that steps stay vectorised.
 _FIRST_STEP, _LONGEST_STEP = 32, 8192
 
-_HALF_BYTES = np.arange(16)
-# For each of a half byte's four bits: its value, and its node in a binary tree numbered from 1.
-_BITS = np.array([_HALF_BYTES >> (3 - depth) & 1 for depth in range(4)], np.float32)
-_NODES = np.array([(_HALF_BYTES + 16) >> (4 - depth) for depth in range(4)])
-_KEYS = mix(np.arange(1, 1 + 32 * 256))
+# For each of a half byte's four bits: its shift, and its node in a binary tree numbered from 1.
+_SHIFTS = np.array([3, 2, 1, 0], np.uint8)
+_NODES = (np.arange(16, 32)[:, None] >> _SHIFTS) // 2
+_KEYS = mix(np.arange(1, 1 + 32 * 256)).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -53,19 +52,53 @@ class Contexts:
         """Each predictor's first slot, and then the number of all slots."""
         return np.cumsum([0, *(1 << (self.table_bits - fewer) for fewer in _FEWER_BITS)])
 
-    def slots(self, stream: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each predictor, the slots of every byte's high half and of its low half."""
-        scatter = _KEYS.take(stream.values >> 4)
-        for context, fewer, first in zip(_context_keys(stream), _FEWER_BITS, self.first_slots):
-            hashed, shift = context * GOLDEN, np.uint64(64 - self.table_bits + fewer)
-            yield tuple((key >> shift).view(np.int64) + first for key in (hashed, hashed + scatter))
+    def cells(self, stream: Ragged) -> Iterator[np.ndarray]:
+        """For each predictor, ``16 * slot + half_byte`` of all high halves and of all low ones."""
+        halves = _halves(stream.values)
+        scatter = _KEYS.take(halves[0])
+        for key, fewer, first in zip(_context_keys(stream), _FEWER_BITS, self.first_slots):
+            cells = np.stack([key, key + scatter])
+            cells >>= 32 - self.table_bits + fewer
+            cells += int(first)
+            cells <<= 4
+            cells |= halves
+            yield cells
 
     def count(self, stream: Ragged, counts: np.ndarray) -> None:
-        """Add each half byte of ``stream`` to ``counts[16 * slot + half_byte]``."""
-        halves = stream.values >> 4, stream.values & 15
-        for slots in self.slots(stream):
-            for slot, half in zip(slots, halves):
-                np.add.at(counts, 16 * slot + half, counts.dtype.type(1))
+        """Add each half byte of ``stream`` to the ``counts`` of its cells."""
+        for cells in self.cells(stream):
+            np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """The ``odds_from_counts`` of all slots of ``contexts``."""
+
+    contexts: Contexts
+    odds: np.ndarray
+
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """For each cell, the log-odds of its four bits side by side, so that one read gets all."""
+        return self.odds.reshape(-1, 16).take(_NODES.ravel(), axis=1).view(np.uint32).ravel()
+
+    @cached_property
+    def _evidence(self) -> np.ndarray:
+        return self.odds[::16].copy()
+
+    def look_up(self, stream: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """``paths[predictor, half, byte]`` and ``gates[half, byte]`` for all of ``stream``."""
+        paths = np.empty((N_PREDICTORS, 2, len(stream.values)), np.uint32)
+        gates = np.zeros(paths.shape[1:], np.int8)
+        for number, cells in enumerate(self.contexts.cells(stream)):
+            self._paths.take(cells, out=paths[number], mode="clip")
+            if number >= N_PREDICTORS - _N_GATING:
+                gates = gates * _N_LEVELS + self._evidence.take(cells >> 4)
+        return paths, gates
+
+
+def _halves(data: np.ndarray) -> np.ndarray:
+    return np.stack([data >> 4, data & 15])
 
 
 def _context_keys(stream: Ragged) -> Iterator[np.ndarray]:
@@ -73,13 +106,13 @@ def _context_keys(stream: Ragged) -> Iterator[np.ndarray]:
     n_early = np.minimum(stream.lengths, 8)
     history[ranges(stream.starts, n_early)] &= ~LOW_BYTES[8 - ranges(0, n_early)]
     for order in ORDERS:
-        yield history >> np.uint64(64 - 8 * order)
+        yield ((history >> 64 - 8 * order) * GOLDEN >> 32).astype(np.uint32)
 
     is_first = np.concatenate([[True], stream.values == SPACE])
     is_first[stream.bounds] = True
     words = Ragged(stream.values, np.flatnonzero(is_first))
     letters = _KEYS.take((ranges(0, words.lengths) & 31) * 256 + stream.values)
-    before = np.cumsum(letters) - letters
+    before = np.cumsum(letters, dtype=np.uint32) - letters
     yield before - np.repeat(before[words.starts], words.lengths)
 
 
@@ -98,38 +131,34 @@ def odds_from_counts(counts: np.ndarray) -> np.ndarray:
     return odds.ravel()
 
 
-def code_lengths(stream: Ragged, contexts: Contexts, odds: np.ndarray) -> np.ndarray:
+def code_lengths(stream: Ragged, predictors: Predictors) -> np.ndarray:
     """The number of bits that each text of ``stream`` costs under the model."""
-    slots = np.array(list(contexts.slots(stream)), np.int32)
+    paths, gates = predictors.look_up(stream)
     mixers = _Mixers(len(stream))
     lengths, nats = stream.lengths, np.zeros(len(stream))
-    done = 0
-    while len(texts := np.flatnonzero(lengths > done)):
-        step = np.clip(done, _FIRST_STEP, _LONGEST_STEP)
+    texts, done = np.argsort(-lengths), 0
+    while len(texts := texts[lengths[texts] > done]):
+        step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
         n_bytes = np.minimum(lengths[texts] - done, step)
         places = ranges(stream.starts[texts] + done, n_bytes)
-        data = stream.values[places]
-        halves = np.concatenate([data >> 4, data & 15])
-
-        cells = 16 * slots.take(places, axis=2).reshape(N_PREDICTORS, -1).astype(np.intp)
-        nodes = _NODES.take(halves, axis=1)
-        inputs = [odds.take(cell + nodes) * np.float32(_LOG_ODDS_UNIT) for cell in cells]
-        gates = np.zeros(len(halves), np.int8)
-        for cell in cells[-_N_GATING:]:
-            gates = gates * _N_LEVELS + odds.take(cell)
-
-        owners = np.tile(np.repeat(texts, n_bytes), 2)
-        costs = mixers.code(owners, gates, inputs, _BITS.take(halves, axis=1))
-        nats += np.bincount(owners, costs, len(stream))
         done += step
+        # Texts that end here come last, and need not learn any more.
+        n_learning = step * np.count_nonzero(lengths > done)
+
+        log_odds = paths.take(places, axis=2).view(np.int8).reshape(N_PREDICTORS, 2, -1, 4)
+        inputs = log_odds.transpose(0, 3, 1, 2).astype(np.float32, order="C")
+        bits = _halves(stream.values.take(places)) >> _SHIFTS[:, None, None] & 1
+        owners = np.repeat(texts, n_bytes)
+        costs = mixers.code(owners, gates.take(places, axis=1), inputs, bits, n_learning)
+        nats[texts] += Ragged.of_lengths(costs, n_bytes).sums(np.float64)
     return nats / np.log(2)
 
 
 class _Mixers:
     """What the model has learnt so far from each of ``n_texts`` texts.
 
-    A parameter moves by its gradient over its *inertia*, which grows with each use. That keeps
-    long steps as stable as short ones.
+    A parameter moves by its gradient over its *inertia*, which grows with each use: for the
+    weights by the squared gradient. That keeps long steps and strange texts from overshooting.
     """
 
     def __init__(self, n_texts: int):
@@ -139,20 +168,38 @@ class _Mixers:
         self.correction_inertia = np.full(len(self.corrections), 1 / _CORRECTION_RATE)
 
     def code(
-        self, texts: np.ndarray, gates: np.ndarray, inputs: list[np.ndarray], bits: np.ndarray
+        self,
+        texts: np.ndarray,
+        gates: np.ndarray,
+        inputs: np.ndarray,
+        bits: np.ndarray,
+        n_learning: int,
     ) -> np.ndarray:
-        """Predict half bytes, learn from them, and return what each of them cost in nats."""
+        """Predict ``bits[bit, half, byte]``, learn from the first ``n_learning`` bytes, and return
+        what each byte cost in nats."""
         chosen = texts * _N_GATES + gates
-        mixed = sum(row.take(chosen) * each for row, each in zip(self.weights, inputs))
-        np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-        bins = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.intp) + texts * _N_CORRECTIONS
-        refined = np.clip(mixed + self.corrections.take(bins), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        errors = bits - 1 / (1 + np.exp(-refined))
-
-        self.weight_inertia += 8 * np.bincount(chosen, minlength=len(self.weight_inertia))
-        for row, each in zip(self.weights, inputs):
-            row += np.bincount(chosen, (errors * each).sum(axis=0), len(row)) / self.weight_inertia
-        n_bins, bins = len(self.corrections), bins.ravel()
+        weights = (self.weights * _LOG_ODDS_UNIT).take(chosen, axis=1, mode="clip")
+        log_odds = np.einsum("phn,pbhn->bhn", weights, inputs)
+        log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds)
+        bins = (log_odds + (_MAX_LOG_ODDS + 0.5)).astype(np.int32) + texts * _N_CORRECTIONS
+        log_odds += self.corrections.take(bins, mode="clip")
+        log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds)
+
+        odds = np.exp(log_odds, out=log_odds)
+        errors = np.subtract(bits, odds / (1 + odds), out=odds)
+        if n_learning:
+            self._learn(*(each[..., :n_learning] for each in (chosen, bins, inputs, errors)))
+        return -np.log((1 - np.abs(errors, out=errors)).prod(axis=0)).sum(axis=0)
+
+    def _learn(
+        self, chosen: np.ndarray, bins: np.ndarray, inputs: np.ndarray, errors: np.ndarray
+    ) -> None:
+        chosen, bins = chosen.ravel(), bins.ravel()
+        gradients = np.einsum("bhn,pbhn->phn", errors, inputs).reshape(N_PREDICTORS, -1)
+        squares = np.einsum("pn,pn->n", gradients, gradients)
+        self.weight_inertia += np.bincount(chosen, squares, len(self.weight_inertia))
+        for row, own in zip(self.weights, gradients):
+            row += np.bincount(chosen, own, len(row)) / self.weight_inertia
+        n_bins = len(self.corrections)
         self.correction_inertia += np.bincount(bins, minlength=n_bins) / 4
         self.corrections += np.bincount(bins, errors.ravel(), n_bins) / self.correction_inertia
-        return -np.log((1 - np.abs(errors)).prod(axis=0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import Ragged, lower_ascii, token_hashes, word_stream
-from cinelake.llm.context_mixing import Contexts, code_lengths, odds_from_counts
+from cinelake.llm.context_mixing import Contexts, Predictors, code_lengths, odds_from_counts
 from cinelake.llm.tables import fold_of, read_table, whole_text
 from cinelake.llm.tasks import Batches, map_batches, map_texts
 from cinelake.operators.joins import lookup
@@ -31,6 +31,9 @@ _FAN_IN = 256
 # A task's 32-bit counters are sent off before they can overflow.
 _MAX_BYTES_PER_COUNT = 1 << 31
 
+# The model keeps far more per byte than other operators do, so less text fits the CPU's cache.
+_CHUNK_BYTES = 64 * 1024
+
 _SCORES = (
     "n_tokens long, n_bytes long, bits double, n_frequent long, log_counts double, "
     "rare_words array<long>"
@@ -41,8 +44,7 @@ _SCORES = (
 class LanguageModel:
     """The statistics of a training corpus. ``word_counts`` grows with it and stays distributed."""
 
-    contexts: Contexts
-    odds: Broadcast
+    predictors: Broadcast
     word_counts: DataFrame
     n_tokens: int
     n_distinct: int
@@ -52,14 +54,14 @@ class LanguageModel:
         """Count every whole ``text``. A repeated row counts each time, and null is empty.
 
         ``table_bits`` fixes the size of the broadcast odds at ``44 << table_bits`` bytes, and a
-        counting task needs four times that. Without rows, every bit is at first a toss of a coin.
+        task needs five times that. Without rows, every bit is at first a toss of a coin.
         """
         texts = docs.select(whole_text().alias("text"))
         seen = map_batches(texts, _count_words, "word long, n long")
         words = save(seen.groupBy("word").agg(F.sum("n").alias("n")), n_tokens=F.sum("n"))
-        contexts = Contexts(table_bits)
-        odds = docs.sparkSession.sparkContext.broadcast(_learn_odds(texts, contexts))
-        return cls(contexts, odds, words.rows, words.metrics["n_tokens"] or 0, words.count)
+        learnt = _learn_predictors(texts, Contexts(table_bits))
+        predictors = docs.sparkSession.sparkContext.broadcast(learnt)
+        return cls(predictors, words.rows, words.metrics["n_tokens"] or 0, words.count)
 
     def score(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
         """One row for each row of ``docs``, from its whole ``text``.
@@ -73,11 +75,11 @@ class LanguageModel:
         are joined, so that number changes the plan but not the result.
         """
         frequent = docs.sparkSession.sparkContext.broadcast(self._commonest_words(frequent_words))
-        contexts, odds = self.contexts, self.odds
+        predictors = self.predictors
 
         def score_batch(texts: pa.Array) -> Iterator[pa.Array]:
             for stream in _streams(texts):
-                yield _score_stream(stream, contexts, odds.value, *frequent.value)
+                yield _score_stream(stream, predictors.value, *frequent.value)
 
         row = F.monotonically_increasing_id().alias("row")
         scores = docs.select("doc_id", row, map_texts(score_batch, "text", _SCORES).alias("s"))
@@ -113,7 +115,8 @@ class LanguageModel:
 
 
 def _streams(texts: pa.Array) -> Iterator[Ragged]:
-    return (word_stream(lower_ascii(chunk)) for chunk in Ragged.of_strings(texts).chunks())
+    chunks = Ragged.of_strings(texts).chunks(_CHUNK_BYTES)
+    return (word_stream(lower_ascii(chunk)) for chunk in chunks)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -124,7 +127,7 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _score_stream(
-    stream: Ragged, contexts: Contexts, odds: np.ndarray, words: np.ndarray, counts: np.ndarray
+    stream: Ragged, predictors: Predictors, words: np.ndarray, counts: np.ndarray
 ) -> pa.Array:
     tokens = token_hashes(stream)
     tokens = tokens.holding(tokens.values.view(np.int64))
@@ -137,7 +140,7 @@ def _score_stream(
     columns = {
         "n_tokens": tokens.lengths,
         "n_bytes": stream.lengths,
-        "bits": code_lengths(stream, contexts, odds),
+        "bits": code_lengths(stream, predictors),
         "n_frequent": tokens.lengths - rare.lengths,
         "log_counts": tokens.holding(np.log10(seen + 1)[which]).sums(),
         "rare_words": rare.to_lists(),
@@ -145,7 +148,7 @@ def _score_stream(
     return pa.record_batch(columns).to_struct_array()
 
 
-def _learn_odds(texts: DataFrame, contexts: Contexts) -> np.ndarray:
+def _learn_predictors(texts: DataFrame, contexts: Contexts) -> Predictors:
     """Count in every task, add the counts up page by page, and collect the odds that they give."""
     n_cells = 16 * int(contexts.first_slots[-1])
     page_cells = (16 << contexts.table_bits) // _PAGES_PER_TABLE
@@ -188,7 +191,7 @@ def _learn_odds(texts: DataFrame, contexts: Contexts) -> np.ndarray:
     for row in pages.groupBy("page").applyInArrow(finish, "page long, odds binary").collect():
         odds.reshape(-1, page_cells)[row.page] = np.frombuffer(row.odds, np.int8)
     saved.release()
-    return odds
+    return Predictors(contexts, odds)
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:

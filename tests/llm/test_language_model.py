@@ -11,7 +11,7 @@ import pytest
 
 from cinelake.llm import context_mixing, language_model
 from cinelake.llm.arrays import Ragged, word_stream
-from cinelake.llm.context_mixing import Contexts, code_lengths, odds_from_counts
+from cinelake.llm.context_mixing import Contexts, Predictors, code_lengths, odds_from_counts
 from cinelake.llm.language_model import LanguageModel, language_model_scores
 from tests.compare import fetch, rows_of, sorted_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -40,10 +40,10 @@ def model(spark) -> LanguageModel:
 
 
 @pytest.fixture(scope="module")
-def odds() -> np.ndarray:
+def odds() -> Predictors:
     counts = np.zeros(16 * CONTEXTS.first_slots[-1], np.uint32)
     CONTEXTS.count(stream_of([prose(n, 200) for n in range(200)]), counts)
-    return odds_from_counts(counts)
+    return Predictors(CONTEXTS, odds_from_counts(counts))
 
 
 @pytest.mark.parametrize("frequent_words", [0, 500, 10**6])
@@ -58,31 +58,32 @@ def test_word_scores_are_exact_however_many_words_are_broadcast(spark, model, fr
 def test_the_odds_do_not_depend_on_how_counts_are_gathered(spark, model, monkeypatch):
     monkeypatch.setattr(language_model, "_FAN_IN", 2)
     again = LanguageModel.learn(documents(spark, TRAINING).repartition(7), CONTEXTS.table_bits)
-    assert np.array_equal(again.odds.value, model.odds.value)
+    assert np.array_equal(again.predictors.value.odds, model.predictors.value.odds)
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(odds):
     context = stream_of([prose(999, 30)]).values[:-3]
     continued = np.concatenate([[*context, byte] for byte in range(256)]).astype(np.uint8)
-    texts = Ragged.of_lengths(np.concatenate([context, continued]), [len(context)] + [len(context) + 1] * 256)
-    bits = code_lengths(texts, CONTEXTS, odds)
+    lengths = [len(context)] + [len(context) + 1] * 256
+    texts = Ragged.of_lengths(np.concatenate([context, continued]), lengths)
+    bits = code_lengths(texts, odds)
     assert np.sum(2 ** (bits[0] - bits[1:])) == pytest.approx(1, abs=1e-3)
 
 
 def test_a_text_costs_the_same_in_any_company(odds):
     texts = [prose(900, 5), "", prose(901, 3_000), "é"]
-    alone = [code_lengths(stream_of([text]), CONTEXTS, odds)[0] for text in texts]
-    assert code_lengths(stream_of(texts), CONTEXTS, odds) == pytest.approx(alone, rel=1e-6)
+    alone = [code_lengths(stream_of([text]), odds)[0] for text in texts]
+    assert code_lengths(stream_of(texts), odds) == pytest.approx(alone, rel=1e-6)
 
 
 def test_prose_is_cheaper_than_its_letters_shuffled_and_learning_helps(odds, monkeypatch):
     text = prose(999, 2_000)
     texts = stream_of([text, "".join(random.Random(0).sample(text, len(text)))])
-    learning = code_lengths(texts, CONTEXTS, odds)
+    learning = code_lengths(texts, odds)
     assert learning[0] < learning[1] / 2
     monkeypatch.setattr(context_mixing, "_MIXER_RATE", 1e-12)
     monkeypatch.setattr(context_mixing, "_CORRECTION_RATE", 1e-12)
-    assert (learning < code_lengths(texts, CONTEXTS, odds)).all()
+    assert (learning < code_lengths(texts, odds)).all()
 
 
 def test_a_model_of_nothing_tosses_coins(spark):
