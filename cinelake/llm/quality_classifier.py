@@ -164,7 +164,8 @@ def _descend(examples: Iterator[_Example], how: Training) -> SubwordClassifier:
         error = np.exp(logits - np.logaddexp(*logits))
         error[label] -= 1
         error *= how.learning_rate * (1 - step / how.n_steps)
-        embeddings[buckets] = rows - np.outer(shares, weights @ error)
+        # Scaled to unit length, or a long text's many small shares would hardly move anything.
+        embeddings[buckets] = rows - np.outer(shares / np.linalg.norm(shares), weights @ error)
         weights -= np.outer(mean, error)
         bias -= error
     return SubwordClassifier(embeddings, weights, bias)
