@@ -21,12 +21,23 @@ from cinelake.sources.scratch import shared_root
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TUPLES_AT_ONCE = 32
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the code, and limit Arrow batches to 8 MB unless the session has chosen a size.
+
+    Spark's default suits short rows. With whole texts, a task would hold several copies of 64 MB.
+    """
+    if _BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8MB")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came as an archive already."""
     context = spark.sparkContext
     if context in _SUPPLIED or not _PACKAGE.is_dir():
@@ -45,7 +56,7 @@ def map_texts(
     function: Callable[[pa.Array], Iterable[pa.Array]], text: str | Column, result_type: str
 ) -> Column:
     """One value per whole text. ``function`` answers each batch of texts, in one or more runs."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -58,7 +69,7 @@ def map_texts(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def per_partition(batches: Batches) -> Batches:
         yield from function(batches)

@@ -18,9 +18,9 @@ from cinelake.llm.arrays import END, SPACE, Ragged
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
-# Words are shared within this much text, and this many are remembered beyond it. Both bound a
-# worker's memory, and never change the ids.
-_SHARING_BYTES = 8 * 1024 * 1024
+# Words are shared within this much text, a little more than a batch, and this many are remembered
+# beyond it. Both bound a worker's memory, and never change the ids.
+_SHARING_BYTES = 9 * 1024 * 1024
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 18, 32
 _FADING = 0.9
 _WORDS_PER_CALL = 256
