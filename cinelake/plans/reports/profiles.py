@@ -5,14 +5,16 @@ collected, so a person with a large share of all credits costs a few rows per ta
 """
 
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.concurrency import map_concurrently
 from cinelake.functions.lists import collect_in_order
 from cinelake.functions.ratings import mean_of_totals, rating_totals
 from cinelake.functions.years import AS_OF_YEAR, UNKNOWN_COHORT
-from cinelake.operators.joins import lookup_summary
+from cinelake.operators.joins import broadcast_if_small, lookup, lookup_summary
 from cinelake.operators.ranking import top_k_per_group
 from cinelake.plans.basics.credits import (
     ACTING_CATEGORIES,
@@ -28,7 +30,7 @@ from cinelake.plans.reports.costars import count_pairings, list_costars
 from cinelake.plans.reports.rankings import LIST_LENGTH, best_rated_first, most_credited_first
 from cinelake.registry import query
 from cinelake.sources.catalogue import Catalogue, DataFolder
-from cinelake.sources.scratch import materialise
+from cinelake.sources.scratch import Saved, materialise, save
 
 SUMMARY_COLUMNS = ("primaryname", "age", "n_credits", "first_year", "last_year", "mean_rating")
 PROFILE_COLUMNS = (*SUMMARY_COLUMNS, "hits", "generation", "costars")
@@ -131,12 +133,22 @@ def describe_careers(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -
 def build_profiles(catalogue: Catalogue, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """``STORED_COLUMNS`` of every actor with a complete summary and a co-star.
 
-    The careers are saved, because the generations are ranked by the same credit counts.
+    Careers and pairings do not depend on each other, so they are worked out side by side and saved.
+    The generations are ranked from the saved credit counts.
     """
-    careers = materialise(describe_careers(catalogue, rules))
     acting = acting_credits(catalogue.credits, rules.acting_categories)
-    parts = careers.where(is_complete()).join(list_costars(count_pairings(acting)), "nconst")
-    return with_generation(parts, careers, rules.list_length).select(*STORED_COLUMNS)
+
+    def rank_careers() -> tuple[DataFrame, Saved]:
+        careers = materialise(describe_careers(catalogue, rules))
+        return careers, save(list_generations(careers, rules.list_length))
+
+    def pair_casts() -> DataFrame:
+        return materialise(count_pairings(acting).drop("n_titles"))
+
+    jobs = rank_careers, pair_casts
+    (careers, boards), pairings = map_concurrently(acting.sparkSession, call, jobs)
+    parts = careers.where(is_complete()).join(list_costars(pairings), "nconst")
+    return lookup(parts, broadcast_if_small(boards), "cohort").select(*STORED_COLUMNS)
 
 
 @query
