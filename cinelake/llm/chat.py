@@ -7,25 +7,26 @@ of each. The template's markers are tokens of their own, so no token straddles t
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cinelake.llm.arrays import ranges
 from cinelake.llm.tables import whole_text
-from cinelake.llm.tasks import map_rows
+from cinelake.llm.tasks import gather, map_rows
 from cinelake.llm.tokenizing import Vocabulary
 from cinelake.operators.joins import lookup_summary
 
 MAX_ROW_CHARS = 1 << 20
 
+# Conversations are encoded side by side up to this size, so that they share the work on a word.
+_CHARS_AT_ONCE = 1 << 22
 _FORMATTED = (
     "conv_id long, part long, is_whole boolean, n_turns long, text string, ids array<int>, "
     "loss_mask array<boolean>"
@@ -90,12 +91,9 @@ class ChatTemplate:
         return [tuple(map(self.unescape, turn.split(self.separator))) for turn in turns]
 
 
-@lru_cache(maxsize=1)
-def chat_tokenizer(vocabulary: Vocabulary, template: ChatTemplate) -> Tokenizer:
-    """The tokenizer with the template's markers. Those that it lacks get the next free ids."""
-    tokenizer = vocabulary.new_tokenizer()
-    tokenizer.add_special_tokens(list(template.markers))
-    return tokenizer
+def chat_vocabulary(vocabulary: Vocabulary, template: ChatTemplate) -> Vocabulary:
+    """The vocabulary with the template's markers. Those that it lacks get the next free ids."""
+    return replace(vocabulary, markers=template.markers)
 
 
 def format_chats(
@@ -123,14 +121,18 @@ def format_chats(
     cut = F.when(F.col("is_long"), F.struct("turn", "role", "text", "origin"))
     rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange("conv_id", cut)
     ordered = rows.sortWithinPartitions("conv_id", "turn", "role", "text")
+    marked = chat_vocabulary(vocabulary, template)
 
-    def format_partition(own_rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = chat_tokenizer(vocabulary, template)
+    def render(own_rows: Iterator[tuple]) -> Iterator[tuple[str, np.ndarray, tuple]]:
         runs = _runs_of_turns(own_rows, max_row_chars, overhead)
         for part, (conv_id, is_long, run) in enumerate(runs, TaskContext.get().partitionId() << 32):
-            text, spans = template.render(run)
-            ids, mask = _encode_with_mask(tokenizer, text, spans)
-            yield conv_id, part if is_long else 0, not is_long, len(run), text, ids, mask
+            yield *template.render(run), (conv_id, part if is_long else 0, not is_long, len(run))
+
+    def format_partition(own_rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chats in gather(render(own_rows), lambda chat: len(chat[0]), _CHARS_AT_ONCE):
+            encodings = marked.encode_with_offsets(pa.array([text for text, _, _ in chats]))
+            for (text, spans, heading), (ids, starts) in zip(chats, encodings, strict=True):
+                yield *heading, text, ids.view(np.int32), _starting_within(starts, spans)
 
     columns = ordered.select("conv_id", "is_long", "role", "text")
     return map_rows(columns, format_partition, _FORMATTED)
@@ -152,13 +154,9 @@ def _runs_of_turns(
         yield *conversation, run
 
 
-def _encode_with_mask(
-    tokenizer: Tokenizer, text: str, spans: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``text``, and which of them start within one of the sorted ``spans``."""
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-    first, last = np.searchsorted(token_starts, spans).T
+def _starting_within(token_starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Which tokens start within one of the ``spans``; both are sorted."""
     mask = np.zeros(len(token_starts), bool)
-    mask[ranges(first, last - first)] = True
-    return np.array(encoding.ids, np.int32), mask
+    for first, last in token_starts.searchsorted(spans).tolist():
+        mask[first:last] = True
+    return mask

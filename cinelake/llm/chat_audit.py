@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import compress, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinelake.llm.chat import ChatTemplate, chat_tokenizer
-from cinelake.llm.tasks import map_rows
+from cinelake.llm.arrays import Ragged
+from cinelake.llm.chat import ChatTemplate, chat_vocabulary
+from cinelake.llm.tasks import Batches, map_rows, map_to_rows
 from cinelake.llm.tokenizing import Vocabulary
 
 _COUNTS = "n_turns long, loss_chars long, formatted_chars long, n_tokens long"
@@ -42,25 +44,33 @@ def audit_chats(
     and ``loss_sha256`` describe the unescaped text under the mask. A digest has to be computed in
     order, so the decoded parts of a long conversation stream through one task, one at a time.
     """
+    marked = chat_vocabulary(vocabulary, template)
 
-    def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = chat_tokenizer(vocabulary, template)
-        for conv_id, part, is_whole, ids, mask in rows:
-            text = tokenizer.decode(ids, skip_special_tokens=False)
-            masked = tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
+    def read_back(batches: Batches) -> Iterator[tuple]:
+        rows = chain.from_iterable(_decode(batch, marked) for batch in batches)
+        for (conv_id, part, is_whole), text, masked, n_tokens in rows:
             turns, loss = template.parse(text), template.unescape(masked)
             contents = "".join(f"{role}\n{said}\n" for role, said in turns).encode(), loss.encode()
             if is_whole:
                 contents = [sha256(each).digest() for each in contents]
-            yield conv_id, part, is_whole, *contents, len(turns), len(loss), len(text), len(ids)
+            yield conv_id, part, is_whole, *contents, len(turns), len(loss), len(text), n_tokens
 
     encoded = formatted.select("conv_id", "part", "is_whole", "ids", "loss_mask")
-    parts = map_rows(encoded, decode, _PARTS).repartition("conv_id")
+    parts = map_to_rows(encoded, read_back, _PARTS).repartition("conv_id")
     digests = map_rows(parts.sortWithinPartitions("conv_id", "part"), _join_parts, _DIGESTS)
     leading = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
     return digests.select(*leading, "formatted_chars", "n_tokens")
 
 
+def _decode(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[tuple, str, str, int]]:
+    """Each row's keys, its whole text, the text under its mask, and its number of tokens."""
+    for ids in Ragged.of_lists(batch["ids"]).chunks():
+        rows, batch = batch[: len(ids)], batch[len(ids) :]
+        masked = ids.where(rows["loss_mask"].flatten().to_numpy(zero_copy_only=False))
+        keys = zip(*rows.select(["conv_id", "part", "is_whole"]).to_pydict().values())
+        yield from zip(keys, *map(vocabulary.decode, (ids, masked)), ids.lengths.tolist())
+
+
 def _join_parts(parts: Iterator[tuple]) -> Iterator[tuple]:
     """A whole conversation brings its two digests, and the parts of a long one their contents."""
     for (conv_id, is_whole), own_parts in groupby(parts, itemgetter(0, 2)):

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from operator import length_hint
 from pathlib import Path
 from weakref import WeakSet
 
@@ -22,7 +22,8 @@ from cinelake.sources.scratch import shared_root
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TUPLES_AT_ONCE = 32
+# Rows become Python objects this many at a time, and go back once they hold this many values.
+_TUPLES_AT_ONCE, _VALUES_AT_ONCE = 1024, 1 << 20
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -82,20 +83,46 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """``map_batches`` for work that follows a partition's rows in order, as Python tuples."""
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def as_tuples(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), _TUPLES_AT_ONCE):
                 yield from zip(*batch.slice(start, _TUPLES_AT_ONCE).to_pydict().values())
 
+    return map_to_rows(rows, lambda batches: function(as_tuples(batches)), schema)
+
+
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Batches], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """``map_batches`` for a function that answers in Python tuples."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def n_values(row: tuple) -> int:
+        return len(row) + sum(map(length_hint, row))
+
     def on_batches(batches: Batches) -> Batches:
-        for results in batched(function(as_tuples(batches)), _TUPLES_AT_ONCE):
+        for results in gather(function(batches), n_values, _VALUES_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
     return map_batches(rows, on_batches, schema)
 
 
+def gather[Item](
+    items: Iterable[Item], size: Callable[[Item], int], enough: int
+) -> Iterator[list[Item]]:
+    """The items in order, in lists that end as soon as their sizes add up to ``enough``."""
+    gathered, total = [], 0
+    for item in items:
+        gathered.append(item)
+        total += size(item)
+        if total >= enough:
+            yield gathered
+            gathered, total = [], 0
+    if gathered:
+        yield gathered
+
+
 def return_free_memory() -> None:
     """Python processes outlive their work. An idle one should not hold on to what that needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -4,14 +4,14 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from cinelake.llm.arrays import END, SPACE, Ragged
 
@@ -32,12 +32,21 @@ _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
 _ENDS_WIDE_SPACE[tuple(zip(*(space.encode()[-2:] for space in _WIDE_SPACES)))] = True
 
+# A byte-level vocabulary spells a visible byte as itself, and the others in order from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+_BYTE_OF_LETTER = dict(enumerate(_INVISIBLE_BYTES, 256))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. Tasks get it with their code, so executors need no copy of it."""
+    """A tokenizer's definition. Tasks get it with their code, so executors need no copy of it.
+
+    Without ``markers``, the string of a special token inside a text is ordinary text. With them,
+    each marker and special token is one token, and new markers get the next free ids.
+    """
 
     definition: str
+    markers: tuple[str, ...] = ()
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -51,32 +60,70 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.add_special_tokens(list(self.markers))
+        tokenizer.encode_special_tokens = not self.markers
         return tokenizer
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[Ragged]:
-        """The ids of each text and then ``end_id``, in runs of texts.
-
-        No special token is added, and the string of one inside a text is ordinary text.
-        """
+        """The ids of each text and then ``end_id``, in runs of texts. Nothing else is added."""
         encoder = _encoder(self)
         for chunk in Ragged.of_strings(texts).chunks(_SHARING_BYTES):
             runs = encoder.by_word(chunk) if encoder.splits_at_spaces else encoder.whole(chunk)
             yield from (run.ending_with(end_id) for run in runs)
 
+    def encode_with_offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, its ids and the character at which each of them starts."""
+        encoder = _encoder(self)
+        for chunk in Ragged.of_strings(texts).chunks(_SHARING_BYTES):
+            yield from encoder.with_offsets(chunk)
+
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each row of ids, with its markers and special tokens."""
+        return _encoder(self).decode(ids)
+
 
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = vocabulary.new_tokenizer()
-        self.tokenizer.encode_special_tokens = True
-        self.splits_at_spaces = _splits_at_spaces(json.loads(vocabulary.definition))
-        ids = self.tokenizer.get_vocab()
-        # A byte-level token is spelled with one character per byte.
-        self.token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
-        self.token_bytes[list(ids.values())] = list(map(len, ids))
+        self.added = self.tokenizer.get_added_tokens_decoder()
+        self.splits_at_spaces = _splits_at_spaces(json.loads(vocabulary.definition)) and (
+            not vocabulary.markers or all(map(_stays_within_a_word, self.added.values()))
+        )
         self.known_words = pa.array([], pa.binary())
         self.known_ids = pa.array([], pa.list_(pa.uint32()))
         self.known_uses = np.empty(0, np.float32)
 
+    @cached_property
+    def spellings(self) -> Ragged:
+        """The bytes of each id of a byte-level vocabulary."""
+        ids = range(max(self.tokenizer.get_vocab().values()) + 1)
+        tokens = [self.tokenizer.id_to_token(each) or "" for each in ids]
+        for each, token in self.added.items():
+            tokens[each] = token.content.encode().decode("latin-1")
+        data = "".join(tokens).translate(_BYTE_OF_LETTER).encode("latin-1")
+        return Ragged.of_lengths(np.frombuffer(data, np.uint8), np.fromiter(map(len, tokens), int))
+
+    def with_offsets(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if not self.splits_at_spaces:
+            for text in texts.to_strings():
+                encoding = self.tokenizer.encode(text, add_special_tokens=False)
+                starts = np.array([start for start, _ in encoding.offsets], np.int64)
+                yield np.array(encoding.ids, np.uint32), starts
+            return
+        # Byte-level tokens tile their text, though one may start in the middle of a character.
+        is_inner = self.spellings.holding(self.spellings.values >> 6 == 0b10)
+        n_begun = is_inner.lengths - is_inner.sums(int)
+        n_touched = n_begun + is_inner.heads(1).sums(int)
+        for ids in chain.from_iterable(self.by_word(texts)):
+            yield ids, n_begun.take(ids).cumsum() - n_touched.take(ids)
+
+    def decode(self, ids: Ragged) -> list[str]:
+        if not self.splits_at_spaces:
+            return [self.tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids]
+        tokens = Ragged.of_strings(self.spellings.to_binary().take(ids.values))
+        texts = Ragged(tokens.values, tokens.bounds[ids.bounds])
+        return [text.tobytes().decode(errors="replace") for text in texts]
+
     def whole(self, texts: Ragged) -> Iterator[Ragged]:
         for chunk in texts.chunks():
             strings = chunk.to_strings()
@@ -118,7 +165,7 @@ class _Encoder:
         is_cut[::_WORDS_PER_CALL] = True
         runs = self.whole(Ragged(words.values, words.bounds[is_cut]))
         ids = np.concatenate([run.values for run in runs])
-        token_ends = np.cumsum(self.token_bytes[ids], dtype=np.int64)
+        token_ends = self.spellings.lengths[ids].cumsum()
         return Ragged(ids, np.searchsorted(token_ends, words.bounds, "right")).to_lists()
 
 
@@ -140,6 +187,11 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
+def _stays_within_a_word(token: AddedToken) -> bool:
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return not looks_around and token.content.split() == [token.content]
+
+
 def _is_safe_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether a space or line feed stands at each place, and a visible character before it."""
     padded = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])

@@ -3,11 +3,13 @@
 from hashlib import sha256
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cinelake.llm.chat import ChatTemplate, chat_tokenizer, format_chats
+from cinelake.llm.arrays import Ragged
+from cinelake.llm.chat import ChatTemplate, chat_vocabulary, format_chats
 from cinelake.llm.chat_audit import CONVERSATION_DIGESTS, audit_chats
 from cinelake.llm.tables import read_table
 from tests.compare import assert_matches_sql, sorted_rows
@@ -39,6 +41,28 @@ def test_no_text_can_forge_a_turn(turns):
     assert not any(control in text for control in TEMPLATE.other_controls)
 
 
+@pytest.mark.parametrize("start", ["<|im_start|>", "«turn»", "### Turn: "])
+def test_ids_and_offsets_are_those_of_encoding_each_conversation_whole(vocabulary, start):
+    template = ChatTemplate(start=start)
+    marked = chat_vocabulary(vocabulary, template)
+    tokenizer = marked.new_tokenizer()
+    spaces = st.sampled_from([" ", "  ", "\t", "\u00a0", "\u3000", " 🎬", "'s", start])
+    strings = st.lists(_BITS | spaces | st.text(max_size=4), max_size=10).map("".join)
+
+    @settings(max_examples=100, deadline=None, database=None)
+    @given(st.lists(st.lists(st.tuples(strings, strings), max_size=3), min_size=1, max_size=3))
+    def check(conversations):
+        texts = [template.render(turns)[0] for turns in conversations]
+        encodings = marked.encode_with_offsets(pa.array(texts))
+        for text, (ids, starts) in zip(texts, encodings, strict=True):
+            plain = tokenizer.encode(text, add_special_tokens=False)
+            assert ids.tolist() == plain.ids
+            assert starts.tolist() == [first for first, _ in plain.offsets]
+            assert marked.decode(Ragged.of_lengths(ids, [len(ids)])) == [text]
+
+    check()
+
+
 def test_controls_that_cannot_be_escaped_are_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(end="$")
@@ -70,7 +94,7 @@ def test_the_mask_can_take_in_the_end_marker(spark, vocabulary):
     template = ChatTemplate(train_on_end=True)
     turns = documents(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
     (chat,) = format_chats(turns, vocabulary, template).collect()
-    tokens = map(chat_tokenizer(vocabulary, template).id_to_token, chat.ids)
+    tokens = map(chat_vocabulary(vocabulary, template).new_tokenizer().id_to_token, chat.ids)
     assert list(compress(tokens, chat.loss_mask)) == ["Hello", "<|im_end|>"]
 
 
