@@ -131,11 +131,13 @@ def odds_from_counts(counts: np.ndarray) -> np.ndarray:
     return odds.ravel()
 
 
-def code_lengths(stream: Ragged, predictors: Predictors) -> np.ndarray:
-    """The number of bits that each text of ``stream`` costs under the model."""
+def code_lengths(
+    stream: Ragged, predictors: Predictors, starts: np.ndarray | None = None
+) -> np.ndarray:
+    """The bits that each text of ``stream`` costs, or each stretch from one of ``starts`` on."""
     paths, gates = predictors.look_up(stream)
     mixers = _Mixers(len(stream))
-    lengths, nats = stream.lengths, np.zeros(len(stream))
+    lengths, nats = stream.lengths, np.empty(len(stream.values))
     texts, done = np.argsort(-lengths), 0
     while len(texts := texts[lengths[texts] > done]):
         step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
@@ -149,9 +151,8 @@ def code_lengths(stream: Ragged, predictors: Predictors) -> np.ndarray:
         inputs = log_odds.transpose(0, 3, 1, 2).astype(np.float32, order="C")
         bits = _halves(stream.values.take(places)) >> _SHIFTS[:, None, None] & 1
         owners = np.repeat(texts, n_bytes)
-        costs = mixers.code(owners, gates.take(places, axis=1), inputs, bits, n_learning)
-        nats[texts] += Ragged.of_lengths(costs, n_bytes).sums(np.float64)
-    return nats / np.log(2)
+        nats[places] = mixers.code(owners, gates.take(places, axis=1), inputs, bits, n_learning)
+    return np.add.reduceat(nats, stream.starts if starts is None else starts) / np.log(2)
 
 
 class _Mixers:

@@ -1,8 +1,11 @@
 """How likely each text is under a model of the corpus, for telling prose from noise.
 
-The model is the bit-level one of ``context_mixing``. A word-frequency model with add-one smoothing
-is scored beside it as a yardstick. Both read a text as its words, with A-Z in lower case, and then
-an end. Words are told apart by 64-bit hashes.
+The model is the bit-level one of ``context_mixing``, which codes every bit of every text. Its hashed
+tables must fit a task, so a large corpus crowds them. A last refinement therefore blends what it
+says of each word with the word's exact count, from a table that grows with the corpus.
+
+A word-frequency model with add-one smoothing is scored beside it as a yardstick. Both read a text
+as its words, with A-Z in lower case, and then an end. Words are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -11,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import Ragged, lower_ascii, token_hashes, word_stream
+from cinelake.llm.arrays import Ragged, lower_ascii, token_hashes, token_spans, word_stream
 from cinelake.llm.context_mixing import Contexts, Predictors, code_lengths, odds_from_counts
 from cinelake.llm.tables import fold_of, read_table, whole_text
 from cinelake.llm.tasks import Batches, map_batches, map_texts
@@ -23,6 +26,10 @@ from cinelake.sources.scratch import materialise, save
 
 TABLE_BITS = 19
 FREQUENT_WORDS = 1 << 20
+COUNT_SHARE = 0.25
+
+# Taken off each word's count, and left for spelling out words (absolute discounting).
+_DISCOUNT = 0.75
 
 # Tasks send their counts in this many pages per largest table, and no task adds up more copies of
 # a page than the fan-in.
@@ -36,10 +43,37 @@ _CHUNK_BYTES = 64 * 1024
 
 _SCORES = (
     "n_tokens long, n_bytes long, bits double, n_frequent long, log_counts double, "
-    "rare_words array<long>"
+    "rare_words array<long>, rare_bits array<float>"
 )
 
 
+@dataclass(frozen=True)
+class _Blend:
+    """A word's probability is ``spelled`` times that of its bits, plus ``per_count`` times its
+    discounted count. Over all words, this adds up to no more than one."""
+
+    spelled: float
+    per_count: float
+
+    @classmethod
+    def of(cls, count_share: float, n_tokens: int, n_distinct: int) -> "_Blend":
+        if not 0 <= count_share <= 1:
+            raise ValueError("count_share must be between 0 and 1")
+        per_count = count_share / max(n_tokens, 1)
+        return cls(1 - per_count * (n_tokens - _DISCOUNT * n_distinct), per_count)
+
+    def bits_saved(self, spelled_bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How much their counts take off the cost of words."""
+        with np.errstate(divide="ignore"):
+            log_ratio = spelled_bits + np.log2(self.per_count * np.maximum(counts - _DISCOUNT, 0))
+        return np.maximum(log_ratio, 0) + np.log2(1 + np.exp2(-np.abs(log_ratio)))
+
+    def bits_saved_column(self, spelled_bits: Column, count: Column) -> Column:
+        """``bits_saved`` for joined counts; null where nothing is saved."""
+        log_ratio = spelled_bits + F.log2(self.per_count * (count - _DISCOUNT))
+        return F.greatest(log_ratio, F.lit(0.0)) + F.log2(1 + F.pow(2.0, -F.abs(log_ratio)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The statistics of a training corpus. ``word_counts`` grows with it and stays distributed."""
@@ -63,7 +97,12 @@ class LanguageModel:
         predictors = docs.sparkSession.sparkContext.broadcast(learnt)
         return cls(predictors, words.rows, words.metrics["n_tokens"] or 0, words.count)
 
-    def score(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        frequent_words: int = FREQUENT_WORDS,
+        count_share: float = COUNT_SHARE,
+    ) -> DataFrame:
         """One row for each row of ``docs``, from its whole ``text``.
 
         ``score`` and ``base_score`` are log10 probabilities, by context mixing and by word
@@ -72,24 +111,28 @@ class LanguageModel:
         blank text is an end alone. Null and repeated ids are kept; other columns are ignored.
 
         The counts of at most ``frequent_words`` common words are broadcast, and those of all others
-        are joined, so that number changes the plan but not the result.
+        are joined, so that number changes the plan but not the result. ``count_share`` is the
+        weight of the counts in ``score``; with 0, it comes from the mixed bits alone.
         """
+        blend = _Blend.of(count_share, self.n_tokens, self.n_distinct)
         frequent = docs.sparkSession.sparkContext.broadcast(self._commonest_words(frequent_words))
         predictors = self.predictors
 
         def score_batch(texts: pa.Array) -> Iterator[pa.Array]:
             for stream in _streams(texts):
-                yield _score_stream(stream, predictors.value, *frequent.value)
+                yield _score_stream(stream, predictors.value, blend, *frequent.value)
 
         row = F.monotonically_increasing_id().alias("row")
         scores = docs.select("doc_id", row, map_texts(score_batch, "text", _SCORES).alias("s"))
         scored = materialise(scores.select("doc_id", "row", "s.*"))
-        rare = scored.select("row", F.explode("rare_words").alias("word"))
-        rare_totals = (
-            lookup(rare, self.word_counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+        each_rare = F.inline(F.arrays_zip("rare_words", "rare_bits")).alias("word", "bits")
+        rare = lookup(scored.select("row", each_rare), self.word_counts, "word")
+        rare_totals = rare.groupBy("row").agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("log_rare"),
+            F.sum(blend.bits_saved_column(F.col("bits"), F.col("n"))).alias("bits_saved"),
         )
+        bits = F.col("bits") - F.coalesce("bits_saved", F.lit(0.0))
         log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
         log_total = np.log10(self.n_tokens + self.n_distinct + 1)
         return scored.join(rare_totals, "row", "left").select(
@@ -97,8 +140,8 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (F.col("bits") * -np.log10(2)).alias("score"),
-            (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+            (bits * -np.log10(2)).alias("score"),
+            (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
     def _commonest_words(self, limit: int) -> list[np.ndarray]:
@@ -127,7 +170,7 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _score_stream(
-    stream: Ragged, predictors: Predictors, words: np.ndarray, counts: np.ndarray
+    stream: Ragged, predictors: Predictors, blend: _Blend, words: np.ndarray, counts: np.ndarray
 ) -> pa.Array:
     tokens = token_hashes(stream)
     tokens = tokens.holding(tokens.values.view(np.int64))
@@ -136,14 +179,18 @@ def _score_stream(
     if len(words):
         places = np.searchsorted(words, distinct) % len(words)
         seen = counts[places] * (words[places] == distinct)
-    rare = tokens.where(seen[which] == 0)
+    is_rare = seen[which] == 0
+    rare = tokens.where(is_rare)
+    mixed_bits = code_lengths(stream, predictors, starts=token_spans(stream)[0])
+    spelled_bits = (mixed_bits - np.log2(blend.spelled)).astype(np.float32)
     columns = {
         "n_tokens": tokens.lengths,
         "n_bytes": stream.lengths,
-        "bits": code_lengths(stream, predictors),
+        "bits": tokens.holding(spelled_bits - blend.bits_saved(spelled_bits, seen[which])).sums(),
         "n_frequent": tokens.lengths - rare.lengths,
         "log_counts": tokens.holding(np.log10(seen + 1)[which]).sums(),
         "rare_words": rare.to_lists(),
+        "rare_bits": rare.holding(spelled_bits[is_rare]).to_lists(),
     }
     return pa.record_batch(columns).to_struct_array()
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cinelake.llm import context_mixing, language_model
-from cinelake.llm.arrays import Ragged, word_stream
+from cinelake.llm.arrays import Ragged, lower_ascii, token_spans, word_stream
 from cinelake.llm.context_mixing import Contexts, Predictors, code_lengths, odds_from_counts
 from cinelake.llm.language_model import LanguageModel, language_model_scores
 from tests.compare import fetch, rows_of, sorted_rows
@@ -55,6 +55,30 @@ def test_word_scores_are_exact_however_many_words_are_broadcast(spark, model, fr
     assert np.allclose(found, sorted(by_frequency(text, counts) for _, text in rows), rtol=1e-10)
 
 
+@pytest.mark.parametrize("frequent_words", [0, 10**6])
+def test_each_word_is_blended_with_its_count_whether_broadcast_or_joined(
+    spark, model, frequent_words
+):
+    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
+    by_count = {token: 0.25 * (n - 0.75) / model.n_tokens for token, n in counts.items()}
+    text = f"{prose(999)} Unheard of"
+    stream = lower_ascii(stream_of([text]))
+    mixed = 2 ** -code_lengths(stream, model.predictors.value, token_spans(stream)[0])
+    counted = [by_count.get(token, 0) for token in tokens_of(text)]
+    expected = np.log10((1 - sum(by_count.values())) * mixed + counted).sum()
+    (row,) = model.score(documents(spark, [(1, text)]), frequent_words).collect()
+    assert row.score == pytest.approx(expected, rel=1e-6)
+
+
+def test_word_counts_make_up_for_crowded_tables(spark):
+    crowded = LanguageModel.learn(documents(spark, TRAINING), table_bits=8)
+    held_out = documents(spark, [(1, prose(999, 500))])
+    alone = crowded.score(held_out, frequent_words=0, count_share=0).first()
+    (bits,) = code_lengths(lower_ascii(stream_of([prose(999, 500)])), crowded.predictors.value)
+    assert alone.score == pytest.approx(-bits * math.log10(2))
+    assert crowded.score(held_out).first().bits_per_byte < 0.75 * alone.bits_per_byte
+
+
 def test_the_odds_do_not_depend_on_how_counts_are_gathered(spark, model, monkeypatch):
     monkeypatch.setattr(language_model, "_FAN_IN", 2)
     again = LanguageModel.learn(documents(spark, TRAINING).repartition(7), CONTEXTS.table_bits)
