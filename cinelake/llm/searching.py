@@ -8,8 +8,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.tables import whole_text
 from cinelake.llm.tasks import map_texts
-from cinelake.sources.scratch import save
+from cinelake.operators.joins import lookup_summary
+from cinelake.sources.scratch import read_together, save
 
 
 class PatternIndex(Protocol):
@@ -27,20 +29,25 @@ def search_in_passes(
     """Each row of ``docs`` as the struct ``row``, with the sorted ``matches`` of its ``text``.
 
     Patterns that fit one block, the usual case, give a lazy plan without a shuffle. Every further
-    block is one more pass, over a saved copy of the rows, so that a task holds only one index.
+    block is one more pass, so that a task holds only one index. Such a pass writes only its
+    matches, under a digest of the text by which they find their rows again.
     """
-    found = docs.select(F.struct("*").alias("row"), F.array().cast(matches_type).alias("matches"))
-    saved = index = None
+    rows, nothing = docs.select(F.struct("*").alias("row")), F.array().cast(matches_type)
+    digest = F.unhex(F.sha2(whole_text("row.text"), 256)).alias("digest")
+    found, passes, index = rows.withColumn("matches", nothing), [], None
     for block in _bounded_blocks(patterns, block_bytes):
         if index:
-            earlier, saved = saved, save(found)
-            found = saved.rows
+            hits = found.where(F.size("matches") > 0).select(digest, "matches")
+            passes.append(save(hits.distinct()))
             index.unpersist()
-            if earlier:
-                earlier.release()
         index = docs.sparkSession.sparkContext.broadcast(build_index(block))
-        found = found.withColumn("matches", F.concat("matches", _matches(index, matches_type)))
-    return found.withColumn("matches", F.sort_array(F.array_distinct("matches")))
+        found = rows.withColumn("matches", _matches(index, matches_type))
+    if passes:
+        all_matches = F.flatten(F.collect_list("matches")).alias("earlier")
+        earlier = read_together(passes).groupBy("digest").agg(all_matches)
+        found = lookup_summary(found.select("*", digest), earlier, "digest", "left")
+        found = found.withColumn("matches", F.concat("matches", F.coalesce("earlier", nothing)))
+    return found.select("row", F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def _matches(index: Broadcast, matches_type: str) -> Column:

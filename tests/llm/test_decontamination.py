@@ -73,6 +73,17 @@ def test_only_the_leaking_rows_go_whatever_their_ids(spark):
     assert sorted_rows(found) == [(None, True, matches), (-9, True, matches)]
 
 
+def test_several_passes_give_odd_and_repeated_rows_the_matches_of_one(spark):
+    texts = [prose(n, 30) for n in range(4)]
+    items = frame(spark, list(enumerate(texts)), ITEMS)
+    leaks = [(-9, texts[0]), (None, texts[1]), *[(7, " ".join(texts[:3]))] * 2]
+    docs, one_by_one = documents(spark, odd_rows() + leaks), Tolerance(block_bytes=1)
+    at_once = sorted_rows(find_benchmark_items(docs, items))
+    assert sorted_rows(find_benchmark_items(docs, items, one_by_one)) == at_once
+    clean = sorted_rows(documents(spark, odd_rows()))
+    assert sorted_rows(drop_contaminated(docs, items, one_by_one)) == clean
+
+
 def test_an_item_split_over_two_documents_is_in_neither(spark):
     item = prose(1, 30)
     docs = frame(spark, [(1, item[:90]), (2, item[90:])], "doc_id long, text string").coalesce(1)
