@@ -41,13 +41,15 @@ def replace_keys(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     return lookup(rows, newer.select(key).distinct(), key, "left_anti").unionByName(newer)
 
 
-def broadcast_if_small(table: Saved) -> DataFrame:
+def broadcast_if_small(table: Saved, row_bytes: int = 0) -> DataFrame:
     """The saved rows, marked for broadcast if their measured count and size allow it.
 
     Otherwise they are marked for a sort-merge join. Left to itself, Spark would go by the size of
-    their files, which says little about rows that compress well.
+    their files, which says little about rows that compress well. For wide rows, ``row_bytes`` is
+    what one of them takes in memory.
     """
-    fits = table.count <= MAX_BROADCAST_ROWS and table.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
+    n_bytes = max(table.folder.size_in_bytes(), table.count * row_bytes)
+    fits = table.count <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
     return F.broadcast(table.rows) if fits else table.rows.hint("merge")
 
 

@@ -15,7 +15,7 @@ from cinelake.operators.pairs import pairs_within, tiled_join
 from cinelake.operators.quantiles import describe_groups
 from cinelake.operators.ranking import number_rows, top_k_per_group
 from cinelake.operators.sequences import Timelines
-from cinelake.sources.scratch import materialise
+from cinelake.sources.scratch import materialise, save
 from tests.catalogues import FEED_START, frame
 from tests.compare import physical_plan, rows_of, sorted_rows
 
@@ -64,6 +64,12 @@ def test_a_summary_is_broadcast_only_within_both_limits(skewed, spark_settings,
         assert joined.count() == 60_000
 
 
+@pytest.mark.parametrize(("row_bytes", "fits"), [(8, True), (1 << 20, False)])
+def test_wide_rows_are_broadcast_by_their_size_in_memory(spark, row_bytes, fits):
+    table = joins.broadcast_if_small(save(spark.range(100)), row_bytes)
+    assert ("Broadcast" in physical_plan(joins.lookup(spark.range(10), table, "id"))) == fits
+
+
 def test_rows_are_numbered_across_many_partitions(spark, spark_settings):
     rows = spark.range(3000).select((F.col("id") % 3).alias("score"), F.hex("id").alias("name"))
     with spark_settings(AS_IF_LARGE):
