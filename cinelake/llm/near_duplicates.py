@@ -9,9 +9,13 @@
    Documents that are linked already are not compared, and only a spanning set of links is kept.
 4. A large pool is cut into blocks, each with a copy of a few anchors. What an anchor links across
    the blocks is settled; only the other members are then compared with every block.
+5. A pool with many such members, typically pages of one template, is regrouped first. Steps 2 to 4
+   run on it again with whole shingle sets as the sketches. These need no margin for chance, so
+   fewer of their values are listed, and the template's are left out.
 
-A flood of near copies therefore costs work in proportion to its size. Only many documents that
-nearly, but not quite, reach the threshold with each other cost its square, spread over many tasks.
+A flood of near copies, or of pages with over a fifth of text of their own, therefore costs work in
+proportion to its size. Only many documents that have less than that, and still miss the threshold
+with each other, cost its square, spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -35,6 +39,8 @@ from cinelake.sources.scratch import materialise, save
 
 _SKETCH = "n_shingles long, fingerprint binary, sketch array<long>"
 _N_ANCHORS = 4
+# With more blocks of unsettled members than this, regrouping a pool shuffles less than tiling it.
+_MAX_PROBE_BLOCKS = 4
 # What a document adds to a block beyond its shingles, which bounds the documents of a block too.
 _DOCUMENT_WEIGHT = 256
 
@@ -79,14 +85,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     null or blank text, or a null id, is linked with nothing and kept. Rows that share an id are one
     document with the links of all their texts. Other columns are ignored; no rows give no rows.
     """
-
-    def sketch(texts: pa.Array) -> Iterator[pa.Array]:
-        for chunk in Ragged.of_strings(texts).chunks():
-            yield _sketch(similarity.shingle_sets(chunk), similarity.sketch_size)
-
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = texts.withColumn("s", map_texts(sketch, "text", _SKETCH))
+    sketches = texts.withColumn("s", _sketch_of_text(similarity, similarity.sketch_size))
     sketches = materialise(sketches.select("doc_id", "text_hash", "s.*"))
 
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -94,8 +95,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     originals = save(originals.withColumn("row", F.monotonically_increasing_id()))
     first_ids = originals.rows.select("fingerprint", F.col("doc_id").alias("root"))
     copies = lookup(linkable.select("fingerprint", "doc_id"), first_ids, "fingerprint")
-    pools = _form_pools(originals.rows, similarity)
-    near_copies = _link_pools(pools, originals.rows, texts, similarity)
+    pools = _pools_by_sketch(originals.rows, similarity)
+    near_copies = _link_pools(pools, _texts_of(pools, originals.rows, texts), similarity)
     links = copies.select("root", "doc_id").unionByName(near_copies).toDF("a", "b")
 
     groups = materialise(connected_groups(links))
@@ -125,6 +126,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return marked.where(F.col("kept").isNull()).unionByName(repeated).select("row.*")
 
 
+def _sketch_of_text(similarity: Similarity, size: int | None) -> Column:
+    """The sketch of column ``text``. Without a ``size``, it is the whole set."""
+
+    def sketch(texts: pa.Array) -> Iterator[pa.Array]:
+        for sets in map(similarity.shingle_sets, Ragged.of_strings(texts).chunks()):
+            yield _sketch(sets, size or len(sets.values))
+
+    return map_texts(sketch, "text", _SKETCH)
+
+
 def _sketch(sets: Ragged, size: int) -> pa.Array:
     sums = [sets.sums(), sets.holding(arrays.mix(sets.values)).sums()]
     fingerprints = Ragged(np.stack(sums, axis=1).ravel(), 2 * np.arange(len(sets) + 1))
@@ -136,19 +147,35 @@ def _sketch(sets: Ragged, size: int) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _form_pools(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """``pool``, ``row`` and ``weight``: every pair that passes the sketch filter shares a pool."""
-    postings = originals.select("row", "n_shingles", F.explode("sketch").alias("value"))
+def _pools_by_sketch(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pools such that every pair that passes the sketch filter shares one."""
+    n_values = F.least("n_shingles", F.lit(similarity.sketch_size))
+    # Linked sets cannot differ in more shingles than this: the tighter bound for short texts.
+    max_different = F.floor(F.col("n_shingles") * (100 - similarity.percent) / similarity.percent)
+    return _form_pools(originals, n_values, F.least(max_different, F.lit(similarity.max_misses)))
+
+
+def _pools_by_whole_set(member_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pools such that every linked pair of these texts shares one."""
+    sets = member_texts.select("row", _sketch_of_text(similarity, None).alias("s"))
+    sets = save(sets.select("row", "s.n_shingles", "s.sketch"))
+    size = F.col("n_shingles")
+    pools = _form_pools(sets.rows, size, F.floor(size * (100 - similarity.percent) / 100))
+    sets.release()
+    return pools
+
+
+def _form_pools(sketches: DataFrame, n_values: Column, max_absent: Column) -> DataFrame:
+    """``pool``, ``row`` and ``weight``, given that a linked document lacks at most ``max_absent``
+    of a sketch's ``n_values``."""
+    postings = sketches.select("row", "n_shingles", F.explode("sketch").alias("value"))
     frequencies = postings.groupBy("value").count().where(F.col("count") > 1)
     sharing = lookup(postings, frequencies, "value").groupBy("row", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"),
         F.sum(1 / F.col("count")).alias("rarity"),
     )
-    n_values = F.least("n_shingles", F.lit(similarity.sketch_size))
     n_unique = n_values - F.size("shared")
-    # Linked sets cannot differ in more shingles than this: the tighter bound for short texts.
-    max_different = F.floor(F.col("n_shingles") * (100 - similarity.percent) / similarity.percent)
-    n_listed = F.least(max_different, F.lit(similarity.max_misses)) + 1 - n_unique
+    n_listed = max_absent + 1 - n_unique
     listed = materialise(
         sharing.where(n_listed > 0).select(
             "row",
@@ -164,14 +191,18 @@ def _form_pools(originals: DataFrame, similarity: Similarity) -> DataFrame:
     return materialise(members.select("pool", "row", "weight").distinct())
 
 
-def _link_pools(
-    members: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links (``root``, ``doc_id``) that connect all that is similar within each pool."""
+def _texts_of(members: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each ``row`` that is in some pool."""
     wanted = originals.join(members.select("row").distinct(), "row")
     keys = ["doc_id", "text_hash"]
     found = lookup_summary(texts, wanted.select(*keys, "row"), keys)
-    member_texts = materialise(first_per_group(found, "row", ["doc_id"]).drop("text_hash"))
+    return materialise(first_per_group(found, "row", ["doc_id"]).drop("text_hash"))
+
+
+def _link_pools(
+    members: DataFrame, member_texts: DataFrame, similarity: Similarity, regroup: bool = True
+) -> DataFrame:
+    """Links (``root``, ``doc_id``) that connect all that is similar within each pool."""
 
     def link_tiles(tiles: DataFrame) -> DataFrame:
         def link(tile: pa.Table) -> pa.Table:
@@ -195,13 +226,26 @@ def _link_pools(
     settled = lookup(within, main_roots.select("pool", "main.root"), ["pool", "root"], "left_semi")
     unsettled = large.join(settled, ["pool", "row"], "left_anti")
     unsettled = materialise(unsettled.select("pool", "row", "weight", F.col("n_blocks").alias("n")))
-    probes = materialise(_cut_into_blocks(unsettled, similarity))
+    unsettled = save(_cut_into_blocks(unsettled, similarity), most=F.max("n_blocks"))
+    links, probes = within.select("root", "doc_id"), unsettled.rows
+    if not unsettled.count:
+        return links
+    if regroup and unsettled.metrics["most"] > _MAX_PROBE_BLOCKS:
+        is_crowded = F.col("n_blocks") > _MAX_PROBE_BLOCKS
+        crowded = lookup(large, probes.where(is_crowded).select("pool").distinct(), "pool")
+        finer = _pools_by_whole_set(member_texts.join(crowded, "row", "left_semi"), similarity)
+        links = links.unionByName(_link_pools(finer, member_texts, similarity, regroup=False))
+        probes = probes.where(~is_crowded)
+    return links.unionByName(link_tiles(_meet_every_block(probes, large)).select("root", "doc_id"))
+
+
+def _meet_every_block(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """A tile for each block of ``probes`` with each of the ``n`` blocks of its pool's members."""
     probe_counts = probes.select("pool", F.col("n_blocks").alias("n")).distinct()
-    targets = lookup(large, probe_counts, "pool")
-    tiles = _tile_rows(probes, F.col("block"), _each("n"), probes=True, target=False).unionByName(
+    targets = lookup(members, probe_counts, "pool")
+    return _tile_rows(probes, F.col("block"), _each("n"), probes=True, target=False).unionByName(
         _tile_rows(targets, _each("n"), F.col("block"), probes=False, target=True)
     )
-    return within.unionByName(link_tiles(tiles)).select("root", "doc_id")
 
 
 def _cut_into_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cinelake.llm import near_duplicates
 from cinelake.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -61,6 +62,26 @@ def test_groups_equal_those_of_all_pairs_at_any_block_size(spark, block_shingles
     assert Counter(rows_of(found)) == brute_force(rows, 4)
 
 
+def test_pages_of_one_template_do_not_meet_each_other_in_tiles(spark, monkeypatch):
+    template = prose(1, 103)
+    pages = [f"{template} {prose(100 + n, 30)}" for n in range(300)]
+    twins = [edited(page, 1, n) for n, page in enumerate(pages[::3])]
+    at_the_threshold, below_it = (f"{template} {prose(n, n)}" for n in (25, 26))
+    rows = list(enumerate([template, at_the_threshold, below_it, *pages, *twins]))
+    n_tiled, link_tile = spark.sparkContext.accumulator(0), near_duplicates._link_tile
+
+    def counting(tile, similarity):
+        n_tiled.add(len(tile))
+        return link_tile(tile, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_link_tile", counting)
+    similarity = Similarity(shingle_words=4, block_shingles=8_000)
+    found = Counter(rows_of(find_near_duplicates(documents(spark, rows), similarity)))
+    assert found == brute_force(rows, 4)
+    assert found[1, 125, 0, False] == found[2, 126, 2, True] == 1
+    assert len(rows) < n_tiled.value < 4 * len(rows)
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     expected = brute_force(fetch(sample_dir, "SELECT doc_id, text FROM documents"), 4)
     assert Counter(rows_of(near_duplicate_groups(spark, sample_dir))) == expected
