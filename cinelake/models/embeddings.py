@@ -3,12 +3,21 @@
 Every actor starts with a vector hashed from their id. Titles then take the mean of their cast and
 actors the mean of their titles, a few times over, until each scene has a direction of its own (the
 Cleora method, Rychalska et al., 2021). The work grows with the credits; no pairs are listed.
+
+Titles are dealt into blocks, and their vectors never leave them. An actor's vector goes once to
+each block in which they act, and one sum comes back. Only crowded casts are joined row by row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.blocks import count_blocks, runs_in_tasks
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup
+from cinelake.operators.keys import gather
 from cinelake.plans.basics.credits import cast_members
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
@@ -17,33 +26,106 @@ from cinelake.sources.scratch import materialise, save
 N_DIMENSIONS = 24
 N_ITERATIONS = 5
 
+_CREDITS_PER_BLOCK = 2_000_000
+_SUMS_PER_BATCH = 50_000
+_SUMS = "nconst string, block int, total array<float>, rest array<float>"
+
 
 def embed_actors(
-    casts: DataFrame, n_dimensions: int = N_DIMENSIONS, n_iterations: int = N_ITERATIONS
+    casts: DataFrame,
+    n_dimensions: int = N_DIMENSIONS,
+    n_iterations: int = N_ITERATIONS,
+    large_cast: int = MAX_ORDINARY_ROWS,
 ) -> DataFrame:
     """``nconst`` and ``embedding``, of length 1, so that a dot product is a cosine similarity."""
-    # One column per dimension keeps the sums in Spark's generated hash aggregation.
     axes = [f"x{index}" for index in range(n_dimensions)]
-    casts = materialise(casts)
-    actors = casts.groupBy("nconst").agg(F.count("*").alias("n_titles"))
-    start = [(F.xxhash64("nconst", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
-    vectors = save(_unit_length(actors.select("*", *start), axes))
-    # Someone who is in everything says little about a title, and would pull all scenes together.
-    say = 1 / F.sqrt("n_titles")
+    embedding = F.array(*axes).alias("embedding")
+    saved = save(casts)
+    actors = saved.rows.groupBy("nconst").agg(F.count("*").alias("n_titles"))
+    credits = lookup(saved.rows, actors, "nconst")
+    n_blocks = count_blocks(casts.sparkSession, saved.count, _CREDITS_PER_BLOCK)
+    crowds = Crowds.find(saved.rows, "tconst", large_cast)
+    in_crowds = materialise(crowds.inside(credits)) if crowds else None
+    titles = _deal_titles(crowds.outside(credits), n_blocks)
+
+    vectors = _hashed(actors, axes)
+    present = titles.select("block", F.inline("cast")).distinct()
+    sent = _hashed(present, axes).select(F.col("block").alias("to"), "nconst", embedding)
+    totals = [
+        F.expr(f"sum(double(total[{index}]) + zeroifnull(double(rest[{index}]))) AS {axis}")
+        for index, axis in enumerate(axes)
+    ]
     for _ in range(n_iterations):
-        titles = lookup(casts, vectors.rows, "nconst").groupBy("tconst").agg(*_sums(axes, say))
-        averaged = (
-            lookup(casts, _unit_length(titles, axes), "tconst")
-            .groupBy("nconst")
-            .agg(F.count("*").alias("n_titles"), *_sums(axes, F.lit(1.0)))
-        )
-        earlier, vectors = vectors, save(_unit_length(averaged, axes))
-        earlier.release()
-    return vectors.rows.select("nconst", F.array(*axes).alias("embedding"))
-
-
-def _sums(axes: list[str], weight: Column) -> list[Column]:
-    return [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
+        sums = titles.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(_sum_titles, _SUMS)
+        if crowds:
+            from_crowds = _crowded_titles(in_crowds, vectors, axes)
+            sums = sums.unionByName(from_crowds, allowMissingColumns=True)
+        by_actor = sums.repartition(n_blocks, "nconst").groupBy("nconst")
+        vectors = _unit_length(by_actor.agg(F.collect_list("block").alias("blocks"), *totals), axes)
+        if crowds:
+            vectors = materialise(vectors)
+        copies = vectors.select(F.explode("blocks").alias("to"), "nconst", embedding)
+        sent = copies.repartitionById(n_blocks, "to")
+    return vectors.select("nconst", embedding)
+
+
+def _deal_titles(credits: DataFrame, n_blocks: int) -> DataFrame:
+    """Each title's ``cast``, in the ``block`` of its busiest member short of those in everything.
+
+    People who keep working together then act in few blocks.
+    """
+    standing = F.when(F.col("n_titles") <= MAX_ORDINARY_ROWS, F.struct("n_titles", "nconst"))
+    lead = F.coalesce(F.max(standing)["nconst"], "tconst")
+    titles = gather(credits, "tconst").agg(
+        F.pmod(F.hash(lead), F.lit(n_blocks)).alias("block"),
+        F.collect_list(F.struct("nconst", "n_titles")).alias("cast"),
+    )
+    return materialise(titles.drop("tconst")).repartitionById(n_blocks, "block")
+
+
+@runs_in_tasks
+def _sum_titles(titles: pa.Table, actors: pa.Table) -> pa.Table:
+    """For each actor of a block, the sum of the vectors of their titles there.
+
+    A sum is split into a float and the ``rest`` that rounding it loses, which is mostly null.
+    """
+    casts = titles["cast"].combine_chunks()
+    members = casts.flatten()
+    title = casts.value_parent_indices().to_numpy()
+    actor = pc.index_in(members.field("nconst"), actors["nconst"]).to_numpy().astype(np.intp)
+    # Someone who is in everything says little about a title, and would pull all scenes together.
+    say = 1 / np.sqrt(members.field("n_titles").to_numpy())
+    vectors = pc.list_flatten(actors["embedding"]).to_numpy().reshape(len(actors), -1)
+    means = np.empty((vectors.shape[1], len(titles)))
+    for mean, axis in zip(means, vectors.T):
+        mean[:] = np.bincount(title, axis.copy()[actor] * say)
+    lengths = np.maximum(np.sqrt(sum(mean * mean for mean in means)), 1e-300)
+    total, rest = np.empty_like(vectors), np.empty_like(vectors)
+    for index, mean in enumerate(means):
+        exact = np.bincount(actor, (mean / lengths).astype(np.float32)[title])
+        total[:, index] = exact
+        rest[:, index] = exact - total[:, index]
+    starts = pa.array(np.arange(0, total.size + 1, total.shape[1], dtype=np.int32))
+    sums = {
+        "nconst": actors["nconst"].combine_chunks(),
+        "block": actors["to"].combine_chunks(),
+        "total": pa.ListArray.from_arrays(starts, total.ravel()),
+        "rest": pa.ListArray.from_arrays(starts, rest.ravel(), mask=pa.array(~rest.any(axis=1))),
+    }
+    return pa.Table.from_batches(pa.table(sums).to_batches(_SUMS_PER_BATCH))
+
+
+def _crowded_titles(credits: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """For each credit on a title that is in no block, the title's vector as ``total``."""
+    sums = [F.expr(f"sum({axis} * (1 / sqrt(n_titles))) AS {axis}") for axis in axes]
+    members = lookup(credits, vectors.select("nconst", *axes), "nconst")
+    titles = _unit_length(members.groupBy("tconst").agg(*sums), axes)
+    return lookup(credits, titles, "tconst").select("nconst", F.array(*axes).alias("total"))
+
+
+def _hashed(actors: DataFrame, axes: list[str]) -> DataFrame:
+    start = [(F.xxhash64("nconst", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    return _unit_length(actors.select("*", *start), axes)
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
