@@ -8,7 +8,7 @@ The ranking is exact without listing all friends of friends. Each ``b`` has one
 first, and two bounds say how deep ``a`` must read it. First, ``a`` rules out only themselves and
 their own co-stars, so ``k + 1 + n_links(a)`` entries are enough. Second, entry number ``p`` has a
 share of at most ``1 / p``, so once ``a`` has ``k`` candidates, entries too deep to beat the last of
-them can be skipped.
+them can be skipped. Lists are read by the page, and only offers that can still win are shuffled.
 
 The largest crowded cast is not paired. Its members are all tied by the same weight, so the
 introductions that use such a tie come from two ranked lists that all readers share. The rows are
@@ -16,13 +16,17 @@ those that pairing it would give.
 """
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.lists import collect_in_order
 from cinelake.models.fitting import CUTOFF_YEAR
+from cinelake.operators.blocks import count_blocks
 from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import broadcast_if_small, lookup
+from cinelake.operators.keys import gather
 from cinelake.operators.pairs import both_ways, pairs_within
 from cinelake.operators.ranges import explode_range
 from cinelake.operators.ranking import number_rows, top_k_per_group
@@ -34,8 +38,10 @@ from cinelake.sources.scratch import materialise, save
 
 # A shared title loses half of its weight in this many years.
 HALF_LIFE_YEARS = 3
-# How deep every list is read to get a first set of candidates. It affects only the speed.
+# How deep every list is read to get a first set of candidates. All three affect only the speed.
 _FIRST_LOOK = 4
+_PAGE_LENGTH = 256
+_TIES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -147,14 +153,25 @@ def _suggest(
 ) -> DataFrame:
     """Each reader's best introductions to candidates, topped up with the best-connected ones."""
     needs = readers.needs(k)
-    introduced = _best_introductions(readers.ties, needs, introducers.members, candidates.ties, k)
-    stars = number_rows(candidates.members.drop("strength"), [F.desc("n_links"), "a"], "rank")
-    unserved = needs.join(introduced.where(F.col("pos") == k), "a", "left_anti")
-    fillers = _offer_in_order(unserved, stars.withColumn("score", -F.col("rank")))
-    offers = introduced.drop("pos").unionByName(fillers)
+    lists = _Lists(candidates.ties, introducers.members)
+    offers = _hopeful_introductions(readers.ties, needs, lists, k)
     if more_offers is not None:
-        offers = offers.unionByName(more_offers)
-    suggestions = _best_strangers(offers, readers.ties, k)
+        offers = offers.union(more_offers.select("a", "b", "score", F.lit(1)))
+    best = lists.shortlist(offers, readers.ties, k)
+    is_split = F.isnotnull("part")
+    best = materialise(best.withColumn("score", F.when(is_split, F.col("score"))))
+    merged = top_k_per_group(best.where(is_split).drop("pos"), "a", [F.desc("score"), "b"], k)
+    introduced = best.where(~is_split).unionByName(merged).select("a", "b", "pos")
+
+    n_found = introduced.groupBy("a").agg(F.max("pos").alias("n_found"))
+    unserved = save(needs.join(n_found, "a", "left").fillna(0).where(F.col("n_found") < k))
+    open_places = broadcast_if_small(unserved)
+    stars = number_rows(candidates.members.drop("strength"), [F.desc("n_links"), "a"], "rank")
+    fillers = _offer_in_order(unserved.rows, stars.withColumn("score", -F.col("rank")))
+    taken = readers.ties.select("a", "b").union(introduced.select("a", "b"))
+    fillers = _best_strangers(fillers, lookup(taken, open_places, "a", "left_semi"), k)
+    fillers = lookup(fillers, open_places, "a").selectExpr("a", "b", "pos + n_found AS pos")
+    suggestions = introduced.unionByName(fillers.where(F.col("pos") <= k))
     return suggestions.select("a", "pos", "b").toDF("nconst", "pos", "suggested")
 
 
@@ -164,41 +181,80 @@ def _offer_in_order(readers: DataFrame, ranked: DataFrame) -> DataFrame:
     return lookup(requests, ranked.withColumnRenamed("a", "b"), "rank").select("a", "b", "score")
 
 
-def _best_introductions(
-    own_ties: DataFrame, needs: DataFrame, introducers: DataFrame, candidate_ties: DataFrame, k: int
-) -> DataFrame:
-    """Up to ``k`` introduced strangers for each reader: a first look, then as deep as is needed."""
-    # One numbering of all ties lays out every introducer's list without grouping a hub's.
-    lists = materialise(number_rows(candidate_ties, ["b", F.desc("weight"), "a"], "slot"))
-    heads = materialise(
-        lists.groupBy("b")
-        .agg(
-            F.count("*").alias("length"),
-            F.min("slot").alias("first_slot"),
-            F.max("weight").alias("top_weight"),
-        )
-        .join(introducers.select(F.col("a").alias("b"), "strength"), "b")
-    )
-    entries = lists.select("slot", F.col("a").alias("b"), "weight")
-    contacts = lookup(own_ties, heads, "b")
-    trust = F.col("weight") / F.col("strength")
-
-    def read_lists(asked: DataFrame, n_skipped: int, wanted_depth: Column) -> DataFrame:
-        depth = F.least(wanted_depth, "length").cast("bigint")
-        first, last = F.col("first_slot") + n_skipped, F.col("first_slot") + depth - 1
-        requests = explode_range(asked.where(depth > n_skipped), first, last, "slot").select(
-            "a", trust.alias("trust"), "slot"
+class _Lists:
+    """Each introducer's ties to candidates, strongest first, in one page or, for a hub, several.
+
+    An offer to ``a`` of ``b`` scores its ``trust`` times its ``weight``. The two are shuffled
+    apart, because they repeat from row to row and their product does not.
+    """
+
+    def __init__(self, ties: DataFrame, introducers: DataFrame):
+        introducers = introducers.where(F.col("n_listed") > 0).withColumnRenamed("a", "b")
+        hubs = save(introducers.where(F.col("n_listed") > _PAGE_LENGTH).select("b", "n_listed"))
+        self._hubs = broadcast_if_small(hubs)
+        n_ties = introducers.agg(F.sum("n_listed")).first()[0] or 0
+        self._n_tasks = count_blocks(ties.sparkSession, n_ties, _TIES_PER_TASK)
+        short = lookup(ties, self._hubs, "b", "left_anti")
+        paged = short.withColumn("page", F.lit(0).cast("bigint"))
+        if hubs.count:
+            # One numbering lays out the lists of all hubs without grouping any of them.
+            long = lookup(ties, self._hubs, "b", "left_semi")
+            long = number_rows(long, ["b", F.desc("weight"), "a"], "slot")
+            starts = long.groupBy("b").agg(F.min("slot").alias("start"))
+            page = F.floor((F.col("slot") - F.col("start")) / _PAGE_LENGTH).alias("page")
+            paged = paged.unionByName(lookup(long, starts, "b").select(*ties.columns, page))
+        entries = collect_in_order([-F.col("weight")], F.struct("a", "weight")).alias("entries")
+        pages = gather(paged, ["b", "page"]).agg(entries)
+        strengths = self._by_page(introducers, F.col("n_listed")).select("b", "page", "strength")
+        self._pages = materialise(pages.join(strengths, ["b", "page"]))
+
+    def read_heads(self, contacts: DataFrame, depth: int) -> DataFrame:
+        """The offers to ``a`` from the first entries in the list of each contact ``b``."""
+        heads = self._pages.where("page = 0").withColumn("entries", F.slice("entries", 1, depth))
+        return self._offers(lookup(contacts, heads, "b"))
+
+    def read(self, contacts: DataFrame) -> DataFrame:
+        """The offers down to each contact's ``depth`` that reach the contact's ``bar``."""
+        length = F.coalesce("n_listed", F.lit(_PAGE_LENGTH))
+        asked = self._by_page(lookup(contacts, self._hubs, "b", "left"), F.least("depth", length))
+        n_left = F.least(F.col("depth") - F.col("page") * _PAGE_LENGTH, F.lit(_PAGE_LENGTH))
+        found = lookup(asked.drop("n_listed"), self._pages, ["b", "page"])
+        found = found.withColumn("entries", F.slice("entries", 1, n_left.cast("int")))
+        return self._offers(found, "bar").where("trust * weight >= bar").drop("bar")
+
+    def shortlist(self, offers: DataFrame, ties: DataFrame, k: int) -> DataFrame:
+        """``_best_strangers`` in one shuffle, but a hub gets ``k`` in each of several parts."""
+        rows = offers.union(ties.select("a", "b", F.lit(inf), F.lit(1))).where("a <> b")
+        part = F.pmod(F.xxhash64("b"), F.ceil(F.col("n_listed") / _PAGE_LENGTH)).alias("part")
+        strangers = (
+            lookup(rows, self._hubs.withColumnRenamed("b", "a"), "a", "left")
+            .select(part, *rows.columns)
+            .repartition(self._n_tasks, "a", "part")
+            .groupBy("a", "part", "b")
+            .agg(F.max(F.col("trust") * F.col("weight")).alias("score"))
+            .where(F.col("score") < inf)
         )
-        return lookup(requests, entries, "slot").selectExpr("a", "b", "trust * weight AS score")
-
-    first = materialise(_best_strangers(read_lists(contacts, 0, F.lit(_FIRST_LOOK)), own_ties, k))
-    bars = first.where(F.col("pos") == k).select("a", F.col("score").alias("bar"))
-    hopeful = lookup(contacts, needs.join(bars, "a", "left"), "a").where(
-        trust * F.col("top_weight") >= F.zeroifnull("bar")
-    )
-    useful_depth = F.least("n_needed", F.col("weight") / F.col("bar") + 1)
-    deeper = read_lists(hopeful, _FIRST_LOOK, useful_depth)
-    return materialise(_best_strangers(first.drop("pos").unionByName(deeper), own_ties, k))
+        return top_k_per_group(strangers, ["a", "part"], [F.desc("score"), "b"], k)
+
+    @staticmethod
+    def _by_page(rows: DataFrame, n_entries: Column) -> DataFrame:
+        return explode_range(rows, F.lit(0), F.floor((n_entries - 1) / _PAGE_LENGTH), "page")
+
+    @staticmethod
+    def _offers(found: DataFrame, *kept: str) -> DataFrame:
+        each = found.selectExpr("a", "weight / strength AS trust", *kept, "explode(entries) AS e")
+        return each.selectExpr("a", "e.a AS b", "trust", "e.weight", *kept)
+
+
+def _hopeful_introductions(ties: DataFrame, needs: DataFrame, lists: _Lists, k: int) -> DataFrame:
+    """The offers that can be among a reader's best ``k``, judged by the bar of a first look."""
+    first = lists.shortlist(lists.read_heads(ties, _FIRST_LOOK), ties, k)
+    last = first.where(F.col("pos") == k).groupBy("a").agg(F.max("score").alias("bar"))
+    bars = materialise(needs.join(last, "a", "left"))
+    depth = F.least("n_needed", F.col("weight") / F.col("bar") + 1).cast("bigint").alias("depth")
+    contacts = lookup(ties, bars, "a").select(*ties.columns, depth, "bar").fillna({"bar": 0.0})
+    # No introduction scores more than the reader's own tie, but for rounding.
+    return lists.read(contacts.where(F.col("weight") + 1 >= F.col("bar")))
 
 
 def _best_strangers(offers: DataFrame, ties: DataFrame, k: int) -> DataFrame:
