@@ -1,40 +1,136 @@
 """How many people an actor reaches, by merging HyperLogLog summaries along the credits.
 
-Summaries travel from actors to titles and back (as in HyperANF, Boldi, Rosa and Vigna, 2011). No
-pair of actors is ever listed, and a hub's millions of co-stars take as much room as a thousand.
+Summaries travel from actors to their co-stars (as in HyperANF, Boldi, Rosa and Vigna, 2011), so a
+hub's millions of co-stars take as much room as a thousand. A large cast is not paired: it merges
+its members' summaries and passes them on as one.
+
+Summaries of two links are the large ones, and they are measured where they are merged. Actors are
+dealt into blocks, and a summary of one link goes once to each block in which someone needs it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators.blocks import count_blocks, runs_in_tasks
+from cinelake.operators.crowds import MAX_ORDINARY_ROWS, Crowds
 from cinelake.operators.joins import lookup
+from cinelake.operators.keys import gather
 from cinelake.plans.basics.credits import cast_members
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.scratch import materialise
+from cinelake.sources.scratch import materialise, save
 
 # 2^11 registers give a standard error of 2.3%. All neighbours of a hub share the error of its
 # summary, so it does not average out over actors and must be small in itself.
 REGISTER_BITS = 11
 
+_LARGE_CAST = 16
+# A career with more titles is merged in parts, each of which may be in another block.
+_TITLES_PER_PART = 128
+_CREDITS_PER_BLOCK = 1_500_000
+_READERS_PER_BATCH = 256
+
 
 def estimate_reach(casts: DataFrame, register_bits: int = REGISTER_BITS) -> DataFrame:
     """The actors within one link (``reach_1``) and two links (``reach_2``), oneself included."""
-    casts = materialise(casts)
+    saved = save(casts)
+    casts, n_blocks = saved.rows, count_blocks(casts.sparkSession, saved.count, _CREDITS_PER_BLOCK)
+    merged, size = F.hll_union_agg("circle").alias("circle"), F.hll_sketch_estimate("circle")
+    own_cast = F.hll_sketch_agg("nconst", register_bits).alias("circle")
+    in_titles = lookup(casts, casts.groupBy("tconst").agg(own_cast), "tconst")
+    near = materialise(in_titles.groupBy("nconst").agg(merged, F.count("*").alias("n_titles")))
 
-    def pass_on(circles: DataFrame, sender: str, receiver: str) -> DataFrame:
-        merged = F.hll_union_agg("circle").alias("circle")
-        return lookup(casts, circles, sender).groupBy(receiver).agg(merged)
+    crowds = Crowds.find(casts, "tconst", _LARGE_CAST)
+    circles = near.select(_source("nconst"), "circle")
+    if crowds:
+        around = lookup(crowds.inside(casts), near, "nconst").groupBy("tconst").agg(merged)
+        circles = circles.union(around.select(_source("tconst"), "circle"))
+    readers = _list_sources(lookup(casts, near.drop("circle"), "nconst"), crowds, n_blocks)
+    asked = readers.select(F.explode("sources").alias("source"), "block")
+    routes = asked.groupBy("source").agg(F.collect_set("block").alias("blocks"))
+    sent = circles.join(routes, "source").withColumn("block", F.explode("blocks")).drop("blocks")
+    received = (
+        readers.unionByName(sent, allowMissingColumns=True)
+        .repartitionById(n_blocks, "block")
+        .mapInArrow(_hand_out, "nconst string, part bigint, circles array<binary>")
+    )
+    union = F.reduce(F.slice("circles", 2, F.size("circles")), F.col("circles")[0], _unite)
+    is_whole = F.isnull("part")
+    far = (
+        received.select("nconst", "part", union.alias("circle"))
+        .select("nconst", F.when(is_whole, size), F.when(~is_whole, F.col("circle")))
+        .toDF("nconst", "whole", "circle")
+        .groupBy("nconst")
+        .agg(F.max("whole").alias("whole"), merged)
+        .select("nconst", F.coalesce("whole", size).alias("reach_2"))
+    )
+    both = near.select("nconst", size.alias("reach_1")).join(far, "nconst")
+    return both.withColumn("reach_2", F.greatest("reach_1", "reach_2"))
 
-    def size(circles: DataFrame, name: str) -> DataFrame:
-        return circles.select("nconst", F.hll_sketch_estimate("circle").alias(name))
 
-    own_cast = F.hll_sketch_agg("nconst", register_bits).alias("circle")
-    in_title = casts.groupBy("tconst").agg(own_cast)
-    near = materialise(pass_on(in_title, "tconst", "nconst"))
-    far = pass_on(pass_on(near, "nconst", "tconst"), "tconst", "nconst")
-    both = size(near, "reach_1").join(size(far, "reach_2"), "nconst")
-    return both.withColumn("reach_2", F.greatest("reach_1", "reach_2"))
+def _unite(left: Column, right: Column) -> Column:
+    return F.hll_union(left, right)
+
+
+def _source(id_column: str) -> Column:
+    """One key for the summaries of people and of titles, even where their ids are alike."""
+    return F.concat_ws("", F.lit(id_column[0]), id_column).alias("source")
+
+
+def _list_sources(credits: DataFrame, crowds: Crowds, n_blocks: int) -> DataFrame:
+    """The ``sources`` of each reader, who is an actor or a ``part`` of one, and their ``block``.
+
+    A reader is in the block of their busiest co-star short of those in everything, so that people
+    who need the same summaries tend to share one.
+    """
+    standing = F.when(F.col("n_titles") <= MAX_ORDINARY_ROWS, F.col("n_titles"))
+    lead = F.max(F.shiftleft(standing, 32) + F.hash("nconst")).alias("lead")
+    titles = gather(crowds.outside(credits), "tconst").agg(
+        F.collect_list(F.struct("nconst", "n_titles")).alias("cast"),
+        F.collect_list(_source("nconst")).alias("sources"),
+        lead,
+    )
+    needs = titles.select("tconst", F.inline("cast"), "sources", "lead")
+    if crowds:
+        whole_casts = crowds.inside(credits).withColumn("sources", F.array(_source("tconst")))
+        needs = needs.unionByName(whole_casts, allowMissingColumns=True)
+    n_parts = F.ceil(F.col("n_titles") / _TITLES_PER_PART)
+    part = F.when(n_parts > 1, F.pmod(F.xxhash64("tconst"), n_parts)).alias("part")
+    home = F.coalesce(F.max("lead"), F.xxhash64("nconst", "part"))
+    return gather(needs.select("nconst", part, "sources", "lead"), ["nconst", "part"]).agg(
+        F.pmod(F.hash(home), F.lit(n_blocks)).alias("block"),
+        F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"),
+    )
+
+
+@runs_in_tasks
+def _hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``sources`` of a block's readers by the ``circles`` that came along with them.
+
+    Joining and grouping them in Spark would sort, and spill, one copy of a summary per reader.
+    """
+    readers, names, circles = [], [], []
+    for batch in batches:
+        is_reader = batch["circle"].is_null()
+        readers.append(batch.select(["nconst", "part", "sources"]).filter(is_reader))
+        names.append(batch["source"].filter(pc.invert(is_reader)))
+        circles.extend(batch["circle"].drop_null().to_numpy(zero_copy_only=False))
+    if not circles:
+        return
+    table, circles = pa.Table.from_batches(readers), np.array(circles, dtype=object)
+    sources = table["sources"].combine_chunks()
+    places = pc.index_in(sources.flatten(), pa.chunked_array(names)).to_numpy()
+    offsets, n_done = sources.offsets.to_numpy(), 0
+    for batch in table.drop_columns("sources").combine_chunks().to_batches(_READERS_PER_BATCH):
+        starts = offsets[n_done : n_done + len(batch) + 1]
+        copies = pa.array(circles[places[starts[0] : starts[-1]]], pa.binary())
+        yield batch.append_column("circles", pa.ListArray.from_arrays(starts - starts[0], copies))
+        n_done += len(batch)
 
 
 @query
