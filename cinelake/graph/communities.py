@@ -12,17 +12,31 @@ towards every group as listing the links would, and so the same communities.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.graph.network import CostarNetwork, among, as_links, compose, pointing_uphill, relabel
-from cinelake.operators.joins import lookup
+from cinelake.graph.network import (
+    NEIGHBOURS_PER_LIST,
+    CostarNetwork,
+    among,
+    as_links,
+    compose,
+    pointing_uphill,
+    relabel,
+)
+from cinelake.operators.blocks import count_blocks
+from cinelake.operators.crowds import Crowds
+from cinelake.operators.joins import broadcast_if_small, lookup
 from cinelake.operators.ranking import top_k_per_group
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
 from cinelake.sources.scratch import materialise, save
+from cinelake.sources.warehouse import Warehouse
 
 # How often the nodes may move on each level. More sweeps add little modularity.
 SWEEPS_PER_LEVEL = (4, 3)
 # Were all nodes to move at once, neighbours would swap groups for ever.
 _PERCENT_MOVING = 80
+_EDGES_PER_BUCKET = 750_000
+# A list is known by its node, with the number of its part above this many bits.
+_NODE_BITS = 40
 
 
 def find_communities(
@@ -38,10 +52,10 @@ def find_communities(
             between = relabel(edges, levels[-1]).where(F.col("a") != F.col("b"))
             edges = materialise(between.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
             start = _group_totals(levels[-1]).withColumn("node", F.col("group"))
-        groups = save(start)
+        groups, links = save(start), _Links(edges)
         for sweep in range(n_sweeps):
             seed = len(levels), sweep
-            moves = _best_moves(groups.rows, edges, total_degree, seed, bool(network.giant))
+            moves = _best_moves(groups.rows, links, total_degree, seed, bool(network.giant))
             earlier, groups = groups, save(moves)
             earlier.release()
         levels.append(groups.rows)
@@ -87,21 +101,56 @@ def _nearest_fellows(fellows: DataFrame) -> DataFrame:
     return paired.select(*ends, F.lit(1).alias("n_titles"))
 
 
+class _Links:
+    """A level's links as one ``list`` per node, or several for a hub.
+
+    They are stored in buckets, so that no sweep has to shuffle them.
+    """
+
+    def __init__(self, edges: DataFrame):
+        spark, links = edges.sparkSession, as_links(edges)
+        self._n_buckets = count_blocks(spark, edges.count(), _EDGES_PER_BUCKET)
+        self._hubs = broadcast_if_small(Crowds.find(links, "node", NEIGHBOURS_PER_LIST).sizes)
+        ends = F.collect_list(F.struct(F.col("neighbour").alias("node"), "weight")).alias("ends")
+        lists = self.deal(links, "neighbour").groupBy("list").agg(ends)
+        store = Warehouse.scratch(spark)
+        self.lists = store.replace_bucketed("links", lists, "list", self._n_buckets)
+
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Shuffle each row to one ``list`` of its ``node``, the same for equal values of ``by``."""
+        dealt = self._with_list(rows, F.pmod(F.xxhash64(by), "n_lists"))
+        return dealt.drop("node").repartition(self._n_buckets, "list")
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``list`` of its ``node``."""
+        return self._with_list(rows, F.explode(F.sequence(F.lit(0), F.col("n_lists") - 1)))
+
+    def _with_list(self, rows: DataFrame, part: Column) -> DataFrame:
+        n_lists = F.ceil(F.coalesce("n_links", F.lit(1)) / NEIGHBOURS_PER_LIST)
+        sized = lookup(rows, self._hubs.toDF("node", "n_links"), "node", "left")
+        parts = sized.withColumn("n_lists", n_lists).withColumn("part", part)
+        key = F.shiftleft("part", _NODE_BITS) + F.col("node")
+        return parts.select(*rows.columns, key.alias("list"))
+
+
 def _best_moves(
-    groups: DataFrame, edges: DataFrame, total_degree: int, seed: tuple[int, int], has_giant: bool
+    groups: DataFrame, links: _Links, total_degree: int, seed: tuple[int, int], has_giant: bool
 ) -> DataFrame:
     """``groups`` after each node that may move has picked its best ``group``."""
     may_move = F.pmod(F.xxhash64("node", *map(F.lit, seed)), F.lit(100)) < _PERCENT_MOVING
     totals = _group_totals(groups).toDF("option", "volume", "group_mass")
-    homes = groups.select("node", F.col("group").alias("option"))
-    links = as_links(edges).where(may_move)
-    leaving = lookup(links, homes.toDF("neighbour", "option"), "neighbour")
-    unlinked = homes
+    offer = "option", "volume", "group_mass"
+    homes = materialise(lookup(groups.withColumn("option", F.col("group")), totals, "option"))
+    owners = links.repeat(homes)
+    offered = links.lists.join(owners.select("list", *offer).hint("shuffle_hash"), "list")
+    leaving = offered.select(F.inline("ends"), *offer).where(may_move)
+    unlinked = homes.select("node", *offer)
     if has_giant:
         fellows = groups.where(may_move & (F.col("mass") > 0))
-        unlinked = homes.unionByName(_options_through_giant(fellows, totals, total_degree))
-    choices = leaving.drop("neighbour").unionByName(unlinked.withColumn("weight", F.lit(0)))
-    pulls = choices.groupBy("node", "option").agg(F.sum("weight").alias("pull"))
+        through_giant = _options_through_giant(fellows, totals, total_degree)
+        unlinked = unlinked.unionByName(lookup(through_giant, totals, "option"))
+    choices = links.deal(leaving.unionByName(unlinked.withColumn("weight", F.lit(0))), "option")
+    pulls = choices.groupBy("list", *offer).agg(F.sum("weight").alias("pull"))
 
     is_home = F.col("option") == F.col("group")
 
@@ -112,7 +161,7 @@ def _best_moves(
     gain = _gain(pull, of_others("volume", "degree"), total_degree)
     best = F.max(F.struct(gain, is_home, "option"))["option"]
     return (
-        lookup(lookup(pulls, totals, "option"), groups, "node")
+        pulls.join(owners.drop(*offer).hint("shuffle_hash"), "list")
         .groupBy("node", "degree", "mass")
         .agg(best.alias("group"))
     )
