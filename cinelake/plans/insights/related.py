Rank matches where they land in related_titles_by_cast

Symptom: related_titles_by_cast shuffled 589 MB for 26 MB of credits (3 million rows).
Evidence: One duo with over 128 titles made all 5.6 million title pairs go through two more shuffles, 153 MB to count and 113 MB to rank them. Finding that duo shuffled both ids of every duo, 54 MB.
Fix: The candidates of such duos join the one shuffle by title, where pairs are counted and cut to ten, on twice the tasks to keep memory down. Only titles that share such a duo go on to the lookups and a second ranking. These duos are found by counting hashes, which picks a route and never a result.
Effect: at 1 GB of input CPU 1377 -> 1102 s, shuffle 7.38 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.22 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 386 MB; at 6 GB of input CPU 6741 -> 4777 s, shuffle 45.73 -> 24.13 GB, spill 2.33 -> 2.62 GB, read 4.72 -> 7.20 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 885 -> 1007 MB; with hot keys, at 1 GB of input CPU 1733 -> 1248 s, shuffle 9.45 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.34 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 688 -> 470 MB.

@@ -9,14 +9,14 @@ cast has too many duos to list them. Both ways leave out the busiest duo or pers
 they look for matches, and add it back by a lookup, so that nobody's titles are paired for it alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.crowds import Crowds
 from cinelake.operators.joins import lookup
 from cinelake.operators.keys import gather
 from cinelake.operators.pairs import pairs_in_list, tiled_join
-from cinelake.operators.ranking import first_per_group, top_k_per_group
+from cinelake.operators.ranking import Order, first_per_group, top_k_per_group
 from cinelake.plans.basics.credits import acting_credits
 from cinelake.plans.reports.rankings import LIST_LENGTH
 from cinelake.registry import query
@@ -26,7 +26,8 @@ from cinelake.sources.scratch import materialise
 MAX_TITLES_PER_DUO = 128
 MAX_CREDITS_PER_CAST = 128
 
-_TITLE_PAIR = ["tconst", "size", "related_tconst", "related_size"]
+_RELATED = ["related_tconst", "related_size"]
+_TITLE_PAIR = ["tconst", "size", *_RELATED]
 
 
 def relate_titles(
@@ -45,46 +46,84 @@ def relate_titles(
         large.outside(acting)
         .groupBy("tconst")
         .agg(F.collect_set("nconst").alias("people"))
-        .withColumn("size", F.size("people").cast("bigint"))
+        .withColumn("size", F.size("people"))
         .where(F.col("size") > 1)
     )
-    overlaps = _overlaps_by_duos(pairs_in_list(casts, "people"), k, max_titles_per_duo)
+    best = _overlaps_by_duos(pairs_in_list(casts, "people"), k, max_titles_per_duo)
     if large:
-        overlaps = overlaps.unionByName(_overlaps_of_large_casts(large.inside(acting), casts))
-    n_either = F.col("size") + F.col("related_size") - F.col("n_shared")
-    scored = overlaps.withColumn("similarity", F.col("n_shared") / n_either)
-    best = top_k_per_group(scored, "tconst", [F.desc("similarity"), "related_tconst"], k)
+        overlaps = _overlaps_of_large_casts(large.inside(acting), casts)
+        best = _most_similar(overlaps.unionByName(best.select(overlaps.columns)), k)
     return best.select("tconst", "pos", "related_tconst", "n_shared", "similarity")
 
 
 def _overlaps_by_duos(duos: DataFrame, k: int, max_titles_per_duo: int) -> DataFrame:
-    staples = Crowds.find(duos, ["a", "b"], max_titles_per_duo)
-    # The two limits bound a title's matches, so they are shuffled once, while still packed in
-    # lists, and then counted and ranked where they land.
+    """Each title's ``k`` best overlaps, ranked."""
+    # A hash is shorter to count by than two ids. A collision can only make a duo a staple too soon.
+    duos = duos.withColumn("duo_hash", F.xxhash64("a", "b"))
+    staples = Crowds.find(duos, "duo_hash", max_titles_per_duo)
     matches = (
         gather(staples.outside(duos), ["a", "b"])
         .agg(F.collect_list(F.struct("tconst", "size")).alias("titles"))
         .where(F.size("titles") > 1)
-        .select(F.inline("titles"), "titles")
-        .repartition("tconst")
-        .select("tconst", "size", F.inline("titles").alias("related_tconst", "related_size"))
-        .withColumn("n_duos", F.lit(1))
+        .withColumn("related_tconst", F.col("titles.tconst"))
+        .withColumn("related_size", F.col("titles.size"))
+        .select(F.inline("titles"), *_RELATED, F.lit(1).alias("n_duos"))
     )
     if staples:
-        counted = _add_staple_duos(matches, staples.inside(duos), k)
-    else:
-        counted = _count_duos(matches)
-    n_people = F.rint((1 + F.sqrt(1 + 8 * F.col("n_duos"))) / 2).cast("bigint")
-    return counted.select(*_TITLE_PAIR, n_people.alias("n_shared"))
+        return _add_staple_duos(matches, staples.inside(duos), k)
+    return _most_similar(_with_n_shared(_count_duos(matches)), k)
 
 
 def _count_duos(matches: DataFrame) -> DataFrame:
-    different = matches.where(F.col("tconst") != F.col("related_tconst"))
-    return different.groupBy(_TITLE_PAIR).agg(F.sum("n_duos").alias("n_duos"))
+    """The ``n_duos`` of each pair, from rows that list a title's related titles and their sizes.
+
+    The two limits bound a title's matches, so they are shuffled once, while still in lists, and
+    then counted and ranked where they land. Twice the usual tasks share the memory for both steps.
+    A match that brings no duo of its own marks its pair as found ``on_staples``.
+    """
+    partitions = 2 * int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        matches.repartition(partitions, "tconst")
+        .select("tconst", "size", F.inline(F.arrays_zip(*_RELATED)), "n_duos")
+        .where(F.col("tconst") != F.col("related_tconst"))
+        .groupBy(_TITLE_PAIR)
+        .agg(F.sum("n_duos").alias("n_duos"), F.bool_or(F.col("n_duos") == 0).alias("on_staples"))
+    )
+
+
+def _with_n_shared(pairs: DataFrame) -> DataFrame:
+    n_people = F.rint((1 + F.sqrt(1 + 8 * F.col("n_duos"))) / 2).cast("bigint")
+    return pairs.withColumn("n_shared", n_people)
+
+
+def _with_similarity(overlaps: DataFrame) -> DataFrame:
+    n_either = F.col("size") + F.col("related_size") - F.col("n_shared")
+    return overlaps.withColumn("similarity", F.col("n_shared") / n_either)
+
+
+def _by_similarity() -> Order:
+    return [F.desc("similarity"), "related_tconst"]
+
+
+def _most_similar(overlaps: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(_with_similarity(overlaps), "tconst", _by_similarity(), k)
+
+
+def _split_off_finished(pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The ranked lists of the titles that share no staple duo, and all pairs of the others."""
+    ranking = Window.partitionBy("tconst").orderBy(*_by_similarity())
+    whole_title = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, is_open = F.row_number().over(ranking).cast("bigint"), F.col("is_open")
+    kept = materialise(
+        _with_similarity(_with_n_shared(pairs))
+        .withColumns({"pos": place, "is_open": F.bool_or("on_staples").over(whole_title)})
+        .where(is_open | (F.col("pos") <= k))
+    )
+    return kept.where(~is_open), kept.where(is_open).select(*_TITLE_PAIR, "n_duos")
 
 
 def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFrame:
-    """Count the other ``matches``, add their staple duos, and add the pairs that share only such.
+    """Count the other ``matches``, add staple duos and the pairs that share only such, and rank.
 
     Titles with the same staple duos form a *troupe*, and troupes are compared instead of titles,
     but only if they share more than the first one's busiest duo. Among titles with equally many
@@ -117,11 +156,14 @@ def _add_staple_duos(matches: DataFrame, staples: DataFrame, k: int) -> DataFram
     contenders = contenders.select("troupe", *by_rank).union(on_busiest.select("troupe", *by_rank))
 
     on_staples = lookup(titles, contenders, "troupe").select(*_TITLE_PAIR, F.lit(0).alias("n_duos"))
-    pairs = _count_duos(matches.unionByName(on_staples))
+    on_staples = on_staples.withColumns({name: F.array(name) for name in _RELATED})
+    finished, pairs = _split_off_finished(_count_duos(matches.unionByName(on_staples)), k)
     pairs = lookup(pairs, troupe_of, "tconst", "left")
     pairs = lookup(pairs, _as_related(troupe_of), "related_tconst", "left")
     pairs = count_staples(lookup(pairs, in_common, ["troupe", "related_troupe"], "left"))
-    return pairs.withColumn("n_duos", F.col("n_duos") + F.col("n_staples"))
+    pairs = pairs.select(*_TITLE_PAIR, (F.col("n_duos") + F.col("n_staples")).alias("n_duos"))
+    best = _most_similar(_with_n_shared(pairs), k)
+    return best.unionByName(finished.select(best.columns))
 
 
 def _overlaps_of_large_casts(large_credits: DataFrame, other_casts: DataFrame) -> DataFrame:
