Read the stored links once per step in stream_costar_links

Symptom: stream_costar_links read 46.0 million rows in 48 scans and 90 stages for 3.0 million credits.
Evidence: A read of the links table took four scans and two joins to find the latest versions: 6.2 million rows for the 2.2 million stored. A batch's new pairs were scanned up to three more times just to filter the links that they are joined with anyway.
Fix: A KeyedTable can be declared to have one row per key, and then finds its latest rows in one scan. The links use that. Batches too large to broadcast narrow the scan by their id range, measured while they are saved, instead of by an extra join. The restart test's stand-in for a write now passes on all its arguments, so that test runs again.
Effect: at 1 GB of input CPU 2033 -> 1615 s, shuffle 7.40 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 9899 -> 6698 s, shuffle 45.39 -> 29.41 GB, spill 3.30 -> 1.62 GB, read 25.63 -> 18.69 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1309 -> 1040 MB; with hot keys, at 1 GB of input CPU 1917 -> 1405 s, shuffle 6.48 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.91 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cinelake.operators.joins import lookup
 from cinelake.operators.keys import Keys, key_list, key_ranges
+from cinelake.operators.ranking import first_per_group
 from cinelake.sources.folders import Folder, OwnFolder
 
 _COMMIT_MARKER = re.compile(
@@ -39,6 +40,9 @@ class KeyedTable:
     folders, the small ones are folded into one, and a large one only once its successors add up to
     half its size. The latest two versions stay readable. Folders that neither needs are removed if
     this object wrote them; ``superseded`` lists those of earlier runs.
+
+    ``one_row_per_key`` promises that no version names a key twice. The latest rows are then picked
+    in one scan and one shuffle, without the joins that a key with very many rows needs.
     """
 
     def __init__(
@@ -48,12 +52,14 @@ class KeyedTable:
         schema: StructType | str,
         keys: Keys,
         max_changes: int = 16,
+        one_row_per_key: bool = False,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = key_list(keys)
         self._folder = Folder(spark, Folder(spark, path).absolute())
         self._max_changes = max_changes
+        self._one_row_per_key = one_row_per_key
         self._written: dict[str, OwnFolder] = {}
 
     @property
@@ -164,6 +170,8 @@ class KeyedTable:
 
         later_kinds = [*(commit.kind for commit in commits[1:]), "changes"]
         n_plain = later_kinds.index("changes") + 1
+        if self._one_row_per_key and n_plain < len(commits):
+            return first_per_group(scan(commits), self.keys, [F.desc("_version")])
         rows, changes = scan(commits[:n_plain]), commits[n_plain:]
         if not changes:
             return rows

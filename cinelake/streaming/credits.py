@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import mean_of_totals, merged_rating_totals
+from cinelake.operators.joins import MAX_BROADCAST_ROWS
 from cinelake.operators.pairs import tiled_join
 from cinelake.plans.basics.credits import ROLE_COLUMNS, acting_credits, with_title_facts
 from cinelake.plans.basics.titles import title_facts
 from cinelake.plans.reports.profiles import career_totals
 from cinelake.registry import query
 from cinelake.sources.catalogue import DataFolder
-from cinelake.sources.scratch import materialise, scratch_folder
+from cinelake.sources.scratch import Saved, materialise, save, scratch_folder
 from cinelake.streaming.job import MergingJob
 from cinelake.streaming.replay import replay
 
@@ -65,7 +66,10 @@ class CostarLinks(MergingJob):
         super().__init__(spark, home)
         self.casts = self.table("casts", "tconst string, nconst string", ["tconst", "nconst"])
         self.links = self.table(
-            "links", "nconst_a string, nconst_b string, n_titles bigint", self._PAIR
+            "links",
+            "nconst_a string, nconst_b string, n_titles bigint",
+            self._PAIR,
+            one_row_per_key=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,17 +84,18 @@ class CostarLinks(MergingJob):
             .agg(F.bool_and("is_new").alias("is_new"))
         )
         newcomers = casts.where("is_new").drop("is_new")
-        gained = materialise(
+        gained = save(
             tiled_join(newcomers, casts.withColumnRenamed("nconst", "costar"), "tconst")
             .where(~F.col("is_new") | (F.col("nconst") < F.col("costar")))
             .groupBy(
                 F.least("nconst", "costar").alias("nconst_a"),
                 F.greatest("nconst", "costar").alias("nconst_b"),
             )
-            .agg(F.count("*").alias("n_gained"))
+            .agg(F.count("*").alias("n_gained")),
+            low=F.min("nconst_a"),
+            high=F.max("nconst_a"),
         )
-        earlier = self.links.read(version - 1, only=gained.select(self._PAIR))
-        links = gained.join(earlier, self._PAIR, "left")
+        links = gained.rows.join(self._links_around(gained, version - 1), self._PAIR, "left")
         n_titles = F.zeroifnull("n_titles") + F.col("n_gained")
         self.links.merge(links.withColumn("n_titles", n_titles), version)
         self.casts.append(newcomers, version)
@@ -98,6 +103,17 @@ class CostarLinks(MergingJob):
     def result(self) -> DataFrame:
         return self.links.read()
 
+    def _links_around(self, gained: Saved, version: int) -> DataFrame:
+        """The stored links of the ``gained`` pairs, and perhaps others.
+
+        Few pairs pick out their links during the scan. Too many to broadcast would take a shuffled
+        join for that, on top of the one that adds them, so only their range narrows the scan.
+        """
+        if gained.count <= MAX_BROADCAST_ROWS:
+            return self.links.read(version, only=gained.rows.select(self._PAIR))
+        in_range = F.col("nconst_a").between(gained.metrics["low"], gained.metrics["high"])
+        return self.links.read(version).where(in_range)
+
 
 @query
 def stream_actor_totals(spark: SparkSession, data_dir: str) -> DataFrame:

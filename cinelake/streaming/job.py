@@ -58,8 +58,11 @@ class MergingJob(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write one non-empty batch of the prepared stream to the tables."""
 
-    def table(self, name: str, schema: StructType | str, keys: Keys) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.home}/{name}", schema, keys)
+    def table(
+        self, name: str, schema: StructType | str, keys: Keys, one_row_per_key: bool = False
+    ) -> KeyedTable:
+        path = f"{self.home}/{name}"
+        return KeyedTable(self.spark, path, schema, keys, one_row_per_key=one_row_per_key)
 
     def fixed_table(self, name: str, rows: DataFrame, keys: Keys) -> KeyedTable:
         """``rows`` as of the job's first start, sorted so that a batch reads only its own keys."""

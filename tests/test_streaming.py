@@ -52,8 +52,8 @@ def test_a_job_that_dies_right_after_a_write_resumes_without_loss_or_doubling(
     data = DataFolder(spark, awkward_dir)
     write, deaths = KeyedTable._write, []
 
-    def write_then_die(table, rows, version, kind, first):
-        write(table, rows, version, kind, first)
+    def write_then_die(table, rows, version, *layout):
+        write(table, rows, version, *layout)
         if version >= 2 and not deaths:
             deaths.append(version)
             raise OSError("machine lost")

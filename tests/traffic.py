@@ -63,6 +63,12 @@ def bytes_per_credit(
     return n_bytes / sum(map(len, casts.values()))
 
 
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """How many rows a job reads from files, its own intermediate ones included."""
+    tasks = _task_metrics(spark, folder / "events", job)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def _task_metrics(spark: SparkSession, folder: Path, job: Callable[[], None]) -> list[dict]:
     """The metrics of the job's tasks, from an event log that is kept only while it runs."""
     folder.mkdir()
